@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tendertill.operators.joins import broadcast_if_small
 from tendertill.operators.sales.bills import BILL, purchases
-from tendertill.runtime import materialize
+from tendertill.runtime import local_table, materialize
 
 _SCHEMA = "product_sks string, set_size int, baskets bigint, support double"
 
@@ -40,7 +40,7 @@ def frequent_baskets(
     )
     mined_baskets = baskets.count()
     if mined_baskets < needed:
-        return spark.createDataFrame([], _SCHEMA)
+        return local_table(spark, [], _SCHEMA)
 
     # FP-growth rounds its share up to a count; aiming half a basket low makes that count exact.
     model = FPGrowth(minSupport=(needed - 0.5) / mined_baskets).fit(baskets)

@@ -8,7 +8,7 @@ from tendertill.queries.warehouse import REPORTING_YEAR
 from tendertill.runtime import scratch_folder
 from tendertill.sources.lake import read_lake
 from tendertill.sources.tables import read_masters, read_tables
-from tendertill.streaming import ingest, revenue
+from tendertill.streaming import ingest, notices, revenue
 from tendertill.streaming.control import replay
 
 
@@ -53,3 +53,19 @@ def stream_finance_reconciliation(
     job = partial(revenue.track_reconciliation, year=year, folder=folder)
     replay(job, read_tables(spark, tables, "lake_lines", "finance_ledger"))
     return revenue.reconciliation_table(spark, folder).read()
+
+
+def stream_lsh_index(spark: SparkSession, tables: str) -> DataFrame:
+    """The index and its bucket sizes after the notices have streamed in, as published."""
+    folder = scratch_folder(spark, "index")
+    job = partial(notices.track_index, folder=folder)
+    replay(job, read_tables(spark, tables, "notices"), arrived_at="published_at")
+    return notices.sized_memberships(spark, folder)
+
+
+def stream_duplicate_alerts(spark: SparkSession, tables: str) -> DataFrame:
+    """The near-duplicate pairs reported while the notices streamed in, as published."""
+    folder = scratch_folder(spark, "alerts")
+    job = partial(notices.track_duplicates, folder=folder)
+    replay(job, read_tables(spark, tables, "notices"), arrived_at="published_at")
+    return notices.alerts(spark, folder).drop("batch")

@@ -17,12 +17,13 @@ _DIALECT = {
 }
 
 
-def csv_reader(spark: SparkSession, schema: str) -> DataFrameReader:
-    """A reader for which a bare empty field is null and a quoted one is empty text.
+def csv_reader(spark: SparkSession, schema: str, keep_empty_text: bool = True) -> DataFrameReader:
+    """A reader for which a bare empty field is null, and a quoted one is empty text if so wished.
 
     Spark merges the two unless its null marker is something else, here a Unicode noncharacter.
     """
-    return spark.read.schema(schema).options(**_DIALECT, multiLine=True, nullValue=chr(0xFFFF))
+    null_marker = chr(0xFFFF) if keep_empty_text else ""
+    return spark.read.schema(schema).options(**_DIALECT, multiLine=True, nullValue=null_marker)
 
 
 def write_csv(frame: DataFrame, folder: str) -> None:

@@ -4,6 +4,8 @@ import random
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from tendertill.runtime import local_table
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether anything is stored at ``path``, on any file system that Spark is set up for."""
@@ -27,7 +29,7 @@ def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A Parquet table, or no rows if nothing has been written there yet."""
     if exists(spark, path):
         return spark.read.schema(schema).parquet(path)
-    return spark.createDataFrame([], schema).limit(0)
+    return local_table(spark, [], schema)
 
 
 def publish(frame: DataFrame, path: str) -> DataFrame:

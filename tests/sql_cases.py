@@ -1,10 +1,15 @@
 """Every query whose result a SQL statement states exactly, with that statement."""
 
 from tendertill.queries import (
+    duplicates,
+    duplicates_sql,
+    index,
     ingest,
     ingest_sql,
     revenue,
     revenue_sql,
+    similarity,
+    similarity_sql,
     streams,
     warehouse,
     warehouse_sql,
@@ -50,4 +55,23 @@ SQL_CASES = {
     streams.stream_dashboard_revenue: warehouse_sql.DASHBOARD,
     streams.stream_bill_totals: revenue_sql.BILL_TOTALS,
     streams.stream_finance_reconciliation: revenue_sql.RECONCILIATION,
+    similarity.load_notice_corpus: similarity_sql.NOTICES_READ_BACK,
+    similarity.top_portals: similarity_sql.TOP_PORTALS,
+    similarity.mask_notice_text: similarity_sql.MASKED_TEXT,
+    similarity.normalize_notices: similarity_sql.NORMALIZED_TEXT,
+    similarity.label_counts: similarity_sql.LABEL_COUNTS,
+    similarity.label_conflicts: similarity_sql.LABEL_CONFLICTS,
+    similarity.score_labelled_pairs: similarity_sql.PAIR_SCORES,
+    similarity.similarity_by_label: similarity_sql.SIMILARITY_BY_LABEL,
+    similarity.example_pairs: similarity_sql.EXAMPLE_PAIRS,
+    similarity.threshold_errors: similarity_sql.THRESHOLD_ERRORS,
+    similarity.threshold_sweep: similarity_sql.THRESHOLD_SWEEP,
+    similarity.learn_similarity_threshold: similarity_sql.LEARNED_THRESHOLD,
+    index.append_lsh_index: duplicates_sql.INDEX_LOADS,
+    duplicates.exact_similarity_join: duplicates_sql.SIMILAR_PAIRS,
+    duplicates.duplicate_clusters: duplicates_sql.CLUSTERS,
+    duplicates.tender_register: duplicates_sql.TENDER_REGISTER,
+    duplicates.portal_overlap: duplicates_sql.PORTAL_OVERLAP,
+    duplicates.portal_boilerplate: duplicates_sql.PORTAL_BOILERPLATE,
+    duplicates.corrigendum_links: duplicates_sql.CORRIGENDUM_LINKS,
 }
