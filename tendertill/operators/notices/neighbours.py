@@ -17,6 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tendertill.operators.joins import never_broadcast
 from tendertill.runtime import materialize, ship_by_value
@@ -122,15 +123,14 @@ def similar_pairs(packed: DataFrame, threshold: float, both_ways: bool = False)
     )
     sets = packed.select("slot", notice.alias("notice"), "shingles")
     found = _found(packed, packed, ["slot"])
-    side = sets.schema["notice"].dataType.simpleString()
+    side = sets.schema["notice"].dataType
+    schema = StructType().add("seeker", side).add("member", side).add("jaccard", "double")
     pairs = (
         found.withColumn("is_member", F.lit(False))
         .unionByName(_members_met(found).withColumn("is_member", F.lit(True)))
         .join(never_broadcast(sets), "slot")
         .groupBy(*_TILE)
-        .applyInArrow(
-            lambda tile: _compare(tile, threshold), f"seeker {side}, member {side}, jaccard double"
-        )
+        .applyInArrow(lambda tile: _compare(tile, threshold), schema)
     )
     seeker, member = F.col("seeker"), F.col("member")
     return pairs.where(seeker != member if both_ways else ~member["seeks"] | (seeker > member))
