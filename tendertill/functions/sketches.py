@@ -1,6 +1,6 @@
 """Shingle hashes, MinHash signatures and band keys.
 
-The two hashing steps are NumPy arithmetic on Arrow batches. As built-ins they would need Spark's
+The hashing steps are NumPy arithmetic on Arrow batches. As built-ins they would need Spark's
 higher-order array functions, which are interpreted element by element and several times slower.
 """
 
@@ -24,8 +24,8 @@ BAND_ROWS = 8
 
 _BLANK_NON_WORD_BYTES = re.sub(f"[^{WORD_CHARACTERS}]".encode(), b" ", bytes(range(256)))
 
-# Shingles are signed this many at a time, so the work stays in cache however long a notice is.
-_SHINGLES_PER_STEP = 64
+# Sets are signed this many at a time, so that all hash functions work on data that is in cache.
+_SETS_PER_STEP = 256
 
 
 def shingle_hashes(text: Column | str, length: int = SHINGLE_WORDS) -> Column:
@@ -50,26 +50,37 @@ def minhash(shingles: Column | str, length: int = SIGNATURE_LENGTH, seed: int =
     """
     multipliers = _odd_numbers(f"minhash {seed}", length)
 
-    def sign(hashes: np.ndarray) -> np.ndarray:
-        signature = np.full(length, np.iinfo(np.int64).max)
-        for start in range(0, len(hashes), _SHINGLES_PER_STEP):
-            permuted = hashes[start : start + _SHINGLES_PER_STEP, None] * multipliers
-            np.minimum(signature, permuted.min(axis=0), out=signature)
-        return signature
+    def sign(sets: pa.Array) -> np.ndarray:
+        hashes, bounds = sets.flatten().to_numpy(), sets.offsets.to_numpy()
+        starts, permuted = (bounds[:-1] - bounds[0]).astype(np.intp), np.empty_like(hashes)
+        minima = [np.minimum.reduceat(np.multiply(hashes, m, permuted), starts) for m in multipliers]
+        return np.stack(minima, axis=1)
 
     @F.arrow_udf("array<bigint>")
     def sign_sets(sets: pa.Array) -> pa.Array:
-        signatures = [sign(s) if len(s) else None for s in sets.to_numpy(zero_copy_only=False)]
-        return pa.array(signatures, pa.list_(pa.int64()))
+        is_filled = pc.list_value_length(sets).to_numpy() > 0
+        filled = sets.filter(is_filled)
+        steps = range(0, max(len(filled), 1), _SETS_PER_STEP)
+        return _lists(np.vstack([sign(filled.slice(at, _SETS_PER_STEP)) for at in steps]), is_filled)
 
     return sign_sets(shingles)
 
 
-def band_hashes(signature: Column, rows: int = BAND_ROWS, length: int = SIGNATURE_LENGTH) -> Column:
-    """One bucket number per band of ``rows`` signature values; no two bands share a number."""
-    bands = F.sequence(F.lit(0), F.lit(length // rows - 1))
-    hashes = F.transform(bands, lambda band: F.xxhash64(band, F.slice(signature, band * rows + 1, rows)))
-    return F.when(signature.isNotNull(), hashes)
+def band_hashes(signature: Column | str, rows: int = BAND_ROWS, length: int = SIGNATURE_LENGTH) -> Column:
+    """One bucket number per band of ``rows`` signature values; null without a signature.
+
+    Every position has a weight of its own, so no two bands share a number.
+    """
+    if length % rows:
+        raise ValueError(f"A signature of {length} values cannot be cut into bands of {rows}")
+    weights = _odd_numbers("signature position", length).reshape(-1, rows)
+
+    @F.arrow_udf("array<bigint>")
+    def hash_bands(signatures: pa.Array) -> pa.Array:
+        bands = signatures.flatten().to_numpy().reshape(-1, *weights.shape)
+        return _lists((bands * weights).sum(axis=2), np.asarray(signatures.is_valid()))
+
+    return hash_bands(signature)
 
 
 def bucket_key(bucket: Column | str) -> Column:
@@ -119,3 +130,9 @@ def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _sorted_set(values: np.ndarray) -> np.ndarray:
     ordered = np.sort(values)
     return np.concatenate((ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]))
+
+
+def _lists(matrix: np.ndarray, is_present: np.ndarray) -> pa.Array:
+    """The matrix's rows as lists at the places that are present, with nulls between them."""
+    offsets = np.concatenate(([0], np.cumsum(is_present))) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, matrix.ravel(), mask=pa.array(~is_present))

@@ -7,13 +7,15 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# At some 100 bytes per row of keys, this keeps a broadcast near 25 MB.
-MAX_BROADCAST_ROWS = 250_000
+MAX_BROADCAST_BYTES = 32 * 2**20
 
 
-def broadcast_if_small(keys: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Count a narrow, materialized table and broadcast it if it is small; else shuffle it."""
-    return F.broadcast(keys) if keys.count() <= max_rows else never_broadcast(keys)
+def broadcast_if_small(frame: DataFrame) -> DataFrame:
+    """Measure a flat, materialized table, and broadcast it if it is small; otherwise shuffle it."""
+    texts = (F.octet_length(name) for name, kind in frame.dtypes if kind == "string")
+    row_bytes = sum((F.coalesce(n, F.lit(0)) for n in texts), F.lit(16 * (len(frame.columns) + 1)))
+    size = frame.agg(F.sum(row_bytes)).first()[0] or 0
+    return F.broadcast(frame) if size <= MAX_BROADCAST_BYTES else never_broadcast(frame)
 
 
 def never_broadcast(frame: DataFrame) -> DataFrame:

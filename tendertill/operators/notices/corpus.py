@@ -64,8 +64,7 @@ def with_buckets(sets: DataFrame) -> DataFrame:
 
     An empty set gets null: with any common signature, all such notices would share every bucket.
     """
-    signed = sets.withColumn("signature", sketches.minhash("shingles"))
-    return signed.withColumn("buckets", sketches.band_hashes(F.col("signature"))).drop("signature")
+    return sets.withColumn("buckets", sketches.band_hashes(sketches.minhash("shingles")))
 
 
 def sketch(notices: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

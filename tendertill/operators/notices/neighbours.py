@@ -1,10 +1,10 @@
 """Who shares a bucket with whom, without listing the pairs inside any bucket.
 
 A plain self-join on the bucket emits a family of n lookalike notices n * n times for each bucket
-they share. Here notices are numbered so that lookalikes are adjacent, and every 64 of them form a
+they share. Here notices are numbered so that lookalikes are adjacent, and every 256 of them form a
 *block*. A bucket then is a few ``(block, mask)`` rows, with one bit per member, and the neighbours
 of a notice are the bitwise OR of its buckets' masks. They can be counted from the masks alone,
-listed once each with no ``distinct``, or compared with the notice 64 at a time.
+listed once each with no ``distinct``, or compared with the notice a block at a time.
 
 The input is *entries* ``(notice_id, bucket, seeks, listed)``: a notice that ``seeks`` in a bucket
 has as neighbours all others that are ``listed`` in it.
@@ -20,12 +20,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tendertill.operators.joins import never_broadcast
-from tendertill.runtime import materialize, ship_by_value
+from tendertill.runtime import materialize, ship_by_value, spread_by
 
 ship_by_value(__name__)
 
-_BLOCK_BITS = 6
-_BLOCK_SIZE = 1 << _BLOCK_BITS
+# A mask is an array of this many 64-bit words.
+_MASK_WORDS = 4
+_BLOCK_SIZE = 64 * _MASK_WORDS
 
 # The seekers of one bucket, and those compared with one block, are split into shares of this
 # size, so a hot bucket spreads over many tasks.
@@ -63,17 +64,17 @@ def pack(entries: DataFrame, sets: DataFrame | None = None, cap: int | None = No
     entry = F.struct("size", "bucket", "seeks", "listed")
     notices = (
         entries.join(never_broadcast(live), "bucket")
-        .repartition("notice_id")
         .groupBy("notice_id")
         .agg(F.sort_array(F.collect_list(entry), asc=False).alias("entries"))
     )
     if sets is not None:
         notices = notices.join(never_broadcast(sets), "notice_id")
 
-    # Notices with the same largest bucket become adjacent. The range includes the id, so that even
-    # that bucket spans tasks. Slots depend on the partitioning, so they are fixed at once.
-    order = [F.col("entries")[0]["bucket"], F.col("notice_id")]
-    ordered = notices.repartitionByRange(*order).sortWithinPartitions(*order)
+    # Notices with the same largest bucket become adjacent, a slice of that bucket per task. Slots
+    # depend on the partitioning, so they are fixed at once by materializing.
+    largest = F.col("entries")[0]
+    home = [largest["bucket"], _slice(largest["size"], "notice_id")]
+    ordered = notices.repartition(*home).sortWithinPartitions(*home, "notice_id")
     return materialize(ordered.withColumn("slot", F.monotonically_increasing_id()))
 
 
@@ -83,12 +84,12 @@ def neighbour_pairs(packed: DataFrame, probes: DataFrame | None = None) -> DataF
     members = (
         _members_met(found)
         .join(never_broadcast(packed), "slot")
-        .select(*_TILE, F.col("mask").alias("bit"), F.col("notice_id").alias("candidate_id"))
+        .select(*_TILE, "place", F.col("notice_id").alias("candidate_id"))
     )
     return (
-        found.join(never_broadcast(members), _TILE)
-        .where(F.col("mask").bitwiseAND(F.col("bit")) != 0)
-        .where(F.col("notice_id") != F.col("candidate_id"))
+        spread_by(found, *_TILE)
+        .join(never_broadcast(members), _TILE)
+        .where(_has_place("mask") & (F.col("notice_id") != F.col("candidate_id")))
         .select("notice_id", "candidate_id")
     )
 
@@ -100,13 +101,14 @@ def neighbour_counts(
 
     Every notice must both seek and be listed. Probes in the same buckets are looked up only once.
     """
+
+    def others(mask: str) -> Column:
+        members = F.sum(sum(F.bit_count(word) for word in _words(F.col(mask))))
+        return F.greatest(members - 1, F.lit(0)).alias(mask)
+
     profiled = _among(packed, probes).withColumn("profile", F.xxhash64("entries"))
     seekers = profiled.select("profile", "entries").distinct()
-    counts = (
-        _masks(packed, seekers, ["profile"], caps)
-        .groupBy("profile")
-        .agg(*(F.greatest(F.sum(F.bit_count(name)) - 1, F.lit(0)).alias(name) for name in caps))
-    )
+    counts = _masks(packed, seekers, ["profile"], caps).groupBy("profile").agg(*map(others, caps))
     return profiled.join(never_broadcast(counts), "profile").select("notice_id", *caps)
 
 
@@ -122,12 +124,12 @@ def similar_pairs(packed: DataFrame, threshold: float, both_ways: bool = False)
         F.array_contains("entries.seeks", True).alias("seeks"),
     )
     sets = packed.select("slot", notice.alias("notice"), "shingles")
-    found = _found(packed, packed, ["slot"])
     side = sets.schema["notice"].dataType
     schema = StructType().add("seeker", side).add("member", side).add("jaccard", "double")
+
+    found = _found(packed, packed, ["slot"])
     pairs = (
-        found.withColumn("is_member", F.lit(False))
-        .unionByName(_members_met(found).withColumn("is_member", F.lit(True)))
+        found.unionByName(_members_met(found), allowMissingColumns=True)
         .join(never_broadcast(sets), "slot")
         .groupBy(*_TILE)
         .applyInArrow(lambda tile: _compare(tile, threshold), schema)
@@ -136,46 +138,48 @@ def similar_pairs(packed: DataFrame, threshold: float, both_ways: bool = False)
     return pairs.where(seeker != member if both_ways else ~member["seeks"] | (seeker > member))
 
 
-def _found(packed: DataFrame, seekers: DataFrame, identity: Sequence[str]) -> DataFrame:
-    """The uncapped masks, with the share that each seeker belongs to."""
-    masks = _masks(packed, seekers, identity, {"mask": None})
-    return materialize(masks.withColumn("share", F.expr(f"slot div {SEEKERS_PER_SHARE}")))
-
-
 def _masks(
     packed: DataFrame, seekers: DataFrame, identity: Sequence[str], caps: Mapping[str, int | None]
 ) -> DataFrame:
     """Per seeker and block, the members it meets: one mask for each named cap."""
-    slices = F.ceil(F.col("size") / SEEKERS_PER_SHARE)
+    own_bit = [
+        F.expr(f"if(slot % {_BLOCK_SIZE} div 64 = {word}, shiftleft(1L, int(slot % 64)), 0L)")
+        for word in range(_MASK_WORDS)
+    ]
     listed = (
         packed.select("slot", F.inline("entries"))
         .where("listed")
-        .groupBy("bucket", "size", _block())
-        .agg(F.bit_or(_bit()).alias("members"))
-        .withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
+        .groupBy("bucket", "size", F.expr(f"slot div {_BLOCK_SIZE}").alias("block"))
+        .agg(F.array(*map(F.bit_or, own_bit)).alias("members"))
+        .withColumn("slice", F.explode(F.sequence(F.lit(0), _slices(F.col("size")) - 1)))
     )
     seeking = (
         seekers.select(*identity, F.inline("entries"))
         .where("seeks")
-        .select(*identity, "bucket", F.pmod(F.xxhash64(*identity), slices).alias("slice"))
+        .select(*identity, "bucket", _slice(F.col("size"), *identity).alias("slice"))
     )
     masks = (
-        F.bit_or(F.when(_within(F.col("size"), cap), F.col("members"))).alias(name)
+        _union(F.when(_within(F.col("size"), cap), F.col("members"))).alias(name)
         for name, cap in caps.items()
     )
     met = seeking.join(never_broadcast(listed), ["bucket", "slice"])
     return met.groupBy(*identity, "block").agg(*masks)
 
 
+def _found(packed: DataFrame, seekers: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """The uncapped masks, with the share that each seeker belongs to."""
+    masks = _masks(packed, seekers, identity, {"mask": None})
+    return masks.withColumn("share", F.expr(f"slot div {SEEKERS_PER_SHARE}"))
+
+
 def _members_met(found: DataFrame) -> DataFrame:
-    """Per tile, the ``slot`` and the one-bit ``mask`` of every member that some seeker meets."""
+    """Per tile, the ``slot`` and the ``place`` in its block of every member that a seeker meets."""
     return (
         found.groupBy(*_TILE)
-        .agg(F.bit_or("mask").alias("met"))
+        .agg(_union(F.col("mask")).alias("met"))
         .withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(_BLOCK_SIZE - 1))))
-        .where(F.getbit("met", "place") == 1)
-        .withColumn("slot", F.col("block") * _BLOCK_SIZE + F.col("place"))
-        .select(*_TILE, "slot", _bit().alias("mask"))
+        .where(_has_place("met"))
+        .select(*_TILE, "place", (F.col("block") * _BLOCK_SIZE + F.col("place")).alias("slot"))
     )
 
 
@@ -187,23 +191,35 @@ def _within(size: Column, cap: int | None) -> Column:
     return F.lit(True) if cap is None else size <= cap
 
 
-def _block() -> Column:
-    return F.shiftright("slot", _BLOCK_BITS).alias("block")
+def _slices(size: Column) -> Column:
+    return F.ceil(size / SEEKERS_PER_SHARE)
+
+
+def _slice(size: Column, *identity: str) -> Column:
+    return F.pmod(F.xxhash64(*identity), _slices(size))
 
 
-def _bit() -> Column:
-    return F.expr(f"shiftleft(1L, int(slot & {_BLOCK_SIZE - 1}))")
+def _words(mask: Column) -> list[Column]:
+    return [mask[word] for word in range(_MASK_WORDS)]
+
+
+def _union(mask: Column) -> Column:
+    return F.array(*map(F.bit_or, _words(mask)))
+
+
+def _has_place(mask: str) -> Column:
+    return F.expr(f"getbit({mask}[shiftright(place, 6)], place & 63) = 1")
 
 
 def _compare(tile: pa.Table, threshold: float) -> pa.Table:
-    """Exact similarities between one share of seekers and the members of one block."""
-    seekers, members = tile.filter(pc.invert(tile["is_member"])), tile.filter(tile["is_member"])
-    seeker_sizes, member_sizes = (
-        pc.list_value_length(side["shingles"]).to_numpy() for side in (seekers, members)
-    )
-    shared = _overlaps(seekers["shingles"].to_numpy(), members["shingles"].to_numpy())
-    jaccard = shared / (seeker_sizes[:, None] + member_sizes - shared)
-    met = (seekers["mask"].to_numpy()[:, None] & members["mask"].to_numpy()) != 0
+    """Exact similarities between a tile's seekers, which have a mask, and its members."""
+    seekers, members = tile.filter(tile["mask"].is_valid()), tile.filter(tile["mask"].is_null())
+    masks = pc.list_flatten(seekers["mask"]).to_numpy().reshape(len(seekers), -1).view(np.uint8)
+    met = np.unpackbits(masks, axis=1, bitorder="little")[:, members["place"].to_numpy()]
+
+    sizes = [pc.list_value_length(side["shingles"]).to_numpy() for side in (seekers, members)]
+    shared = _overlaps(seekers["shingles"].to_numpy(), members["shingles"].combine_chunks())
+    jaccard = shared / (np.add.outer(*sizes) - shared)
     rows, columns = np.nonzero(met & (jaccard >= threshold))
     return pa.table(
         {
@@ -214,14 +230,16 @@ def _compare(tile: pa.Table, threshold: float) -> pa.Table:
     )
 
 
-def _overlaps(seeker_sets: np.ndarray, member_sets: np.ndarray) -> np.ndarray:
-    """The size of the intersection of every seeker's set with every member's."""
-    vocabulary, codes = np.unique(np.concatenate(member_sets), return_inverse=True)
-    holds = np.zeros((len(vocabulary), len(member_sets)), np.uint8)
-    holds[codes, np.repeat(np.arange(len(member_sets)), [len(s) for s in member_sets])] = 1
+def _overlaps(seeker_sets: np.ndarray, member_sets: pa.ListArray) -> np.ndarray:
+    """Intersection sizes of every seeker with every member, from a bitmap of holders per shingle."""
+    vocabulary, codes = np.unique(member_sets.flatten().to_numpy(), return_inverse=True)
+    owners = member_sets.value_parent_indices().to_numpy()
+    holders = np.zeros((len(vocabulary), _MASK_WORDS), np.int64)
+    np.add.at(holders.reshape(-1), codes * _MASK_WORDS + owners // 64, 1 << owners % 64)
 
     def overlap(shingles: np.ndarray) -> np.ndarray:
         places = vocabulary[:-1].searchsorted(shingles)
-        return holds[places[vocabulary[places] == shingles]].sum(axis=0, dtype=np.int32)
+        bitmaps = holders.take(places[vocabulary[places] == shingles], axis=0).view(np.uint8)
+        return np.unpackbits(bitmaps, 1, len(member_sets), "little").sum(axis=0, dtype=np.int32)
 
     return np.stack([overlap(shingles) for shingles in seeker_sets])

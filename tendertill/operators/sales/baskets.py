@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tendertill.operators.joins import broadcast_if_small
 from tendertill.operators.sales.bills import BILL, purchases
-from tendertill.runtime import local_table, materialize
+from tendertill.runtime import local_table, materialize, spread
 
 _SCHEMA = "product_sks string, set_size int, baskets bigint, support double"
 
@@ -43,7 +43,7 @@ def frequent_baskets(
         return local_table(spark, [], _SCHEMA)
 
     # FP-growth rounds its share up to a count; aiming half a basket low makes that count exact.
-    model = FPGrowth(minSupport=(needed - 0.5) / mined_baskets).fit(baskets)
+    model = FPGrowth(minSupport=(needed - 0.5) / mined_baskets).fit(spread(baskets))
     return model.freqItemsets.where(F.size("items") > 1).select(
         F.array_join(F.sort_array("items").cast("array<string>"), ",").alias("product_sks"),
         F.size("items").alias("set_size"),

@@ -36,7 +36,7 @@ def append_lsh_index(
     early = everything.where(F.col("published_at") < F.lit(first_load_before))
     index = new_index(spark)
     loads = [
-        (load_no, *index.add(corpus.memberships(notices)))
+        (load_no, *index.load(corpus.memberships(notices)))
         for load_no, notices in enumerate((early, everything, everything), 1)
     ]
     counts = ", ".join(f"{name} bigint" for name in IndexLoad._fields)
@@ -46,10 +46,12 @@ def append_lsh_index(
 def largest_bucket_lookup(spark: SparkSession, tables: str) -> DataFrame:
     """The members of the stored index's largest bucket, fetched by band and key."""
     index = new_index(spark)
-    load = index.add(_memberships(spark, tables))
-    band, key, size = buckets.largest(buckets.bucket_sizes(index.read()), 1).first() or (0, "", 0)
+    index.insert(_memberships(spark, tables))
+    stored = index.read()
+    band, key, size = buckets.largest(buckets.bucket_sizes(stored), 1).first() or (0, "", 0)
+    counts = {"bucket_size": size, "index_rows": stored.count()}
     return index.lookup(band, key).withColumns(
-        {"bucket_size": F.lit(size).cast("bigint"), "index_rows": F.lit(load.rows_after).cast("bigint")}
+        {name: F.lit(count).cast("bigint") for name, count in counts.items()}
     )
 
 
@@ -85,7 +87,7 @@ def retrieval_survival_curve(spark: SparkSession, tables: str) -> DataFrame:
 def bucket_cap_sweep(spark: SparkSession, tables: str) -> DataFrame:
     """Candidate work and recall on the stored index with no cap, and with caps of 25, 50 and 100."""
     index, results = new_index(spark), scratch_folder(spark, "results")
-    index.add(_memberships(spark, tables))
+    index.insert(_memberships(spark, tables))
     return studies.bucket_cap_study(index, all_pairs(spark, tables), results)["bucket_cap_sweep"]
 
 

@@ -3,8 +3,9 @@
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -58,15 +59,41 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
         return [future.result() for future in futures]
 
 
-def spread(scan: DataFrame, *keys: str) -> DataFrame:
-    """Give every core a share of a scan that precedes heavy per-row work.
+def cores(spark: SparkSession) -> int:
+    """How many tasks the cluster runs at a time."""
+    return spark.sparkContext.defaultParallelism
 
-    A scan that already has more splits than there are cores is not shuffled, unless rows with
-    equal ``keys`` have to meet.
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Give every core a share of a small scan before heavy per-row work; leave a large one alone."""
+    tasks = cores(scan.sparkSession)
+    return scan.repartition(tasks) if scan.rdd.getNumPartitions() <= tasks else scan
+
+
+def spread_by(frame: DataFrame, *keys: str) -> DataFrame:
+    """Partition by ``keys`` for work that is out of proportion to the rows' size.
+
+    Adaptive execution goes by size, and would merge these partitions into a few long tasks.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    splits = scan.rdd.getNumPartitions()
-    return scan.repartition(max(cores, splits), *keys) if keys or splits <= cores else scan
+    partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return frame.repartition(partitions, *keys)
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    """Apply session settings to the actions and streams started in this block, then undo them."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    changed = {key: value for key, value in before.items() if value != str(values[key])}
+    for key in changed:
+        spark.conf.set(key, str(values[key]))
+    try:
+        yield
+    finally:
+        for key, value in changed.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def ship_by_value(module_name: str) -> None:

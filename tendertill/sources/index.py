@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tendertill.operators.joins import matching_rows, never_broadcast
-from tendertill.runtime import materialize
+from tendertill.runtime import materialize, run_together
 from tendertill.schemas import BUCKET
 from tendertill.sources import storage
 
@@ -44,19 +44,22 @@ class StoredIndex:
         wanted = materialize(memberships.select(*BUCKET).distinct())
         return matching_rows(self.read(), wanted, BUCKET)
 
-    def add(self, memberships: DataFrame) -> IndexLoad:
-        """Insert those of the distinct ``memberships`` that are not stored yet.
+    def insert(self, memberships: DataFrame) -> None:
+        """Store those of the distinct ``memberships`` that are not stored yet.
 
         Rows and not notices are compared, so a rerun completes a load that stopped between bands.
+        Unless the index is new, ``memberships`` are read twice and should stem from a checkpoint.
         """
-        offered, stored = materialize(memberships.select(*_COLUMNS)), self.read()
-        before = stored.count()
-        absent = offered
-        if before:
-            ids = materialize(offered.select("notice_id").distinct())
-            held = never_broadcast(matching_rows(stored, ids, ["notice_id"]))
-            absent = offered.join(held, list(_COLUMNS), "left_anti")
-        arranged = absent.hint("rebalance", "band").sortWithinPartitions(*BUCKET)
-        storage.appender(arranged).partitionBy("band").parquet(self.path)
+        absent = memberships.select(*_COLUMNS)
+        if storage.exists(self.spark, self.path):
+            ids = materialize(absent.select("notice_id").distinct())
+            held = never_broadcast(matching_rows(self.read(), ids, ["notice_id"]))
+            absent = absent.join(held, list(_COLUMNS), "left_anti")
+        storage.write_partitioned(absent, self.path, ["band"], "append", order=["bucket_key"])
+
+    def load(self, memberships: DataFrame) -> IndexLoad:
+        """``insert``, counting the rows offered and those stored before and after."""
+        before, offered = run_together(self.spark, self.read().count, memberships.count)
+        self.insert(memberships)
         after = self.read().count()
-        return IndexLoad(before, offered.count(), after - before, after)
+        return IndexLoad(before, offered, after - before, after)

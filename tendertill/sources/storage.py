@@ -1,10 +1,21 @@
 """File-system lookups and Parquet writes that are safe to repeat after a stop."""
 
 import random
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from tendertill.runtime import local_table
+from tendertill.runtime import local_table, settings
+
+# Creating a file costs the same however little goes into it, so a small write to many partitions
+# must not be merged into one task.
+_KEEP_SMALL_WRITES_PARALLEL = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+
+# On file: paths Hadoop doubles the files with .crc twins, although Parquet pages carry checksums.
+_WITHOUT_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": True,
+}
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -38,14 +49,26 @@ def publish(frame: DataFrame, path: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def appender(frame: DataFrame) -> DataFrameWriter:
-    """A writer that appends, and ignores whatever a killed append left uncommitted.
+def write_partitioned(
+    rows: DataFrame, root: str, columns: Sequence[str], mode: str, order: Sequence[str] = ()
+) -> None:
+    """Write Parquet in one folder per value of ``columns``, in ``order`` within each file.
 
-    By default all jobs stage their files under the same attempt number, and the next one to
-    finish would publish a dead job's files together with its own.
+    ``mode`` is "append", "replace_table" or "replace_partitions". Rebalancing gives a small
+    partition one file and splits a hot one over many tasks.
     """
-    attempt = random.SystemRandom().randrange(1, 2**31)
-    return frame.write.mode("append").option("mapreduce.job.application.attempt.id", attempt)
+    options = {
+        "partitionOverwriteMode": "dynamic" if mode == "replace_partitions" else "static",
+        **_WITHOUT_CHECKSUM_FILES,
+    }
+    if mode == "append":
+        # Jobs normally all stage their files under attempt 0, so the next one to finish would
+        # publish a killed job's files together with its own.
+        options["mapreduce.job.application.attempt.id"] = random.SystemRandom().randrange(1, 2**31)
+    arranged = rows.hint("rebalance", *columns).sortWithinPartitions(*columns, *order)
+    writer = arranged.write.options(**options).partitionBy(*columns)
+    with settings(rows.sparkSession, _KEEP_SMALL_WRITES_PARALLEL):
+        writer.parquet(root, mode="append" if mode == "append" else "overwrite")
 
 
 def _resolve(spark: SparkSession, path: str):

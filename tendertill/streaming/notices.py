@@ -69,7 +69,7 @@ def _index_batch(folder: str, cap: int, notices: DataFrame, batch_id: int) -> No
     spark = notices.sparkSession
     index = stored_index(spark, folder)
     arrived = corpus.memberships(materialize(corpus.sketch(spread(notices)).drop("shingles")))
-    index.add(arrived)
+    index.insert(arrived)
     sizes = buckets.bucket_sizes(index.lookup_all(arrived)).select(
         *BUCKET, F.col("size").alias("bucket_size"), (F.col("size") > cap).alias("over_cap")
     )
@@ -98,6 +98,6 @@ def _alert_batch(folder: str, threshold: float, notices: DataFrame, batch_id: in
     run_together(
         spark,
         report,
-        lambda: index.add(arrived),
+        lambda: index.insert(arrived),
         lambda: storage.publish(arrived_sets, f"{folder}/shingles/batch={batch_id}"),
     )

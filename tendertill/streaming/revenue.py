@@ -12,9 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tendertill.functions.dates import Period, year_and_month
 from tendertill.operators.sales import bills, reconciliation, revenue, star
 from tendertill.operators.sales.masters import Masters
-from tendertill.streaming.control import Queries, start, started_with
+from tendertill.runtime import cores, settings
+from tendertill.streaming.control import Queries, start
 from tendertill.streaming.keyed_table import KeyedTable
 
+# Totals by store, day or month stay few however many lines there are, and are summed in every task
+# before the shuffle. More state partitions would only add a checkpoint file each to every batch.
+_SMALL_STATE = {"spark.sql.shuffle.partitions": 2}
+
 # Every bill stays in the state for good, so that state belongs on disk and not on the heap.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -74,12 +79,17 @@ def track_dashboard(
     ]
 
 
-def track_bills(lines: DataFrame, folder: str, every: str | None = None) -> Queries:
-    """Keep each bill's totals and settlement status current, however scattered its lines."""
+def track_bills(
+    lines: DataFrame, folder: str, state_partitions: int | None = None, every: str | None = None
+) -> Queries:
+    """Keep each bill's totals and settlement status current, however scattered its lines.
+
+    The first start fixes the number of ``state_partitions``, by default at one per core.
+    """
     spark = lines.sparkSession
     totals = bills.bill_totals(lines).drop("business_date", "difference")
-    with started_with(spark, _STATE_ON_DISK):
-        return _upsert_changes(totals, bill_table(spark, folder), every)
+    state = {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": state_partitions or cores(spark)}
+    return _upsert_changes(totals, bill_table(spark, folder), every, state)
 
 
 def track_reconciliation(
@@ -95,6 +105,9 @@ def track_reconciliation(
     return _upsert_changes(months, reconciliation_table(lines.sparkSession, folder), every)
 
 
-def _upsert_changes(aggregate: DataFrame, table: KeyedTable, every: str | None) -> Queries:
+def _upsert_changes(
+    aggregate: DataFrame, table: KeyedTable, every: str | None, state: Mapping = _SMALL_STATE
+) -> Queries:
     writer = aggregate.writeStream.outputMode("update").foreachBatch(table.upsert)
-    return start(writer, table.checkpoint, every)
+    with settings(aggregate.sparkSession, state):
+        return start(writer, table.checkpoint, every)
