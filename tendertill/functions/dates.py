@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MONTH_NAMES = (
@@ -31,9 +31,16 @@ class Period:
         start = date(year, month, 1)
         return cls(start, (start + timedelta(days=31)).replace(day=1))
 
-    def holds(self, day: str = "business_date") -> Column:
-        """Whether the date in column ``day`` lies in the period; Parquet scans can push it down."""
-        return (F.col(day) >= F.lit(self.start)) & (F.col(day) < F.lit(self.end))
+    def of(self, lines: DataFrame) -> DataFrame:
+        """The lines whose business date lies in the period.
+
+        Spark cannot infer a lake's partitions from a date, so they get a filter of their own.
+        """
+        day = F.col("business_date")
+        if {"year", "month"} <= set(lines.columns):
+            month = F.make_date("year", "month", F.lit(1))
+            lines = lines.where((month >= self.start.replace(day=1)) & (month < self.end))
+        return lines.where((day >= self.start) & (day < self.end))
 
 
 def year_and_month() -> list[Column]:

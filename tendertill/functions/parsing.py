@@ -1,38 +1,49 @@
-"""Lenient readers of numbers and times: whatever cannot be read becomes null, never an error."""
+"""Lenient readers of numbers and times: whatever cannot be read becomes null, never an error.
+
+Text is checked against a pattern before it is cast. Spark's casts accept more than tills may
+write, and a cast that fails is many times slower than one that succeeds.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
-
 # Epoch seconds beyond this are not times; it also rules out present-day epoch milliseconds.
 MAX_EPOCH_SECONDS = 9_223_372_036
 
 _PLAIN_NUMERAL = r"[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)"
-_NUMERAL = _PLAIN_NUMERAL + r"(?:[eE][+-]?[0-9]++)?"
 
-_YEAR = "(?!0000)[0-9]{4}"
-_CLOCK = "[0-9]{2}:[0-9]{2}:[0-9]{2}"
-_YEAR_FIRST = f"{_YEAR}-[0-9]{{2}}-[0-9]{{2}}[T ]{_CLOCK}"
-_DAY_FIRST = f"([0-9]{{2}})-([0-9]{{2}})-({_YEAR}) ({_CLOCK})"
+# Long exponents are kept from the cast, which would work out '1e-999999999' digit by digit. Such a
+# numeral is too large for any type, or it is zero, or it rounds to zero.
+_NUMERAL = _PLAIN_NUMERAL + r"(?:[eE][+-]?0*[0-9]{1,3})?"
+_ZERO = r"[+-]?(?:0++\.?+0*+|\.0++)[eE][+-]?[0-9]++"
+_VANISHING = _PLAIN_NUMERAL + r"[eE]-0*+[0-9]{4,}"
+
+_YEAR, _TWO_DIGITS = "((?!0000)[0-9]{4})", "([0-9]{2})"
+_YEAR_FIRST = f"{_YEAR}-{_TWO_DIGITS}-{_TWO_DIGITS}[T ]"
+_DAY_FIRST = f"{_TWO_DIGITS}-{_TWO_DIGITS}-{_YEAR} "
+_DATE_AND_TIME = f"(?:{_YEAR_FIRST}|{_DAY_FIRST})([0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}})"
 
 
 def trim(text: Column) -> Column:
     """``text`` without surrounding white space of any kind; Spark's own trim leaves tabs."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    return F.regexp_extract(text, r"(?Us)\A\s*+(.*\S)?", 1)
 
 
 def to_decimal(text: Column, decimal_type: str, *, exponent: bool = True) -> Column:
     """A numeral's value, rounded half away from zero; null if it does not fit the type."""
-    return _value(_whole_match(text, _NUMERAL if exponent else _PLAIN_NUMERAL), decimal_type)
+    pattern = _padded(f"({_NUMERAL if exponent else _PLAIN_NUMERAL})")
+    value = F.regexp_extract(text, pattern, 1).try_cast(decimal_type)
+    if not exponent:
+        return value
+    zero = F.lit(0).cast(decimal_type)
+    return F.coalesce(value, F.when(text.rlike(_padded(f"{_ZERO}|{_VANISHING}")), zero))
 
 
 def to_whole_number(text: Column) -> Column:
     """A numeral's value if that is whole, so '3.0' and '03' are 3 while '3.5' is null."""
-    numeral = _whole_match(text, _NUMERAL)
-    rounded = _value(numeral, "decimal(19,0)")
+    rounded = to_decimal(text, "decimal(19,0)")
     # Rounding changes the significant digits exactly when there is a fraction, however small.
-    is_whole = _significant_digits(numeral) == _significant_digits(rounded.cast("string"))
+    is_whole = _significant_digits(text) == _significant_digits(rounded.cast("string"))
     return F.when(text.rlike(r"\A[0-9]{1,18}\z"), text.try_cast("bigint")).when(
         is_whole, rounded.try_cast("bigint")
     )
@@ -40,10 +51,11 @@ def to_whole_number(text: Column) -> Column:
 
 def to_instant(text: Column) -> Column:
     """Epoch seconds, year-first text or day-first text as a UTC instant."""
-    clock_text = _whole_match(text, f"{_YEAR_FIRST}|{_DAY_FIRST}")
-    iso_text = F.concat(F.regexp_replace(clock_text, rf"\A{_DAY_FIRST}", "$3-$2-$1 $4"), F.lit("Z"))
+    clock = _padded(_DATE_AND_TIME)
+    # Of each two groups joined here, only that of the form which matched holds anything.
+    iso_text = F.regexp_replace(text, clock, "$1$6-$2$5-$3$4 $7Z")
     seconds = to_decimal(text, "decimal(38,27)")
-    return F.when(clock_text != "", iso_text.try_cast("timestamp_ltz")).when(
+    return F.when(text.rlike(clock), iso_text.try_cast("timestamp_ltz")).when(
         F.abs(seconds) <= MAX_EPOCH_SECONDS,
         F.timestamp_micros((seconds * 1_000_000).cast("bigint")),
     )
@@ -51,19 +63,12 @@ def to_instant(text: Column) -> Column:
 
 def to_compact_date(digits: Column) -> Column:
     """Eight digits yyyyMMdd as a date; null if there is no such day."""
-    day = F.try_to_date(digits, "yyyyMMdd")
-    return F.when(F.year(day) > 0, day)
-
-
-def _whole_match(text: Column, pattern: str) -> Column:
-    """The trimmed text if all of it matches ``pattern``, otherwise the empty string."""
-    return F.regexp_extract(trim(text), rf"\A(?:{pattern})\z", 0)
+    return F.regexp_replace(digits, _YEAR + 2 * _TWO_DIGITS, "$1-$2-$3").try_cast("date")
 
 
-def _value(numeral: Column, decimal_type: str) -> Column:
-    """Cast a numeral, sizing it up first: an exact cast of '1e-999999999' would never finish."""
-    magnitude = F.abs(numeral.try_cast("double"))
-    return F.when(magnitude < 1e-9, "0").when(magnitude < 1e19, numeral).try_cast(decimal_type)
+def _padded(pattern: str) -> str:
+    """Match the whole text, apart from white space around it."""
+    return rf"(?U)\A\s*+(?:{pattern})\s*+\z"
 
 
 def _significant_digits(numeral: Column) -> Column:

@@ -30,6 +30,8 @@ WORD_CHARACTERS = "a-z0-9"
 
 SHINGLE_WORDS = 5
 
+_ALNUM = r"[a-z\p{L}\p{N}_]"
+
 
 def folded_text(*parts: str) -> Column:
     """The named columns joined by spaces, null as empty, in Unicode NFKC form and lower case.
@@ -44,7 +46,7 @@ def folded_text(*parts: str) -> Column:
 def masked(text: Column, masks: Sequence[tuple[str, str]] = MASKS) -> Column:
     """Folded text with tender numbers, amounts of money and dates replaced by placeholders."""
     for pattern, placeholder in masks:
-        text = F.regexp_replace(text, _java_pattern(pattern), f" {placeholder} ")
+        text = _replace_all(text, pattern, f" {placeholder} ")
     return text
 
 
@@ -86,20 +88,32 @@ def shingle_texts(words_column: str, length: int = SHINGLE_WORDS) -> Column:
     )
 
 
+def _replace_all(text: Column, pattern: str, replacement: str) -> Column:
+    """A mask that could begin at any word runs only on texts that hold its part from a digit on."""
+
+    def replaced(value: Column) -> Column:
+        return F.regexp_replace(value, _java_pattern(pattern), replacement)
+
+    word_then_digits = re.fullmatch(r"\\b\[a-z\]\{[0-9,]+\}\\s\+(\\d[^|]*)", pattern)
+    if not word_then_digits:
+        return replaced(text)
+    rest = _java_pattern(rf"\b{word_then_digits[1]}")
+    # The lambda names the text, so that the masks before this one are not evaluated twice.
+    return F.transform(F.array(text), lambda t: F.when(t.rlike(rest), replaced(t)).otherwise(t))[0]
+
+
 def _java_pattern(pattern: str) -> str:
-    r"""A mask in the form that Java's engine runs fastest, with Unicode-aware classes.
+    r"""A mask for Java's engine, with ``\b``, ``\d`` and ``\s`` meaning what they do in Python.
 
     A leading ``\b`` would be tested at every character. Moved behind the first literal or digit,
     it is tested only where a match can begin, which halves the time spent on masking.
     """
-    letter_or_digit = r"[\p{L}\p{N}_]"
     if pattern.endswith(r"\b"):
-        word_end = f"(?<={letter_or_digit})(?!{letter_or_digit})"
-        word_start = f"(?<!{letter_or_digit})(?={letter_or_digit})"
-        pattern = f"{pattern[:-2]}(?:{word_end}|{word_start})"
+        pattern = f"{pattern[:-2]}(?:(?<={_ALNUM})(?!{_ALNUM})|(?<!{_ALNUM})(?={_ALNUM}))"
     if start := re.match(r"\\b([a-z]+)(?=\[)", pattern):
-        pattern = f"{start[1]}(?<!{letter_or_digit}{start[1]}){pattern[start.end():]}"
-    elif start := re.match(r"\\b\\d(\+|\{[1-9][0-9,]*\})", pattern):
-        one_fewer = re.sub("[0-9]+", lambda count: str(int(count[0]) - 1), start[1]).replace("+", "*")
-        pattern = rf"\d(?<!{letter_or_digit}\d)\d{one_fewer}{pattern[start.end():]}"
-    return f"(?U){pattern}"
+        pattern = f"{start[1]}(?<!{_ALNUM}{start[1]}){pattern[start.end() :]}"
+    elif start := re.match(r"\\b(\\d|\[a-z\])(\+|\{[1-9][0-9,]*\})", pattern):
+        first, repeats = start[1], start[2].replace("+", "{1,}")
+        one_fewer = re.sub("[0-9]+", lambda count: str(int(count[0]) - 1), repeats)
+        pattern = f"{first}(?<!{_ALNUM}.){first}{one_fewer}{pattern[start.end() :]}"
+    return "(?U)" + pattern.replace(r"\s", r"[\x1c-\x20\s]")

@@ -27,6 +27,14 @@ def never_broadcast(frame: DataFrame) -> DataFrame:
     return frame.hint("merge")
 
 
+def hash_lookup(totals: DataFrame) -> DataFrame:
+    """As ``never_broadcast``, for narrow per-key totals that are joined back to their own rows.
+
+    Having one row per key, they spread evenly and can be hashed, which spares the rows a sort.
+    """
+    return totals.hint("shuffle_hash")
+
+
 def same_keys(left: str, right: str, keys: Sequence[str]) -> Column:
     """Whether the tables aliased ``left`` and ``right`` agree on the keys, null equal to null."""
     return reduce(and_, (F.col(f"{left}.{k}").eqNullSafe(F.col(f"{right}.{k}")) for k in keys))

@@ -83,7 +83,7 @@ def _linking_pairs(sets: DataFrame, threshold: float, crowd_size: int) -> DataFr
         return links(entries)
 
     crowded = entries.join(never_broadcast(crowds), "bucket")
-    settled = connected_components(links(_leaders_listed(crowded)))
+    settled = connected_components(links(_leaders_listed(crowded).drop("weight")))
 
     # Two notices that are both connected to their crowd's leader need not meet. Each crowd becomes
     # two buckets: everyone seeks among the outsiders, and outsiders seek among the insiders.
@@ -93,11 +93,11 @@ def _linking_pairs(sets: DataFrame, threshold: float, crowd_size: int) -> DataFr
     )
     inside = F.col("group").eqNullSafe(F.col("leaders_group"))
     listed = F.col("listed")
-    outsiders = placed.select("notice_id", "bucket", "seeks", (listed & ~inside).alias("listed"))
-    insiders = placed.where(F.isnotnull("leader")).select(
-        "notice_id", F.bitwise_not("bucket"), ~inside, listed & inside
+    outsiders = placed.withColumn("listed", listed & ~inside)
+    insiders = placed.where(F.isnotnull("leader")).withColumns(
+        {"bucket": F.bitwise_not("bucket"), "seeks": ~inside, "listed": listed & inside}
     )
-    return settled.union(links(materialize(outsiders.union(insiders))))
+    return settled.union(links(materialize(outsiders.union(insiders).select(entries.columns))))
 
 
 def _portals_reached(sets: DataFrame, threshold: float, crowd_size: int) -> DataFrame:

@@ -7,19 +7,19 @@ of a notice are the bitwise OR of its buckets' masks. They can be counted from t
 listed once each with no ``distinct``, or compared with the notice a block at a time.
 
 The input is *entries* ``(notice_id, bucket, seeks, listed)``: a notice that ``seeks`` in a bucket
-has as neighbours all others that are ``listed`` in it.
+has as neighbours all others that are ``listed`` in it. If entries also have a ``weight``, a
+seeker meets a block only where the weights of the buckets that lead it there add up to 1.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tendertill.operators.joins import never_broadcast
+from tendertill.operators.joins import hash_lookup, never_broadcast
 from tendertill.runtime import materialize, ship_by_value, spread_by
 
 ship_by_value(__name__)
@@ -30,11 +30,13 @@ _BLOCK_SIZE = 64 * _MASK_WORDS
 
 # The seekers of one bucket, and those compared with one block, are split into shares of this
 # size, so a hot bucket spreads over many tasks.
-SEEKERS_PER_SHARE = 1024
+SEEKERS_PER_SHARE = 2048
 
 # The unit of pairwise work, bounded on both sides: one block and one share of its seekers.
 _TILE = ["block", "share"]
 
+_ENTRY_FIELDS = ("bucket", "seeks", "listed", "weight")
+
 
 def bucket_entries(
     sketched: DataFrame, seeks: Column | bool = True, listed: Column | bool = True
@@ -61,9 +63,9 @@ def pack(entries: DataFrame, sets: DataFrame | None = None, cap: int | None = No
         .agg(F.count("*").alias("size"), (F.max("seeks") & F.max("listed")).alias("meets"))
         .where(F.col("meets") & (F.col("size") > 1) & _within(F.col("size"), cap))
     )
-    entry = F.struct("size", "bucket", "seeks", "listed")
+    entry = F.struct("size", *(name for name in _ENTRY_FIELDS if name in entries.columns))
     notices = (
-        entries.join(never_broadcast(live), "bucket")
+        entries.join(hash_lookup(live), "bucket")
         .groupBy("notice_id")
         .agg(F.sort_array(F.collect_list(entry), asc=False).alias("entries"))
     )
@@ -128,9 +130,9 @@ def similar_pairs(packed: DataFrame, threshold: float, both_ways: bool = False)
     schema = StructType().add("seeker", side).add("member", side).add("jaccard", "double")
 
     found = _found(packed, packed, ["slot"])
+    tiles = found.unionByName(_members_met(found), allowMissingColumns=True)
     pairs = (
-        found.unionByName(_members_met(found), allowMissingColumns=True)
-        .join(never_broadcast(sets), "slot")
+        spread_by(tiles.join(never_broadcast(sets), "slot"), *_TILE)
         .groupBy(*_TILE)
         .applyInArrow(lambda tile: _compare(tile, threshold), schema)
     )
@@ -146,30 +148,34 @@ def _masks(
         F.expr(f"if(slot % {_BLOCK_SIZE} div 64 = {word}, shiftleft(1L, int(slot % 64)), 0L)")
         for word in range(_MASK_WORDS)
     ]
-    listed = (
+    blocks = (
         packed.select("slot", F.inline("entries"))
         .where("listed")
         .groupBy("bucket", "size", F.expr(f"slot div {_BLOCK_SIZE}").alias("block"))
         .agg(F.array(*map(F.bit_or, own_bit)).alias("members"))
         .withColumn("slice", F.explode(F.sequence(F.lit(0), _slices(F.col("size")) - 1)))
+        .drop("size")
     )
-    seeking = (
+    met = (
         seekers.select(*identity, F.inline("entries"))
         .where("seeks")
-        .select(*identity, "bucket", _slice(F.col("size"), *identity).alias("slice"))
+        .withColumn("slice", _slice(F.col("size"), *identity))
+        .join(never_broadcast(blocks), ["bucket", "slice"])
     )
     masks = (
         _union(F.when(_within(F.col("size"), cap), F.col("members"))).alias(name)
         for name, cap in caps.items()
     )
-    met = seeking.join(never_broadcast(listed), ["bucket", "slice"])
-    return met.groupBy(*identity, "block").agg(*masks)
+    enough = F.sum("weight") >= 1 if "weight" in met.columns else F.lit(True)
+    return met.groupBy(*identity, "block").agg(*masks, enough.alias("enough")).where("enough").drop("enough")
 
 
 def _found(packed: DataFrame, seekers: DataFrame, identity: Sequence[str]) -> DataFrame:
     """The uncapped masks, with the share that each seeker belongs to."""
     masks = _masks(packed, seekers, identity, {"mask": None})
-    return masks.withColumn("share", F.expr(f"slot div {SEEKERS_PER_SHARE}"))
+    by_block = masks.hint("rebalance", "block").sortWithinPartitions("block")
+    share = F.expr(f"monotonically_increasing_id() div {SEEKERS_PER_SHARE}")
+    return materialize(by_block.withColumn("share", share))
 
 
 def _members_met(found: DataFrame) -> DataFrame:
@@ -212,34 +218,35 @@ def _has_place(mask: str) -> Column:
 
 
 def _compare(tile: pa.Table, threshold: float) -> pa.Table:
-    """Exact similarities between a tile's seekers, which have a mask, and its members."""
-    seekers, members = tile.filter(tile["mask"].is_valid()), tile.filter(tile["mask"].is_null())
-    masks = pc.list_flatten(seekers["mask"]).to_numpy().reshape(len(seekers), -1).view(np.uint8)
-    met = np.unpackbits(masks, axis=1, bitorder="little")[:, members["place"].to_numpy()]
-
-    sizes = [pc.list_value_length(side["shingles"]).to_numpy() for side in (seekers, members)]
-    shared = _overlaps(seekers["shingles"].to_numpy(), members["shingles"].combine_chunks())
-    jaccard = shared / (np.add.outer(*sizes) - shared)
-    rows, columns = np.nonzero(met & (jaccard >= threshold))
+    """Exact similarities of a tile's members with the seekers whose mask names them."""
+    notices, shingles, masks = (tile[name].combine_chunks() for name in ("notice", "shingles", "mask"))
+    seekers, members = np.flatnonzero(masks.is_valid()), np.flatnonzero(masks.is_null())
+    mask_bytes = masks.flatten().to_numpy().reshape(-1, _MASK_WORDS).view(np.uint8)
+    met = np.unpackbits(mask_bytes, axis=1, bitorder="little").T[tile["place"].drop_null().to_numpy()]
+    member_rows, seeker_rows = (rows[index] for rows, index in zip((members, seekers), np.nonzero(met)))
+
+    sizes = shingles.value_lengths().to_numpy()
+    shared = np.concatenate(list(_overlaps(shingles, members, (seekers[row > 0] for row in met))))
+    jaccard = shared / (sizes[seeker_rows] + sizes[member_rows] - shared)
+    similar = jaccard >= threshold
     return pa.table(
         {
-            "seeker": seekers["notice"].take(rows),
-            "member": members["notice"].take(columns),
-            "jaccard": jaccard[rows, columns],
+            "seeker": notices.take(seeker_rows[similar]),
+            "member": notices.take(member_rows[similar]),
+            "jaccard": jaccard[similar],
         }
     )
 
 
-def _overlaps(seeker_sets: np.ndarray, member_sets: pa.ListArray) -> np.ndarray:
-    """Intersection sizes of every seeker with every member, from a bitmap of holders per shingle."""
-    vocabulary, codes = np.unique(member_sets.flatten().to_numpy(), return_inverse=True)
-    owners = member_sets.value_parent_indices().to_numpy()
-    holders = np.zeros((len(vocabulary), _MASK_WORDS), np.int64)
-    np.add.at(holders.reshape(-1), codes * _MASK_WORDS + owners // 64, 1 << owners % 64)
-
-    def overlap(shingles: np.ndarray) -> np.ndarray:
-        places = vocabulary[:-1].searchsorted(shingles)
-        bitmaps = holders.take(places[vocabulary[places] == shingles], axis=0).view(np.uint8)
-        return np.unpackbits(bitmaps, 1, len(member_sets), "little").sum(axis=0, dtype=np.int32)
-
-    return np.stack([overlap(shingles) for shingles in seeker_sets])
+def _overlaps(
+    sets: pa.ListArray, rows: np.ndarray, partners: Iterable[np.ndarray]
+) -> Iterator[np.ndarray]:
+    """For each of ``rows``, how many elements its set shares with the set of each of its partners."""
+    encoded, sizes = sets.flatten().dictionary_encode(), sets.value_lengths().to_numpy()
+    codes = pa.ListArray.from_arrays(sets.offsets, encoded.indices).to_numpy(zero_copy_only=False)
+    is_held = np.zeros(len(encoded.dictionary), np.int32)
+    for row, others in zip(rows, partners):
+        is_held[codes[row]] = 1
+        starts = np.cumsum(sizes[others]) - sizes[others]
+        yield np.add.reduceat(is_held.take(np.concatenate(codes[others])), starts, dtype=np.int32)
+        is_held[codes[row]] = 0

@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tendertill.functions.amounts import REVENUE_LINE_TYPES, line_amount, money, or_zero
+from tendertill.operators.joins import matching_rows, same_keys
 from tendertill.operators.sales.periods import with_products
+from tendertill.runtime import materialize
 
 BILL = ("store_id", "bill_no")
 SETTLED = "SETTLED"
@@ -49,18 +51,23 @@ def faulty_bills(lines: DataFrame) -> DataFrame:
 
 
 def unmatched_voids(lines: DataFrame) -> DataFrame:
-    """Items of which a bill voids more than it sold at that price."""
+    """Items of which a bill voids more than it sold at that price.
+
+    Voids are rare, so they are totalled first and only the sales of voided items are grouped.
+    """
+    item = (*BILL, "product_code", "unit_price")
+
+    def quantity(rows: DataFrame, line_type: str, sign: int, name: str) -> DataFrame:
+        total = or_zero(F.sum(F.col("qty") * sign)).cast("decimal(38,3)")
+        return rows.where(F.col("line_type") == line_type).groupBy(*item).agg(total.alias(name))
+
+    voided = materialize(quantity(_billed(lines), "VOID", -1, "voided_qty"))
+    sold = quantity(matching_rows(lines, voided, item), "SALE", 1, "sold_qty")
     return (
-        _billed(lines)
-        .where(F.col("line_type").isin("SALE", "VOID"))
-        .groupBy(*BILL, "product_code", "unit_price")
-        .agg(
-            _total(F.col("qty"), "SALE").cast("decimal(38,3)").alias("sold_qty"),
-            _total(-F.col("qty"), "VOID").cast("decimal(38,3)").alias("voided_qty"),
-            F.bool_or(F.col("line_type") == "VOID").alias("has_void"),
-        )
-        .where(F.col("has_void") & (F.col("voided_qty") > F.col("sold_qty")))
-        .drop("has_void")
+        voided.alias("voided")
+        .join(sold.alias("sold"), same_keys("voided", "sold", item), "left")
+        .select(*(f"voided.{name}" for name in item), or_zero("sold_qty").alias("sold_qty"), "voided_qty")
+        .where(F.col("voided_qty") > F.col("sold_qty"))
     )
 
 

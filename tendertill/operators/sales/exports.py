@@ -97,11 +97,12 @@ def bind_fields(lines: DataFrame) -> DataFrame:
     split = lines.where(F.col("row_no") > 0).withColumn(
         "fields", delimited.split_fields(F.col("line"), F.col("layout.separator"))
     )
-    values = [
-        delimited.unquote(F.get("fields", F.col("layout.positions")[index] - 1)).alias(field)
-        for index, field in enumerate(TILL_FIELDS)
-    ]
-    return split.select("file_name", F.col("row_no").cast("bigint"), *values)
+    values = F.transform("layout.positions", lambda at: delimited.unquote(F.get("fields", at - 1)))
+    return split.withColumn("values", values).select(
+        "file_name",
+        F.col("row_no").cast("bigint"),
+        *(F.col("values")[index].alias(field) for index, field in enumerate(TILL_FIELDS)),
+    )
 
 
 def type_fields(raw: DataFrame) -> DataFrame:
@@ -201,5 +202,7 @@ def resend_conflicts(records: DataFrame) -> DataFrame:
 
 def _with_origin(rows: DataFrame) -> DataFrame:
     """Add the store and date in the file's name; ``ts`` is no guide, as bills run past midnight."""
-    store, day = (F.nullif(F.regexp_extract("file_name", EXPORT_NAME, n), F.lit("")) for n in (1, 2))
-    return rows.withColumns({"store_id": store, "business_date": parsing.to_compact_date(day)})
+    store, day = (F.regexp_extract("file_name", EXPORT_NAME, group) for group in (1, 2))
+    return rows.withColumns(
+        {"store_id": F.nullif(store, F.lit("")), "business_date": parsing.to_compact_date(day)}
+    )

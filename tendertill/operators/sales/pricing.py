@@ -72,7 +72,7 @@ def price_variance(lines: DataFrame, products: DataFrame, prices: DataFrame) ->
 
 
 def _within(lines: DataFrame, period: Period | None) -> DataFrame:
-    return lines.where(period.holds()) if period else lines
+    return period.of(lines) if period else lines
 
 
 def _one_per_day(versions: DataFrame, history: History) -> DataFrame:

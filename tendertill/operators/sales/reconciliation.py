@@ -70,8 +70,8 @@ def explain_differences(
     gap = money(or_zero("finance_revenue") - or_zero("lake_revenue"))
     months = _monthly_totals(lines, postings, year).withColumn("difference", gap)
     faults = (
-        _till_faults(lines, stores, records)
-        .where(Period.year(year).holds())
+        Period.year(year)
+        .of(_till_faults(lines, stores, records))
         .groupBy(F.month("business_date").alias("month_number"), "cause")
         .agg(money(F.sum("amount")).alias("evidence"))
     )
@@ -106,7 +106,7 @@ def explain_differences(
 
 def _monthly_totals(lines: DataFrame, postings: DataFrame, year: int) -> DataFrame:
     """Both sides' totals by one aggregate over their union, which unlike a join can stream."""
-    till_side = lines.where(Period.year(year).holds()).select(
+    till_side = Period.year(year).of(lines).select(
         F.month("business_date").alias("month_number"),
         line_revenue().alias("lake_revenue"),
         F.lit(True).alias("is_line"),

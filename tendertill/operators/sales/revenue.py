@@ -34,7 +34,8 @@ def daily_revenue(lines: DataFrame) -> DataFrame:
 def store_performance(lines: DataFrame, stores: DataFrame, year: int) -> DataFrame:
     """Each store's twelve months: revenue, change, year to date and yield within its region."""
     earned = (
-        lines.where(Period.year(year).holds())
+        Period.year(year)
+        .of(lines)
         .groupBy("store_id", F.month("business_date").alias("month_number"))
         .agg(_net_revenue())
     )

@@ -11,7 +11,7 @@ from tendertill.sources.database import Database
 from tendertill.sources.tables import read_masters, table_path
 
 
-def load_masters(spark: SparkSession, source: str, target: str | Database) -> DataFrame:
+def load_masters(spark: SparkSession, source: str | Database, target: str | Database) -> DataFrame:
     """Replace all four masters in a folder or database, or none if any of them breaks a rule.
 
     Returns each table's counts of violations, and whether the load went ahead.

@@ -7,14 +7,12 @@ from pyspark.sql import functions as F
 
 from tendertill.errors import RejectedInputError
 from tendertill.operators.notices import accuracy, buckets, corpus, labels, retrieval, thresholds
-from tendertill.runtime import materialize, run_together, spread
+from tendertill.runtime import materialize, spread
 from tendertill.schemas import PAIR
 from tendertill.sources.corpus import read_notices, read_pairs
-from tendertill.sources.csv_files import write_reports
+from tendertill.sources.csv_files import Reports, write_reports
 from tendertill.sources.index import StoredIndex
 
-Reports = dict[str, DataFrame]
-
 
 def similarity_study(
     spark: SparkSession, corpus_folder: str, results_folder: str, strict: bool = False

@@ -7,17 +7,12 @@ from pyspark.sql import functions as F
 
 from tendertill.operators.notices import buckets, corpus, neighbours, retrieval
 from tendertill.plans import studies, tenders
-from tendertill.queries.similarity import all_notices, all_pairs, corpus_folder
+from tendertill.queries.inputs import all_notices, all_pairs, corpus_folder, new_index
 from tendertill.runtime import local_table, materialize, scratch_folder
-from tendertill.sources.index import IndexLoad, StoredIndex
+from tendertill.sources.index import IndexLoad
 from tendertill.sources.tables import read_table
 
 
-def new_index(spark: SparkSession) -> StoredIndex:
-    """An empty index in scratch storage."""
-    return StoredIndex(spark, scratch_folder(spark, "index"))
-
-
 def build_lsh_index(spark: SparkSession, tables: str) -> DataFrame:
     """Index the whole corpus from its CSV shards, and return the index as stored."""
     index = new_index(spark)

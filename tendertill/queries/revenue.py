@@ -6,10 +6,14 @@ from pyspark.sql import functions as F
 from tendertill.functions.dates import Period
 from tendertill.operators.sales import baskets, bills, coverage, reconciliation, revenue
 from tendertill.plans import reports
-from tendertill.queries.ingest import archived_exports, stored_lake
-from tendertill.queries.warehouse import REPORTING_YEAR
+from tendertill.queries.inputs import (
+    REPORTING_YEAR,
+    all_lines,
+    archived_exports,
+    ledger_file,
+    stored_lake,
+)
 from tendertill.runtime import materialize, scratch_folder
-from tendertill.sources.csv_files import write_csv
 from tendertill.sources.ledger import read_ledger
 from tendertill.sources.tables import read_table, read_tables
 
@@ -29,7 +33,7 @@ def store_month_revenue(
 
 def monthly_revenue(spark: SparkSession, tables: str) -> DataFrame:
     """The chain's net revenue per calendar month, without tax and payment lines."""
-    return revenue.monthly_revenue(_lines(spark, tables))
+    return revenue.monthly_revenue(all_lines(spark, tables))
 
 
 def store_performance(spark: SparkSession, tables: str, year: int = REPORTING_YEAR) -> DataFrame:
@@ -54,17 +58,17 @@ def reissued_code_revenue(spark: SparkSession, tables: str) -> DataFrame:
 
 def bill_balance_check(spark: SparkSession, tables: str) -> DataFrame:
     """Bills whose payment is missing or differs from revenue plus tax."""
-    return bills.faulty_bills(_lines(spark, tables))
+    return bills.faulty_bills(all_lines(spark, tables))
 
 
 def unmatched_voids(spark: SparkSession, tables: str) -> DataFrame:
     """Voids that cancel more than their bill sold, and so lower revenue wrongly."""
-    return bills.unmatched_voids(_lines(spark, tables))
+    return bills.unmatched_voids(all_lines(spark, tables))
 
 
 def approx_bill_quantiles(spark: SparkSession, tables: str) -> DataFrame:
     """The median and upper percentiles of bill value, per store and for the chain."""
-    return bills.bill_value_quantiles(_lines(spark, tables))
+    return bills.bill_value_quantiles(all_lines(spark, tables))
 
 
 def approx_distinct_bills(spark: SparkSession, tables: str) -> DataFrame:
@@ -90,15 +94,15 @@ def estimate_missing_revenue(spark: SparkSession, tables: str) -> DataFrame:
 
 def read_finance_ledger(spark: SparkSession, tables: str) -> DataFrame:
     """The ledger's well-formed postings, typed, as read from its CSV form."""
-    return read_ledger(spark, _ledger_file(spark, tables))
+    return read_ledger(spark, ledger_file(spark, tables))
 
 
 def finance_reconciliation(
     spark: SparkSession, tables: str, year: int = REPORTING_YEAR
 ) -> DataFrame:
     """Each month's till revenue against the ledger, with the difference classified."""
-    ledger, results = _ledger_file(spark, tables), scratch_folder(spark, "reconciliation")
-    return reports.reconcile_ledger(_lines(spark, tables), ledger, year, results)
+    ledger, results = ledger_file(spark, tables), scratch_folder(spark, "reconciliation")
+    return reports.reconcile_ledger(all_lines(spark, tables), ledger, year, results)
 
 
 def explain_ledger_differences(
@@ -111,20 +115,10 @@ def explain_ledger_differences(
     return reconciliation.explain_differences(lines, postings, stores, records, year)
 
 
-def _lines(spark: SparkSession, tables: str) -> DataFrame:
-    return read_table(spark, tables, "lake_lines")
-
-
 def _lines_and_products(spark: SparkSession, tables: str) -> list[DataFrame]:
     return read_tables(spark, tables, "lake_lines", "products")
 
 
 def _days_and_stores(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
-    daily = revenue.daily_revenue(_lines(spark, tables)).drop("line_count", "last_ts")
+    daily = revenue.daily_revenue(all_lines(spark, tables)).drop("line_count", "last_ts")
     return materialize(daily), read_table(spark, tables, "stores")
-
-
-def _ledger_file(spark: SparkSession, tables: str) -> str:
-    path = scratch_folder(spark, "ledger")
-    write_csv(read_table(spark, tables, "finance_ledger"), path)
-    return path

@@ -7,35 +7,16 @@ from pyspark.sql import functions as F
 
 from tendertill.operators.notices import accuracy, corpus, labels, thresholds
 from tendertill.plans import studies, tenders
-from tendertill.runtime import materialize, run_together, scratch_folder, spread
+from tendertill.queries.inputs import all_notices, all_pairs, corpus_folder
+from tendertill.runtime import materialize, scratch_folder
 from tendertill.schemas import PAIR
-from tendertill.sources.corpus import read_notices, write_notices, write_pairs
+from tendertill.sources.corpus import read_notices
 from tendertill.sources.tables import read_table
 
 # Verdicts from this day on are kept from training, to test what was learned from earlier ones.
 TEST_FROM = date(2024, 11, 1)
 
 
-def all_notices(spark: SparkSession, tables: str) -> DataFrame:
-    """The notices, spread over all cores for text work."""
-    return spread(read_table(spark, tables, "notices"))
-
-
-def all_pairs(spark: SparkSession, tables: str) -> DataFrame:
-    """The labelled pairs."""
-    return read_table(spark, tables, "labelled_pairs")
-
-
-def corpus_folder(spark: SparkSession, tables: str, with_pairs: bool = True) -> str:
-    """Store the notices, and the pairs if asked, as a CSV corpus, and return its folder."""
-    folder = scratch_folder(spark, "corpus")
-    writes = [lambda: write_notices(read_table(spark, tables, "notices"), folder)]
-    if with_pairs:
-        writes.append(lambda: write_pairs(all_pairs(spark, tables), folder))
-    run_together(spark, *writes)
-    return folder
-
-
 def load_notice_corpus(spark: SparkSession, tables: str) -> DataFrame:
     """The notices as read back from CSV shards, with empty text as null."""
     return read_notices(spark, corpus_folder(spark, tables, with_pairs=False), keep_empty_text=False)

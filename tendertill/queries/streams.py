@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tendertill.queries.warehouse import REPORTING_YEAR
+from tendertill.queries.inputs import REPORTING_YEAR
 from tendertill.runtime import scratch_folder
 from tendertill.sources.lake import read_lake
 from tendertill.sources.tables import read_masters, read_tables

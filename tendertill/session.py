@@ -20,7 +20,9 @@ RECOMMENDED_SETTINGS = {
 # On one machine files are cheap to open and to list, but Hadoop without its native library starts
 # a process for every file that it creates or renames.
 LOCAL_SETTINGS = {
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Djdk.lang.Process.launchMechanism=VFORK",
+    "spark.driver.extraJavaOptions": (
+        "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -Djdk.lang.Process.launchMechanism=VFORK"
+    ),
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
 }

@@ -1,16 +1,21 @@
 """CSV with a header, written and read so that every value comes back exactly."""
 
-from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from tendertill.runtime import run_together
 
-# Standard quoting, with white space kept. Spark's defaults escape by backslash and trim on write.
+Reports = dict[str, DataFrame]
+
+# A Unicode noncharacter, for the markers that the CSV parser insists on having.
+_NOT_TEXT = chr(0xFFFF)
+
+# Standard quoting. Spark's defaults escape by backslash, trim on write, and drop a NUL before a quote.
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": _NOT_TEXT,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timeZone": "UTC",
@@ -20,9 +25,9 @@ _DIALECT = {
 def csv_reader(spark: SparkSession, schema: str, keep_empty_text: bool = True) -> DataFrameReader:
     """A reader for which a bare empty field is null, and a quoted one is empty text if so wished.
 
-    Spark merges the two unless its null marker is something else, here a Unicode noncharacter.
+    Spark merges the two unless its null marker is something else.
     """
-    null_marker = chr(0xFFFF) if keep_empty_text else ""
+    null_marker = _NOT_TEXT if keep_empty_text else ""
     return spark.read.schema(schema).options(**_DIALECT, multiLine=True, nullValue=null_marker)
 
 
@@ -33,7 +38,7 @@ def write_csv(frame: DataFrame, folder: str) -> None:
     )
 
 
-def write_reports(reports: Mapping[str, DataFrame], folder: str) -> None:
+def write_reports(reports: Reports, folder: str) -> None:
     """Write each report as CSV under its name, all at once since most are small."""
     spark = next(iter(reports.values())).sparkSession
     writes = (partial(write_csv, report, f"{folder}/{name}") for name, report in reports.items())

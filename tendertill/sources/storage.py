@@ -36,6 +36,12 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in entries)
 
 
+def input_files(scan: DataFrame) -> list[str]:
+    """``scan.inputFiles()``, fetched from the JVM in one call instead of one per file."""
+    joined = scan.sparkSession._jvm.org.apache.hadoop.util.StringUtils.join
+    return joined("\r\n", scan._jdf.inputFiles()).splitlines()
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A Parquet table, or no rows if nothing has been written there yet."""
     if exists(spark, path):

@@ -1,9 +1,11 @@
 """The input tables, kept as ``<name>.parquet`` in one folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tendertill.operators.sales.masters import MASTER_RULES, Masters
 from tendertill.schemas import TABLES
+from tendertill.sources.database import Database
 
 
 def table_path(folder: str, name: str) -> str:
@@ -21,6 +23,9 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
     return [read_table(spark, folder, name) for name in names]
 
 
-def read_masters(spark: SparkSession, folder: str) -> Masters:
-    """The store, category, product and price masters by name."""
-    return {name: read_table(spark, folder, name) for name in MASTER_RULES}
+def read_masters(spark: SparkSession, source: str | Database) -> Masters:
+    """The store, category, product and price masters by name, from a folder or a database."""
+    if isinstance(source, Database):
+        schemas = {name: StructType.fromDDL(TABLES[name]) for name in MASTER_RULES}
+        return {name: source.read(spark, name).to(schema) for name, schema in schemas.items()}
+    return {name: read_table(spark, source, name) for name in MASTER_RULES}

@@ -18,23 +18,21 @@ from tendertill.schemas import LINE_KEY, STORE_MONTH
 from tendertill.sources import lake, landing, partitions, storage
 from tendertill.streaming.control import Queries, start
 
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def watch_folder(
     spark: SparkSession, export_folder: str, lake_root: str, every: str | None = None
 ) -> Queries:
     """``track_exports`` for the files that appear in a landing folder, whatever their age."""
-    any_age = {"maxFileAge": "36500d"}
-    texts = spark.readStream.options(**any_age).text(
-        export_folder, wholetext=True, pathGlobFilter="*.csv"
-    )
-    rows = (
-        spark.readStream.options(**any_age)
-        .schema(landing.PARQUET_EXPORT_SCHEMA)
-        .parquet(export_folder, pathGlobFilter="*.parquet")
-    )
-    return track_exports(
-        landing.whole_csv_files(texts), landing.parquet_records(rows), lake_root, every
-    )
+
+    def files(file_format: str, schema: str, pattern: str) -> DataFrame:
+        reader = spark.readStream.format(file_format).schema(schema)
+        return reader.load(export_folder, pathGlobFilter=pattern, maxFileAge="36500d")
+
+    csv_files = landing.whole_csv_files(files("binaryFile", _BINARY_FILE_SCHEMA, "*.csv"))
+    rows = landing.parquet_records(files("parquet", landing.PARQUET_EXPORT_SCHEMA, "*.parquet"))
+    return track_exports(csv_files, rows, lake_root, every)
 
 
 def track_exports(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tendertill.operators.joins import absent_rows, matching_rows, never_broadcast
 from tendertill.operators.notices import buckets, corpus, duplicates, neighbours
-from tendertill.runtime import materialize, run_together, spread
+from tendertill.runtime import materialize, run_together, spread_by
 from tendertill.schemas import BUCKET
 from tendertill.sources import storage
 from tendertill.sources.index import StoredIndex
@@ -68,7 +68,7 @@ def _index_batch(folder: str, cap: int, notices: DataFrame, batch_id: int) -> No
     """Sizes are recounted from the index and not incremented, so a replay cannot double them."""
     spark = notices.sparkSession
     index = stored_index(spark, folder)
-    arrived = corpus.memberships(materialize(corpus.sketch(spread(notices)).drop("shingles")))
+    arrived = corpus.memberships(materialize(corpus.sketch(_one_per_id(notices)).drop("shingles")))
     index.insert(arrived)
     sizes = buckets.bucket_sizes(index.lookup_all(arrived)).select(
         *BUCKET, F.col("size").alias("bucket_size"), (F.col("size") > cap).alias("over_cap")
@@ -83,7 +83,7 @@ def _alert_batch(folder: str, threshold: float, notices: DataFrame, batch_id: in
     stored_sets = storage.read_or_empty(spark, f"{folder}/shingles", _SETS)
     earlier = stored_sets.where(F.col("batch") < batch_id).drop("batch")
 
-    unseen = absent_rows(spread(notices), earlier, ["notice_id"])
+    unseen = _one_per_id(absent_rows(notices, earlier, ["notice_id"]))
     sketched = materialize(corpus.sketch(unseen))
     arrived, arrived_sets = corpus.memberships(sketched), sketched.select("notice_id", "shingles")
     hits = materialize(index.lookup_all(arrived).join(sketched.select("notice_id"), "notice_id", "left_anti"))
@@ -101,3 +101,9 @@ def _alert_batch(folder: str, threshold: float, notices: DataFrame, batch_id: in
         lambda: index.insert(arrived),
         lambda: storage.publish(arrived_sets, f"{folder}/shingles/batch={batch_id}"),
     )
+
+
+def _one_per_id(notices: DataFrame) -> DataFrame:
+    """A crawler may deliver a notice twice; keep the same one of them in every replay."""
+    first = F.min(F.struct("title", "body")).alias("first")
+    return spread_by(notices, "notice_id").groupBy("notice_id").agg(first).select("notice_id", "first.*")

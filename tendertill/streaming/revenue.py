@@ -63,7 +63,7 @@ def track_dashboard(
 
     The facts are partitioned by month alone; by store too, every batch would shed tiny files.
     """
-    lines = lines.where(Period.year(year).holds())
+    lines = Period.year(year).of(lines)
     products, categories = masters["products"], masters["product_categories"]
     fact_writer = (
         star.fact_rows(lines, products)

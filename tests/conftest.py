@@ -5,6 +5,7 @@ import os
 import pytest
 
 from tendertill.session import build_session
+from tests import brute_force
 from tests.support import SqlTables
 
 
@@ -32,3 +33,16 @@ def tables():
 def sql(tables):
     """DuckDB over the sample tables."""
     return SqlTables(tables)
+
+
+@pytest.fixture(scope="session")
+def sample_sets(sql):
+    """Each sample notice's 5-word shingles, worked out in plain Python."""
+    notices = sql.fetch("SELECT notice_id, title, body FROM notices")
+    return {notice_id: brute_force.shingles(title, body) for notice_id, title, body in notices}
+
+
+@pytest.fixture(scope="session")
+def sample_pairs(sql):
+    """The sample's labelled pairs as ``(notice_id_a, notice_id_b, lower-cased label)``."""
+    return sql.fetch("SELECT notice_id_a, notice_id_b, lower(label) FROM labelled_pairs")

@@ -1,14 +1,20 @@
 """Helpers to build small tables and to compare results."""
 
 from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tendertill.operators.sales.masters import MASTER_RULES
 from tendertill.schemas import TABLES
 
 HEADER = "bill_no,line_no,product_code,qty,unit_price,line_type,ts"
@@ -70,6 +76,47 @@ def make_table(spark: SparkSession, name: str, *rows: dict) -> DataFrame:
     return spark.createDataFrame([[value(row, field) for field in schema] for row in rows], schema)
 
 
+def export_text(*lines: tuple[str, int, int]) -> str:
+    """A CSV export that sells one P1 for each ``(bill_no, line_no, unit_price)``."""
+    return "\n".join([HEADER, *(f"{bill},{no},P1,1,{price},SALE,0" for bill, no, price in lines)])
+
+
+def make_folder(folder: Path, texts: dict[str, str]) -> str:
+    """Write text files into a folder, creating it if need be, and return its path."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, text in texts.items():
+        (folder / name).write_bytes(text.encode())
+    return str(folder)
+
+
+def data_files(folder: Path) -> dict[Path, int]:
+    """The Parquet files below a folder, with the time each was written."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*.parquet")}
+
+
+def make_masters(spark: SparkSession) -> dict[str, DataFrame]:
+    """One store, category, product and price that fit the default bill line."""
+    return {name: make_table(spark, name, {}) for name in MASTER_RULES}
+
+
+class Stopped(Exception):
+    """Stands for a job that was killed."""
+
+
+@contextmanager
+def stopping(owner: object, step: str, after: bool = False) -> Iterator[None]:
+    """Expect the job in this block to die just before, or just ``after``, ``owner.step``."""
+    original = getattr(owner, step)
+
+    def stop(*args, **kwargs):
+        if after:
+            original(*args, **kwargs)
+        raise Stopped("killed by the test")
+
+    with mock.patch.object(owner, step, stop), pytest.raises(Exception, match="killed by the test"):
+        yield
+
+
 def rows_of(frame: DataFrame, *columns: str) -> Counter:
     """The multiset of a frame's rows, as tuples of the given columns or of all."""
     return _multiset((frame.select(*columns) if columns else frame).toArrow())
