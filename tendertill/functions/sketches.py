@@ -36,6 +36,8 @@ def shingle_hashes(text: Column | str, length: int = SHINGLE_WORDS) -> Column:
     def hash_shingles(texts: pa.Array) -> pa.Array:
         hashes, bounds = _word_hashes(texts)
         runs = sum(weight * np.roll(hashes, -offset) for offset, weight in enumerate(weights))
+        # Scrambled, so that shingles with words in common do not get linearly related hashes.
+        runs ^= (runs >> 32) & 0xFFFFFFFF
         ends = np.maximum(bounds[:-1], bounds[1:] - (length - 1))
         sets = [_sorted_set(runs[start:end]) for start, end in zip(bounds, ends)]
         return pa.array(sets, pa.list_(pa.int64()))
@@ -50,23 +52,22 @@ def minhash(shingles: Column | str, length: int = SIGNATURE_LENGTH, seed: int =
     """
     multipliers = _odd_numbers(f"minhash {seed}", length)
 
-    def sign(sets: pa.Array) -> np.ndarray:
-        hashes, bounds = sets.flatten().to_numpy(), sets.offsets.to_numpy()
-        starts, permuted = (bounds[:-1] - bounds[0]).astype(np.intp), np.empty_like(hashes)
-        minima = [np.minimum.reduceat(np.multiply(hashes, m, permuted), starts) for m in multipliers]
-        return np.stack(minima, axis=1)
-
     @F.arrow_udf("array<bigint>")
     def sign_sets(sets: pa.Array) -> pa.Array:
-        is_filled = pc.list_value_length(sets).to_numpy() > 0
+        is_filled = sets.value_lengths().to_numpy() > 0
         filled = sets.filter(is_filled)
-        steps = range(0, max(len(filled), 1), _SETS_PER_STEP)
-        return _lists(np.vstack([sign(filled.slice(at, _SETS_PER_STEP)) for at in steps]), is_filled)
+        signatures = np.empty((len(filled), length), np.int64)
+        for first in range(0, len(filled), _SETS_PER_STEP):
+            step = slice(first, first + _SETS_PER_STEP)
+            signatures[step] = _least_products(filled[step], multipliers)
+        return _lists(signatures, is_filled)
 
     return sign_sets(shingles)
 
 
-def band_hashes(signature: Column | str, rows: int = BAND_ROWS, length: int = SIGNATURE_LENGTH) -> Column:
+def band_hashes(
+    signature: Column | str, rows: int = BAND_ROWS, length: int = SIGNATURE_LENGTH
+) -> Column:
     """One bucket number per band of ``rows`` signature values; null without a signature.
 
     Every position has a weight of its own, so no two bands share a number.
@@ -100,9 +101,9 @@ def signature_agreement(left: Column | str, right: Column | str) -> Column:
     return F.coalesce(F.array_size(equal) / F.array_size(left), F.lit(0.0))
 
 
-def retrieval_chance(similarity: Column, rows: int = BAND_ROWS) -> Column:
-    """The probability that two notices this similar share a bucket."""
-    return 1 - F.pow(1 - F.pow(similarity, rows), SIGNATURE_LENGTH // rows)
+def retrieval_chance(similarity: Column, rows: Column) -> Column:
+    """The probability that two notices this similar share a bucket, given the length of a band."""
+    return 1 - F.pow(1 - F.pow(similarity, rows), SIGNATURE_LENGTH / rows)
 
 
 def _digests(values) -> np.ndarray:
@@ -132,6 +133,15 @@ def _sorted_set(values: np.ndarray) -> np.ndarray:
     return np.concatenate((ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]))
 
 
+def _least_products(sets: pa.ListArray, multipliers: np.ndarray) -> np.ndarray:
+    """For each non-empty set, a row of its least product with each multiplier."""
+    hashes, bounds = sets.flatten().to_numpy(), sets.offsets.to_numpy().astype(np.intp)
+    starts, products = bounds[:-1] - bounds[0], np.empty_like(hashes)
+    return np.column_stack(
+        [np.minimum.reduceat(np.multiply(hashes, m, out=products), starts) for m in multipliers]
+    )
+
+
 def _lists(matrix: np.ndarray, is_present: np.ndarray) -> pa.Array:
     """The matrix's rows as lists at the places that are present, with nulls between them."""
     offsets = np.concatenate(([0], np.cumsum(is_present))) * matrix.shape[1]

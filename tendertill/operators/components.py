@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tendertill.operators.joins import never_broadcast
+from tendertill.operators.joins import lookup_table, never_broadcast
 from tendertill.runtime import materialize, ship_by_value
 
 ship_by_value(__name__)
@@ -54,13 +54,14 @@ def with_component_sizes(
 ) -> DataFrame:
     """Add, as ``name``, the number of nodes of the component named in column ``component``."""
     sizes = components.groupBy("component").agg(F.count("*") + 1).toDF(component, name)
-    sized = rows.join(never_broadcast(sizes), component, "left")
+    sized = rows.join(lookup_table(sizes), component, "left")
     return sized.withColumn(name, F.coalesce(name, F.lit(1)))
 
 
 def _is_star_forest(links: DataFrame) -> bool:
     """Whether no node has two links out, or one out and one in."""
-    ends = links.select("node", F.lit(True).alias("out")).union(links.select("component", F.lit(False)))
+    outgoing = links.select("node", F.lit(True).alias("out"))
+    ends = outgoing.union(links.select("component", F.lit(False)))
     degrees = ends.groupBy("node").agg((F.bool_or("out") & (F.count("*") > 1)).alias("unsettled"))
     return degrees.where("unsettled").isEmpty()
 
@@ -68,7 +69,7 @@ def _is_star_forest(links: DataFrame) -> bool:
 def _large_star(links: DataFrame) -> DataFrame:
     """Links point at smaller nodes; move each on to the least node that its target points at."""
     onward = links.groupBy("node").agg(F.min("component")).toDF("component", "onward")
-    return links.join(never_broadcast(onward), "component", "left").select(
+    return links.join(lookup_table(onward), "component", "left").select(
         "node", F.coalesce("onward", "component").alias("component")
     )
 

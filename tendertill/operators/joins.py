@@ -1,4 +1,4 @@
-"""Join helpers that keep broadcasts bounded and large stored tables out of shuffles."""
+"""Join helpers that keep broadcasts bounded, hot keys split and stored tables out of shuffles."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -7,15 +7,27 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_BYTES = 32 * 2**20
+from tendertill.runtime import materialize
 
+MAX_BROADCAST_BYTES = 48 * 2**20
 
-def broadcast_if_small(frame: DataFrame) -> DataFrame:
-    """Measure a flat, materialized table, and broadcast it if it is small; otherwise shuffle it."""
+
+def row_bytes(frame: DataFrame) -> Column:
+    """An upper bound on the size of each row of a table without nested columns."""
     texts = (F.octet_length(name) for name, kind in frame.dtypes if kind == "string")
-    row_bytes = sum((F.coalesce(n, F.lit(0)) for n in texts), F.lit(16 * (len(frame.columns) + 1)))
-    size = frame.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(frame) if size <= MAX_BROADCAST_BYTES else never_broadcast(frame)
+    return sum((F.coalesce(n, F.lit(0)) for n in texts), F.lit(16 * (len(frame.columns) + 1)))
+
+
+def is_small(frame: DataFrame, size: int | None = None) -> bool:
+    """Whether a flat table may be broadcast. Unless its ``size`` is given, it is measured."""
+    if size is None:
+        size = frame.agg(F.sum(row_bytes(frame))).first()[0] or 0
+    return size <= MAX_BROADCAST_BYTES
+
+
+def broadcast_if_small(frame: DataFrame, size: int | None = None) -> DataFrame:
+    """Have the next join broadcast this table if it ``is_small``, and otherwise shuffle it."""
+    return F.broadcast(frame) if is_small(frame, size) else never_broadcast(frame)
 
 
 def never_broadcast(frame: DataFrame) -> DataFrame:
@@ -27,12 +39,14 @@ def never_broadcast(frame: DataFrame) -> DataFrame:
     return frame.hint("merge")
 
 
-def hash_lookup(totals: DataFrame) -> DataFrame:
-    """As ``never_broadcast``, for narrow per-key totals that are joined back to their own rows.
+def lookup_table(totals: DataFrame) -> DataFrame:
+    """Prepare flat per-key totals to be joined back to rows whose keys may be hot.
 
-    Having one row per key, they spread evenly and can be hashed, which spares the rows a sort.
+    Adaptive execution cannot split a skewed join that reads straight from an aggregate, so the
+    totals are materialized. With one row per key they hash evenly, which spares the rows a sort.
     """
-    return totals.hint("shuffle_hash")
+    totals = materialize(totals)
+    return F.broadcast(totals) if is_small(totals) else totals.hint("shuffle_hash")
 
 
 def same_keys(left: str, right: str, keys: Sequence[str]) -> Column:
@@ -41,12 +55,14 @@ def same_keys(left: str, right: str, keys: Sequence[str]) -> Column:
 
 
 def matching_rows(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``stored`` rows with a key of the materialized ``wanted``.
+    """The ``stored`` rows with a key of ``wanted``, which is read twice.
 
     When few keys are wanted, the stored table is filtered as it is scanned and never shuffled.
     """
-    lookup = broadcast_if_small(wanted.select(*keys)).alias("wanted")
-    return stored.alias("stored").join(lookup, same_keys("stored", "wanted", keys), "left_semi")
+    wanted = wanted.select(*keys)
+    lookup = F.broadcast(wanted) if is_small(wanted) else never_broadcast(wanted.distinct())
+    on = same_keys("stored", "wanted", keys)
+    return stored.alias("stored").join(lookup.alias("wanted"), on, "left_semi")
 
 
 def absent_rows(offered: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:

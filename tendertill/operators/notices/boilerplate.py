@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tendertill.functions import sketches, text
-from tendertill.operators.joins import broadcast_if_small, never_broadcast
+from tendertill.operators.joins import broadcast_if_small, lookup_table, never_broadcast
 from tendertill.operators.notices import buckets, corpus, labels
 from tendertill.operators.notices.retrieval import retrieves
 from tendertill.runtime import materialize
@@ -16,7 +16,9 @@ _RUN_WORDS = 8
 _FREQUENCY_STEP = 1.25
 
 
-def portal_boilerplate(notices: DataFrame, min_notices: int = 5, min_share: float = 0.5) -> DataFrame:
+def portal_boilerplate(
+    notices: DataFrame, min_notices: int = 5, min_share: float = 0.5
+) -> DataFrame:
     """The shingles that a large share of one portal's notices hold."""
     notices = notices.where(F.isnotnull("portal_id"))
     totals = notices.groupBy("portal_id").agg(F.count("*").alias("portal_notices"))
@@ -25,7 +27,7 @@ def portal_boilerplate(notices: DataFrame, min_notices: int = 5, min_share: floa
         .groupBy("portal_id", "shingle")
         .agg(F.count("*").alias("notices"))
         .where(F.col("notices") >= min_notices)
-        .join(never_broadcast(totals), "portal_id")
+        .join(lookup_table(totals), "portal_id")
         .withColumn("share", F.col("notices") / F.col("portal_notices"))
         .where(F.col("share") >= min_share)
     )
@@ -58,7 +60,7 @@ def learn_phrases(
     )
     held = holders.groupBy("notice_id").agg(F.collect_list("run").alias("runs"))
     verdicts = (
-        labels.with_sides(labels.decided(pairs), held)
+        labels.with_sides(labels.decided(pairs), materialize(held))
         .select("label", F.explode(F.array_intersect("a.runs", "b.runs")).alias("run"))
         .groupBy("run")
         .agg(
@@ -165,6 +167,6 @@ def _common_passages(texts: DataFrame, min_notices: int, min_words: int) -> Data
     return (
         stretches.join(never_broadcast(sources), "source")
         .groupBy("rarest.run")
-        .agg(F.max(F.struct(F.col("length").alias("words"), phrase.alias("phrase"))).alias("longest"))
-        .select("run", "longest.phrase", "longest.words")
+        .agg(F.max(F.struct("length", phrase.alias("phrase"))).alias("longest"))
+        .select("run", "longest.phrase", F.col("longest.length").alias("words"))
     )

@@ -13,8 +13,9 @@ from tendertill.operators.components import (
     with_component_sizes,
     with_components,
 )
-from tendertill.operators.joins import never_broadcast
+from tendertill.operators.joins import broadcast_if_small, never_broadcast
 from tendertill.operators.notices.duplicates import SIMILARITY_THRESHOLD, confirm, prefix_entries
+from tendertill.operators.notices.neighbours import roles
 from tendertill.runtime import materialize
 
 # Up to this size, comparing a notice with its whole bucket costs about as much as shingling it.
@@ -102,48 +103,57 @@ def _linking_pairs(sets: DataFrame, threshold: float, crowd_size: int) -> DataFr
 
 def _portals_reached(sets: DataFrame, threshold: float, crowd_size: int) -> DataFrame:
     """One row per notice and other portal on which it has a near duplicate."""
-
-    def reached(entries: DataFrame, both_ways: bool) -> DataFrame:
-        directions = [
-            F.struct(f"{a}.notice_id", f"{a}.portal_id", F.col(f"{b}.portal_id").alias("other_portal_id"))
-            for a, b in (("seeker", "member"), ("member", "seeker"))
-        ]
-        pairs = confirm(entries, sets, threshold, both_ways)
-        across = pairs.where(F.col("seeker.portal_id") != F.col("member.portal_id"))
-        return across.select(F.inline(F.array(*directions)))
-
     entries = prefix_entries(sets, threshold)
     crowds = _crowds(entries, crowd_size)
     if crowds.isEmpty():
-        return reached(entries, False).distinct()
+        return _other_portals(confirm(entries, sets, threshold))
 
     calm = entries.join(never_broadcast(crowds), "bucket", "left_anti")
-    crowded = materialize(
-        entries.join(never_broadcast(crowds), "bucket", "left_semi").join(
-            never_broadcast(sets.select("notice_id", "portal_id")), "notice_id"
-        )
-    )
-    leaders = crowded.groupBy("bucket", "portal_id").agg(_leader())
+    crowded = entries.join(never_broadcast(crowds), "bucket", "left_semi")
+    crowded = materialize(crowded.join(never_broadcast(sets.drop("shingles")), "notice_id"))
+
+    # First a notice meets only one leader from each portal in its crowd.
+    leaders = materialize(crowded.groupBy("bucket", "portal_id").agg(_leader()))
     led = _leaders_listed(crowded.join(never_broadcast(leaders), ["bucket", "portal_id"]))
-    first = materialize(reached(materialize(calm.union(led.select(calm.columns))), True).distinct())
+    first_entries = materialize(calm.union(led.select(calm.columns)))
+    reached = materialize(_other_portals(confirm(first_entries, sets, threshold, both_ways=True)))
+
+    # Then it meets all of a portal's part of the crowd, if it has not reached that portal yet.
+    def portal_entries(rows: DataFrame, portal: str, seeks: bool) -> DataFrame:
+        bucket = F.xxhash64("bucket", portal).alias("bucket")
+        return rows.select("notice_id", bucket, *roles(seeks, listed=not seeks))
 
-    # A notice now meets all of a portal's share of its crowd only if it has not reached that portal.
-    wanted = leaders.select("bucket", F.col("portal_id").alias("other_portal_id"))
-    seeking = (
-        crowded.join(never_broadcast(wanted), "bucket")
+    portals = leaders.select("bucket", F.col("portal_id").alias("other_portal_id"))
+    wanting = (
+        crowded.join(broadcast_if_small(portals), "bucket")
         .where(F.col("portal_id") != F.col("other_portal_id"))
-        .join(never_broadcast(first), ["notice_id", "other_portal_id"], "left_anti")
-        .select("notice_id", F.xxhash64("bucket", "other_portal_id"), F.lit(True), F.lit(False))
-        .toDF("notice_id", "bucket", "seeks", "listed")
+        .join(never_broadcast(reached), ["notice_id", "other_portal_id"], "left_anti")
+    )
+    rest = portal_entries(wanting, "other_portal_id", seeks=True).union(
+        portal_entries(crowded, "portal_id", seeks=False)
+    )
+    stragglers = _other_portals(confirm(materialize(rest), sets, threshold, both_ways=True))
+    return reached.union(stragglers).distinct()
+
+
+def _other_portals(pairs: DataFrame) -> DataFrame:
+    """The distinct ``(notice_id, portal_id, other_portal_id)`` of both sides of confirmed pairs."""
+
+    def seen_from(own: str, other: str) -> Column:
+        other_portal = F.col(f"{other}.portal_id").alias("other_portal_id")
+        return F.struct(f"{own}.notice_id", f"{own}.portal_id", other_portal)
+
+    return (
+        pairs.where(F.col("seeker.portal_id") != F.col("member.portal_id"))
+        .select(F.inline(F.array(seen_from("seeker", "member"), seen_from("member", "seeker"))))
+        .distinct()
     )
-    listed = crowded.select("notice_id", F.xxhash64("bucket", "portal_id"), F.lit(False), F.lit(True))
-    return first.union(reached(materialize(seeking.union(listed)), True)).distinct()
 
 
 def _crowds(entries: DataFrame, crowd_size: int) -> DataFrame:
     """The oversized buckets, each with its ``leader``."""
-    buckets = entries.where("listed").groupBy("bucket").agg(F.count("*").alias("members"), _leader())
-    return materialize(buckets.where(F.col("members") > crowd_size).drop("members"))
+    buckets = entries.where("listed").groupBy("bucket").agg(F.count("*").alias("size"), _leader())
+    return materialize(buckets.where(F.col("size") > crowd_size).drop("size"))
 
 
 def _leader() -> Column:

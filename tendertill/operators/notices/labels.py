@@ -66,7 +66,7 @@ def with_sides(pairs: DataFrame, features: DataFrame, how: str = "inner") -> Dat
 
 def measure_sets() -> list[Column]:
     """The shingle set of each measure, from a cleaned ``text`` column."""
-    return [sketches.shingle_hashes("text", length).alias(name) for name, length in MEASURES.items()]
+    return [sketches.shingle_hashes("text", MEASURES[name]).alias(name) for name in MEASURES]
 
 
 def score_pairs(notices: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -110,9 +110,8 @@ def first_of_each_verdict(pairs: DataFrame) -> DataFrame:
 def with_titles(scores: DataFrame, notices: DataFrame) -> DataFrame:
     """Scored pairs with both notices' titles, for a person to look at."""
     titles = paired_notices(notices.select("notice_id", "title"), scores)
-    return with_sides(scores, titles).select(
-        "label", *PAIR, F.col("a.title").alias("title_a"), F.col("b.title").alias("title_b"), *MEASURES
-    )
+    both_titles = (F.col(f"{side}.title").alias(f"title_{side}") for side in "ab")
+    return with_sides(scores, titles).select("label", *PAIR, *both_titles, *MEASURES)
 
 
 def label_conflicts(pairs: DataFrame) -> DataFrame:

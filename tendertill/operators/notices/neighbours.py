@@ -1,17 +1,17 @@
 """Who shares a bucket with whom, without listing the pairs inside any bucket.
 
-A plain self-join on the bucket emits a family of n lookalike notices n * n times for each bucket
-they share. Here notices are numbered so that lookalikes are adjacent, and every 256 of them form a
-*block*. A bucket then is a few ``(block, mask)`` rows, with one bit per member, and the neighbours
-of a notice are the bitwise OR of its buckets' masks. They can be counted from the masks alone,
-listed once each with no ``distinct``, or compared with the notice a block at a time.
+A plain self-join on the bucket emits n * n rows for a family of n lookalike notices, and does so
+again for each bucket they share. Here notices are numbered so that lookalikes are adjacent, and
+every 256 of them form a *block*. A bucket is then a few ``(block, mask)`` rows with one bit per
+member, and a notice's neighbours are the bitwise OR of its buckets' masks. They can be counted
+from the masks alone, listed once each, or compared with the notice a block at a time.
 
 The input is *entries* ``(notice_id, bucket, seeks, listed)``: a notice that ``seeks`` in a bucket
-has as neighbours all others that are ``listed`` in it. If entries also have a ``weight``, a
-seeker meets a block only where the weights of the buckets that lead it there add up to 1.
+meets all others that are ``listed`` in it. If entries also have a ``weight``, a seeker meets a
+block only if the weights of the buckets that lead it there add up to 1.
 """
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -19,53 +19,59 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tendertill.operators.joins import hash_lookup, never_broadcast
+from tendertill.operators.joins import lookup_table, never_broadcast
 from tendertill.runtime import materialize, ship_by_value, spread_by
 
 ship_by_value(__name__)
 
+# The seekers of one bucket, and those that meet one block, are split into shares of this size, so
+# that a hot bucket spreads over many tasks.
+SEEKERS_PER_SHARE = 2048
+
 # A mask is an array of this many 64-bit words.
 _MASK_WORDS = 4
 _BLOCK_SIZE = 64 * _MASK_WORDS
 
-# The seekers of one bucket, and those compared with one block, are split into shares of this
-# size, so a hot bucket spreads over many tasks.
-SEEKERS_PER_SHARE = 2048
-
 # The unit of pairwise work, bounded on both sides: one block and one share of its seekers.
 _TILE = ["block", "share"]
 
 _ENTRY_FIELDS = ("bucket", "seeks", "listed", "weight")
 
+# Names for result columns, each with the largest bucket size that counts; None admits any.
+Caps = Mapping[str, int | None]
+
 
-def bucket_entries(
-    sketched: DataFrame, seeks: Column | bool = True, listed: Column | bool = True
-) -> DataFrame:
+def bucket_entries(sketched: DataFrame) -> DataFrame:
     """The entries of notices that have a ``buckets`` array."""
-    roles = F.lit(seeks).alias("seeks"), F.lit(listed).alias("listed")
-    return sketched.select("notice_id", F.explode("buckets").alias("bucket"), *roles)
+    return sketched.select("notice_id", F.explode("buckets").alias("bucket"), *roles())
 
 
 def index_entries(memberships: DataFrame, seeks: bool = True, listed: bool = True) -> DataFrame:
     """The entries of ``(notice_id, band, bucket_key)`` rows, such as those of a stored index."""
-    roles = F.lit(seeks).alias("seeks"), F.lit(listed).alias("listed")
-    return memberships.select("notice_id", F.xxhash64("band", "bucket_key").alias("bucket"), *roles)
+    bucket = F.xxhash64("band", "bucket_key").alias("bucket")
+    return memberships.select("notice_id", bucket, *roles(seeks, listed))
+
+
+def roles(seeks: bool = True, listed: bool = True) -> list[Column]:
+    """The last two columns of an entry."""
+    return [F.lit(seeks).alias("seeks"), F.lit(listed).alias("listed")]
 
 
 def pack(entries: DataFrame, sets: DataFrame | None = None, cap: int | None = None) -> DataFrame:
     """Give a ``slot`` to every notice that meets another, and gather its ``entries``.
 
-    Buckets in which nobody meets are left out, and so are those of more than ``cap`` notices.
-    Pass the shingle ``sets`` if ``similar_pairs`` is to follow.
+    Buckets in which nobody meets are left out, and so are those of more than ``cap`` notices. The
+    entries are read twice. Pass the shingle ``sets`` if ``similar_pairs`` is to follow.
     """
-    live = (
+    live_buckets = (
         entries.groupBy("bucket")
-        .agg(F.count("*").alias("size"), (F.max("seeks") & F.max("listed")).alias("meets"))
-        .where(F.col("meets") & (F.col("size") > 1) & _within(F.col("size"), cap))
+        .agg(F.count("*").alias("size"), (F.bool_or("seeks") & F.bool_or("listed")).alias("meets"))
+        .where(F.col("meets") & (F.col("size") > 1) & _size_within(cap))
+        .drop("meets")
     )
     entry = F.struct("size", *(name for name in _ENTRY_FIELDS if name in entries.columns))
     notices = (
-        entries.join(hash_lookup(live), "bucket")
+        entries.join(lookup_table(live_buckets), "bucket")
         .groupBy("notice_id")
         .agg(F.sort_array(F.collect_list(entry), asc=False).alias("entries"))
     )
@@ -82,26 +88,24 @@ def pack(entries: DataFrame, sets: DataFrame | None = None, cap: int | None = No
 
 def neighbour_pairs(packed: DataFrame, probes: DataFrame | None = None) -> DataFrame:
     """``(notice_id, candidate_id)`` for every seeker, or for those whose id is in ``probes``."""
-    found = _found(packed, _among(packed, probes), ["notice_id", "slot"])
+    seekers = _tiled_seekers(packed, _among(packed, probes), "notice_id")
     members = (
-        _members_met(found)
+        _tiled_members(seekers)
         .join(never_broadcast(packed), "slot")
         .select(*_TILE, "place", F.col("notice_id").alias("candidate_id"))
     )
     return (
-        spread_by(found, *_TILE)
+        spread_by(seekers, *_TILE)
         .join(never_broadcast(members), _TILE)
-        .where(_has_place("mask") & (F.col("notice_id") != F.col("candidate_id")))
+        .where(_mask_has_place() & (F.col("notice_id") != F.col("candidate_id")))
         .select("notice_id", "candidate_id")
     )
 
 
-def neighbour_counts(
-    packed: DataFrame, probes: DataFrame, caps: Mapping[str, int | None]
-) -> DataFrame:
-    """Each probe's number of neighbours, in one column for each named cap on the bucket size.
+def neighbour_counts(packed: DataFrame, probes: DataFrame, caps: Caps) -> DataFrame:
+    """Each probe's number of neighbours under each cap, given that all notices seek and are listed.
 
-    Every notice must both seek and be listed. Probes in the same buckets are looked up only once.
+    Probes that are in the very same buckets, as copies are, are looked up only once.
     """
 
     def others(mask: str) -> Column:
@@ -110,8 +114,8 @@ def neighbour_counts(
 
     profiled = _among(packed, probes).withColumn("profile", F.xxhash64("entries"))
     seekers = profiled.select("profile", "entries").distinct()
-    counts = _masks(packed, seekers, ["profile"], caps).groupBy("profile").agg(*map(others, caps))
-    return profiled.join(never_broadcast(counts), "profile").select("notice_id", *caps)
+    counts = _masks(packed, seekers, "profile", caps).groupBy("profile").agg(*map(others, caps))
+    return profiled.join(lookup_table(counts), "profile").select("notice_id", *caps)
 
 
 def similar_pairs(packed: DataFrame, threshold: float, both_ways: bool = False) -> DataFrame:
@@ -129,8 +133,8 @@ def similar_pairs(packed: DataFrame, threshold: float, both_ways: bool = False)
     side = sets.schema["notice"].dataType
     schema = StructType().add("seeker", side).add("member", side).add("jaccard", "double")
 
-    found = _found(packed, packed, ["slot"])
-    tiles = found.unionByName(_members_met(found), allowMissingColumns=True)
+    seekers = _tiled_seekers(packed, packed, "slot")
+    tiles = seekers.unionByName(_tiled_members(seekers), allowMissingColumns=True)
     pairs = (
         spread_by(tiles.join(never_broadcast(sets), "slot"), *_TILE)
         .groupBy(*_TILE)
@@ -140,15 +144,13 @@ def similar_pairs(packed: DataFrame, threshold: float, both_ways: bool = False)
     return pairs.where(seeker != member if both_ways else ~member["seeks"] | (seeker > member))
 
 
-def _masks(
-    packed: DataFrame, seekers: DataFrame, identity: Sequence[str], caps: Mapping[str, int | None]
-) -> DataFrame:
-    """Per seeker and block, the members it meets: one mask for each named cap."""
-    own_bit = [
+def _masks(packed: DataFrame, seekers: DataFrame, identity: str, caps: Caps) -> DataFrame:
+    """Per seeker and block, the members it meets: one mask for each cap."""
+    own_bit = (
         F.expr(f"if(slot % {_BLOCK_SIZE} div 64 = {word}, shiftleft(1L, int(slot % 64)), 0L)")
         for word in range(_MASK_WORDS)
-    ]
-    blocks = (
+    )
+    bucket_blocks = (
         packed.select("slot", F.inline("entries"))
         .where("listed")
         .groupBy("bucket", "size", F.expr(f"slot div {_BLOCK_SIZE}").alias("block"))
@@ -157,34 +159,37 @@ def _masks(
         .drop("size")
     )
     met = (
-        seekers.select(*identity, F.inline("entries"))
+        seekers.select(identity, F.inline("entries"))
         .where("seeks")
-        .withColumn("slice", _slice(F.col("size"), *identity))
-        .join(never_broadcast(blocks), ["bucket", "slice"])
+        .withColumn("slice", _slice(F.col("size"), identity))
+        .join(never_broadcast(bucket_blocks), ["bucket", "slice"])
     )
-    masks = (
-        _union(F.when(_within(F.col("size"), cap), F.col("members"))).alias(name)
-        for name, cap in caps.items()
+    members = F.col("members")
+    masks = (_union(F.when(_size_within(cap), members)).alias(name) for name, cap in caps.items())
+    weight = F.sum("weight") if "weight" in met.columns else F.lit(1)
+    return (
+        met.groupBy(identity, "block")
+        .agg(*masks, weight.alias("weight"))
+        .where(F.col("weight") >= 1)
+        .drop("weight")
     )
-    enough = F.sum("weight") >= 1 if "weight" in met.columns else F.lit(True)
-    return met.groupBy(*identity, "block").agg(*masks, enough.alias("enough")).where("enough").drop("enough")
 
 
-def _found(packed: DataFrame, seekers: DataFrame, identity: Sequence[str]) -> DataFrame:
-    """The uncapped masks, with the share that each seeker belongs to."""
+def _tiled_seekers(packed: DataFrame, seekers: DataFrame, identity: str) -> DataFrame:
+    """Each seeker's ``mask`` for each block it meets, with a block's seekers dealt into shares."""
     masks = _masks(packed, seekers, identity, {"mask": None})
     by_block = masks.hint("rebalance", "block").sortWithinPartitions("block")
     share = F.expr(f"monotonically_increasing_id() div {SEEKERS_PER_SHARE}")
     return materialize(by_block.withColumn("share", share))
 
 
-def _members_met(found: DataFrame) -> DataFrame:
+def _tiled_members(seekers: DataFrame) -> DataFrame:
     """Per tile, the ``slot`` and the ``place`` in its block of every member that a seeker meets."""
     return (
-        found.groupBy(*_TILE)
-        .agg(_union(F.col("mask")).alias("met"))
+        seekers.groupBy(*_TILE)
+        .agg(_union(F.col("mask")).alias("mask"))
         .withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(_BLOCK_SIZE - 1))))
-        .where(_has_place("met"))
+        .where(_mask_has_place())
         .select(*_TILE, "place", (F.col("block") * _BLOCK_SIZE + F.col("place")).alias("slot"))
     )
 
@@ -193,16 +198,17 @@ def _among(packed: DataFrame, probes: DataFrame | None) -> DataFrame:
     return packed if probes is None else packed.join(probes.distinct(), "notice_id", "left_semi")
 
 
-def _within(size: Column, cap: int | None) -> Column:
-    return F.lit(True) if cap is None else size <= cap
+def _size_within(cap: int | None) -> Column:
+    return F.lit(True) if cap is None else F.col("size") <= cap
 
 
-def _slices(size: Column) -> Column:
-    return F.ceil(size / SEEKERS_PER_SHARE)
+def _slices(bucket_size: Column) -> Column:
+    return F.ceil(bucket_size / SEEKERS_PER_SHARE)
 
 
-def _slice(size: Column, *identity: str) -> Column:
-    return F.pmod(F.xxhash64(*identity), _slices(size))
+def _slice(bucket_size: Column, identity: str) -> Column:
+    """A salt that splits a bucket of that size into shares."""
+    return F.pmod(F.xxhash64(identity), _slices(bucket_size))
 
 
 def _words(mask: Column) -> list[Column]:
@@ -210,38 +216,35 @@ def _words(mask: Column) -> list[Column]:
 
 
 def _union(mask: Column) -> Column:
+    """An aggregate: the bitwise OR of masks."""
     return F.array(*map(F.bit_or, _words(mask)))
 
 
-def _has_place(mask: str) -> Column:
-    return F.expr(f"getbit({mask}[shiftright(place, 6)], place & 63) = 1")
+def _mask_has_place() -> Column:
+    return F.expr("getbit(mask[shiftright(place, 6)], place & 63) = 1")
 
 
 def _compare(tile: pa.Table, threshold: float) -> pa.Table:
-    """Exact similarities of a tile's members with the seekers whose mask names them."""
-    notices, shingles, masks = (tile[name].combine_chunks() for name in ("notice", "shingles", "mask"))
+    """Exact similarities of a tile's members with the seekers whose mask names their place."""
+    notices, sets, masks = (tile[name].combine_chunks() for name in ("notice", "shingles", "mask"))
     seekers, members = np.flatnonzero(masks.is_valid()), np.flatnonzero(masks.is_null())
-    mask_bytes = masks.flatten().to_numpy().reshape(-1, _MASK_WORDS).view(np.uint8)
-    met = np.unpackbits(mask_bytes, axis=1, bitorder="little").T[tile["place"].drop_null().to_numpy()]
-    member_rows, seeker_rows = (rows[index] for rows, index in zip((members, seekers), np.nonzero(met)))
+    bits = np.unpackbits(masks.flatten().to_numpy().view(np.uint8), bitorder="little")
+    places = tile["place"].drop_null().to_numpy()
+    partners = [seekers[bits[place::_BLOCK_SIZE] > 0] for place in places]
 
-    sizes = shingles.value_lengths().to_numpy()
-    shared = np.concatenate(list(_overlaps(shingles, members, (seekers[row > 0] for row in met))))
+    seeker_rows, member_rows = np.concatenate(partners), members.repeat(list(map(len, partners)))
+    sizes = sets.value_lengths().to_numpy()
+    shared = np.concatenate(list(_overlaps(sets, members, partners)))
     jaccard = shared / (sizes[seeker_rows] + sizes[member_rows] - shared)
     similar = jaccard >= threshold
-    return pa.table(
-        {
-            "seeker": notices.take(seeker_rows[similar]),
-            "member": notices.take(member_rows[similar]),
-            "jaccard": jaccard[similar],
-        }
-    )
+    sides = (notices.take(rows[similar]) for rows in (seeker_rows, member_rows))
+    return pa.table([*sides, jaccard[similar]], names=["seeker", "member", "jaccard"])
 
 
 def _overlaps(
-    sets: pa.ListArray, rows: np.ndarray, partners: Iterable[np.ndarray]
+    sets: pa.ListArray, rows: np.ndarray, partners: Sequence[np.ndarray]
 ) -> Iterator[np.ndarray]:
-    """For each of ``rows``, how many elements its set shares with the set of each of its partners."""
+    """For each of ``rows``, how many elements its set shares with that of each of its partners."""
     encoded, sizes = sets.flatten().dictionary_encode(), sets.value_lengths().to_numpy()
     codes = pa.ListArray.from_arrays(sets.offsets, encoded.indices).to_numpy(zero_copy_only=False)
     is_held = np.zeros(len(encoded.dictionary), np.int32)

@@ -23,7 +23,8 @@ _QUANTILE_ACCURACY = 10_000
 
 def bill_totals(lines: DataFrame) -> DataFrame:
     """Each bill's revenue, tax, payment and settlement status. The input may be a stream."""
-    totals = _billed(lines).groupBy(*BILL).agg(
+    by_bill = _billed(lines).groupBy(*BILL)
+    totals = by_bill.agg(
         F.min("business_date").alias("business_date"),
         F.count("*").alias("line_count"),
         money(_total(line_amount(), *REVENUE_LINE_TYPES)).alias("revenue"),
@@ -66,7 +67,8 @@ def unmatched_voids(lines: DataFrame) -> DataFrame:
     return (
         voided.alias("voided")
         .join(sold.alias("sold"), same_keys("voided", "sold", item), "left")
-        .select(*(f"voided.{name}" for name in item), or_zero("sold_qty").alias("sold_qty"), "voided_qty")
+        .select(*(f"voided.{name}" for name in item), "sold_qty", "voided_qty")
+        .withColumn("sold_qty", or_zero("sold_qty"))
         .where(F.col("voided_qty") > F.col("sold_qty"))
     )
 

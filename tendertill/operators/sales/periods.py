@@ -2,9 +2,12 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tendertill.operators.joins import broadcast_if_small, row_bytes
+from tendertill.runtime import materialize
+
 
 class History(NamedTuple):
     """The columns of a versioned table: its row id, whose versions they are, and when."""
@@ -18,6 +21,9 @@ class History(NamedTuple):
 PRODUCT_HISTORY = History("product_sk", "product_code", "valid_from", "valid_to")
 PRICE_HISTORY = History("revision_id", "product_sk", "effective_from", "effective_to")
 
+# A fact is tested against all versions of its owner only if there are no more than this.
+LONG_HISTORY = 100
+
 
 def join_in_force(
     facts: DataFrame,
@@ -28,15 +34,27 @@ def join_in_force(
 ) -> DataFrame:
     """Join each fact to every version of its owner that is valid on its day.
 
-    The owner is an equality key and the period a residual filter, so this is a hash or merge
-    join. It carries no hint, because the masters grow with the business: Spark broadcasts them
-    while they are under its size threshold, and beyond that splits hot codes as skewed partitions.
+    The owner is an equality key and the period a residual filter. The masters grow with the
+    business, so they are measured first: a small one is broadcast, and a large one is merge-joined,
+    where adaptive execution splits the partitions of hot codes.
     """
-    in_force = (F.col(history.owner) == F.col("_owner")) & F.col(day).between(
-        F.col(history.start), F.col(history.end)
+    owners = versions.groupBy(history.owner).agg(
+        F.count("*").alias("versions"),
+        F.sum(row_bytes(versions)).alias("bytes"),
+        F.min(history.start).alias("first_start"),
+        F.max(history.start).alias("last_start"),
     )
-    owned = versions.withColumnRenamed(history.owner, "_owner")
-    return facts.join(owned, in_force, how).drop("_owner")
+    longest_history, size = owners.agg(F.max("versions"), F.sum("bytes")).fillna(0).first()
+    keys = [history.owner]
+    if longest_history > LONG_HISTORY:
+        facts, versions = _with_time_slots(facts, versions, owners, history, day)
+        keys, size = [*keys, "time_slot"], None
+
+    lookup = versions.withColumnsRenamed({key: f"its_{key}" for key in keys})
+    in_force = [F.col(key) == F.col(f"its_{key}") for key in keys]
+    in_force.append(F.col(day).between(F.col(history.start), F.col(history.end)))
+    joined = facts.join(broadcast_if_small(lookup, size), in_force, how)
+    return joined.drop("time_slot", *(f"its_{key}" for key in keys))
 
 
 def with_products(lines: DataFrame, products: DataFrame, how: str = "inner") -> DataFrame:
@@ -45,7 +63,7 @@ def with_products(lines: DataFrame, products: DataFrame, how: str = "inner") ->
 
 
 def with_prices(lines: DataFrame, products: DataFrame, prices: DataFrame) -> DataFrame:
-    """Resolve the product and then its price; a price can start before its product or outlive it."""
+    """Resolve the product and then its price, since a price can predate or outlive its product."""
     return join_in_force(with_products(lines, products), prices, PRICE_HISTORY)
 
 
@@ -97,8 +115,10 @@ def period_issues(versions: DataFrame, history: History) -> DataFrame:
         "reach", F.when(F.col("is_first"), reach).otherwise(end)
     )
 
-    def finding(issue, first, last):
-        return F.struct(F.lit(issue).alias("issue"), first.alias("from_date"), last.alias("to_date"))
+    def finding(issue: str, first: Column, last: Column) -> Column:
+        return F.struct(
+            F.lit(issue).alias("issue"), first.alias("from_date"), last.alias("to_date")
+        )
 
     found = (
         F.when(start > end, finding("INVERTED", start, end))
@@ -110,3 +130,24 @@ def period_issues(versions: DataFrame, history: History) -> DataFrame:
         .where(F.isnotnull("found"))
         .select("row_id", "owner", "found.*")
     )
+
+
+def _with_time_slots(
+    facts: DataFrame, versions: DataFrame, owners: DataFrame, history: History, day: str
+) -> tuple[DataFrame, DataFrame]:
+    """Cut long histories into slots of about ten versions; any other owner has the one slot 0."""
+    days = F.datediff("last_start", "first_start") + 1
+    widths = owners.withColumn("width", F.ceil(10 * days / F.col("versions")))
+    grids = broadcast_if_small(materialize(widths.where(F.col("versions") > LONG_HISTORY)))
+
+    def slot(date: str) -> Column:
+        offset = F.datediff(F.least(date, "last_start"), "first_start")
+        return F.coalesce(F.floor(offset / F.col("width")), F.lit(0))
+
+    def slotted(rows: DataFrame, slots: Column) -> DataFrame:
+        gridded = rows.join(grids, history.owner, "left")
+        return gridded.select(*rows.columns, slots.alias("time_slot"))
+
+    covered = F.explode(F.sequence(slot(history.start), slot(history.end)))
+    ordered = versions.where(F.col(history.start) <= F.col(history.end))
+    return slotted(facts, slot(day)), materialize(slotted(ordered, covered))

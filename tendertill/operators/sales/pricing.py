@@ -5,11 +5,9 @@ from pyspark.sql import functions as F
 
 from tendertill.functions.amounts import if_revenue, line_amount, money
 from tendertill.functions.dates import Period, year_and_month
-from tendertill.operators.joins import broadcast_if_small
 from tendertill.operators.sales.periods import (
     PRICE_HISTORY,
     PRODUCT_HISTORY,
-    History,
     with_prices,
     without_overlaps,
 )
@@ -55,10 +53,11 @@ def historical_revenue(
 def price_variance(lines: DataFrame, products: DataFrame, prices: DataFrame) -> DataFrame:
     """Per store and month, how till prices departed from the list price and the legal maximum."""
     sales = lines.where(F.col("line_type") == "SALE").dropna(subset=["qty", "unit_price"])
+    codes = products.select(*PRODUCT_HISTORY)
     lookups = run_together(
         lines.sparkSession,
-        lambda: _one_per_day(products.select(*PRODUCT_HISTORY), PRODUCT_HISTORY),
-        lambda: _one_per_day(prices, PRICE_HISTORY),
+        lambda: materialize(without_overlaps(codes, PRODUCT_HISTORY)),
+        lambda: materialize(without_overlaps(prices, PRICE_HISTORY)),
     )
     priced = with_prices(sales, *lookups)
     markup = F.col("unit_price") - F.col("selling_price")
@@ -73,8 +72,3 @@ def price_variance(lines: DataFrame, products: DataFrame, prices: DataFrame) ->
 
 def _within(lines: DataFrame, period: Period | None) -> DataFrame:
     return period.of(lines) if period else lines
-
-
-def _one_per_day(versions: DataFrame, history: History) -> DataFrame:
-    """Spark cannot estimate the size of the cut periods, so it is measured."""
-    return broadcast_if_small(materialize(without_overlaps(versions, history)))

@@ -75,27 +75,15 @@ def explain_differences(
         .groupBy(F.month("business_date").alias("month_number"), "cause")
         .agg(money(F.sum("amount")).alias("evidence"))
     )
-    difference, evidence = F.col("difference"), F.col("evidence")
+    difference = F.col("difference")
     reconciles = F.abs(difference) < _ROUNDING_LIMIT
-    turnover = F.abs(or_zero("lake_revenue")).cast("double")
-
-    same_cause, same_month = Window.partitionBy("cause"), Window.partitionBy("month_number")
-    harmless_share = or_zero(F.when(reconciles, F.try_divide(evidence, turnover)))
-    lowest = F.least(F.min(harmless_share).over(same_cause), F.lit(0)) * turnover
-    highest = F.greatest(F.max(harmless_share).over(same_cause), F.lit(0)) * turnover
-    excess = F.when(difference > 0, evidence - highest).otherwise(lowest - evidence)
-    claims = months.join(faults, "month_number", "left").withColumn(
-        "claim", F.greatest(F.when(~reconciles, excess), F.lit(0))
-    )
-    all_claims = F.greatest(F.sum("claim").over(same_month), F.abs(difference))
-    shared = claims.withColumn(
-        "attributed", money(or_zero(difference * F.try_divide("claim", all_claims)))
-    )
+    shared = _attribute(months.join(faults, "month_number", "left"), reconciles)
 
     month = ("month_number", "month_name", "difference")
-    rest = F.when(reconciles, "ROUNDING").when(difference > 0, "OUTSIDE_TILLS").otherwise("NOT_POSTED")
+    rest = F.when(reconciles, "ROUNDING").when(difference > 0, "OUTSIDE_TILLS")
     remainder = shared.groupBy(*month).agg(
-        rest.alias("cause"), money(difference - F.sum("attributed")).alias("attributed")
+        rest.otherwise("NOT_POSTED").alias("cause"),
+        money(difference - F.sum("attributed")).alias("attributed"),
     )
     return (
         shared.where(F.isnotnull("cause"))
@@ -104,6 +92,26 @@ def explain_differences(
     )
 
 
+def _attribute(faults: DataFrame, reconciles: Column) -> DataFrame:
+    """Give each of a year's monthly faults its excess over the harmless range, as ``attributed``.
+
+    If a month's excesses come to more than its difference, they are scaled down alike.
+    """
+    difference, evidence = F.col("difference"), F.col("evidence")
+    turnover = F.abs(or_zero("lake_revenue")).cast("double")
+    same_cause, same_month = Window.partitionBy("cause"), Window.partitionBy("month_number")
+
+    harmless_share = F.when(reconciles, F.try_divide(evidence, turnover))
+    lowest = F.least(F.min(harmless_share).over(same_cause), F.lit(0)) * turnover
+    highest = F.greatest(F.max(harmless_share).over(same_cause), F.lit(0)) * turnover
+    excess = F.when(difference > 0, evidence - highest).otherwise(lowest - evidence)
+    claims = faults.withColumn("claim", F.greatest(F.when(~reconciles, excess), F.lit(0)))
+
+    all_claims = F.greatest(F.sum("claim").over(same_month), F.abs(difference))
+    attributed = money(or_zero(difference * F.try_divide("claim", all_claims)))
+    return materialize(claims.withColumn("attributed", attributed))
+
+
 def _monthly_totals(lines: DataFrame, postings: DataFrame, year: int) -> DataFrame:
     """Both sides' totals by one aggregate over their union, which unlike a join can stream."""
     till_side = Period.year(year).of(lines).select(

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tendertill.functions.amounts import line_revenue, money, or_zero
 from tendertill.functions.dates import Period, month_name, year_and_month
+from tendertill.operators.joins import lookup_table
 from tendertill.operators.sales.periods import with_products
 
 DISCOUNT_CODE = "DISC"
@@ -109,7 +110,7 @@ def revenue_bridge(lines: DataFrame, products: DataFrame) -> DataFrame:
 
 def reissued_code_revenue(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Revenue of each product that shares its code, and what a join on the code alone would add."""
-    codes = products.groupBy("product_code").count().where(F.col("count") > 1).drop("count")
+    codes = lookup_table(products.groupBy("product_code").count().where(F.col("count") > 1))
     sold = _code_days(lines.join(codes, "product_code", "left_semi"))
     own, revenue = _in_period(), F.col("revenue")
     return (

@@ -18,7 +18,7 @@ def load_masters(spark: SparkSession, source: str | Database, target: str | Data
     """
     masters = with_defaults(read_masters(spark, source))
     report = materialize(rule_violations(masters))
-    loaded = not any(row.repeated_keys or row.null_rows or row.orphan_rows for row in report.collect())
+    loaded = report.where("repeated_keys + null_rows + orphan_rows > 0").isEmpty()
     if loaded:
         run_together(spark, *(partial(_store, masters[name], target, name) for name in masters))
     return report.withColumn("loaded", F.lit(loaded))

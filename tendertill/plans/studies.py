@@ -91,11 +91,11 @@ def bucket_cap_study(
 def _labelled_corpus(
     spark: SparkSession, folder: str, strict: bool
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The notices, the pairs, and the pairs with a null or unknown id, which fail a strict study."""
+    """The notices, the pairs, and those with a null or unknown id, which fail a strict study."""
     notices, pairs = read_notices(spark, folder), read_pairs(spark, folder)
     unknown = labels.mark_known(pairs, notices).where(~F.col("known")).drop("known")
     if strict and (example := unknown.select(*PAIR).first()):
-        raise RejectedInputError(f"Pairs name notices that the corpus lacks, such as {tuple(example)}")
+        raise RejectedInputError(f"Some pairs name unknown notices, such as {tuple(example)}")
     return spread(notices), pairs, unknown
 
 

@@ -62,7 +62,8 @@ flagged AS (
 ),
 rare AS (SELECT * FROM postings QUALIFY count(*) OVER (PARTITION BY shingle) <= 25),
 distinctive AS (
-    SELECT *, count(*) OVER (PARTITION BY notice_id) AS size FROM rare JOIN flagged USING (notice_id)
+    SELECT *, count(*) OVER (PARTITION BY notice_id) AS size
+    FROM rare JOIN flagged USING (notice_id)
 ),
 links AS (
     SELECT c.notice_id, o.notice_id AS original_id, count(*) / c.size AS containment
@@ -71,7 +72,8 @@ links AS (
     QUALIFY row_number() OVER (PARTITION BY c.notice_id
         ORDER BY containment DESC, o.published_at NULLS LAST, o.notice_id) = 1
 )
-SELECT notice_id, original_id, containment FROM flagged LEFT JOIN links USING (notice_id) WHERE amends
+SELECT notice_id, original_id, containment
+FROM flagged LEFT JOIN links USING (notice_id) WHERE amends
 """
 
 INDEX_LOADS = f"""

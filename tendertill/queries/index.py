@@ -80,7 +80,7 @@ def retrieval_survival_curve(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def bucket_cap_sweep(spark: SparkSession, tables: str) -> DataFrame:
-    """Candidate work and recall on the stored index with no cap, and with caps of 25, 50 and 100."""
+    """Candidate work and recall on the stored index, uncapped and capped at 25, 50 and 100."""
     index, results = new_index(spark), scratch_folder(spark, "results")
     index.insert(_memberships(spark, tables))
     return studies.bucket_cap_study(index, all_pairs(spark, tables), results)["bucket_cap_sweep"]
@@ -104,8 +104,8 @@ def bucket_profile(spark: SparkSession, tables: str) -> DataFrame:
 
 def hot_bucket_report(spark: SparkSession, tables: str) -> DataFrame:
     """Run the hot-bucket study and return the 20 largest buckets with their leading portal."""
-    folder, results = corpus_folder(spark, tables, with_pairs=False), scratch_folder(spark, "results")
-    return studies.hot_bucket_study(spark, folder, results)["hot_buckets"]
+    folder = corpus_folder(spark, tables, with_pairs=False)
+    return studies.hot_bucket_study(spark, folder, scratch_folder(spark, "results"))["hot_buckets"]
 
 
 def candidate_work(spark: SparkSession, tables: str) -> DataFrame:

@@ -11,7 +11,7 @@ def _trimmed(column: str) -> str:
 def _numeral(column: str, sql_type: str) -> str:
     pattern = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
     text = _trimmed(column)
-    return f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN TRY_CAST({text} AS {sql_type}) END"
+    return f"if(regexp_full_match({text}, '{pattern}'), TRY_CAST({text} AS {sql_type}), NULL)"
 
 
 _TYPED_FIELDS = f"""

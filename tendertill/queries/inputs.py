@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tendertill.operators.sales import exports
+from tendertill.operators.sales.masters import Masters
 from tendertill.runtime import run_together, scratch_folder, spread
 from tendertill.sources.archive import restore_exports
 from tendertill.sources.corpus import write_notices, write_pairs
 from tendertill.sources.csv_files import write_csv
 from tendertill.sources.index import StoredIndex
 from tendertill.sources.lake import create_lake
-from tendertill.sources.tables import read_table, read_tables
+from tendertill.sources.tables import read_masters, read_table, read_tables
 
 REPORTING_YEAR = 2024
 
@@ -19,6 +20,11 @@ def all_lines(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "lake_lines")
 
 
+def product_masters(spark: SparkSession, tables: str) -> Masters:
+    """The products and their categories."""
+    return read_masters(spark, tables, "products", "product_categories")
+
+
 def all_notices(spark: SparkSession, tables: str) -> DataFrame:
     """The notices, spread over all cores for text work."""
     return spread(read_table(spark, tables, "notices"))

@@ -19,7 +19,8 @@ TEST_FROM = date(2024, 11, 1)
 
 def load_notice_corpus(spark: SparkSession, tables: str) -> DataFrame:
     """The notices as read back from CSV shards, with empty text as null."""
-    return read_notices(spark, corpus_folder(spark, tables, with_pairs=False), keep_empty_text=False)
+    folder = corpus_folder(spark, tables, with_pairs=False)
+    return read_notices(spark, folder, keep_empty_text=False)
 
 
 def top_portals(spark: SparkSession, tables: str) -> DataFrame:
@@ -91,7 +92,8 @@ def learn_similarity_threshold(
     spark: SparkSession, tables: str, test_from: date = TEST_FROM
 ) -> DataFrame:
     """The threshold that fits earlier verdicts best, and how it does on later ones."""
-    scores = labels.score_pairs(all_notices(spark, tables), labels.decided(all_pairs(spark, tables)))
+    pairs = labels.decided(all_pairs(spark, tables))
+    scores = labels.score_pairs(all_notices(spark, tables), pairs)
     return thresholds.learn_threshold(scores, test_from)
 
 

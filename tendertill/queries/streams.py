@@ -4,10 +4,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tendertill.queries.inputs import REPORTING_YEAR
+from tendertill.queries.inputs import REPORTING_YEAR, product_masters
 from tendertill.runtime import scratch_folder
 from tendertill.sources.lake import read_lake
-from tendertill.sources.tables import read_masters, read_tables
+from tendertill.sources.tables import read_tables
 from tendertill.streaming import ingest, notices, revenue
 from tendertill.streaming.control import replay
 
@@ -32,7 +32,7 @@ def stream_dashboard_revenue(
     spark: SparkSession, tables: str, year: int = REPORTING_YEAR
 ) -> DataFrame:
     """The dashboard after the lines have streamed into it and into the fact table."""
-    folder, masters = scratch_folder(spark, "warehouse"), read_masters(spark, tables)
+    folder, masters = scratch_folder(spark, "warehouse"), product_masters(spark, tables)
     job = partial(revenue.track_dashboard, masters=masters, year=year, folder=folder)
     replay(job, read_tables(spark, tables, "lake_lines"))
     return revenue.dashboard_table(spark, folder).read()

@@ -65,7 +65,7 @@ def cores(spark: SparkSession) -> int:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a small scan before heavy per-row work; leave a large one alone."""
+    """Give every core a part of a small scan before heavy per-row work; leave a large one be."""
     tasks = cores(scan.sparkSession)
     return scan.repartition(tasks) if scan.rdd.getNumPartitions() <= tasks else scan
 

@@ -34,5 +34,7 @@ def build_session(
     """Get or create a session; without ``master``, ``spark-submit`` decides where it runs."""
     builder = SparkSession.builder.appName("tendertill")
     if master:
-        builder = builder.master(master).config(map=LOCAL_SETTINGS if master.startswith("local") else {})
+        builder = builder.master(master)
+    if master and master.startswith("local"):
+        builder = builder.config(map=LOCAL_SETTINGS)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()

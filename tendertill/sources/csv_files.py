@@ -11,7 +11,7 @@ Reports = dict[str, DataFrame]
 # A Unicode noncharacter, for the markers that the CSV parser insists on having.
 _NOT_TEXT = chr(0xFFFF)
 
-# Standard quoting. Spark's defaults escape by backslash, trim on write, and drop a NUL before a quote.
+# Standard quoting. Spark's defaults escape by backslash, trim on write and lose NULs beside quotes.
 _DIALECT = {
     "header": True,
     "escape": '"',

@@ -1,5 +1,6 @@
 """The stored LSH index: one row per notice and band, partitioned by band and sorted by key."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -7,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tendertill.operators.joins import matching_rows, never_broadcast
-from tendertill.runtime import materialize, run_together
+from tendertill.runtime import run_together
 from tendertill.schemas import BUCKET
 from tendertill.sources import storage
 
@@ -36,25 +37,25 @@ class StoredIndex:
         return storage.read_or_empty(self.spark, self.path, _SCHEMA).select(*_COLUMNS)
 
     def lookup(self, band: int, bucket_key: str) -> DataFrame:
-        """One bucket's members. Spark opens one band, and in it only the pages that span the key."""
+        """One bucket's members. Spark opens one band, and in it the pages that span the key."""
         return self.read().where((F.col("band") == band) & (F.col("bucket_key") == bucket_key))
 
-    def lookup_all(self, memberships: DataFrame) -> DataFrame:
-        """The stored members of every bucket that ``memberships`` name."""
-        wanted = materialize(memberships.select(*BUCKET).distinct())
-        return matching_rows(self.read(), wanted, BUCKET)
+    def lookup_all(self, memberships: DataFrame, keys: Sequence[str] = BUCKET) -> DataFrame:
+        """The stored rows that share a bucket, or else the given keys, with ``memberships``."""
+        stored = self.read()
+        return matching_rows(stored, memberships, keys) if self._exists() else stored
 
-    def insert(self, memberships: DataFrame) -> None:
+    def insert(self, memberships: DataFrame, held: DataFrame | None = None) -> None:
         """Store those of the distinct ``memberships`` that are not stored yet.
 
         Rows and not notices are compared, so a rerun completes a load that stopped between bands.
         Unless the index is new, ``memberships`` are read twice and should stem from a checkpoint.
+        A caller that has their ``lookup_all`` already passes it as ``held``, to save a scan.
         """
         absent = memberships.select(*_COLUMNS)
-        if storage.exists(self.spark, self.path):
-            ids = materialize(absent.select("notice_id").distinct())
-            held = never_broadcast(matching_rows(self.read(), ids, ["notice_id"]))
-            absent = absent.join(held, list(_COLUMNS), "left_anti")
+        if held is None:
+            held = self.lookup_all(absent.select("notice_id").distinct(), ["notice_id"])
+        absent = absent.join(never_broadcast(held), list(_COLUMNS), "left_anti")
         storage.write_partitioned(absent, self.path, ["band"], "append", order=["bucket_key"])
 
     def load(self, memberships: DataFrame) -> IndexLoad:
@@ -63,3 +64,6 @@ class StoredIndex:
         self.insert(memberships)
         after = self.read().count()
         return IndexLoad(before, offered, after - before, after)
+
+    def _exists(self) -> bool:
+        return storage.exists(self.spark, self.path)

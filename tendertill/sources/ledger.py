@@ -9,4 +9,5 @@ from tendertill.sources.csv_files import csv_reader
 
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:
     """The typed postings. Rows with too few or too many fields, or no amount, are skipped."""
-    return ledger_postings(csv_reader(spark, TABLES["finance_ledger"]).csv(path, mode="DROPMALFORMED"))
+    reader = csv_reader(spark, TABLES["finance_ledger"])
+    return ledger_postings(reader.csv(path, mode="DROPMALFORMED"))

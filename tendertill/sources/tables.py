@@ -23,9 +23,12 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
     return [read_table(spark, folder, name) for name in names]
 
 
-def read_masters(spark: SparkSession, source: str | Database) -> Masters:
-    """The store, category, product and price masters by name, from a folder or a database."""
-    if isinstance(source, Database):
-        schemas = {name: StructType.fromDDL(TABLES[name]) for name in MASTER_RULES}
-        return {name: source.read(spark, name).to(schema) for name, schema in schemas.items()}
-    return {name: read_table(spark, source, name) for name in MASTER_RULES}
+def read_masters(spark: SparkSession, source: str | Database, *names: str) -> Masters:
+    """The named masters, or all four, from a folder or a database."""
+
+    def read(name: str) -> DataFrame:
+        if isinstance(source, Database):
+            return source.read(spark, name).to(StructType.fromDDL(TABLES[name]))
+        return read_table(spark, source, name)
+
+    return {name: read(name) for name in names or MASTER_RULES}

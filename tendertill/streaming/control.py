@@ -1,13 +1,13 @@
 """Starting streaming jobs, and replaying stored tables through them."""
 
 from collections.abc import Callable, Sequence
-from functools import partial, reduce
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tendertill.runtime import run_together, scratch_folder
+from tendertill.runtime import cores, run_together, scratch_folder
 
 Queries = list[StreamingQuery]
 
@@ -34,24 +34,30 @@ def replay(
     arrived_at: str | None = None,
     batches: int = 3,
 ) -> None:
-    """Backfill: feed whole tables to a job that takes one stream for each.
+    """Backfill: feed whole tables, in several batches, to a job that takes one stream for each.
 
-    Rows come in equal spans of the time column ``arrived_at``, nulls first, or else scattered by
-    their hash. The job stops after every batch and resumes from its checkpoint.
+    Rows come in equal spans of the time column ``arrived_at``, nulls first. Without one, they are
+    dealt out over the batches in no order.
     """
-    spark = tables[0].sparkSession
-    position = F.unix_seconds(arrived_at) if arrived_at else F.hash("*")
-    batch_no = _equal_spans(tables, position, batches)
-    feeds = [scratch_folder(spark, "feed") for _ in tables]
-    for batch in range(1, batches + 1):
-        arrivals = (table.where(batch_no == batch).write.mode("append") for table in tables)
-        run_together(spark, *(partial(rows.parquet, feed) for rows, feed in zip(arrivals, feeds)))
-        streams = (spark.readStream.schema(t.schema).parquet(feed) for t, feed in zip(tables, feeds))
-        await_all(job(*streams))
-
-
-def _equal_spans(tables: Sequence[DataFrame], position: Column, spans: int) -> Column:
-    positions = reduce(DataFrame.union, (table.select(position.alias("at")) for table in tables))
-    first, last = positions.agg(F.min("at"), F.max("at")).first()
-    span = F.width_bucket(position, F.lit(first or 0), F.lit((last or 0) + 1), spans)
-    return F.coalesce(span, F.lit(1))
+    feeds = (partial(_feed, table, arrived_at, batches) for table in tables)
+    await_all(job(*run_together(tables[0].sparkSession, *feeds)))
+
+
+def _feed(table: DataFrame, arrived_at: str | None, batches: int) -> DataFrame:
+    """Store the table as files, and stream them oldest first and a batch's worth at a time."""
+    spark = table.sparkSession
+    folder = scratch_folder(spark, "feed")
+    files = max(cores(spark), table.rdd.getNumPartitions() // batches)
+    if arrived_at:
+        for span in _time_spans(table, arrived_at, batches):
+            span.repartition(files).write.mode("append").parquet(folder)
+    else:
+        table.repartition(files * batches).write.parquet(folder)
+    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files).parquet(folder)
+
+
+def _time_spans(table: DataFrame, time: str, count: int) -> list[DataFrame]:
+    seconds = F.unix_seconds(time)
+    first, last = table.agg(F.min(seconds), F.max(seconds)).fillna(0).first()
+    span = F.coalesce(F.width_bucket(seconds, F.lit(first), F.lit(last + 1), count), F.lit(1))
+    return [table.where(span == number) for number in range(1, count + 1)]

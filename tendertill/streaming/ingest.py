@@ -14,7 +14,7 @@ from tendertill.operators.sales import exports
 from tendertill.operators.sales.exports import PRECEDENCE
 from tendertill.plans import ingest
 from tendertill.runtime import materialize, run_together
-from tendertill.schemas import LINE_KEY, STORE_MONTH
+from tendertill.schemas import LINE_KEY
 from tendertill.sources import lake, landing, partitions, storage
 from tendertill.streaming.control import Queries, start
 
@@ -45,7 +45,6 @@ def track_exports(
 
 
 def _load_batch(lake_root: str, arrivals: DataFrame, batch_id: int) -> None:
-    """Evict the stored copies that the batch outranks, then insert every line the lake lacks."""
     is_csv = F.isnotnull("csv_text")
     batch = exports.from_archive(arrivals.where(is_csv), arrivals.where(~is_csv))
     rejects = f"{ingest.rejects_folder(lake_root)}_by_batch/batch={batch_id}"
@@ -54,38 +53,50 @@ def _load_batch(lake_root: str, arrivals: DataFrame, batch_id: int) -> None:
         lambda: materialize(exports.first_copies(batch.records)),
         lambda: ingest.write_rejects(batch.files, rejects),
     )
-    _evict_outranked(lines, lake_root, f"{lake_root}/_checkpoint/evictions/{batch_id}")
-    ingest.insert_absent_lines(lines, lake_root)
+    _upsert_lines(lines, lake_root, f"{lake_root}/_checkpoint/evictions/{batch_id}")
 
 
-def _evict_outranked(lines: DataFrame, lake_root: str, journal: str) -> None:
-    """Rewrite the few partitions that hold an outranked copy.
+def _upsert_lines(lines: DataFrame, lake_root: str, journal: str) -> None:
+    """Evict the stored copies that the materialized ``lines`` outrank, and append what is new.
 
-    Replacing a partition is not atomic, so its lines go to ``journal`` first. A replayed batch
-    restores them from there and does not trust partitions that a stop may have left half replaced.
+    Only the few partitions with an outranked copy are rewritten. Replacing a partition is not
+    atomic, so its lines go to ``journal`` first, and a call that finds a journal begins by
+    finishing that eviction.
     """
     spark = lines.sparkSession
-    if not storage.is_committed(spark, journal):
-        judged = _mark_outranked(ingest.rivals(lines, lake_root), lines)
-        affected = partitions.store_months(judged.where("outranked"))
-        if not affected:
-            return
-        judged.where(partitions.in_partitions(affected)).write.mode("overwrite").parquet(journal)
+    if storage.is_committed(spark, journal):
+        _evict(spark, journal, lake_root)
 
-    judged = spark.read.schema(f"{lake.STORED_SCHEMA}, outranked boolean").parquet(journal)
-    survivors = judged.where(~F.col("outranked")).drop("outranked")
-    partitions.replace_partitions(survivors, lake_root)
-    emptied = judged.groupBy(*STORE_MONTH).agg(F.bool_and("outranked").alias("emptied"))
-    for partition in partitions.store_months(emptied.where("emptied")):
-        partitions.empty_partition(survivors, lake_root, partition)
+    judged = _judge(ingest.rivals(lines, lake_root), lines)
+    contested = judged.where(F.isnotnull("outranked"))
+    verdicts = materialize(contested.select(*LINE_KEY, "year", "month", "outranked").distinct())
+    if affected := partitions.store_months(verdicts.where("outranked")):
+        storage.publish(judged.where(partitions.in_partitions(affected)), journal)
+        _evict(spark, journal, lake_root)
+
+    held = broadcast_if_small(verdicts.where(~F.col("outranked"))).alias("held")
+    absent = lines.alias("new").join(held, same_keys("new", "held", LINE_KEY), "left_anti")
+    partitions.append_rows(lake.as_stored(absent), lake_root)
 
 
-def _mark_outranked(stored: DataFrame, lines: DataFrame) -> DataFrame:
-    """Flag stored lines with an earlier copy in ``lines``. A line of unknown origin always stays."""
+def _judge(stored: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add whether a stored line is ``outranked`` by its copy in ``lines``; null if it has none.
+
+    A stored line of unknown origin is never outranked.
+    """
     new, old = (F.struct(*(f"{side}.{name}" for name in PRECEDENCE)) for side in ("new", "old"))
     challengers = broadcast_if_small(lines.select(*LINE_KEY, *PRECEDENCE)).alias("new")
     return (
         stored.alias("old")
-        .join(challengers, same_keys("old", "new", LINE_KEY) & (new < old), "left")
-        .select("old.*", F.isnotnull("new.file_name").alias("outranked"))
+        .join(challengers, same_keys("old", "new", LINE_KEY), "left")
+        .select("old.*", F.when(F.isnotnull("new.file_name"), new < old).alias("outranked"))
     )
+
+
+def _evict(spark: SparkSession, journal: str, lake_root: str) -> None:
+    """Replace the journal's partitions by their lines that are not outranked."""
+    judged = spark.read.schema(f"{lake.STORED_SCHEMA}, outranked boolean").parquet(journal)
+    survivors = judged.where("outranked IS NOT TRUE").drop("outranked")
+    partitions.replace_partitions(survivors, lake_root)
+    for emptied in partitions.store_months(judged) - partitions.store_months(survivors):
+        partitions.empty_partition(survivors, lake_root, emptied)

@@ -9,8 +9,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tendertill.operators.joins import absent_rows, matching_rows, never_broadcast
-from tendertill.operators.notices import buckets, corpus, duplicates, neighbours
+from tendertill.operators.joins import absent_rows, lookup_table, matching_rows
+from tendertill.operators.notices import buckets, corpus, duplicates
+from tendertill.operators.notices.neighbours import index_entries
 from tendertill.runtime import materialize, run_together, spread_by
 from tendertill.schemas import BUCKET
 from tendertill.sources import storage
@@ -28,20 +29,20 @@ def stored_index(spark: SparkSession, folder: str) -> StoredIndex:
 
 
 def size_table(spark: SparkSession, folder: str) -> KeyedTable:
-    """Each bucket's ``bucket_size`` and whether it is ``over_cap``, as ``track_index`` keeps them."""
+    """The table in which ``track_index`` keeps each ``bucket_size`` and ``over_cap`` flag."""
     return KeyedTable(spark, f"{folder}/bucket_sizes", BUCKET)
 
 
 def sized_memberships(spark: SparkSession, folder: str) -> DataFrame:
     """The index that ``track_index`` keeps, with each membership's current bucket size."""
     index, sizes = stored_index(spark, folder).read(), size_table(spark, folder).read()
-    return index.join(never_broadcast(sizes), list(BUCKET)).select(
+    return index.join(lookup_table(sizes), list(BUCKET)).select(
         *index.columns, "bucket_size", "over_cap"
     )
 
 
 def alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """The pairs that ``track_duplicates`` has reported, each with the ``batch`` that completed it."""
+    """The pairs that ``track_duplicates`` has reported, with the ``batch`` that found each."""
     return storage.read_or_empty(spark, f"{folder}/alerts", _ALERTS)
 
 
@@ -65,15 +66,19 @@ def track_duplicates(
 
 
 def _index_batch(folder: str, cap: int, notices: DataFrame, batch_id: int) -> None:
-    """Sizes are recounted from the index and not incremented, so a replay cannot double them."""
+    """Sizes are recounted from the members and not incremented, so a replay cannot double them."""
     spark = notices.sparkSession
     index = stored_index(spark, folder)
     arrived = corpus.memberships(materialize(corpus.sketch(_one_per_id(notices)).drop("shingles")))
-    index.insert(arrived)
-    sizes = buckets.bucket_sizes(index.lookup_all(arrived)).select(
+    hits = materialize(index.lookup_all(arrived))
+    sizes = buckets.bucket_sizes(arrived.union(hits).distinct()).select(
         *BUCKET, F.col("size").alias("bucket_size"), (F.col("size") > cap).alias("over_cap")
     )
-    size_table(spark, folder).upsert(sizes, batch_id)
+    run_together(
+        spark,
+        lambda: index.insert(arrived, held=hits),
+        lambda: size_table(spark, folder).upsert(sizes, batch_id),
+    )
 
 
 def _alert_batch(folder: str, threshold: float, notices: DataFrame, batch_id: int) -> None:
@@ -81,24 +86,25 @@ def _alert_batch(folder: str, threshold: float, notices: DataFrame, batch_id: in
     spark = notices.sparkSession
     index = stored_index(spark, folder)
     stored_sets = storage.read_or_empty(spark, f"{folder}/shingles", _SETS)
-    earlier = stored_sets.where(F.col("batch") < batch_id).drop("batch")
+    earlier_sets = stored_sets.where(F.col("batch") < batch_id).drop("batch")
 
-    unseen = _one_per_id(absent_rows(notices, earlier, ["notice_id"]))
+    unseen = _one_per_id(absent_rows(notices, earlier_sets, ["notice_id"]))
     sketched = materialize(corpus.sketch(unseen))
     arrived, arrived_sets = corpus.memberships(sketched), sketched.select("notice_id", "shingles")
-    hits = materialize(index.lookup_all(arrived).join(sketched.select("notice_id"), "notice_id", "left_anti"))
+    hits = materialize(index.lookup_all(arrived))
 
     def report() -> None:
-        candidates = materialize(hits.select("notice_id").distinct())
-        sets = arrived_sets.union(matching_rows(earlier, candidates, ["notice_id"]))
-        entries = neighbours.index_entries(arrived).union(neighbours.index_entries(hits, seeks=False))
+        # In a replayed batch, the hits can include that batch's own notices.
+        earlier = hits.join(sketched.select("notice_id"), "notice_id", "left_anti")
+        entries = index_entries(arrived).union(index_entries(earlier, seeks=False))
+        sets = arrived_sets.union(matching_rows(earlier_sets, hits, ["notice_id"]))
         pairs = duplicates.in_id_order(duplicates.confirm(entries, sets, threshold))
         storage.publish(pairs, f"{folder}/alerts/batch={batch_id}")
 
     run_together(
         spark,
         report,
-        lambda: index.insert(arrived),
+        lambda: index.insert(arrived, held=hits),
         lambda: storage.publish(arrived_sets, f"{folder}/shingles/batch={batch_id}"),
     )
 
@@ -106,4 +112,5 @@ def _alert_batch(folder: str, threshold: float, notices: DataFrame, batch_id: in
 def _one_per_id(notices: DataFrame) -> DataFrame:
     """A crawler may deliver a notice twice; keep the same one of them in every replay."""
     first = F.min(F.struct("title", "body")).alias("first")
-    return spread_by(notices, "notice_id").groupBy("notice_id").agg(first).select("notice_id", "first.*")
+    by_id = spread_by(notices, "notice_id").groupBy("notice_id")
+    return by_id.agg(first).select("notice_id", "first.*")

@@ -64,15 +64,14 @@ def track_dashboard(
     The facts are partitioned by month alone; by store too, every batch would shed tiny files.
     """
     lines = Period.year(year).of(lines)
-    products, categories = masters["products"], masters["product_categories"]
     fact_writer = (
-        star.fact_rows(lines, products)
+        star.fact_rows(lines, masters["products"])
         .select("*", *year_and_month())
         .writeStream.partitionBy("year", "month")
         .format("parquet")
         .option("path", f"{folder}/fact_sales")
     )
-    cells = star.dashboard(star.categorize_lines(lines, products, categories))
+    cells = star.dashboard(star.categorize(lines, masters))
     return [
         *start(fact_writer, f"{folder}/fact_sales/_checkpoint", every),
         *_upsert_changes(cells, dashboard_table(lines.sparkSession, folder), every),
@@ -101,7 +100,8 @@ def track_reconciliation(
     every: str | None = None,
 ) -> Queries:
     """Keep the monthly reconciliation current as lines and ledger rows arrive in any order."""
-    months = reconciliation.reconcile(lines, reconciliation.ledger_postings(ledger), year, explained)
+    postings = reconciliation.ledger_postings(ledger)
+    months = reconciliation.reconcile(lines, postings, year, explained)
     return _upsert_changes(months, reconciliation_table(lines.sparkSession, folder), every)
 
 

@@ -30,7 +30,9 @@ def test_components_of_chains_stars_and_loops(spark, links_in_memory):
         "spark.sql.execution.arrow.maxRecordsPerBatch": 10,
     }
     with settings(spark, many_small_tasks):
-        found = connected_components(local_table(spark, edges, "a string, b string"), links_in_memory)
+        found = connected_components(
+            local_table(spark, edges, "a string, b string"), links_in_memory
+        )
     assert_rows(found, [(a, b) for a, b in brute_force.components(edges).items() if a != b])
 
 

@@ -103,7 +103,9 @@ def test_overlap_does_not_depend_on_the_crowd_shortcut(
 ):
     portal = {row["notice_id"]: row["portal_id"] for row in skewed_notices}
     pairs = brute_force.similar_pairs({n: held for n, held in plain_sets.items() if portal[n]})
-    reached = {(a, portal[b]) for pair in pairs for a, b in (pair, pair[::-1]) if portal[a] != portal[b]}
+    reached = {
+        (a, portal[b]) for pair in pairs for a, b in (pair, pair[::-1]) if portal[a] != portal[b]
+    }
     shared, sizes = Counter((portal[a], other) for a, other in reached), Counter(portal.values())
     assert_rows(
         clusters.portal_overlap(skewed_sets, crowd_size=crowd_size),
@@ -122,7 +124,9 @@ def test_the_index_finds_all_strong_pairs_and_only_true_ones(spark, tables, samp
 
 
 def test_new_notices_get_their_best_known_match(spark, tables, sql, sample_similar):
-    recent = sql.fetch("SELECT notice_id FROM notices WHERE published_at >= '2024-12-01 00:00:00+00'")
+    recent = sql.fetch(
+        "SELECT notice_id FROM notices WHERE published_at >= '2024-12-01 00:00:00+00'"
+    )
     options = {notice: [] for notice, in recent}
     for pair, score in sample_similar.items():
         for new, known in (pair, pair[::-1]):
@@ -151,5 +155,7 @@ def test_a_corrigendum_links_to_the_earliest_notice_that_holds_its_rare_wording(
         {"notice_id": "Z", "title": "Corrigendum"},
     )
     assert_rows(
-        corrigenda.corrigendum_links(notices), [("X", "C", 0.75), ("Y", None, None), ("Z", None, None)]
+        corrigenda.corrigendum_links(notices), [
+            ("X", "C", 0.75), ("Y", None, None), ("Z", None, None)
+        ]
     )

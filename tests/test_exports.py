@@ -16,7 +16,9 @@ def csv_files(spark, texts):
 
 
 def archive(spark, texts, *parquet_rows):
-    return exports.from_archive(csv_files(spark, texts), make_table(spark, "till_rows", *parquet_rows))
+    return exports.from_archive(
+        csv_files(spark, texts), make_table(spark, "till_rows", *parquet_rows)
+    )
 
 
 def test_any_dialect_gives_back_the_records_that_were_written(spark):

@@ -41,7 +41,9 @@ def test_partition_checksums_roll_up_to_the_whole_lakes(spark, tables):
     assert rows_of(report) == rows_of(fingerprints.lake_checksums(lines.repartition(5)))
     assert set(rows_of(report, "checksum").values()) == {1}
     whole = fingerprints.lake_fingerprint(lines).first()
-    assert_rows(report.where("store_id IS NULL"), [(None, None, None, whole.row_count, whole.checksum)])
+    assert_rows(
+        report.where("store_id IS NULL"), [(None, None, None, whole.row_count, whole.checksum)]
+    )
 
 
 def test_the_key_check_tells_repeats_from_conflicts(spark):

@@ -34,7 +34,10 @@ class PlainIndex:
 
 @pytest.fixture(scope="module")
 def signatures(spark, tables):
-    return {row.notice_id: row.signature for row in similarity.minhash_signatures(spark, tables).collect()}
+    return {
+        row.notice_id: row.signature
+        for row in similarity.minhash_signatures(spark, tables).collect()
+    }
 
 
 @pytest.fixture(scope="module")
@@ -53,12 +56,16 @@ def estimates(scored, signatures):
     def agreement(a, b):
         return sum(x == y for x, y in zip(signatures[a] or [], signatures[b] or [])) / 384
 
-    return [(a, b, label, s, agreement(a, b), abs(s - agreement(a, b))) for a, b, label, s in scored]
+    return [
+        (a, b, label, s, agreement(a, b), abs(s - agreement(a, b))) for a, b, label, s in scored
+    ]
 
 
 @pytest.fixture(scope="module")
 def retrievals(scored, index):
-    return [(a, b, *rest, b in index.candidates(a), len(index.candidates(a))) for a, b, *rest in scored]
+    return [
+        (a, b, *rest, b in index.candidates(a), len(index.candidates(a))) for a, b, *rest in scored
+    ]
 
 
 def bands_of(signature, rows):
@@ -97,14 +104,18 @@ def test_buckets_are_the_groups_of_equal_bands(index, signatures):
             groups[band].add(notice)
     assert len(index.rows) == sum(map(len, groups.values()))
     assert all(re.fullmatch("[0-9a-f]{16}", key) for _, key in index.members)
-    assert Counter((bucket[0], frozenset(members)) for bucket, members in index.members.items()) == (
-        Counter((band[0], frozenset(members)) for band, members in groups.items())
+    stored, expected = (
+        Counter((key[0], frozenset(members)) for key, members in by_key.items())
+        for by_key in (index.members, groups)
     )
+    assert stored == expected
 
 
 def test_candidates_with_and_without_a_cap(spark, tables, index, sample_pairs):
     probes = {pair[0] for pair in sample_pairs}
-    assert_rows(queries.lsh_candidates(spark, tables), [(p, c) for p in probes for c in index.candidates(p)])
+    assert_rows(
+        queries.lsh_candidates(spark, tables), [(p, c) for p in probes for c in index.candidates(p)]
+    )
     for cap in (2, 25):
         expected = [(notice, c) for notice in index.buckets for c in index.candidates(notice, cap)]
         assert_rows(queries.lsh_candidates_capped(spark, tables, cap), expected)
@@ -117,7 +128,9 @@ def test_retrieval_follows_the_banding_odds(spark, tables, retrievals):
 
 
 def test_retrieval_reports(spark, tables, retrievals):
-    same, counts = [row[4] for row in retrievals if row[2] == "same"], [row[5] for row in retrievals]
+    same, counts = [
+        row[4] for row in retrievals if row[2] == "same"
+    ], [row[5] for row in retrievals]
     spread = np.mean(counts), np.median(counts), max(counts)
     assert_rows(
         queries.retrieval_summary(spark, tables),
@@ -125,7 +138,8 @@ def test_retrieval_reports(spark, tables, retrievals):
     )
 
     def similarity_bin(tenths):
-        low, high = Decimal(tenths) / 10, Decimal(tenths + 1) / 10 if tenths < 9 else Decimal("1.01")
+        low = Decimal(tenths) / 10
+        high = low + Decimal("0.1" if tenths < 9 else "0.11")
         rows = [row[4:] for row in retrievals if float(low) <= row[3] < float(high)]
         means = np.mean(rows, axis=0) if rows else (None, None)
         return low, high, len(rows), sum(row[0] for row in rows), *means
@@ -177,9 +191,15 @@ def test_bucket_profiles_and_the_largest_buckets(spark, tables, sql, index):
 def test_size_statistics_and_candidate_work(spark, tables, index, sample_sets):
     sizes = index.sizes
     spread = np.mean(sizes), *np.quantile(sizes, [0.5, 0.95]), max(sizes)
-    assert_rows(queries.bucket_size_stats(spark, tables), [(len(index.buckets), sum(sizes), len(sizes), *spread)])
+    assert_rows(
+        queries.bucket_size_stats(spark, tables),
+        [(len(index.buckets), sum(sizes), len(sizes), *spread)],
+    )
     pairs, work = len(sample_sets) * (len(sample_sets) - 1) // 2, sum(n * (n - 1) for n in sizes)
-    assert_rows(queries.candidate_work(spark, tables), [(pairs, work, work // 2, pairs - work, work / pairs)])
+    assert_rows(
+        queries.candidate_work(spark, tables),
+        [(pairs, work, work // 2, pairs - work, work / pairs)],
+    )
 
 
 def test_the_streamed_index_equals_the_batch_one(spark, tables, index):
@@ -201,4 +221,7 @@ def test_a_load_that_stopped_between_bands_is_completed(spark, tmp_path):
 
     key = memberships.where("band = 7").first().bucket_key
     assert_rows(stored.lookup(7, key), [("N1", 7, key)])
-    assert re.search(r"PartitionFilters: \[.*= 7\)\], PushedFilters: \[.*EqualTo", final_plan(stored.lookup(7, key)))
+    assert re.search(
+        r"PartitionFilters: \[.*= 7\)\], PushedFilters: \[.*EqualTo",
+        final_plan(stored.lookup(7, key)),
+    )

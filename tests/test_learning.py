@@ -22,22 +22,30 @@ def test_the_classifier_beats_the_threshold_on_later_verdicts(spark, tables, sam
     rows = predictions.collect()
     wrong = sum(row.predicted_same != (row.label == "same") for row in rows)
     wrong_by_rule = sum(
-        (jaccard(sample_sets[a], sample_sets[b]) >= 0.5) != (label == "same") for a, b, label, *_ in rows
+        (
+            jaccard(sample_sets[a], sample_sets[b]) >= 0.5
+        ) != (label == "same") for a, b, label, *_ in rows
     )
     assert len(rows) >= 100 and wrong <= 0.5 * wrong_by_rule
 
     pairs, is_test = all_pairs(spark, tables), F.col("adjudicated_on") >= TEST_FROM
     tampering = {"notice_id_a": F.col("notice_id_b"), "notice_id_b": F.col("notice_id_a")}
     tampering["label"] = F.regexp_replace(F.lower("label"), "^same$", "different")
-    tampered = pairs.withColumns({c: F.when(is_test, v).otherwise(F.col(c)) for c, v in tampering.items()})
-    again = train_pair_classifier(all_notices(spark, tables), tampered, TEST_FROM, f"{tmp_path}/model")
+    tampered = pairs.withColumns(
+        {c: F.when(is_test, v).otherwise(F.col(c)) for c, v in tampering.items()}
+    )
+    again = train_pair_classifier(
+        all_notices(spark, tables), tampered, TEST_FROM, f"{tmp_path}/model"
+    )
     assert rows_of(again, "notice_id_b", "notice_id_a", "same_probability") == (
         rows_of(predictions, "notice_id_a", "notice_id_b", "same_probability")
     )
 
 
 @pytest.mark.parametrize("training_labels", [[], ["same"], ["different"]])
-def test_the_classifier_copes_with_bare_notices_and_little_to_learn(spark, tmp_path, training_labels):
+def test_the_classifier_copes_with_bare_notices_and_little_to_learn(
+    spark, tmp_path, training_labels
+):
     notices = make_table(spark, "notices", {"notice_id": "A"}, {"notice_id": "B"})
     pair = {"notice_id_a": "A", "notice_id_b": "B"}
     training = (pair | {"label": label} for label in training_labels)
@@ -58,7 +66,10 @@ def test_shared_terms_are_stripped_but_a_much_amended_tender_is_not(spark):
     notices = make_table(
         spark,
         "notices",
-        *({"notice_id": f"S{n}", "title": prose(6), "body": f"{terms} {prose(9)}"} for n in range(30)),
+        *(
+            {"notice_id": f"S{n}", "title": prose(6), "body": f"{terms} {prose(9)}"}
+            for n in range(30)
+        ),
         *({"notice_id": f"A{n}", "title": f"amendment a{n}", "body": tender} for n in range(30)),
         {"notice_id": "echo", "body": " ".join([prose(20)] * 40)},
     )
@@ -68,7 +79,9 @@ def test_shared_terms_are_stripped_but_a_much_amended_tender_is_not(spark):
         for n in range(12)
     )
     phrases = boilerplate.learn_phrases(notices, make_table(spark, "labelled_pairs", *verdicts))
-    assert_rows(phrases.select("phrase", "notices", "strip"), [(terms, 30, True), (tender, 30, False)])
+    assert_rows(
+        phrases.select("phrase", "notices", "strip"), [(terms, 30, True), (tender, 30, False)]
+    )
 
 
 def test_stripping_learned_phrases_cools_the_index_and_keeps_recall(spark, tables):

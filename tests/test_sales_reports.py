@@ -42,7 +42,9 @@ def test_a_reissued_code_resolves_by_date_with_both_ends_included(spark):
     )
     days = ({"business_date": day} for day in ("2024-05-31", "2024-06-01", "2024-06-02"))
     facts = star.fact_rows(make_table(spark, "lake_lines", *days), products)
-    assert_rows(facts.select("date_sk", "product_sk"), [(20240531, 1), (20240601, None), (20240602, 2)])
+    assert_rows(
+        facts.select("date_sk", "product_sk"), [(20240531, 1), (20240601, None), (20240602, 2)]
+    )
 
 
 def test_a_match_beats_an_explanation_and_one_cent_is_no_match(spark):
@@ -57,7 +59,9 @@ def test_a_match_beats_an_explanation_and_one_cent_is_no_match(spark):
 
 def test_malformed_ledger_rows_are_skipped(spark, tmp_path):
     # A made-up ledger with the slips that hand-kept files have.
-    rows = ["month,finance_revenue", "May,1.005", "May", "May,12,400.00", "May,1e3", ",5", " May, 2 "]
+    rows = [
+        "month,finance_revenue", "May,1.005", "May", "May,12,400.00", "May,1e3", ",5", " May, 2 "
+    ]
     folder = make_folder(tmp_path, {"ledger.csv": "\r\n".join([*rows, rows[0], 'June,"3"'])})
     assert_rows(
         read_ledger(spark, f"{folder}/ledger.csv"),
@@ -73,7 +77,9 @@ def test_each_planted_cause_of_a_difference_is_found(spark):
         "SALES_S01_20240301.csv": export_text(("B1", 3, 10)),
         "SALES_S01_20240301__R1.csv": export_text(("B1", 3, 14)),
     }
-    files = make_table(spark, "till_files", *({"file_name": n, "csv_text": t} for n, t in texts.items()))
+    files = make_table(
+        spark, "till_files", *({"file_name": n, "csv_text": t} for n, t in texts.items())
+    )
     records = exports.from_archive(files, make_table(spark, "till_rows")).records
     ledger = postings(spark, January="10.01", February="20", March="14", April="10", May="510")
     explained = reconciliation.explain_differences(
@@ -101,7 +107,9 @@ def test_attributions_add_up_to_each_months_difference(spark, tables):
 
 def test_bill_quantiles_are_values_at_nearly_the_right_rank(spark, tables, sql):
     values = defaultdict(list)
-    for store, value in sql.fetch(f"SELECT store_id, revenue FROM ({revenue_sql.BILL_TOTALS}) ORDER BY 2"):
+    for store, value in sql.fetch(
+        f"SELECT store_id, revenue FROM ({revenue_sql.BILL_TOTALS}) ORDER BY 2"
+    ):
         values[store].append(value)
         values[None].append(value)
     rows = queries.approx_bill_quantiles(spark, tables).collect()
@@ -138,7 +146,8 @@ def test_a_large_bill_count_ignores_repeats_and_layout(spark):
 def test_the_revenue_model_beats_the_store_mean_without_seeing_held_out_days(spark, tables, sql):
     estimates = materialize(queries.estimate_missing_revenue(spark, tables))
     [(baseline_error, held_out_days, missing_days)] = sql.fetch(f"""
-        SELECT avg(abs(revenue - usual)), count(*), (SELECT sum(days) FROM ({revenue_sql.MISSING_RUNS}))
+        SELECT avg(abs(revenue - usual)), count(*),
+               (SELECT sum(days) FROM ({revenue_sql.MISSING_RUNS}))
         FROM (SELECT day(business_date) IN (10, 20) AS held_out, revenue,
                      avg(revenue) FILTER (NOT held_out) OVER (PARTITION BY store_id) AS usual
               FROM ({revenue_sql.DAILY_REVENUE}) SEMI JOIN stores USING (store_id))

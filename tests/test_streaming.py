@@ -92,7 +92,9 @@ def test_a_line_counts_once_however_long_after_the_payment(spark, arrive, folder
 
     lines = arrive("lake_lines", {"business_date": "2020-01-01"}, {"bill_no": None})
     run_with_a_stop(partial(revenue.track_bills, lines, folder), KeyedTable, "upsert", after)
-    assert_rows(revenue.bill_table(spark, folder).read(), [("S01", "B1", 3, 20, 0, 10, "UNBALANCED")])
+    assert_rows(
+        revenue.bill_table(spark, folder).read(), [("S01", "B1", 3, 20, 0, 10, "UNBALANCED")]
+    )
 
 
 def test_facts_and_dashboard_stay_in_step_across_a_stop(spark, arrive, folder):
@@ -102,7 +104,9 @@ def test_facts_and_dashboard_stay_in_step_across_a_stop(spark, arrive, folder):
     lines = arrive("lake_lines", half_cent, {"business_date": "2025-01-01"})
     run_with_a_stop(partial(job, lines), KeyedTable, "upsert", after=True)
     assert_rows(revenue.dashboard_table(spark, folder).read().selectExpr("revenue * 100"), [(1,)])
-    assert_rows(spark.read.parquet(f"{folder}/fact_sales").select("product_sk"), [(1,), (1,), (None,)])
+    assert_rows(
+        spark.read.parquet(f"{folder}/fact_sales").select("product_sk"), [(1,), (1,), (None,)]
+    )
 
 
 def test_a_month_appears_with_its_second_side_and_a_match_can_be_withdrawn(spark, arrive, folder):
@@ -111,7 +115,9 @@ def test_a_month_appears_with_its_second_side_and_a_match_can_be_withdrawn(spark
     for lines, postings, expected in steps:
         feeds = arrive("lake_lines", *lines), arrive("finance_ledger", *postings)
         await_all(revenue.track_reconciliation(*feeds, 2024, folder))
-        assert_rows(revenue.reconciliation_table(spark, folder).read().select("classification"), expected)
+        assert_rows(
+            revenue.reconciliation_table(spark, folder).read().select("classification"), expected
+        )
 
 
 def copies(*ids):
@@ -123,12 +129,16 @@ def test_bucket_sizes_survive_a_stop_and_a_recrawl(spark, arrive, folder, owner,
     await_all(notices.track_index(arrive("notices", *copies("A", "B")), folder, cap=2))
     job = partial(notices.track_index, arrive("notices", *copies("B", "C", "C")), folder, cap=2)
     run_with_a_stop(job, owner, step, after=True)
-    sized = rows_of(notices.sized_memberships(spark, folder), "notice_id", "bucket_size", "over_cap")
+    sized = rows_of(
+        notices.sized_memberships(spark, folder), "notice_id", "bucket_size", "over_cap"
+    )
     assert sized == {(notice, 3, True): 48 for notice in "ABC"}
 
 
 @pytest.mark.parametrize("owner, step", [(StoredIndex, "insert"), (storage, "publish")])
-def test_each_pair_is_reported_once_by_the_batch_that_completes_it(spark, arrive, folder, owner, step):
+def test_each_pair_is_reported_once_by_the_batch_that_completes_it(
+    spark, arrive, folder, owner, step
+):
     await_all(notices.track_duplicates(arrive("notices", *copies("B", "C")), folder))
     job = partial(notices.track_duplicates, arrive("notices", *copies("A", "A", "C", "D")), folder)
     run_with_a_stop(job, owner, step, after=True)

@@ -13,7 +13,8 @@ from tests import brute_force
 from tests.support import assert_rows, make_folder, make_table, rows_of
 
 FRAGMENTS = [
-    *"REF- npas/ Tn- mc/ spc pwd- a1 Rs. INR rupee contractors cr Crores lakh may september".split(),
+    *"REF- npas/ Tn- mc/ spc pwd- a1 Rs. INR rupee contractors".split(),
+    *"cr Crores lakh may september".split(),
     *"1 12 2024 00000 , . / - /- _ é ß İ ﬁ Ｒｓ １２ ½ ₹ ४२ का ि 😀".split(),
     *[" "] * 12,
     *["\t", "\r\n", "\N{NO-BREAK SPACE}", "\N{COMBINING ACUTE ACCENT}", "\x1f"],
@@ -64,7 +65,8 @@ def test_hashed_sets_overlap_exactly_like_the_shingles(spark, jumbles, length):
 
 def test_a_signature_depends_on_the_set_alone(spark):
     texts = [("a b c d e a b c d", None), (None, None), ("C D E", "a b c d e a b"), ("a b c d", "")]
-    together = {row.notice_id: row for row in corpus.signatures(notices_of(spark, texts).coalesce(1)).collect()}
+    one_batch = corpus.signatures(notices_of(spark, texts).coalesce(1))
+    together = {row.notice_id: row for row in one_batch.collect()}
     alone = corpus.signatures(notices_of(spark, texts[:1])).first()
     assert together["0"] == alone and together["2"][1:] == alone[1:]
     assert alone.shingle_count == 5 and len(alone.signature) == 384
@@ -75,7 +77,8 @@ def test_sample_shingles_and_their_hashes(spark, tables, sample_sets):
     rows = rows_of(shingle_notices(spark, tables))
     expected = [(notice, shingle) for notice, held in sample_sets.items() for shingle in held]
     assert sorted(row[:2] for row in rows.elements()) == sorted(expected)
-    assert len({row[1:] for row in rows}) == len({row[1] for row in rows}) == len({row[2] for row in rows})
+    _, shingles, hashes = zip(*rows)
+    assert len(set(zip(shingles, hashes))) == len(set(shingles)) == len(set(hashes))
 
 
 @pytest.mark.parametrize("shards", [1, 20])
@@ -91,7 +94,10 @@ def test_csv_shards_lose_and_alter_nothing(spark, tmp_path, shards):
         "estimated_value": "0.10",
         "closing_date": "9999-12-31",
     }
-    rows = ({"notice_id": f"{text()}00{n}", "title": text(), "body": text(), **terms} for n in range(500))
+    rows = (
+        {"notice_id": f"{text()}00{n}", "title": text(), "body": text(), **terms}
+        for n in range(500)
+    )
     notices = make_table(spark, "notices", *rows, {"notice_id": "notice_id"})
     write_notices(notices.repartition(shards), str(tmp_path))
     make_folder(tmp_path / "notices", {"readme.txt": "not\na shard"})
