@@ -136,7 +136,7 @@ def similar_pairs(packed: DataFrame, threshold: float, both_ways: bool = False)
     seekers = _tiled_seekers(packed, packed, "slot")
     tiles = seekers.unionByName(_tiled_members(seekers), allowMissingColumns=True)
     pairs = (
-        spread_by(tiles.join(never_broadcast(sets), "slot"), *_TILE)
+        spread_by(tiles.join(never_broadcast(sets), "slot"), *_TILE, source=seekers)
         .groupBy(*_TILE)
         .applyInArrow(lambda tile: _compare(tile, threshold), schema)
     )

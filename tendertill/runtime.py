@@ -70,13 +70,17 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(tasks) if scan.rdd.getNumPartitions() <= tasks else scan
 
 
-def spread_by(frame: DataFrame, *keys: str) -> DataFrame:
+def spread_by(frame: DataFrame, *keys: str, source: DataFrame | None = None) -> DataFrame:
     """Partition by ``keys`` for work that is out of proportion to the rows' size.
 
-    Adaptive execution goes by size, and would merge these partitions into a few long tasks.
+    Adaptive execution goes by size, and would merge these partitions into a few long tasks. There
+    is one per core if the scan or checkpoint, or the ``source`` it derives from, is small.
     """
-    partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return frame.repartition(partitions, *keys)
+    spark = frame.sparkSession
+    tasks, splits = cores(spark), (frame if source is None else source).rdd.getNumPartitions()
+    if splits > tasks:
+        tasks = max(splits, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return frame.repartition(tasks, *keys)
 
 
 @contextmanager
