@@ -6,6 +6,7 @@ higher-order array functions, which are interpreted element by element and sever
 
 import hashlib
 import re
+from itertools import cycle
 
 import numpy as np
 import pyarrow as pa
@@ -48,9 +49,10 @@ def shingle_hashes(text: Column | str, length: int = SHINGLE_WORDS) -> Column:
 def minhash(shingles: Column | str, length: int = SIGNATURE_LENGTH, seed: int = SEED) -> Column:
     """The least value of ``length`` seeded hash functions on a set; null for an empty set.
 
-    Each function multiplies by an odd number modulo 2^64, which permutes the shingle hashes.
+    Each function permutes one half of the shingle hash by multiplying it with an odd number modulo
+    2^32. The halves take turns, so every band depends on all 64 bits.
     """
-    multipliers = _odd_numbers(f"minhash {seed}", length)
+    multipliers = _odd_numbers(f"minhash {seed}", length).astype(np.int32)
 
     @F.arrow_udf("array<bigint>")
     def sign_sets(sets: pa.Array) -> pa.Array:
@@ -135,11 +137,14 @@ def _sorted_set(values: np.ndarray) -> np.ndarray:
 
 def _least_products(sets: pa.ListArray, multipliers: np.ndarray) -> np.ndarray:
     """For each non-empty set, a row of its least product with each multiplier."""
-    hashes, bounds = sets.flatten().to_numpy(), sets.offsets.to_numpy().astype(np.intp)
-    starts, products = bounds[:-1] - bounds[0], np.empty_like(hashes)
-    return np.column_stack(
-        [np.minimum.reduceat(np.multiply(hashes, m, out=products), starts) for m in multipliers]
-    )
+    halves = sets.flatten().to_numpy().view(np.int32).reshape(-1, 2).T.copy()
+    bounds = sets.offsets.to_numpy().astype(np.intp)
+    starts, products = bounds[:-1] - bounds[0], np.empty_like(halves[0])
+    minima = [
+        np.minimum.reduceat(np.multiply(half, multiplier, out=products), starts)
+        for multiplier, half in zip(multipliers, cycle(halves))
+    ]
+    return np.column_stack(minima)
 
 
 def _lists(matrix: np.ndarray, is_present: np.ndarray) -> pa.Array:

@@ -4,7 +4,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tendertill.functions import sketches, text
-from tendertill.operators.joins import broadcast_if_small, lookup_table, never_broadcast
+from tendertill.operators.joins import (
+    broadcast_if_small,
+    lookup_table,
+    matching_rows,
+    never_broadcast,
+)
 from tendertill.operators.notices import buckets, corpus, labels
 from tendertill.operators.notices.retrieval import retrieves
 from tendertill.runtime import materialize
@@ -19,18 +24,32 @@ _FREQUENCY_STEP = 1.25
 def portal_boilerplate(
     notices: DataFrame, min_notices: int = 5, min_share: float = 0.5
 ) -> DataFrame:
-    """The shingles that a large share of one portal's notices hold."""
-    notices = notices.where(F.isnotnull("portal_id"))
+    """The shingles that a large share of one portal's notices hold.
+
+    Shingles are counted by their hash. Only those that qualify are then spelled out, each from one
+    notice that holds it.
+    """
+    notices = notices.where(F.isnotnull("portal_id")).withColumn("source", F.xxhash64("notice_id"))
     totals = notices.groupBy("portal_id").agg(F.count("*").alias("portal_notices"))
-    return (
-        corpus.shingle_rows(notices, keep=["portal_id"])
-        .groupBy("portal_id", "shingle")
-        .agg(F.count("*").alias("notices"))
+    standard = materialize(
+        corpus.shingle_sets(notices, keep=["portal_id", "source"])
+        .withColumn("hash", F.explode_outer("shingles"))
+        .groupBy("hash", "portal_id")
+        .agg(F.count("hash").alias("notices"), F.min("source").alias("source"))
         .where(F.col("notices") >= min_notices)
         .join(lookup_table(totals), "portal_id")
         .withColumn("share", F.col("notices") / F.col("portal_notices"))
         .where(F.col("share") >= min_share)
     )
+    spellings = (
+        corpus.shingle_rows(matching_rows(notices, standard, ["source"]))
+        .select("shingle")
+        .distinct()
+        .withColumn("hash", sketches.shingle_hashes("shingle")[0])
+    )
+    return standard.join(never_broadcast(spellings), "hash").select(
+        "portal_id", "shingle", "notices", "portal_notices", "share"
+    )
 
 
 def learn_phrases(

@@ -2,6 +2,7 @@
 
 import sys
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -16,6 +17,10 @@ from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Per session and setting: the session's own value, followed by the overrides in force.
+_overrides: dict[tuple[int, str], list] = {}
+_overrides_lock = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives any one of them.
@@ -84,22 +89,34 @@ def spread_by(frame: DataFrame, *keys: str, source: DataFrame | None = None) ->
 
 
 @contextmanager
-def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
-    """Apply session settings to the actions and streams started in this block, then undo them."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    changed = {key: value for key, value in before.items() if value != str(values[key])}
-    for key in changed:
-        spark.conf.set(key, str(values[key]))
+def settings(spark: SparkSession, values: Mapping[str, str | int]) -> Iterator[None]:
+    """Apply session settings to the actions and streams started in this block, then undo them.
+
+    Blocks may overlap in different threads; the session's own value returns when the last ends.
+    """
+    with _overrides_lock:
+        for key, value in values.items():
+            _overrides.setdefault((id(spark), key), [spark.conf.get(key, None)]).append(value)
+            spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key, value in changed.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        with _overrides_lock:
+            for key, value in values.items():
+                _withdraw(spark, key, value)
 
 
 def ship_by_value(module_name: str) -> None:
     """Send a module's functions along with the tasks, so executors need not install the package."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def _withdraw(spark: SparkSession, key: str, value: str | int) -> None:
+    stack = _overrides[id(spark), key]
+    del stack[stack.index(value, 1)]
+    if len(stack) == 1:
+        del _overrides[id(spark), key]
+    if stack[-1] is None:
+        spark.conf.unset(key)
+    else:
+        spark.conf.set(key, stack[-1])

@@ -6,6 +6,9 @@ STORE_MONTH = ("store_id", "year", "month")
 BUCKET = ("band", "bucket_key")
 PAIR = ("notice_id_a", "notice_id_b")
 
+# For sort-based joins and aggregates, which are fastest when the first column tells rows apart.
+BUCKET_BY_KEY = ("bucket_key", "band")
+
 TABLES = {
     "till_files": "file_name string, received_at timestamp, csv_text string",
     "till_rows": (

@@ -1,5 +1,6 @@
 """CSV with a header, written and read so that every value comes back exactly."""
 
+import uuid
 from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -8,14 +9,11 @@ from tendertill.runtime import run_together
 
 Reports = dict[str, DataFrame]
 
-# A Unicode noncharacter, for the markers that the CSV parser insists on having.
-_NOT_TEXT = chr(0xFFFF)
-
 # Standard quoting. Spark's defaults escape by backslash, trim on write and lose NULs beside quotes.
 _DIALECT = {
     "header": True,
     "escape": '"',
-    "charToEscapeQuoteEscaping": _NOT_TEXT,
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timeZone": "UTC",
@@ -25,9 +23,9 @@ _DIALECT = {
 def csv_reader(spark: SparkSession, schema: str, keep_empty_text: bool = True) -> DataFrameReader:
     """A reader for which a bare empty field is null, and a quoted one is empty text if so wished.
 
-    Spark merges the two unless its null marker is something else.
+    Spark merges the two unless its null marker is something else, so it gets one that no text holds.
     """
-    null_marker = _NOT_TEXT if keep_empty_text else ""
+    null_marker = uuid.uuid4().hex if keep_empty_text else ""
     return spark.read.schema(schema).options(**_DIALECT, multiLine=True, nullValue=null_marker)
 
 

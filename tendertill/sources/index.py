@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tendertill.operators.joins import matching_rows, never_broadcast
 from tendertill.runtime import run_together
-from tendertill.schemas import BUCKET
+from tendertill.schemas import BUCKET, BUCKET_BY_KEY
 from tendertill.sources import storage
 
 _COLUMNS = ("notice_id", *BUCKET)
@@ -55,7 +55,7 @@ class StoredIndex:
         absent = memberships.select(*_COLUMNS)
         if held is None:
             held = self.lookup_all(absent.select("notice_id").distinct(), ["notice_id"])
-        absent = absent.join(never_broadcast(held), list(_COLUMNS), "left_anti")
+        absent = absent.join(never_broadcast(held), [*BUCKET_BY_KEY, "notice_id"], "left_anti")
         storage.write_partitioned(absent, self.path, ["band"], "append", order=["bucket_key"])
 
     def load(self, memberships: DataFrame) -> IndexLoad:

@@ -13,7 +13,7 @@ from tendertill.operators.joins import absent_rows, lookup_table, matching_rows
 from tendertill.operators.notices import buckets, corpus, duplicates
 from tendertill.operators.notices.neighbours import index_entries
 from tendertill.runtime import materialize, run_together, spread_by
-from tendertill.schemas import BUCKET
+from tendertill.schemas import BUCKET, BUCKET_BY_KEY
 from tendertill.sources import storage
 from tendertill.sources.index import StoredIndex
 from tendertill.streaming.control import Queries, start
@@ -30,7 +30,7 @@ def stored_index(spark: SparkSession, folder: str) -> StoredIndex:
 
 def size_table(spark: SparkSession, folder: str) -> KeyedTable:
     """The table in which ``track_index`` keeps each ``bucket_size`` and ``over_cap`` flag."""
-    return KeyedTable(spark, f"{folder}/bucket_sizes", BUCKET)
+    return KeyedTable(spark, f"{folder}/bucket_sizes", BUCKET_BY_KEY)
 
 
 def sized_memberships(spark: SparkSession, folder: str) -> DataFrame:

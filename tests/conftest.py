@@ -6,6 +6,7 @@ import pytest
 
 from tendertill.session import build_session
 from tests import brute_force
+from tests.odd_tables import write_odd_tables
 from tests.support import SqlTables
 
 
@@ -30,19 +31,27 @@ def tables():
 
 
 @pytest.fixture(scope="session")
+def odd_tables(spark, tmp_path_factory):
+    """A folder of small tables full of nulls, repeats and extreme values."""
+    folder = str(tmp_path_factory.mktemp("odd_tables"))
+    write_odd_tables(spark, folder, seed=1)
+    return folder
+
+
+@pytest.fixture(scope="module")
 def sql(tables):
-    """DuckDB over the sample tables."""
+    """DuckDB over the tables."""
     return SqlTables(tables)
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="module")
 def sample_sets(sql):
-    """Each sample notice's 5-word shingles, worked out in plain Python."""
+    """Each notice's 5-word shingles, worked out in plain Python."""
     notices = sql.fetch("SELECT notice_id, title, body FROM notices")
     return {notice_id: brute_force.shingles(title, body) for notice_id, title, body in notices}
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="module")
 def sample_pairs(sql):
-    """The sample's labelled pairs as ``(notice_id_a, notice_id_b, lower-cased label)``."""
+    """The labelled pairs as ``(notice_id_a, notice_id_b, lower-cased label)``."""
     return sql.fetch("SELECT notice_id_a, notice_id_b, lower(label) FROM labelled_pairs")

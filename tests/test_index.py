@@ -32,6 +32,11 @@ class PlainIndex:
         return set().union(*(group for group in groups if len(group) <= cap)) - {notice}
 
 
+@pytest.fixture(scope="module", params=["sample", "odd"])
+def tables(request, tables, odd_tables):
+    return tables if request.param == "sample" else odd_tables
+
+
 @pytest.fixture(scope="module")
 def signatures(spark, tables):
     return {

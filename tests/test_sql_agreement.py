@@ -2,9 +2,14 @@
 
 import pytest
 
+from tendertill.runtime import run_together
 from tests.sql_cases import SQL_CASES
+from tests.support import SqlTables
 
 
 @pytest.mark.parametrize("query", SQL_CASES, ids=lambda query: query.__name__)
-def test_query_agrees_with_its_sql(spark, tables, sql, query):
-    sql.assert_matches(query(spark, tables), SQL_CASES[query])
+def test_query_agrees_with_its_sql(spark, tables, odd_tables, query):
+    def check(folder):
+        SqlTables(folder).assert_matches(query(spark, folder), SQL_CASES[query])
+
+    run_together(spark, lambda: check(tables), lambda: check(odd_tables))

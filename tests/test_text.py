@@ -84,7 +84,16 @@ def test_sample_shingles_and_their_hashes(spark, tables, sample_sets):
 @pytest.mark.parametrize("shards", [1, 20])
 def test_csv_shards_lose_and_alter_nothing(spark, tmp_path, shards):
     rng = random.Random(4)
-    pieces = [*'",\\\t\r\n #é\0', "\r\n", '""', "null", "NA", "\\N", "\N{BYTE ORDER MARK}"]
+    pieces = [
+        *'",\\\t\r\n #é\0',
+        "\r\n",
+        '""',
+        "null",
+        "NA",
+        "\\N",
+        "\N{BYTE ORDER MARK}",
+        "x" + chr(0xFFFF),
+    ]
 
     def text():
         return rng.choice([None, *["".join(rng.choices(pieces, k=rng.randrange(6)))] * 5])
