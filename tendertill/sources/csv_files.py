@@ -23,7 +23,7 @@ _DIALECT = {
 def csv_reader(spark: SparkSession, schema: str, keep_empty_text: bool = True) -> DataFrameReader:
     """A reader for which a bare empty field is null, and a quoted one is empty text if so wished.
 
-    Spark merges the two unless its null marker is something else, so it gets one that no text holds.
+    Spark merges the two unless it has another null marker, so it gets one that no text holds.
     """
     null_marker = uuid.uuid4().hex if keep_empty_text else ""
     return spark.read.schema(schema).options(**_DIALECT, multiLine=True, nullValue=null_marker)

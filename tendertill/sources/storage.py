@@ -1,12 +1,15 @@
 """File-system lookups and Parquet writes that are safe to repeat after a stop."""
 
 import random
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tendertill.runtime import local_table, settings
 
+WriteMode = Literal["append", "replace_table", "replace_partitions"]
+
 # Creating a file costs the same however little goes into it, so a small write to many partitions
 # must not be merged into one task.
 _KEEP_SMALL_WRITES_PARALLEL = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
@@ -48,6 +51,12 @@ def input_files(scan: DataFrame) -> list[str]:
     return joined("\r\n", scan._jdf.inputFiles()).splitlines()
 
 
+def partition_folder(spark: SparkSession, root: str, values: Mapping[str, str]) -> str:
+    """The folder in which Spark keeps the partition with these values, escaped as Spark does it."""
+    catalog = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+    return "/".join([root, *(catalog.getPartitionPathString(*item) for item in values.items())])
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A Parquet table, or no rows if nothing has been written there yet."""
     if exists(spark, path):
@@ -62,12 +71,11 @@ def publish(frame: DataFrame, path: str) -> DataFrame:
 
 
 def write_partitioned(
-    rows: DataFrame, root: str, columns: Sequence[str], mode: str, order: Sequence[str] = ()
+    rows: DataFrame, root: str, columns: Sequence[str], mode: WriteMode, order: Sequence[str] = ()
 ) -> None:
     """Write Parquet in one folder per value of ``columns``, in ``order`` within each file.
 
-    ``mode`` is "append", "replace_table" or "replace_partitions". Rebalancing gives a small
-    partition one file and splits a hot one over many tasks.
+    Rebalancing gives a small partition one file and splits a hot one over many tasks.
     """
     options = {
         "partitionOverwriteMode": "dynamic" if mode == "replace_partitions" else "static",

@@ -97,6 +97,4 @@ def _evict(spark: SparkSession, journal: str, lake_root: str) -> None:
     """Replace the journal's partitions by their lines that are not outranked."""
     judged = spark.read.schema(f"{lake.STORED_SCHEMA}, outranked boolean").parquet(journal)
     survivors = judged.where("outranked IS NOT TRUE").drop("outranked")
-    partitions.replace_partitions(survivors, lake_root)
-    for emptied in partitions.store_months(judged) - partitions.store_months(survivors):
-        partitions.empty_partition(survivors, lake_root, emptied)
+    partitions.rewrite_partitions(survivors, lake_root, partitions.store_months(judged))
