@@ -3,15 +3,18 @@
 import math
 from fractions import Fraction
 
-from pyspark.ml.fpm import FPGrowth
+from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tendertill.operators.joins import broadcast_if_small
+from tendertill.operators.joins import lookup_table
 from tendertill.operators.sales.bills import BILL, purchases
 from tendertill.runtime import local_table, materialize, spread
 
-_SCHEMA = "product_sks string, set_size int, baskets bigint, support double"
+_ANY_SET_SIZE = 2**31 - 1
+
+# The baskets that share a product are mined in one task only if they hold this many items or fewer.
+_ITEMS_PER_TASK = 1_000_000
 
 
 def frequent_baskets(
@@ -20,33 +23,48 @@ def frequent_baskets(
     min_baskets: int = 5,
     min_support: Fraction = Fraction(1, 1000),
 ) -> DataFrame:
-    """Every set of two or more products found on enough bills, by parallel FP-growth.
+    """Every set of two or more products that is found on enough bills.
 
     Products that are rare on their own are removed before a bill's items are gathered. That
     bounds a basket by the number of frequent products, however many lines its bill has.
     """
-    spark = lines.sparkSession
     items = materialize(purchases(lines, products).select(*BILL, "product_sk").distinct())
     all_baskets = items.select(*BILL).distinct().count()
     needed = max(min_baskets, math.ceil(min_support * all_baskets))
 
-    frequent = materialize(items.groupBy("product_sk").count().where(F.col("count") >= needed))
-    baskets = materialize(
-        items.join(broadcast_if_small(frequent), "product_sk", "left_semi")
+    frequent = items.groupBy("product_sk").count().where(F.col("count") >= needed)
+    baskets = (
+        items.join(lookup_table(frequent), "product_sk", "left_semi")
         .groupBy(*BILL)
         .agg(F.collect_list("product_sk").alias("items"))
         .where(F.size("items") > 1)
         .select("items")
     )
-    mined_baskets = baskets.count()
-    if mined_baskets < needed:
-        return local_table(spark, [], _SCHEMA)
-
-    # FP-growth rounds its share up to a count; aiming half a basket low makes that count exact.
-    model = FPGrowth(minSupport=(needed - 0.5) / mined_baskets).fit(spread(baskets))
-    return model.freqItemsets.where(F.size("items") > 1).select(
+    sets = _frequent_sets(materialize(baskets), needed).where(F.size("items") > 1)
+    return sets.select(
         F.array_join(F.sort_array("items").cast("array<string>"), ",").alias("product_sks"),
         F.size("items").alias("set_size"),
-        F.col("freq").alias("baskets"),
-        (F.col("freq") / all_baskets).alias("support"),
+        "baskets",
+        (F.col("baskets") / all_baskets).alias("support"),
+    )
+
+
+def _frequent_sets(baskets: DataFrame, needed: int) -> DataFrame:
+    """The sets of ``items`` that enough ``baskets`` contain.
+
+    PrefixSpan on one-step sequences finds the same sets as FP-growth. Unlike it, it keeps a staple
+    product's baskets distributed, and builds no tree that a long bill makes too deep for the stack.
+    """
+    count = baskets.count()
+    if count < needed:
+        return local_table(baskets.sparkSession, [], "items array<bigint>, baskets bigint")
+
+    # The miner rounds its share up to a count; aiming half a basket low makes that count exact.
+    miner = PrefixSpan(
+        minSupport=(needed - 0.5) / count,
+        maxPatternLength=_ANY_SET_SIZE,
+        maxLocalProjDBSize=_ITEMS_PER_TASK,
     )
+    sequences = spread(baskets).select(F.array("items").alias("sequence"))
+    found = miner.findFrequentSequentialPatterns(sequences)
+    return found.select(F.col("sequence")[0].alias("items"), F.col("freq").alias("baskets"))

@@ -5,7 +5,15 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from tendertill.operators.sales import bills, coverage, exports, reconciliation, revenue, star
+from tendertill.operators.sales import (
+    baskets,
+    bills,
+    coverage,
+    exports,
+    reconciliation,
+    revenue,
+    star,
+)
 from tendertill.queries import revenue_sql, warehouse_sql
 from tendertill.queries import revenue as queries
 from tendertill.runtime import materialize
@@ -143,6 +151,20 @@ def test_a_large_bill_count_ignores_repeats_and_layout(spark):
     assert bills.distinct_bills(lines.union(lines).repartition(7), products).first().bills == once
 
 
+def test_a_bill_of_thousands_of_frequent_products_counts_like_any_other(spark):
+    codes = [f"P{key}" for key in range(1500)]
+    products = ({"product_sk": key, "product_code": code} for key, code in enumerate(codes))
+    contents = [codes, ["P2", "P9", "P10"], *(codes[at : at + 2] for at in range(0, 1500, 2))]
+    lines = (
+        {"bill_no": str(n), "product_code": c} for n, bill in enumerate(contents) for c in bill
+    )
+    found = baskets.frequent_baskets(
+        make_table(spark, "lake_lines", *lines), make_table(spark, "products", *products), 2
+    )
+    expected = ["2,9", "2,10", "9,10", "2,9,10", *(f"{at},{at + 1}" for at in range(0, 1500, 2))]
+    assert_rows(found, [(keys, keys.count(",") + 1, 2, 2 / len(contents)) for keys in expected])
+
+
 def test_the_revenue_model_beats_the_store_mean_without_seeing_held_out_days(spark, tables, sql):
     estimates = materialize(queries.estimate_missing_revenue(spark, tables))
     [(baseline_error, held_out_days, missing_days)] = sql.fetch(f"""
