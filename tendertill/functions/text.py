@@ -30,7 +30,9 @@ WORD_CHARACTERS = "a-z0-9"
 
 SHINGLE_WORDS = 5
 
-_ALNUM = r"[a-z\p{L}\p{N}_]"
+# A letter or digit of any script. Java steps back over a character beyond 16 bits as one only if
+# the pattern itself holds such a character, hence the last, redundant member.
+_ALNUM = r"[a-z\p{L}\p{N}_" + "\N{GOTHIC LETTER AHSA}]"
 
 
 def folded_text(*parts: str) -> Column:

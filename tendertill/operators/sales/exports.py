@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tendertill.functions import delimited, parsing
 from tendertill.functions.amounts import line_revenue, or_zero
 from tendertill.operators.joins import never_broadcast, same_keys
-from tendertill.runtime import materialize
+from tendertill.runtime import materialize, spread
 from tendertill.schemas import LINE_KEY, TILL_FIELDS
 
 # An export's name gives its store and business date.
@@ -35,6 +35,8 @@ PRECEDENCE = ("file_name", "row_no")
 
 _CONTENT = ("product_code", "qty", "unit_price", "line_type", "ts", "business_date")
 
+_LINES_PER_CHUNK = 1000
+
 
 class Exports(NamedTuple):
     """A set of exports: each file with its status, and the typed records of the loadable ones."""
@@ -83,13 +85,19 @@ def file_statuses(files: DataFrame) -> DataFrame:
 
 
 def csv_records(csv_files: DataFrame) -> DataFrame:
-    """The raw records of ``(file_name, csv_text)`` rows, whatever each file's dialect."""
+    """The raw records of ``(file_name, csv_text)`` rows, whatever each file's dialect.
+
+    A file is cut into chunks of lines, so that one long file does not keep a single core busy.
+    """
     texts = csv_files.select("file_name", delimited.text_lines(F.col("csv_text")).alias("lines"))
-    laid_out = texts.withColumn("layout", till_layout(F.get("lines", 0)))
-    usable_lines = F.when(delimited.is_complete(F.col("layout")), F.col("lines"))
-    return bind_fields(
-        laid_out.select("file_name", "layout", F.posexplode(usable_lines).alias("row_no", "line"))
+    starts = F.sequence(F.lit(0), F.size("lines") - 1, F.lit(_LINES_PER_CHUNK))
+    chunks = (
+        texts.withColumn("layout", till_layout(F.get("lines", 0)))
+        .withColumn("start", F.explode(F.when(delimited.is_complete(F.col("layout")), starts)))
+        .withColumn("lines", F.slice("lines", F.col("start") + 1, _LINES_PER_CHUNK))
     )
+    lines = spread(chunks).select("*", F.posexplode_outer("lines").alias("offset", "line"))
+    return bind_fields(lines.withColumn("row_no", F.col("start") + F.col("offset")))
 
 
 def bind_fields(lines: DataFrame) -> DataFrame:

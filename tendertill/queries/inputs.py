@@ -37,7 +37,8 @@ def all_pairs(spark: SparkSession, tables: str) -> DataFrame:
 
 def archived_exports(spark: SparkSession, tables: str) -> exports.Exports:
     """The exports, read straight from the two tables that archive them."""
-    return exports.from_archive(*map(spread, read_tables(spark, tables, "till_files", "till_rows")))
+    csv_files, parquet_rows = read_tables(spark, tables, "till_files", "till_rows")
+    return exports.from_archive(csv_files, spread(parquet_rows))
 
 
 def landing_folder(spark: SparkSession, tables: str) -> str:

@@ -7,6 +7,9 @@ from tendertill.operators.sales.masters import MASTER_RULES, Masters
 from tendertill.schemas import TABLES
 from tendertill.sources.database import Database
 
+# By default a file stream ignores a file that is a week older than the newest one it has seen.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 
 def table_path(folder: str, name: str) -> str:
     """Where ``folder`` keeps the table."""
@@ -23,6 +26,11 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
     return [read_table(spark, folder, name) for name in names]
 
 
+def stream_table(spark: SparkSession, feed: str, name: str) -> DataFrame:
+    """The rows of the named table as a stream, from Parquet files that appear in ``feed``."""
+    return spark.readStream.schema(TABLES[name]).options(**ANY_FILE_AGE).parquet(feed)
+
+
 def read_masters(spark: SparkSession, source: str | Database, *names: str) -> Masters:
     """The named masters, or all four, from a folder or a database."""
 

@@ -16,6 +16,7 @@ from tendertill.plans import ingest
 from tendertill.runtime import materialize, run_together
 from tendertill.schemas import LINE_KEY
 from tendertill.sources import lake, landing, partitions, storage
+from tendertill.sources.tables import ANY_FILE_AGE
 from tendertill.streaming.control import Queries, start
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -28,7 +29,7 @@ def watch_folder(
 
     def files(file_format: str, schema: str, pattern: str) -> DataFrame:
         reader = spark.readStream.format(file_format).schema(schema)
-        return reader.load(export_folder, pathGlobFilter=pattern, maxFileAge="36500d")
+        return reader.load(export_folder, pathGlobFilter=pattern, **ANY_FILE_AGE)
 
     csv_files = landing.whole_csv_files(files("binaryFile", _BINARY_FILE_SCHEMA, "*.csv"))
     rows = landing.parquet_records(files("parquet", landing.PARQUET_EXPORT_SCHEMA, "*.parquet"))

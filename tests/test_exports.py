@@ -7,7 +7,7 @@ from datetime import date
 
 from tendertill.operators.sales import exports
 from tendertill.schemas import TILL_FIELDS
-from tests.support import HEADER, assert_rows, make_table
+from tests.support import HEADER, assert_rows, export_text, make_table
 
 
 def csv_files(spark, texts):
@@ -44,6 +44,13 @@ def test_any_dialect_gives_back_the_records_that_were_written(spark):
     assert_rows(exports.csv_records(csv_files(spark, texts)), expected)
 
 
+def test_a_long_file_is_numbered_throughout_and_parsed_by_several_tasks(spark):
+    text = export_text(*(("B", n, 1) for n in range(1, 8001)))
+    records = exports.csv_records(csv_files(spark, {"f": text}))
+    assert_rows(records.select("row_no", "line_no"), [(n, str(n)) for n in range(1, 8001)])
+    assert records.selectExpr("spark_partition_id()").distinct().count() > 1
+
+
 def test_torn_and_overlong_records_keep_what_they_have(spark):
     text = f'{HEADER},quantity\nB,1,P,2,3,SALE,0,99,surplus\nB,2\nB,3,"P, torn'
     assert_rows(

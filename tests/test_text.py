@@ -15,7 +15,7 @@ from tests.support import assert_rows, make_folder, make_table, rows_of
 FRAGMENTS = [
     *"REF- npas/ Tn- mc/ spc pwd- a1 Rs. INR rupee contractors".split(),
     *"cr Crores lakh may september".split(),
-    *"1 12 2024 00000 , . / - /- _ é ß İ ﬁ Ｒｓ １２ ½ ₹ ४२ का ि 😀".split(),
+    *"1 12 2024 00000 , . / - /- _ é ß İ ﬁ Ｒｓ １２ ½ ₹ ४२ का ि 😀 𠀀 𐒢".split(),
     *[" "] * 12,
     *["\t", "\r\n", "\N{NO-BREAK SPACE}", "\N{COMBINING ACUTE ACCENT}", "\x1f"],
     "State Procurement Cell",
