@@ -68,11 +68,11 @@ def _upsert_lines(lines: DataFrame, lake_root: str, journal: str) -> None:
     if storage.is_committed(spark, journal):
         _evict(spark, journal, lake_root)
 
-    judged = _judge(ingest.rivals(lines, lake_root), lines)
-    contested = judged.where(F.isnotnull("outranked"))
+    marked = _mark_outranked(ingest.rivals(lines, lake_root), lines)
+    contested = marked.where(F.isnotnull("outranked"))
     verdicts = materialize(contested.select(*LINE_KEY, "year", "month", "outranked").distinct())
     if affected := partitions.store_months(verdicts.where("outranked")):
-        storage.publish(judged.where(partitions.in_partitions(affected)), journal)
+        storage.publish(marked.where(partitions.in_partitions(affected)), journal)
         _evict(spark, journal, lake_root)
 
     held = broadcast_if_small(verdicts.where(~F.col("outranked"))).alias("held")
@@ -80,7 +80,7 @@ def _upsert_lines(lines: DataFrame, lake_root: str, journal: str) -> None:
     partitions.append_rows(lake.as_stored(absent), lake_root)
 
 
-def _judge(stored: DataFrame, lines: DataFrame) -> DataFrame:
+def _mark_outranked(stored: DataFrame, lines: DataFrame) -> DataFrame:
     """Add whether a stored line is ``outranked`` by its copy in ``lines``; null if it has none.
 
     A stored line of unknown origin is never outranked.
@@ -96,6 +96,6 @@ def _judge(stored: DataFrame, lines: DataFrame) -> DataFrame:
 
 def _evict(spark: SparkSession, journal: str, lake_root: str) -> None:
     """Replace the journal's partitions by their lines that are not outranked."""
-    judged = spark.read.schema(f"{lake.STORED_SCHEMA}, outranked boolean").parquet(journal)
-    survivors = judged.where("outranked IS NOT TRUE").drop("outranked")
-    partitions.rewrite_partitions(survivors, lake_root, partitions.store_months(judged))
+    marked = spark.read.schema(f"{lake.STORED_SCHEMA}, outranked boolean").parquet(journal)
+    survivors = marked.where("outranked IS NOT TRUE").drop("outranked")
+    partitions.rewrite_partitions(survivors, lake_root, partitions.store_months(marked))

@@ -16,6 +16,8 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        # The recovery tests lose a stage's input more often than Spark puts up with by default.
+        "spark.stage.maxConsecutiveAttempts": "20",
         # No result may depend on the session's time zone, so the tests run far from UTC.
         "spark.sql.session.timeZone": "Pacific/Chatham",
     }
