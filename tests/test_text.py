@@ -117,3 +117,10 @@ def test_a_repeated_id_fails_the_load(spark, tmp_path):
     write_notices(make_table(spark, "notices", *[{"notice_id": "N1"}] * 2), str(tmp_path))
     with pytest.raises(RepeatedIdError, match="N1"):
         read_notices(spark, str(tmp_path))
+
+
+def test_a_shard_with_its_columns_in_another_order_is_not_misread(spark, tmp_path):
+    header = "portal_id,notice_id,published_at,title,body,estimated_value,closing_date"
+    make_folder(tmp_path / "notices", {"1.csv": f"{header}\nP1,N1,,,,,"})
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        read_notices(spark, str(tmp_path)).collect()
