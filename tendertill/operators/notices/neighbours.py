@@ -11,10 +11,11 @@ meets all others that are ``listed`` in it. If entries also have a ``weight``, a
 block only if the weights of the buckets that lead it there add up to 1.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -135,13 +136,11 @@ def similar_pairs(packed: DataFrame, threshold: float, both_ways: bool = False)
 
     seekers = _tiled_seekers(packed, packed, "slot")
     tiles = seekers.unionByName(_tiled_members(seekers), allowMissingColumns=True)
-    pairs = (
+    return (
         spread_by(tiles.join(never_broadcast(sets), "slot"), *_TILE, source=seekers)
         .groupBy(*_TILE)
-        .applyInArrow(lambda tile: _compare(tile, threshold), schema)
+        .applyInArrow(lambda tile: _compare(tile, threshold, both_ways), schema)
     )
-    seeker, member = F.col("seeker"), F.col("member")
-    return pairs.where(seeker != member if both_ways else ~member["seeks"] | (seeker > member))
 
 
 def _masks(packed: DataFrame, seekers: DataFrame, identity: str, caps: Caps) -> DataFrame:
@@ -224,32 +223,40 @@ def _mask_has_place() -> Column:
     return F.expr("getbit(mask[shiftright(place, 6)], place & 63) = 1")
 
 
-def _compare(tile: pa.Table, threshold: float) -> pa.Table:
-    """Exact similarities of a tile's members with the seekers whose mask names their place."""
-    notices, sets, masks = (tile[name].combine_chunks() for name in ("notice", "shingles", "mask"))
-    seekers, members = np.flatnonzero(masks.is_valid()), np.flatnonzero(masks.is_null())
-    bits = np.unpackbits(masks.flatten().to_numpy().view(np.uint8), bitorder="little")
-    places = tile["place"].drop_null().to_numpy()
-    partners = [seekers[bits[place::_BLOCK_SIZE] > 0] for place in places]
-
-    seeker_rows, member_rows = np.concatenate(partners), members.repeat(list(map(len, partners)))
-    sizes = sets.value_lengths().to_numpy()
-    shared = np.concatenate(list(_overlaps(sets, members, partners)))
-    jaccard = shared / (sizes[seeker_rows] + sizes[member_rows] - shared)
-    similar = jaccard >= threshold
-    sides = (notices.take(rows[similar]) for rows in (seeker_rows, member_rows))
-    return pa.table([*sides, jaccard[similar]], names=["seeker", "member", "jaccard"])
-
-
-def _overlaps(
-    sets: pa.ListArray, rows: np.ndarray, partners: Sequence[np.ndarray]
-) -> Iterator[np.ndarray]:
-    """For each of ``rows``, how many elements its set shares with that of each of its partners."""
+def _compare(tile: pa.Table, threshold: float, both_ways: bool) -> pa.Table:
+    """Exact similarities of a tile's members with the seekers that meet them."""
+    notices, sets = (tile[name].combine_chunks() for name in ("notice", "shingles"))
     encoded, sizes = sets.flatten().dictionary_encode(), sets.value_lengths().to_numpy()
     codes = pa.ListArray.from_arrays(sets.offsets, encoded.indices).to_numpy(zero_copy_only=False)
     is_held = np.zeros(len(encoded.dictionary), np.int32)
-    for row, others in zip(rows, partners):
-        is_held[codes[row]] = 1
-        starts = np.cumsum(sizes[others]) - sizes[others]
-        yield np.add.reduceat(is_held.take(np.concatenate(codes[others])), starts, dtype=np.int32)
-        is_held[codes[row]] = 0
+
+    found = [(np.empty(0, np.intp), np.empty(0, np.intp), np.empty(0))]
+    for member, seekers in _meetings(tile, both_ways):
+        is_held[codes[member]] = 1
+        hits = is_held.take(np.concatenate(codes[seekers]))
+        is_held[codes[member]] = 0
+        shared = np.add.reduceat(hits, np.cumsum(sizes[seekers]) - sizes[seekers], dtype=np.int32)
+        jaccard = shared / (sizes[seekers] + sizes[member] - shared)
+        similar = np.flatnonzero(jaccard >= threshold)
+        found.append((seekers[similar], np.full(len(similar), member), jaccard[similar]))
+
+    seeker_rows, member_rows, scores = map(np.concatenate, zip(*found))
+    columns = [notices.take(seeker_rows), notices.take(member_rows), scores]
+    return pa.table(columns, names=["seeker", "member", "jaccard"])
+
+
+def _meetings(tile: pa.Table, both_ways: bool) -> Iterator[tuple[int, np.ndarray]]:
+    """The row of each member, with the rows of the seekers that it has to be compared with."""
+    notices, masks = (tile[name].combine_chunks() for name in ("notice", "mask"))
+    seekers, members = np.flatnonzero(masks.is_valid()), np.flatnonzero(masks.is_null())
+    bits = np.unpackbits(masks.flatten().to_numpy().view(np.uint8), bitorder="little")
+
+    id_rank = pc.rank(notices.field("notice_id"), tiebreaker="dense").to_numpy().astype(np.int64)
+    rank = notices.field("size").to_numpy().astype(np.int64) * len(tile) + id_rank
+    finds_smaller_ones = np.asarray(notices.field("seeks")) & (not both_ways)
+    for member, place in zip(members, tile["place"].drop_null().to_numpy()):
+        met = seekers[bits[place::_BLOCK_SIZE] > 0]
+        lead = rank[met] - rank[member]
+        met = met[lead > 0 if finds_smaller_ones[member] else lead != 0]
+        if len(met):
+            yield member, met
