@@ -1,4 +1,4 @@
-"""Connected components of a graph with text node ids.
+"""Connected components of a graph whose node ids are texts or numbers.
 
 The method alternates the large-star and small-star steps of Kiveris et al., "Connected Components
 in MapReduce and Beyond" (2014), which need a number of passes logarithmic in the longest chain.
@@ -22,8 +22,6 @@ ship_by_value(__name__)
 # A task holds at most about this many links in memory at a time.
 LINKS_IN_MEMORY = 1_000_000
 
-_LINKS = "node string, component string"
-
 
 def connected_components(edges: DataFrame, links_in_memory: int = LINKS_IN_MEMORY) -> DataFrame:
     """``(node, component)`` for the two-column ``edges``, naming a component by its least node.
@@ -32,7 +30,7 @@ def connected_components(edges: DataFrame, links_in_memory: int = LINKS_IN_MEMOR
     """
 
     def contract(links: DataFrame) -> DataFrame:
-        return links.mapInArrow(lambda batches: _contract(batches, links_in_memory), _LINKS)
+        return links.mapInArrow(lambda batches: _contract(batches, links_in_memory), links.schema)
 
     links = edges.toDF("node", "component")
     while True:

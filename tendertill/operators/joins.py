@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tendertill.runtime import materialize
@@ -14,7 +14,7 @@ MAX_BROADCAST_BYTES = 48 * 2**20
 
 def row_bytes(frame: DataFrame) -> Column:
     """An upper bound on the size of each row of a table without nested columns."""
-    texts = (F.octet_length(name) for name, kind in frame.dtypes if kind == "string")
+    texts = (F.octet_length(name) for name, kind in frame.dtypes if kind in ("string", "binary"))
     return sum((F.coalesce(n, F.lit(0)) for n in texts), F.lit(16 * (len(frame.columns) + 1)))
 
 
@@ -43,10 +43,11 @@ def lookup_table(totals: DataFrame) -> DataFrame:
     """Prepare flat per-key totals to be joined back to rows whose keys may be hot.
 
     Adaptive execution cannot split a skewed join that reads straight from an aggregate, so the
-    totals are materialized. With one row per key they hash evenly, which spares the rows a sort.
+    totals are materialized. They are measured in the same pass, and broadcast only if small.
     """
-    totals = materialize(totals)
-    return F.broadcast(totals) if is_small(totals) else totals.hint("shuffle_hash")
+    meter = Observation()
+    totals = materialize(totals.observe(meter, F.sum(row_bytes(totals)).alias("bytes")))
+    return broadcast_if_small(totals, meter.get["bytes"] or 0)
 
 
 def same_keys(left: str, right: str, keys: Sequence[str]) -> Column:
