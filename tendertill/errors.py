@@ -15,3 +15,7 @@ class RejectedInputError(InputError):
 
 class RepeatedIdError(InputError):
     """A corpus holds the same notice id more than once."""
+
+
+class SettingsError(InputError):
+    """Settings are impossible, or are not those with which a stored table was made."""

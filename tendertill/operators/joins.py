@@ -4,10 +4,10 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tendertill.runtime import materialize
+from tendertill.runtime import materialize_measuring
 
 MAX_BROADCAST_BYTES = 48 * 2**20
 
@@ -45,9 +45,8 @@ def lookup_table(totals: DataFrame) -> DataFrame:
     Adaptive execution cannot split a skewed join that reads straight from an aggregate, so the
     totals are materialized. They are measured in the same pass, and broadcast only if small.
     """
-    meter = Observation()
-    totals = materialize(totals.observe(meter, F.sum(row_bytes(totals)).alias("bytes")))
-    return broadcast_if_small(totals, meter.get["bytes"] or 0)
+    totals, measured = materialize_measuring(totals, size=F.sum(row_bytes(totals)))
+    return broadcast_if_small(totals, measured["size"] or 0)
 
 
 def same_keys(left: str, right: str, keys: Sequence[str]) -> Column:

@@ -7,11 +7,12 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -21,6 +22,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _overrides: dict[tuple[int, str], list] = {}
 _overrides_lock = threading.Lock()
 
+# The checkpoint folders written so far within the innermost ``temporary_checkpoints`` block.
+_temporary: ContextVar[list[str] | None] = ContextVar("temporary_checkpoints", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives any one of them.
@@ -47,7 +51,29 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into the shared folder, so that reuse survives lost executors."""
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    stored = frame.checkpoint()
+    if (folders := _temporary.get()) is not None:
+        folders.append(stored._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get())
+    return stored
+
+
+def materialize_measuring(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """``materialize``, and the values of some aggregates over the rows, taken in the same pass."""
+    meter = Observation()
+    named = (measure.alias(name) for name, measure in measures.items())
+    return materialize(frame.observe(meter, *named)), meter.get
+
+
+@contextmanager
+def temporary_checkpoints(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of the block, the checkpoints that ``materialize`` wrote within it."""
+    token = _temporary.set(folders := [])
+    try:
+        yield
+    finally:
+        _temporary.reset(token)
+        for folder in map(spark._jvm.org.apache.hadoop.fs.Path, folders):
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def local_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
@@ -60,7 +86,8 @@ def local_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Data
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        inherited = (inheritable_thread_target(spark)(action) for action in actions)
+        futures = [pool.submit(copy_context().run, action) for action in inherited]
         return [future.result() for future in futures]
 
 
@@ -69,6 +96,11 @@ def cores(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """How many tasks the session wants after a large shuffle, and at least one per core."""
+    return max(cores(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a part of a small scan before heavy per-row work; leave a large one be."""
     tasks = cores(scan.sparkSession)
@@ -84,7 +116,7 @@ def spread_by(frame: DataFrame, *keys: str, source: DataFrame | None = None) ->
     spark = frame.sparkSession
     tasks, splits = cores(spark), (frame if source is None else source).rdd.getNumPartitions()
     if splits > tasks:
-        tasks = max(splits, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        tasks = max(splits, shuffle_tasks(spark))
     return frame.repartition(tasks, *keys)
 
 

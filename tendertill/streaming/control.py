@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tendertill.runtime import cores, run_together, scratch_folder
+from tendertill.runtime import cores, run_together, scratch_folder, temporary_checkpoints
 
 Queries = list[StreamingQuery]
 
@@ -18,6 +18,16 @@ def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> Queri
     return [writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()]
 
 
+def for_each_batch(stream: DataFrame, step: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """``foreachBatch``, removing each batch's checkpoints so that a long run leaves none behind."""
+
+    def tidy_step(batch: DataFrame, batch_id: int) -> None:
+        with temporary_checkpoints(batch.sparkSession):
+            step(batch, batch_id)
+
+    return stream.writeStream.foreachBatch(tidy_step)
+
+
 def await_all(queries: Queries) -> None:
     """Wait for a job's queries to end. If one fails, stop the others and raise its error."""
     try:

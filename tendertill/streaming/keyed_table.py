@@ -38,15 +38,27 @@ class KeyedTable:
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Insert or replace rows; ``changes`` holds each key at most once."""
         rows, kind = changes.withColumn("batch_id", F.lit(batch_id).cast("bigint")), _CHANGES
-        if batch_id and batch_id % self.snapshot_every == 0:
-            rows, kind = self._latest(self._versions(batch_id).unionByName(rows)), _SNAPSHOT
+        earlier = self._folders(batch_id)
+        if len(earlier) >= self.snapshot_every:
+            versions = self.spark.read.parquet(*earlier).unionByName(rows)
+            rows, kind = self._latest(versions), _SNAPSHOT
         rows.write.mode("overwrite").parquet(f"{self.path}/{batch_id:012d}-{kind}")
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._latest(self._versions()).drop("batch_id")
+        if not (folders := self._folders()):
+            raise FileNotFoundError(f"No batch has been committed to {self.path}")
+        return self._current(folders)
+
+    def read_before(self, batch_id: int, like: DataFrame) -> DataFrame:
+        """The rows as that batch found them, even on its replay, with the columns of ``like``."""
+        folders = self._folders(batch_id)
+        return self._current(folders).select(like.columns) if folders else like.limit(0)
 
-    def _versions(self, before: int | None = None) -> DataFrame:
+    def _current(self, folders: Sequence[str]) -> DataFrame:
+        return self._latest(self.spark.read.parquet(*folders)).drop("batch_id")
+
+    def _folders(self, before: int | None = None) -> list[str]:
         """The last finished snapshot and all changes since, from batches before the given one."""
         folders = []
         for name in reversed(storage.child_names(self.spark, self.path)):
@@ -56,9 +68,7 @@ class KeyedTable:
                 folders.append(f"{self.path}/{name}")
                 if kind == _SNAPSHOT:
                     break
-        if not folders:
-            raise FileNotFoundError(f"No batch has been committed to {self.path}")
-        return self.spark.read.parquet(*folders)
+        return folders
 
     def _latest(self, versions: DataFrame) -> DataFrame:
         values = F.struct(*versions.drop(*self.keys).columns)

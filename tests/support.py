@@ -1,7 +1,7 @@
 """Helpers to build small tables and to compare results."""
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import date
 from decimal import Decimal
@@ -132,12 +132,19 @@ def final_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def scanned_rows(frame: DataFrame) -> int:
+    """Run a query without shuffles and return how many rows its scan could not skip."""
+    frame.collect()
+    scan = frame._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
 class SqlTables:
     """A folder's tables as DuckDB views."""
 
-    def __init__(self, folder: str):
+    def __init__(self, folder: str, names: Iterable[str] = TABLES):
         self.connection = duckdb.connect()
-        for name in TABLES:
+        for name in names:
             self.connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
 
     def fetch(self, statement: str) -> list[tuple]:
