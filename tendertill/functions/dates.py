@@ -31,6 +31,12 @@ class Period:
         start = date(year, month, 1)
         return cls(start, (start + timedelta(days=31)).replace(day=1))
 
+    def months(self) -> list[tuple[int, int]]:
+        """The ``(year, month)`` pairs that the period touches."""
+        first = 12 * self.start.year + self.start.month - 1
+        stop = 12 * self.end.year + self.end.month - (self.end.day == 1)
+        return [(number // 12, number % 12 + 1) for number in range(first, stop)]
+
     def of(self, lines: DataFrame) -> DataFrame:
         """The lines whose business date lies in the period.
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tendertill.functions import delimited, parsing
 from tendertill.functions.amounts import line_revenue, or_zero
 from tendertill.operators.joins import never_broadcast, same_keys
-from tendertill.runtime import materialize, spread
+from tendertill.runtime import materialize, shuffle_tasks, spread
 from tendertill.schemas import LINE_KEY, TILL_FIELDS
 
 # An export's name gives its store and business date.
@@ -27,6 +27,8 @@ FIELD_ALIASES = {
     "txn_time": "ts",
 }
 
+FILE_COLUMNS = ("file_name", "file_format", "store_id", "business_date", "status")
+
 OK = "OK"
 IGNORED = "IGNORED"
 
@@ -36,6 +38,7 @@ PRECEDENCE = ("file_name", "row_no")
 _CONTENT = ("product_code", "qty", "unit_price", "line_type", "ts", "business_date")
 
 _LINES_PER_CHUNK = 1000
+_LONG_TEXT_BYTES = 64 * 2**10
 
 
 class Exports(NamedTuple):
@@ -47,19 +50,12 @@ class Exports(NamedTuple):
 
 def from_archive(csv_files: DataFrame, parquet_rows: DataFrame) -> Exports:
     """The exports held in a table of whole CSV texts and a table of the Parquet files' rows."""
-    parquet_files = parquet_rows.select("file_name", F.lit("parquet").alias("file_format"))
-    files = (
-        csv_headers(csv_files)
-        .withColumn("file_format", F.lit("csv"))
-        .unionByName(parquet_files.distinct(), allowMissingColumns=True)
-    )
-    return Exports(file_statuses(files), typed_records(csv_records(csv_files), parquet_rows))
-
-
-def csv_headers(csv_files: DataFrame) -> DataFrame:
-    """Each file's ``header``: its first non-empty line, or null if it has none."""
-    header = F.get(delimited.text_lines(F.col("csv_text")), 0)
-    return csv_files.select("file_name", header.alias("header"))
+    header = delimited.first_line(F.col("csv_text")).alias("header")
+    texts = csv_files.select("file_name", F.lit("csv").alias("file_format"), header)
+    tables = parquet_rows.select("file_name", F.lit("parquet"), F.lit(None)).distinct()
+    files = with_statuses(texts.union(tables).withColumn("defect", F.lit(None)))
+    rows = parquet_rows.withColumn("instant", F.lit(None).cast("timestamp"))
+    return Exports(files.select(*FILE_COLUMNS), typed_records(csv_records(csv_files), rows))
 
 
 def till_layout(header: Column) -> Column:
@@ -67,8 +63,11 @@ def till_layout(header: Column) -> Column:
     return delimited.header_layout(header, TILL_FIELDS, FIELD_ALIASES)
 
 
-def file_statuses(files: DataFrame) -> DataFrame:
-    """Tell for each ``(file_name, file_format, header)`` whether it can be loaded, or why not."""
+def with_statuses(files: DataFrame) -> DataFrame:
+    """Add the other ``FILE_COLUMNS`` to ``(file_name, file_format, header, defect)``.
+
+    The header is a CSV file's first line, and the defect what is wrong inside a Parquet file.
+    """
     lacks_column = (F.col("file_format") == "csv") & ~delimited.is_complete(
         till_layout(F.col("header"))
     )
@@ -77,31 +76,38 @@ def file_statuses(files: DataFrame) -> DataFrame:
         .when(F.isnull("store_id"), "BAD_NAME")
         .when(F.isnull("business_date"), "BAD_DATE")
         .when(lacks_column, "MISSING_COLUMN")
-        .otherwise(OK)
-    )
-    return _with_origin(files).select(
-        "file_name", "file_format", "store_id", "business_date", status.alias("status")
+        .otherwise(F.coalesce("defect", F.lit(OK)))
     )
+    return _with_origin(files).withColumn("status", status)
 
 
 def csv_records(csv_files: DataFrame) -> DataFrame:
     """The raw records of ``(file_name, csv_text)`` rows, whatever each file's dialect.
 
-    A file is cut into chunks of lines, so that one long file does not keep a single core busy.
+    A long file is cut into chunks of lines, which are dealt out so that no task parses it alone.
     """
     texts = csv_files.select("file_name", delimited.text_lines(F.col("csv_text")).alias("lines"))
     starts = F.sequence(F.lit(0), F.size("lines") - 1, F.lit(_LINES_PER_CHUNK))
-    chunks = (
-        texts.withColumn("layout", till_layout(F.get("lines", 0)))
-        .withColumn("start", F.explode(F.when(delimited.is_complete(F.col("layout")), starts)))
-        .withColumn("lines", F.slice("lines", F.col("start") + 1, _LINES_PER_CHUNK))
-    )
-    lines = spread(chunks).select("*", F.posexplode_outer("lines").alias("offset", "line"))
-    return bind_fields(lines.withColumn("row_no", F.col("start") + F.col("offset")))
 
+    def chunks(chosen: Column) -> DataFrame:
+        usable_starts = F.when(delimited.is_complete(F.col("layout")), starts)
+        return (
+            texts.where(chosen)
+            .withColumn("layout", till_layout(F.get("lines", 0)))
+            .withColumn("first_row", F.explode(usable_starts))
+            .withColumn("lines", F.slice("lines", F.col("first_row") + 1, _LINES_PER_CHUNK))
+        )
+
+    is_long = F.octet_length("csv_text") > _LONG_TEXT_BYTES
+    dealt = chunks(is_long).repartition(shuffle_tasks(csv_files.sparkSession))
+    return bind_fields(spread(chunks(~is_long)).union(dealt))
 
-def bind_fields(lines: DataFrame) -> DataFrame:
-    """Raw records from ``(file_name, layout, row_no, line)``, where row 0 is the header."""
+
+def bind_fields(chunks: DataFrame) -> DataFrame:
+    """Raw records from ``(file_name, layout, first_row, lines)``, where row 0 is the header."""
+    lines = chunks.select("*", F.posexplode_outer("lines").alias("offset", "line")).withColumn(
+        "row_no", F.col("first_row") + F.col("offset")
+    )
     split = lines.where(F.col("row_no") > 0).withColumn(
         "fields", delimited.split_fields(F.col("line"), F.col("layout.separator"))
     )
@@ -137,11 +143,22 @@ def line_key() -> Column:
 
 
 def typed_records(csv_raw: DataFrame, parquet_raw: DataFrame) -> DataFrame:
-    """The typed records of all well-named files. A bad value becomes null and its line stays."""
+    """The typed records of all well-named files. A bad value becomes null and its line stays.
+
+    Parquet records also have an ``instant``, which is their time if the file stores it as such.
+    """
     from_csv = csv_raw.where(F.col("file_name").endswith(".csv"))
     from_parquet = parquet_raw.where(F.col("file_name").endswith(".parquet"))
-    raw = from_csv.unionByName(from_parquet.select(*PRECEDENCE, *TILL_FIELDS))
-    return type_times(type_fields(_with_origin(raw).where(F.isnotnull("business_date"))))
+    raw = from_csv.unionByName(from_parquet.select(*PRECEDENCE, *TILL_FIELDS, "instant"), True)
+    typed = type_times(type_fields(_with_origin(raw).where(F.isnotnull("business_date"))))
+    return typed.withColumn("ts", F.coalesce("instant", "ts")).drop("instant")
+
+
+def records_and_rejects(exports: Exports) -> DataFrame:
+    """Every record with the status OK, and for every other file one row with only its status."""
+    records = exports.records.select(*PRECEDENCE, F.lit(OK).alias("status"), *TILL_FIELDS)
+    rejects = exports.files.where(F.col("status") != OK).select("file_name", "status")
+    return records.unionByName(rejects, allowMissingColumns=True)
 
 
 def first_copies(records: DataFrame) -> DataFrame:

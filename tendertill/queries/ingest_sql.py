@@ -248,3 +248,16 @@ FROM reached WHERE starts <= reach
 UNION ALL
 SELECT table_name, row_id, owner, 'GAP', reach + 1, starts - 1 FROM reached WHERE starts > reach + 1
 """
+
+REPAIRED_PARTITIONS = """
+WITH judged AS (
+    SELECT store_id, year(business_date)::INT AS year, month(business_date)::INT AS month,
+           row_number() OVER (
+               PARTITION BY store_id, bill_no, line_no ORDER BY business_date) > 1 AS is_surplus
+    FROM lake_lines
+)
+SELECT store_id, year, month, count(*) AS rows_before,
+       count(*) FILTER (is_surplus) AS rows_quarantined,
+       count(*) FILTER (NOT is_surplus) AS rows_after, bool_or(is_surplus) AS rewritten
+FROM judged GROUP BY ALL
+"""

@@ -1,7 +1,9 @@
 """File-system lookups and Parquet writes that are safe to repeat after a stop."""
 
 import random
+import re
 from collections.abc import Mapping, Sequence
+from contextlib import closing
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,10 +29,26 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def full_uri(spark: SparkSession, path: str) -> str:
-    """``path`` with its scheme and host, for libraries that do not know Spark's defaults."""
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and host, as Arrow's file systems need it."""
     file_system, location = _resolve(spark, path)
-    return file_system.makeQualified(location).toUri().toASCIIString()
+    return re.sub("^s3a:", "s3:", file_system.makeQualified(location).toUri().toASCIIString())
+
+
+def read_text(spark: SparkSession, path: str, missing: str) -> str:
+    """A small file's text, or ``missing`` if there is no such file."""
+    file_system, location = _resolve(spark, path)
+    if not file_system.exists(location):
+        return missing
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create or replace a small file."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.create(location)) as stream:
+        stream.write(text.encode())
 
 
 def is_committed(spark: SparkSession, folder: str) -> bool:
@@ -45,16 +63,24 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in entries)
 
 
-def input_files(scan: DataFrame) -> list[str]:
-    """``scan.inputFiles()``, fetched from the JVM in one call instead of one per file."""
-    joined = scan.sparkSession._jvm.org.apache.hadoop.util.StringUtils.join
-    return joined("\r\n", scan._jdf.inputFiles()).splitlines()
+def partition_folder(spark: SparkSession, root: str, values: Mapping[str, str | int]) -> str:
+    """The folder in which Spark keeps the partition with these values, escaped as Spark does it."""
 
+    def step(name: str, value: str) -> str:
+        if value.isalnum():
+            return f"{name}={value}"
+        catalog = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+        return catalog.getPartitionPathString(name, value)
 
-def partition_folder(spark: SparkSession, root: str, values: Mapping[str, str]) -> str:
-    """The folder in which Spark keeps the partition with these values, escaped as Spark does it."""
-    catalog = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
-    return "/".join([root, *(catalog.getPartitionPathString(*item) for item in values.items())])
+    return "/".join([root, *(step(name, str(value)) for name, value in values.items())])
+
+
+def read_folders(spark: SparkSession, root: str, folders: Sequence[str], schema: str) -> DataFrame:
+    """Those of a table's partition folders that exist. Spark lists no other."""
+    file_system, as_path = _resolve(spark, root)[0], spark._jvm.org.apache.hadoop.fs.Path
+    if present := [folder for folder in folders if file_system.exists(as_path(folder))]:
+        return spark.read.schema(schema).option("basePath", root).parquet(*present)
+    return local_table(spark, [], schema)
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -9,48 +9,59 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tendertill.operators.joins import broadcast_if_small, same_keys
+from tendertill.operators.joins import broadcast_if_small, never_broadcast, same_keys
 from tendertill.operators.sales import exports
-from tendertill.operators.sales.exports import PRECEDENCE
+from tendertill.operators.sales.exports import PRECEDENCE, Exports
 from tendertill.plans import ingest
 from tendertill.runtime import materialize, run_together
 from tendertill.schemas import LINE_KEY
-from tendertill.sources import lake, landing, partitions, storage
-from tendertill.sources.tables import ANY_FILE_AGE
-from tendertill.streaming.control import Queries, start
-
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+from tendertill.sources import lake, partitions, storage
+from tendertill.sources.landing import LandingFolder
+from tendertill.streaming.control import Queries, for_each_batch, start
+from tendertill.streaming.keyed_table import KeyedTable
 
 
 def watch_folder(
     spark: SparkSession, export_folder: str, lake_root: str, every: str | None = None
 ) -> Queries:
-    """``track_exports`` for the files that appear in a landing folder, whatever their age."""
-
-    def files(file_format: str, schema: str, pattern: str) -> DataFrame:
-        reader = spark.readStream.format(file_format).schema(schema)
-        return reader.load(export_folder, pathGlobFilter=pattern, **ANY_FILE_AGE)
+    """Upsert the files that appear or grow in a landing folder, read just as a batch load does.
 
-    csv_files = landing.whole_csv_files(files("binaryFile", _BINARY_FILE_SCHEMA, "*.csv"))
-    rows = landing.parquet_records(files("parquet", landing.PARQUET_EXPORT_SCHEMA, "*.parquet"))
-    return track_exports(csv_files, rows, lake_root, every)
+    Spark's file stream would hide some names and cannot split a file, so the stream here is only a
+    clock. On each tick the folder's listing is compared with the table of files already loaded.
+    """
+    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    writer = for_each_batch(ticks, partial(_load_new_files, export_folder, lake_root))
+    return start(writer, f"{lake_root}/_checkpoint", every)
 
 
 def track_exports(
     csv_files: DataFrame, parquet_rows: DataFrame, lake_root: str, every: str | None = None
 ) -> Queries:
     """Upsert a stream of whole CSV texts and a stream of Parquet rows into the lake."""
-    arrivals = csv_files.unionByName(parquet_rows, allowMissingColumns=True)
-    writer = arrivals.writeStream.foreachBatch(partial(_load_batch, lake_root))
-    return start(writer, f"{lake_root}/_checkpoint", every)
+
+    def load_arrivals(arrivals: DataFrame, batch_id: int) -> None:
+        texts, rows = arrivals.where("csv_text IS NOT NULL"), arrivals.where("csv_text IS NULL")
+        _load_batch(exports.from_archive(texts, rows), lake_root, batch_id)
+
+    both = csv_files.unionByName(parquet_rows, allowMissingColumns=True)
+    return start(for_each_batch(both, load_arrivals), f"{lake_root}/_checkpoint", every)
+
+
+def _load_new_files(export_folder: str, lake_root: str, tick: DataFrame, batch_id: int) -> None:
+    folder = LandingFolder(tick.sparkSession, export_folder)
+    loaded = KeyedTable(tick.sparkSession, f"{lake_root}/_checkpoint/files", ["stored_name"])
+    listing = folder.listing()
+    known = never_broadcast(loaded.read_before(batch_id, like=listing))
+    new = materialize(listing.join(known, listing.columns, "left_anti"))
+    if not new.isEmpty():
+        _load_batch(folder.read(new), lake_root, batch_id)
+        loaded.upsert(new, batch_id)
 
 
-def _load_batch(lake_root: str, arrivals: DataFrame, batch_id: int) -> None:
-    is_csv = F.isnotnull("csv_text")
-    batch = exports.from_archive(arrivals.where(is_csv), arrivals.where(~is_csv))
+def _load_batch(batch: Exports, lake_root: str, batch_id: int) -> None:
     rejects = f"{ingest.rejects_folder(lake_root)}_by_batch/batch={batch_id}"
     lines, _ = run_together(
-        arrivals.sparkSession,
+        batch.files.sparkSession,
         lambda: materialize(exports.first_copies(batch.records)),
         lambda: ingest.write_rejects(batch.files, rejects),
     )
@@ -72,7 +83,9 @@ def _upsert_lines(lines: DataFrame, lake_root: str, journal: str) -> None:
     contested = marked.where(F.isnotnull("outranked"))
     verdicts = materialize(contested.select(*LINE_KEY, "year", "month", "outranked").distinct())
     if affected := partitions.store_months(verdicts.where("outranked")):
-        storage.publish(marked.where(partitions.in_partitions(affected)), journal)
+        stored = lake.read_stored(spark, lake_root, {partition.store_id for partition in affected})
+        whole_months = stored.where(partitions.in_partitions(affected))
+        storage.publish(_mark_outranked(whole_months, lines), journal)
         _evict(spark, journal, lake_root)
 
     held = broadcast_if_small(verdicts.where(~F.col("outranked"))).alias("held")

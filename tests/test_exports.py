@@ -5,6 +5,8 @@ import io
 import random
 from datetime import date
 
+import pytest
+
 from tendertill.operators.sales import exports
 from tendertill.schemas import TILL_FIELDS
 from tests.support import HEADER, assert_rows, export_text, make_table
@@ -44,9 +46,10 @@ def test_any_dialect_gives_back_the_records_that_were_written(spark):
     assert_rows(exports.csv_records(csv_files(spark, texts)), expected)
 
 
-def test_a_long_file_is_numbered_throughout_and_parsed_by_several_tasks(spark):
+@pytest.mark.parametrize("scan_partitions", [1, 40])
+def test_a_long_file_is_numbered_throughout_and_parsed_by_several_tasks(spark, scan_partitions):
     text = export_text(*(("B", n, 1) for n in range(1, 8001)))
-    records = exports.csv_records(csv_files(spark, {"f": text}))
+    records = exports.csv_records(csv_files(spark, {"f": text}).repartition(scan_partitions))
     assert_rows(records.select("row_no", "line_no"), [(n, str(n)) for n in range(1, 8001)])
     assert records.selectExpr("spark_partition_id()").distinct().count() > 1
 
