@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tendertill.functions.amounts import REVENUE_LINE_TYPES, line_amount, money, or_zero
-from tendertill.operators.joins import matching_rows, same_keys
+from tendertill.operators.joins import lookup_table, matching_rows, same_keys
 from tendertill.operators.sales.periods import with_products
 from tendertill.runtime import materialize
 
@@ -74,22 +74,31 @@ def unmatched_voids(lines: DataFrame) -> DataFrame:
 
 
 def bill_value_quantiles(lines: DataFrame) -> DataFrame:
-    """The approximate median, 90th and 99th percentile of bill value, per store and overall."""
+    """The approximate median, 90th and 99th percentile of bill value, per store and overall.
+
+    Spark's sketch holds doubles, so a second pass turns each estimate into a bill's exact value.
+    """
     quantiles = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-    values = F.percentile_approx("revenue", list(quantiles.values()), _QUANTILE_ACCURACY)
+    scope = F.explode(F.array("store_id", F.lit(None))).alias("store_id")
+    values = materialize(bill_totals(lines).select("store_id", "revenue")).select(scope, "revenue")
+    value = F.col("revenue")
+    rough = value.cast("double")
+    sketched = F.percentile_approx(rough, list(quantiles.values()), _QUANTILE_ACCURACY)
+    estimates = values.groupBy("store_id").agg(
+        *(sketched[index].alias(name) for index, name in enumerate(quantiles))
+    )
+    exact = (F.min(F.when(rough >= F.col(name), value)).alias(name) for name in quantiles)
     return (
-        bill_totals(lines)
-        .rollup("store_id")
-        .agg(
-            F.count("*").alias("bills"),
-            *(values[index].alias(name) for index, name in enumerate(quantiles)),
-        )
+        values.alias("bills")
+        .join(lookup_table(estimates).alias("sketch"), same_keys("bills", "sketch", ["store_id"]))
+        .groupBy("bills.store_id")
+        .agg(F.count("*").alias("bills"), *exact)
     )
 
 
-def purchases(lines: DataFrame, products: DataFrame) -> DataFrame:
+def purchases(lines: DataFrame, products: DataFrame, *keep: str) -> DataFrame:
     """The sale lines of identifiable bills, each with the products its code stood for."""
-    return with_products(_billed(lines).where(F.col("line_type") == "SALE"), products)
+    return with_products(_billed(lines).where(F.col("line_type") == "SALE"), products, *keep)
 
 
 def distinct_bills(lines: DataFrame, products: DataFrame) -> DataFrame:
@@ -99,7 +108,7 @@ def distinct_bills(lines: DataFrame, products: DataFrame) -> DataFrame:
     grain and the subtotals come from those sketches.
     """
     cells = (
-        purchases(lines, products)
+        purchases(lines, products, "category_id")
         .groupBy("category_id", F.trunc("business_date", "month").alias("month_start"))
         .agg(
             F.count("*").alias("line_count"),

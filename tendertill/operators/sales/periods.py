@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tendertill.operators.joins import broadcast_if_small, row_bytes
-from tendertill.runtime import materialize
+from tendertill.runtime import materialize, materialize_measuring
 
 
 class History(NamedTuple):
@@ -18,6 +18,13 @@ class History(NamedTuple):
     end: str
 
 
+class Extent(NamedTuple):
+    """The most versions that one owner has, and the bytes of all versions."""
+
+    longest_history: int
+    size: int
+
+
 PRODUCT_HISTORY = History("product_sk", "product_code", "valid_from", "valid_to")
 PRICE_HISTORY = History("revision_id", "product_sk", "effective_from", "effective_to")
 
@@ -25,18 +32,29 @@ PRICE_HISTORY = History("revision_id", "product_sk", "effective_from", "effectiv
 LONG_HISTORY = 100
 
 
+def fetch_versions(versions: DataFrame, history: History) -> tuple[DataFrame, Extent]:
+    """Materialize a master that is costly to read, measuring it for ``join_in_force``."""
+    counted = versions.withColumn("versions", F.count("*").over(Window.partitionBy(history.owner)))
+    stored, measured = materialize_measuring(
+        counted, longest_history=F.max("versions"), size=F.sum(row_bytes(versions))
+    )
+    return stored.drop("versions"), Extent(*(measured[name] or 0 for name in Extent._fields))
+
+
 def join_in_force(
     facts: DataFrame,
     versions: DataFrame,
     history: History,
     how: str = "inner",
     day: str = "business_date",
+    extent: Extent | None = None,
 ) -> DataFrame:
     """Join each fact to every version of its owner that is valid on its day.
 
     The owner is an equality key and the period a residual filter. The masters grow with the
     business, so they are measured first: a small one is broadcast, and a large one is merge-joined,
-    where adaptive execution splits the partitions of hot codes.
+    where adaptive execution splits the partitions of hot codes. Pass only the columns that are
+    needed, since all count towards that size, and the ``extent`` if it is known already.
     """
     owners = versions.groupBy(history.owner).agg(
         F.count("*").alias("versions"),
@@ -44,7 +62,8 @@ def join_in_force(
         F.min(history.start).alias("first_start"),
         F.max(history.start).alias("last_start"),
     )
-    longest_history, size = owners.agg(F.max("versions"), F.sum("bytes")).fillna(0).first()
+    measures = owners.agg(F.max("versions"), F.sum("bytes")).fillna(0)
+    longest_history, size = extent or measures.first()
     keys = [history.owner]
     if longest_history > LONG_HISTORY:
         facts, versions = _with_time_slots(facts, versions, owners, history, day)
@@ -57,14 +76,22 @@ def join_in_force(
     return joined.drop("time_slot", *(f"its_{key}" for key in keys))
 
 
-def with_products(lines: DataFrame, products: DataFrame, how: str = "inner") -> DataFrame:
-    """Resolve each line's code to the products that held it on the business date."""
-    return join_in_force(lines, products, PRODUCT_HISTORY, how)
+def with_products(
+    lines: DataFrame,
+    products: DataFrame,
+    *keep: str,
+    how: str = "inner",
+    extent: Extent | None = None,
+) -> DataFrame:
+    """Add the products that held each line's code on its date, with the columns to ``keep``."""
+    versions = products.select(*PRODUCT_HISTORY, *keep)
+    return join_in_force(lines, versions, PRODUCT_HISTORY, how, extent=extent)
 
 
-def with_prices(lines: DataFrame, products: DataFrame, prices: DataFrame) -> DataFrame:
-    """Resolve the product and then its price, since a price can predate or outlive its product."""
-    return join_in_force(with_products(lines, products), prices, PRICE_HISTORY)
+def with_prices(resolved: DataFrame, prices: DataFrame, *keep: str) -> DataFrame:
+    """Add the ``selling_price`` to lines ``with_products``; a price can outlive its product."""
+    versions = prices.select(*PRICE_HISTORY, "selling_price", *keep)
+    return join_in_force(resolved, versions, PRICE_HISTORY)
 
 
 def without_overlaps(versions: DataFrame, history: History) -> DataFrame:

@@ -1,14 +1,17 @@
 """Sales set against the list prices that were in force on their business date."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tendertill.functions.amounts import if_revenue, line_amount, money
 from tendertill.functions.dates import Period, year_and_month
+from tendertill.operators.joins import never_broadcast
 from tendertill.operators.sales.periods import (
     PRICE_HISTORY,
     PRODUCT_HISTORY,
+    join_in_force,
     with_prices,
+    with_products,
     without_overlaps,
 )
 from tendertill.runtime import materialize, run_together
@@ -19,7 +22,8 @@ def historical_prices(
     lines: DataFrame, products: DataFrame, prices: DataFrame, period: Period | None = None
 ) -> DataFrame:
     """Each line with its product and list price; a line that lacks either drops out."""
-    return with_prices(_within(lines, period), products, prices).select(
+    resolved = with_products(_within(lines, period), products, "product_name")
+    return with_prices(resolved, prices).select(
         *LINE_KEY,
         "product_code",
         "business_date",
@@ -44,7 +48,7 @@ def historical_revenue(
         .agg(F.sum(if_revenue(F.col("qty"))).alias("qty"))
     )
     return (
-        with_prices(sold, products, prices)
+        with_prices(with_products(sold, products), prices)
         .groupBy(*year_and_month())
         .agg(money(F.sum(line_amount("selling_price"))).alias("historical_revenue"))
     )
@@ -53,13 +57,8 @@ def historical_revenue(
 def price_variance(lines: DataFrame, products: DataFrame, prices: DataFrame) -> DataFrame:
     """Per store and month, how till prices departed from the list price and the legal maximum."""
     sales = lines.where(F.col("line_type") == "SALE").dropna(subset=["qty", "unit_price"])
-    codes = products.select(*PRODUCT_HISTORY)
-    lookups = run_together(
-        lines.sparkSession,
-        lambda: materialize(without_overlaps(codes, PRODUCT_HISTORY)),
-        lambda: materialize(without_overlaps(prices, PRICE_HISTORY)),
-    )
-    priced = with_prices(sales, *lookups)
+    products, prices = _settled(products, prices)
+    priced = with_prices(with_products(sales, products), prices, "mrp")
     markup = F.col("unit_price") - F.col("selling_price")
     return priced.groupBy("store_id", *year_and_month()).agg(
         F.count("*").alias("priced_lines"),
@@ -70,5 +69,44 @@ def price_variance(lines: DataFrame, products: DataFrame, prices: DataFrame) ->
     )
 
 
+def price_timeline(products: DataFrame, prices: DataFrame) -> DataFrame:
+    """Per code, the longest runs of days with one product and one price revision, or none.
+
+    Where periods overlap, the latest to start wins and then the highest id; the other resumes when
+    it ends. A code's runs never overlap, so a dated join to them cannot multiply a line.
+    """
+    products, prices = _settled(products, prices)
+    owners = never_broadcast(products.select("product_sk", "product_code").distinct())
+
+    def turning_points(periods: DataFrame, start: str, end: str) -> DataFrame:
+        days = F.explode(F.array(start, F.date_add(end, 1))).alias("from_date")
+        return periods.select("product_code", days)
+
+    changes = turning_points(prices.join(owners, "product_sk"), "effective_from", "effective_to")
+    days = changes.union(turning_points(products, "valid_from", "valid_to")).distinct()
+    for versions, history in ((products, PRODUCT_HISTORY), (prices, PRICE_HISTORY)):
+        days = join_in_force(days, versions, history, "left", day="from_date")
+
+    # A code has one row per distinct day here, so the calendar bounds these windows.
+    by_day = Window.partitionBy("product_code").orderBy("from_date")
+    state, terms = F.struct("product_sk", "revision_id"), ("revision_id", "selling_price", "mrp")
+    return (
+        days.withColumn("is_change", ~state.eqNullSafe(F.lag(state).over(by_day)))
+        .where("is_change")
+        .withColumn("to_date", F.date_sub(F.lead("from_date").over(by_day), 1))
+        .where(F.isnotnull("product_sk"))
+        .select("product_code", "from_date", "to_date", "product_sk", *terms)
+    )
+
+
+def _settled(products: DataFrame, prices: DataFrame) -> list[DataFrame]:
+    """Both histories without overlaps, materialized."""
+    return run_together(
+        products.sparkSession,
+        lambda: materialize(without_overlaps(products.select(*PRODUCT_HISTORY), PRODUCT_HISTORY)),
+        lambda: materialize(without_overlaps(prices, PRICE_HISTORY)),
+    )
+
+
 def _within(lines: DataFrame, period: Period | None) -> DataFrame:
     return period.of(lines) if period else lines

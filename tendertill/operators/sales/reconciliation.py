@@ -65,7 +65,8 @@ def explain_differences(
     ``evidence`` is what a fault in the till data is worth that month, signed as finance minus
     lake. Such faults occur in months that reconcile too, so only the part beyond what those
     months tolerated can be a cause, and only if it points the way of the difference. What is
-    left was invoiced outside the tills if finance is higher, and never posted if it is lower.
+    left ``is_remainder``. No data bears on it, so its cause is only the usual one for its sign:
+    invoices outside the tills if finance is higher, and postings never made if it is lower.
     """
     gap = money(or_zero("finance_revenue") - or_zero("lake_revenue"))
     months = _monthly_totals(lines, postings, year).withColumn("difference", gap)
@@ -89,6 +90,7 @@ def explain_differences(
         shared.where(F.isnotnull("cause"))
         .select(*month, "cause", "evidence", "attributed")
         .unionByName(remainder, allowMissingColumns=True)
+        .withColumn("is_remainder", F.isnull("evidence"))
     )
 
 

@@ -7,6 +7,7 @@ from tendertill.functions.amounts import line_revenue, money, or_zero
 from tendertill.functions.dates import Period, month_name, year_and_month
 from tendertill.operators.joins import lookup_table
 from tendertill.operators.sales.periods import with_products
+from tendertill.runtime import materialize
 
 DISCOUNT_CODE = "DISC"
 
@@ -65,7 +66,7 @@ def store_performance(lines: DataFrame, stores: DataFrame, year: int) -> DataFra
 def top_products(lines: DataFrame, products: DataFrame, places: int = 10) -> DataFrame:
     """The best-selling products of each category and month; ties go to the lower key."""
     earned = (
-        with_products(_code_days(lines), products)
+        with_products(_code_days(lines), products, "category_id")
         .groupBy(*year_and_month(), "category_id", "product_sk")
         .agg(money(F.sum("revenue")).alias("revenue"))
     )
@@ -85,13 +86,14 @@ def top_products(lines: DataFrame, products: DataFrame, places: int = 10) -> Dat
 
 def revenue_bridge(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Month by month, the steps from net revenue to what product-level reports show."""
+    codes = lookup_table(products.groupBy("product_code").agg(F.count("*").alias("versions")))
     matched = (
-        _code_days(lines)
-        .join(products, "product_code", "left")
+        with_products(_code_days(lines), products, how="left")
         .groupBy("product_code", "business_date", "revenue")
-        .agg(F.count("product_sk").alias("versions"), F.count_if(_in_period()).alias("matches"))
+        .agg(F.count("product_sk").alias("matches"))
+        .join(codes, "product_code", "left")
     )
-    revenue, matches, known = F.col("revenue"), F.col("matches"), F.col("versions") > 0
+    revenue, matches, known = F.col("revenue"), F.col("matches"), F.isnotnull("versions")
     discount = F.col("product_code").eqNullSafe(DISCOUNT_CODE)
     # A narrow factor keeps all five decimal places in the product.
     times_matched = revenue.cast("decimal(30,5)") * matches.cast("decimal(7,0)")
@@ -111,16 +113,24 @@ def revenue_bridge(lines: DataFrame, products: DataFrame) -> DataFrame:
 def reissued_code_revenue(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Revenue of each product that shares its code, and what a join on the code alone would add."""
     codes = lookup_table(products.groupBy("product_code").count().where(F.col("count") > 1))
-    sold = _code_days(lines.join(codes, "product_code", "left_semi"))
-    own, revenue = _in_period(), F.col("revenue")
+    sold = materialize(_code_days(lines.join(codes, "product_code", "left_semi")))
+    reissued = products.join(codes, "product_code", "left_semi")
+    own = (
+        with_products(sold, reissued)
+        .groupBy("product_sk")
+        .agg(F.sum("line_count").alias("line_count"), F.sum("revenue").alias("revenue"))
+    )
+    whole_codes = sold.groupBy("product_code").agg(F.sum("revenue").alias("code_revenue"))
     return (
-        products.join(codes, "product_code", "left_semi")
-        .join(sold, "product_code", "left")
-        .groupBy("product_sk", "product_code", "category_id")
-        .agg(
-            or_zero(F.sum(F.when(own, F.col("line_count")))).alias("line_count"),
-            money(or_zero(F.sum(F.when(own, revenue)))).alias("revenue"),
-            money(or_zero(F.sum(F.when(~own, revenue)))).alias("misattributed_revenue"),
+        reissued.join(own, "product_sk", "left")
+        .join(whole_codes, "product_code", "left")
+        .select(
+            "product_sk",
+            "product_code",
+            "category_id",
+            or_zero("line_count").alias("line_count"),
+            money(or_zero("revenue")).alias("revenue"),
+            money(or_zero("code_revenue") - or_zero("revenue")).alias("misattributed_revenue"),
         )
     )
 
@@ -129,10 +139,6 @@ def _net_revenue() -> Column:
     return money(F.sum(line_revenue())).alias("revenue")
 
 
-def _in_period() -> Column:
-    return F.col("business_date").between(F.col("valid_from"), F.col("valid_to"))
-
-
 def _code_days(lines: DataFrame) -> DataFrame:
     """Totals per code and day, which leaves even the hottest code one row a day to join."""
     return lines.groupBy("product_code", "business_date").agg(

@@ -103,3 +103,48 @@ SELECT store_id, {YEAR_AND_MONTH}, count(*) AS priced_lines,
        round(sum(qty::DECIMAL(24, 3) * (unit_price - selling_price)), 2) AS price_variance
 FROM priced GROUP BY ALL
 """
+
+SALES_REPORTS = f"""
+SELECT report, position, nullif(store_id, '') AS store_id, year, month,
+       nullif(category_name, '') AS category_name, day_of_week,
+       nullif(line_type, '') AS line_type, revenue, row_count
+FROM (
+    SELECT 'dashboard' AS report, *, month_number AS month, row_number() OVER (
+        ORDER BY month_number, store_id, category_name, day_of_week) AS position
+    FROM ({DASHBOARD})
+    UNION ALL BY NAME
+    SELECT 'category_revenue' AS report, *, row_number() OVER (
+        ORDER BY store_id, year, month, revenue DESC, category_name) AS position
+    FROM ({CATEGORY_REVENUE})
+    UNION ALL BY NAME
+    SELECT 'line_types' AS report, *, row_number() OVER (ORDER BY line_type) AS position
+    FROM ({LINE_TYPE_COUNTS})
+)
+"""
+
+PRICE_TIMELINE = """
+WITH turning_points AS (
+    SELECT product_code, unnest([valid_from, valid_to + 1]) AS day FROM products
+    UNION
+    SELECT product_code, unnest([effective_from, effective_to + 1])
+    FROM price_revisions JOIN products USING (product_sk)
+),
+states AS (
+    SELECT t.product_code, day, p.product_sk, revision_id, selling_price, mrp
+    FROM turning_points t
+    LEFT JOIN products p ON p.product_code = t.product_code AND day BETWEEN valid_from AND valid_to
+    LEFT JOIN price_revisions r
+        ON r.product_sk = p.product_sk AND day BETWEEN effective_from AND effective_to
+    QUALIFY row_number() OVER (
+        PARTITION BY t.product_code, day
+        ORDER BY valid_from DESC, p.product_sk DESC, effective_from DESC, revision_id DESC) = 1
+),
+changes AS (
+    FROM states QUALIFY [product_sk, revision_id] IS DISTINCT FROM
+        lag([product_sk, revision_id]) OVER (PARTITION BY product_code ORDER BY day)
+)
+SELECT product_code, day AS from_date,
+       lead(day) OVER (PARTITION BY product_code ORDER BY day) - 1 AS to_date,
+       product_sk, revision_id, selling_price, mrp
+FROM changes QUALIFY product_sk IS NOT NULL
+"""

@@ -3,9 +3,11 @@
 import uuid
 from functools import partial
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import functions as F
 
-from tendertill.runtime import run_together
+from tendertill.operators.joins import lookup_table
+from tendertill.runtime import materialize, run_together
 
 Reports = dict[str, DataFrame]
 
@@ -36,6 +38,20 @@ def write_csv(frame: DataFrame, folder: str) -> None:
     )
 
 
+def read_in_order(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """A written report with each record's ``position``, from 1, across its files in name order.
+
+    Empty text comes back as null. One task reads a whole file, so its records get adjacent numbers.
+    """
+    records = csv_reader(spark, schema, keep_empty_text=False).csv(folder)
+    origin = {"file": F.col("_metadata.file_name"), "number": F.monotonically_increasing_id()}
+    numbered = materialize(records.withColumns(origin))
+    files = numbered.groupBy("file").agg(F.count("*").alias("count"), F.max("number").alias("last"))
+    shift = F.sum("count").over(Window.orderBy("file")) - F.col("last")
+    shifted = numbered.join(lookup_table(files.select("file", shift.alias("shift"))), "file")
+    return shifted.select((F.col("number") + F.col("shift")).alias("position"), *records.columns)
+
+
 def write_reports(reports: Reports, folder: str) -> None:
     """Write each report as CSV under its name, all at once since most are small."""
     spark = next(iter(reports.values())).sparkSession

@@ -25,6 +25,7 @@ SQL_CASES = {
     ingest.ingest_till_exports: ingest_sql.LOADED_LINES,
     ingest.replace_lake_partitions: ingest_sql.REPLACED_PARTITIONS,
     ingest.merge_late_exports: ingest_sql.MERGED_PARTITIONS,
+    ingest.repair_lake_keys: ingest_sql.REPAIRED_PARTITIONS,
     ingest.lake_key_check: ingest_sql.KEY_CHECK,
     ingest.load_master_data: ingest_sql.MASTER_VIOLATIONS,
     ingest.validity_period_audit: ingest_sql.PERIOD_ISSUES,
@@ -35,6 +36,8 @@ SQL_CASES = {
     warehouse.revenue_cube: warehouse_sql.DASHBOARD_CUBE,
     warehouse.refresh_warehouse: warehouse_sql.REFRESHED_DASHBOARD,
     warehouse.cross_system_category_revenue: warehouse_sql.CATEGORY_REVENUE,
+    warehouse.publish_sales_reports: warehouse_sql.SALES_REPORTS,
+    warehouse.build_price_timeline: warehouse_sql.PRICE_TIMELINE,
     warehouse.historical_price_lookup: warehouse_sql.HISTORICAL_PRICES,
     warehouse.historical_price_revenue: warehouse_sql.HISTORICAL_REVENUE,
     warehouse.till_price_variance: warehouse_sql.PRICE_VARIANCE,

@@ -1,8 +1,10 @@
 """Revenue rules on hand-made lines, and the approximate reports against exact answers."""
 
 from collections import defaultdict
+from datetime import date, timedelta
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from tendertill.operators.sales import (
@@ -19,7 +21,7 @@ from tendertill.queries import revenue as queries
 from tendertill.runtime import materialize
 from tendertill.sources.ledger import read_ledger
 from tendertill.sources.tables import read_tables
-from tests.support import assert_rows, export_text, make_folder, make_table, rows_of
+from tests.support import SqlTables, assert_rows, export_text, make_folder, make_table, rows_of
 
 
 def postings(spark, **amounts):
@@ -107,15 +109,45 @@ def test_each_planted_cause_of_a_difference_is_found(spark):
     )
 
 
+def test_three_lost_days_of_one_store_are_found_and_valued(spark):
+    days = (date(2024, 6, 1) + timedelta(n) for n in range(61))
+    lost = {("S02", date(2024, 7, day)) for day in (9, 10, 11)}
+    lines = (
+        {"store_id": store, "business_date": day, "bill_no": str(day), "unit_price": "100"}
+        for day in days
+        for store in ("S01", "S02")
+        if (store, day) not in lost
+    )
+    nothing_landed = make_table(spark, "till_files"), make_table(spark, "till_rows")
+    explained = reconciliation.explain_differences(
+        make_table(spark, "lake_lines", *lines),
+        postings(spark, June="6000", July="6250"),
+        make_table(spark, "stores", {}, {"store_id": "S02"}),
+        exports.from_archive(*nothing_landed).records,
+        2024,
+    )
+    assert_rows(
+        explained.where("month_number = 7").select("cause", "attributed", "is_remainder"),
+        [("MISSING_EXPORTS", 300, False), ("OUTSIDE_TILLS", 50, True)],
+    )
+
+
 def test_attributions_add_up_to_each_months_difference(spark, tables):
     months = queries.explain_ledger_differences(spark, tables).groupBy("month_number", "difference")
     totals = months.agg(F.sum("attributed").alias("attributed")).collect()
     assert len(totals) == 12 and all(month.attributed == month.difference for month in totals)
 
 
-def test_bill_quantiles_are_values_at_nearly_the_right_rank(spark, tables, sql):
-    values = defaultdict(list)
-    for store, value in sql.fetch(
+def test_a_quantile_keeps_every_digit_of_a_huge_bill(spark):
+    bill = make_table(spark, "lake_lines", {"qty": "99999.001", "unit_price": "9999999999.99"})
+    value = Decimal("999990009999000.01")
+    assert_rows(bills.bill_value_quantiles(bill), [(s, 1, *[value] * 3) for s in ("S01", None)])
+
+
+@pytest.mark.parametrize("folder", ["tables", "odd_tables"])
+def test_bill_quantiles_are_values_at_nearly_the_right_rank(spark, request, folder):
+    values, tables = defaultdict(list), request.getfixturevalue(folder)
+    for store, value in SqlTables(tables).fetch(
         f"SELECT store_id, revenue FROM ({revenue_sql.BILL_TOTALS}) ORDER BY 2"
     ):
         values[store].append(value)
