@@ -6,6 +6,8 @@ higher-order array functions, which are interpreted element by element and sever
 
 import hashlib
 import re
+from collections import defaultdict
+from collections.abc import Callable, Sequence
 from itertools import cycle
 
 import numpy as np
@@ -29,13 +31,20 @@ _BLANK_NON_WORD_BYTES = re.sub(f"[^{WORD_CHARACTERS}]".encode(), b" ", bytes(ran
 _SETS_PER_STEP = 256
 
 
-def shingle_hashes(text: Column | str, length: int = SHINGLE_WORDS) -> Column:
-    """The sorted 64-bit hashes of the distinct ``length``-word runs in cleaned, non-null text."""
-    weights = _odd_numbers("word position", length)
+def shingle_hashes(
+    text: Column | str, length: int = SHINGLE_WORDS, passages: Sequence[str] = ()
+) -> Column:
+    """The sorted 64-bit hashes of the distinct ``length``-word runs in cleaned, non-null text.
+
+    Words that lie in an occurrence of one of the ``passages`` are taken out first.
+    """
+    weights, unwanted = _odd_numbers("word position", length), _passage_hashes(passages)
 
     @F.arrow_udf("array<bigint>")
     def hash_shingles(texts: pa.Array) -> pa.Array:
         hashes, bounds = _word_hashes(texts)
+        if unwanted:
+            hashes, bounds = _without_passages(hashes, bounds, unwanted)
         runs = sum(weight * np.roll(hashes, -offset) for offset, weight in enumerate(weights))
         # Scrambled, so that shingles with words in common do not get linearly related hashes.
         runs ^= (runs >> 32) & 0xFFFFFFFF
@@ -130,6 +139,43 @@ def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return vocabulary[encoded.indices.to_numpy()], words.offsets.to_numpy()
 
 
+def _run_hasher(hashes: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function that hashes the words from any starts to any ends, in constant time per run."""
+    base = int(_odd_numbers("passage", 1).view(np.uint64)[0])
+    powers, inverses = (
+        np.cumprod(np.full(len(hashes) + 1, factor, np.uint64))
+        for factor in (base, pow(base, -1, 2**64))
+    )
+    sums = np.cumsum(np.insert(hashes.view(np.uint64), 0, 0) * powers)
+    return lambda starts, ends: (sums[ends] - sums[starts]) * inverses[starts]
+
+
+def _passage_hashes(passages: Sequence[str]) -> dict[int, pa.Array]:
+    """The hashes of the passages' word sequences, by their number of words."""
+    if not passages:
+        return {}
+    words, bounds = _word_hashes(pa.array(passages))
+    by_length = defaultdict(list)
+    for length, value in zip(np.diff(bounds).tolist(), _run_hasher(words)(bounds[:-1], bounds[1:])):
+        by_length[length].append(value)
+    return {length: pa.array(values, pa.uint64()) for length, values in by_length.items() if length}
+
+
+def _without_passages(
+    hashes: np.ndarray, bounds: np.ndarray, passages: dict[int, pa.Array]
+) -> tuple[np.ndarray, np.ndarray]:
+    """``_word_hashes`` without the words that any occurrence of a passage covers."""
+    hash_runs, depth = _run_hasher(hashes), np.zeros(len(hashes) + 1, np.int64)
+    words_left = np.repeat(bounds[1:], np.diff(bounds)) - np.arange(len(hashes))
+    for length, known in passages.items():
+        starts = np.flatnonzero(words_left >= length)
+        starts = starts[np.asarray(pc.is_in(hash_runs(starts, starts + length), known))]
+        depth[starts] += 1
+        depth[starts + length] -= 1
+    kept = np.flatnonzero(np.cumsum(depth[:-1]) == 0)
+    return hashes[kept], np.searchsorted(kept, bounds)
+
+
 def _sorted_set(values: np.ndarray) -> np.ndarray:
     ordered = np.sort(values)
     return np.concatenate((ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]))

@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 # Prefixes of the portals' own tender numbers.
 REFERENCE_PREFIXES = ("npas", "spc", "pwd", "mc", "tn", "ref")
 
-# What portals write each in their own way, with the placeholder that replaces it, in the order of
-# application. They are deliberately loose: 'contractors,' ends in an amount and '10 pipes 200' is
-# a date. Changing one changes shingles, and so outdates every stored index.
-MASKS = (
-    *((rf"\b{prefix}[-/][a-z0-9/-]+\b", "REFNUM") for prefix in REFERENCE_PREFIXES),
+# Amounts and dates, which portals write each in their own way, with the placeholder that replaces
+# them, in the order of application. They are deliberately loose: 'contractors,' ends in an amount
+# and '10 pipes 200' is a date. Changing one changes shingles, and so outdates every stored index.
+VALUE_MASKS = (
     (r"(rs\.?|inr|rupees?)\s*[\d,]+(\.\d+)?\s*(/-)?", "MONEY"),
     (r"\b\d+(\.\d+)?\s*(cr|crores?|lakhs?)\b", "MONEY"),
     (r"\b\d{1,2}[-/.]\d{1,2}[-/.]\d{2,4}\b", "DATE"),
@@ -45,9 +44,14 @@ def folded_text(*parts: str) -> Column:
     return F.lower(F.java_method(normalizer, F.lit("compose"), joined, compatibility))
 
 
-def masked(text: Column, masks: Sequence[tuple[str, str]] = MASKS) -> Column:
+def masks(prefixes: Sequence[str] = REFERENCE_PREFIXES) -> list[tuple[str, str]]:
+    """The patterns of tender numbers with these prefixes, and then the ``VALUE_MASKS``."""
+    return [*((rf"\b{prefix}[-/][a-z0-9/-]+\b", "REFNUM") for prefix in prefixes), *VALUE_MASKS]
+
+
+def masked(text: Column, prefixes: Sequence[str] = REFERENCE_PREFIXES) -> Column:
     """Folded text with tender numbers, amounts of money and dates replaced by placeholders."""
-    for pattern, placeholder in masks:
+    for pattern, placeholder in masks(prefixes):
         text = _replace_all(text, pattern, f" {placeholder} ")
     return text
 
@@ -59,9 +63,11 @@ def without_phrases(text: Column, phrases: Sequence[str] = PORTAL_PHRASES) -> Co
     return text
 
 
-def cleaned_notice() -> Column:
+def cleaned_notice(
+    prefixes: Sequence[str] = REFERENCE_PREFIXES, phrases: Sequence[str] = PORTAL_PHRASES
+) -> Column:
     """A notice's title and body, folded, masked and rid of the portal phrases."""
-    return without_phrases(masked(folded_text("title", "body")))
+    return without_phrases(masked(folded_text("title", "body"), prefixes), phrases)
 
 
 def words(text: Column) -> Column:

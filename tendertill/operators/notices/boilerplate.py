@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tendertill.errors import SettingsError
 from tendertill.functions import sketches, text
+from tendertill.functions.settings import MAX_PASSAGE_CHARACTERS
 from tendertill.operators.joins import (
     broadcast_if_small,
     lookup_table,
@@ -12,7 +14,7 @@ from tendertill.operators.joins import (
 )
 from tendertill.operators.notices import buckets, corpus, labels
 from tendertill.operators.notices.retrieval import retrieves
-from tendertill.runtime import materialize
+from tendertill.runtime import materialize, materialize_measuring
 
 # Passages are found through runs of this many words, which hardly ever recur by chance.
 _RUN_WORDS = 8
@@ -101,6 +103,18 @@ def learn_phrases(
     )
 
 
+def as_passages(found: DataFrame) -> list[str]:
+    """The wording to strip, from the result of ``learn_phrases`` or of ``portal_boilerplate``."""
+    is_learned = "strip" in found.columns
+    wording = found.where("strip").select("phrase") if is_learned else found.select("shingle")
+    passages, measured = materialize_measuring(
+        wording.toDF("passage").distinct(), characters=F.sum(F.length("passage"))
+    )
+    if (measured["characters"] or 0) > MAX_PASSAGE_CHARACTERS:
+        raise SettingsError(f"Passages may have {MAX_PASSAGE_CHARACTERS} characters in all.")
+    return [passage for (passage,) in passages.collect()]
+
+
 def strip_phrases(sets: DataFrame, phrases: DataFrame) -> DataFrame:
     """Shingle sets without the shingles of any ``phrase``, so that partial quotes go as well.
 

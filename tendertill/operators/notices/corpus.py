@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tendertill.functions import sketches, text
+from tendertill.functions.settings import SketchSettings
 from tendertill.functions.text import SHINGLE_WORDS
 from tendertill.operators.statistics import top_rows
 
@@ -37,12 +38,12 @@ def shingle_rows(
 
 
 def shingle_sets(
-    notices: DataFrame, keep: Sequence[str] = (), length: int = SHINGLE_WORDS
+    notices: DataFrame, keep: Sequence[str] = (), settings: SketchSettings = SketchSettings()
 ) -> DataFrame:
     """Each notice's ``shingles`` as a sorted set of hashes, which is empty for a very short one."""
-    return clean(notices, keep).select(
-        "notice_id", *keep, sketches.shingle_hashes("text", length).alias("shingles")
-    )
+    cleaned = text.cleaned_notice(settings.reference_prefixes, settings.phrases)
+    shingles = sketches.shingle_hashes(cleaned, settings.shingle_words, settings.passages)
+    return notices.select("notice_id", *keep, shingles.alias("shingles"))
 
 
 def clean(notices: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -59,17 +60,22 @@ def signatures(notices: DataFrame) -> DataFrame:
     )
 
 
-def with_buckets(sets: DataFrame) -> DataFrame:
+def with_buckets(sets: DataFrame, settings: SketchSettings = SketchSettings()) -> DataFrame:
     """Add ``buckets``, one per band, to shingle sets.
 
     An empty set gets null: with any common signature, all such notices would share every bucket.
     """
-    return sets.withColumn("buckets", sketches.band_hashes(sketches.minhash("shingles")))
+    length = settings.signature_length
+    signature = sketches.minhash("shingles", length, settings.seed)
+    buckets = sketches.band_hashes(signature, length // settings.bands, length)
+    return sets.withColumn("buckets", buckets)
 
 
-def sketch(notices: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def sketch(
+    notices: DataFrame, keep: Sequence[str] = (), settings: SketchSettings = SketchSettings()
+) -> DataFrame:
     """Each notice's ``shingles`` and ``buckets``."""
-    return with_buckets(shingle_sets(notices, keep))
+    return with_buckets(shingle_sets(notices, keep, settings), settings)
 
 
 def memberships(sketched: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -3,15 +3,15 @@
 A plain self-join on the bucket emits n * n rows for a family of n lookalike notices, and does so
 again for each bucket they share. Here notices are numbered so that lookalikes are adjacent, and
 every 256 of them form a *block*. A bucket is then a few ``(block, mask)`` rows with one bit per
-member, and a notice's neighbours are the bitwise OR of its buckets' masks. They can be counted
-from the masks alone, listed once each, or compared with the notice a block at a time.
+member, and a notice's neighbours are the bitwise OR of its buckets' masks. They can be listed
+once each, or compared with the notice a block at a time.
 
 The input is *entries* ``(notice_id, bucket, seeks, listed)``: a notice that ``seeks`` in a bucket
 meets all others that are ``listed`` in it. If entries also have a ``weight``, a seeker meets a
 block only if the weights of the buckets that lead it there add up to 1.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -38,9 +38,6 @@ _TILE = ["block", "share"]
 
 _ENTRY_FIELDS = ("bucket", "seeks", "listed", "weight")
 
-# Names for result columns, each with the largest bucket size that counts; None admits any.
-Caps = Mapping[str, int | None]
-
 
 def bucket_entries(sketched: DataFrame) -> DataFrame:
     """The entries of notices that have a ``buckets`` array."""
@@ -58,11 +55,11 @@ def roles(seeks: bool = True, listed: bool = True) -> list[Column]:
     return [F.lit(seeks).alias("seeks"), F.lit(listed).alias("listed")]
 
 
-def pack(entries: DataFrame, sets: DataFrame | None = None, cap: int | None = None) -> DataFrame:
-    """Give a ``slot`` to every notice that meets another, and gather its ``entries``.
+def gather(entries: DataFrame, cap: int | None = None) -> DataFrame:
+    """The ``entries`` of every notice that meets another, with their bucket's size, largest first.
 
     Buckets in which nobody meets are left out, and so are those of more than ``cap`` notices. The
-    entries are read twice. Pass the shingle ``sets`` if ``similar_pairs`` is to follow.
+    entries are read twice.
     """
     live_buckets = (
         entries.groupBy("bucket")
@@ -71,11 +68,16 @@ def pack(entries: DataFrame, sets: DataFrame | None = None, cap: int | None = No
         .drop("meets")
     )
     entry = F.struct("size", *(name for name in _ENTRY_FIELDS if name in entries.columns))
-    notices = (
+    return (
         entries.join(lookup_table(live_buckets), "bucket")
         .groupBy("notice_id")
         .agg(F.sort_array(F.collect_list(entry), asc=False).alias("entries"))
     )
+
+
+def pack(entries: DataFrame, sets: DataFrame | None = None, cap: int | None = None) -> DataFrame:
+    """``gather``, and give each notice a ``slot``. ``similar_pairs`` also needs the ``sets``."""
+    notices = gather(entries, cap)
     if sets is not None:
         notices = notices.join(never_broadcast(sets), "notice_id")
 
@@ -103,22 +105,6 @@ def neighbour_pairs(packed: DataFrame, probes: DataFrame | None = None) -> DataF
     )
 
 
-def neighbour_counts(packed: DataFrame, probes: DataFrame, caps: Caps) -> DataFrame:
-    """Each probe's number of neighbours under each cap, given that all notices seek and are listed.
-
-    Probes that are in the very same buckets, as copies are, are looked up only once.
-    """
-
-    def others(mask: str) -> Column:
-        members = F.sum(sum(F.bit_count(word) for word in _words(F.col(mask))))
-        return F.greatest(members - 1, F.lit(0)).alias(mask)
-
-    profiled = _among(packed, probes).withColumn("profile", F.xxhash64("entries"))
-    seekers = profiled.select("profile", "entries").distinct()
-    counts = _masks(packed, seekers, "profile", caps).groupBy("profile").agg(*map(others, caps))
-    return profiled.join(lookup_table(counts), "profile").select("notice_id", *caps)
-
-
 def similar_pairs(packed: DataFrame, threshold: float, both_ways: bool = False) -> DataFrame:
     """The neighbours whose exact ``jaccard`` similarity reaches the threshold.
 
@@ -143,8 +129,8 @@ def similar_pairs(packed: DataFrame, threshold: float, both_ways: bool = False)
     )
 
 
-def _masks(packed: DataFrame, seekers: DataFrame, identity: str, caps: Caps) -> DataFrame:
-    """Per seeker and block, the members it meets: one mask for each cap."""
+def _masks(packed: DataFrame, seekers: DataFrame, identity: str) -> DataFrame:
+    """Per seeker and block, the ``mask`` of the members it meets."""
     own_bit = (
         F.expr(f"if(slot % {_BLOCK_SIZE} div 64 = {word}, shiftleft(1L, int(slot % 64)), 0L)")
         for word in range(_MASK_WORDS)
@@ -163,12 +149,10 @@ def _masks(packed: DataFrame, seekers: DataFrame, identity: str, caps: Caps) ->
         .withColumn("slice", _slice(F.col("size"), identity))
         .join(never_broadcast(bucket_blocks), ["bucket", "slice"])
     )
-    members = F.col("members")
-    masks = (_union(F.when(_size_within(cap), members)).alias(name) for name, cap in caps.items())
     weight = F.sum("weight") if "weight" in met.columns else F.lit(1)
     return (
         met.groupBy(identity, "block")
-        .agg(*masks, weight.alias("weight"))
+        .agg(_union(F.col("members")).alias("mask"), weight.alias("weight"))
         .where(F.col("weight") >= 1)
         .drop("weight")
     )
@@ -176,7 +160,7 @@ def _masks(packed: DataFrame, seekers: DataFrame, identity: str, caps: Caps) ->
 
 def _tiled_seekers(packed: DataFrame, seekers: DataFrame, identity: str) -> DataFrame:
     """Each seeker's ``mask`` for each block it meets, with a block's seekers dealt into shares."""
-    masks = _masks(packed, seekers, identity, {"mask": None})
+    masks = _masks(packed, seekers, identity)
     by_block = masks.hint("rebalance", "block").sortWithinPartitions("block")
     share = F.expr(f"monotonically_increasing_id() div {SEEKERS_PER_SHARE}")
     return materialize(by_block.withColumn("share", share))

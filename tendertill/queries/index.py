@@ -5,21 +5,40 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tendertill.operators.notices import buckets, corpus, neighbours, retrieval
+from tendertill.functions.settings import SketchSettings
+from tendertill.functions.text import REFERENCE_PREFIXES
+from tendertill.operators.notices import boilerplate, buckets, corpus, neighbours, retrieval
 from tendertill.plans import studies, tenders
 from tendertill.queries.inputs import all_notices, all_pairs, corpus_folder, new_index
-from tendertill.runtime import local_table, materialize, scratch_folder
+from tendertill.runtime import local_table, materialize, run_together, scratch_folder, spread
+from tendertill.sources.corpus import read_notices
 from tendertill.sources.index import IndexLoad
 from tendertill.sources.tables import read_table
 
 
 def build_lsh_index(spark: SparkSession, tables: str) -> DataFrame:
     """Index the whole corpus from its CSV shards, and return the index as stored."""
-    index = new_index(spark)
-    tenders.build_index(spark, corpus_folder(spark, tables, with_pairs=False), index.path)
+    index, folder = new_index(spark), corpus_folder(spark, tables, with_pairs=False)
+    tenders.build_index(spread(read_notices(spark, folder)), index)
     return index.read()
 
 
+def reindex_with_settings(spark: SparkSession, tables: str) -> DataFrame:
+    """The near-duplicate pairs found after the stored index is rebuilt under changed settings.
+
+    Bid numbers are masked too, the portals' standard wording is stripped, and bands are halved.
+    """
+    notices, index = all_notices(spark, tables), new_index(spark)
+    _, passages = run_together(
+        spark,
+        lambda: index.insert(_memberships(spark, tables)),
+        lambda: boilerplate.as_passages(boilerplate.portal_boilerplate(notices)),
+    )
+    settings = SketchSettings((*REFERENCE_PREFIXES, "bid"), passages=passages, bands=96)
+    tenders.rebuild_index(notices, index, settings)
+    return tenders.search_index(notices, index)
+
+
 def append_lsh_index(
     spark: SparkSession,
     tables: str,

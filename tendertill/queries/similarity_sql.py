@@ -8,7 +8,7 @@ Unicode rules against Python instead.
 import unicodedata
 from functools import reduce
 
-from tendertill.functions.text import MASKS, PORTAL_PHRASES
+from tendertill.functions.text import PORTAL_PHRASES, masks
 
 _WIDE_FORMS = "".join(map(chr, [0xA0, 0xB2, 0xB3, 0x3000, *range(0xFF01, 0xFF5F)]))
 _LIGATURES = [*map(chr, range(0xFB00, 0xFB05)), "\N{NUMERO SIGN}"]
@@ -26,7 +26,7 @@ _FOLDED = reduce(
 )
 _MASKED = reduce(
     lambda text, mask: f"regexp_replace({text}, '{mask[0]}', ' {mask[1]} ', 'g')",
-    [(pattern.replace(r"\d", r"\p{Nd}"), placeholder) for pattern, placeholder in MASKS],
+    [(pattern.replace(r"\d", r"\p{Nd}"), placeholder) for pattern, placeholder in masks()],
     f"lower({_FOLDED})",
 )
 _CLEANED = reduce(lambda text, phrase: f"replace({text}, '{phrase}', ' ')", PORTAL_PHRASES, _MASKED)

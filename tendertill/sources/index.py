@@ -1,16 +1,17 @@
-"""The stored LSH index: one row per notice and band, partitioned by band and sorted by key."""
+"""The stored LSH index: one row per notice and band, beside the settings that gave those rows."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tendertill.errors import SettingsError
+from tendertill.functions.settings import SketchSettings
 from tendertill.operators.joins import matching_rows, never_broadcast
-from tendertill.runtime import run_together
+from tendertill.runtime import local_table, run_together
 from tendertill.schemas import BUCKET, BUCKET_BY_KEY
-from tendertill.sources import storage
+from tendertill.sources.sharded import ShardedTable
 
 _COLUMNS = ("notice_id", *BUCKET)
 _SCHEMA = "notice_id string, bucket_key string, band int"
@@ -27,23 +28,41 @@ class IndexLoad(NamedTuple):
 
 @dataclass(frozen=True)
 class StoredIndex:
-    """An index that only grows. One job may write to it at a time."""
+    """An index that one job at a time may write to.
+
+    Jobs work with the stored settings. One that names ``expected`` settings is refused by an index
+    with others, and gives them to a new one. Each band of a new or replaced index is split into
+    ``shards`` folders; a lookup opens at most one of them per notice, so choose many for an index
+    that is large and searched in small batches.
+    """
 
     spark: SparkSession
     path: str
+    expected: SketchSettings | None = None
+    shards: int = 1
+
+    def settings(self) -> SketchSettings:
+        """The settings with which notices must be sketched for this index."""
+        stored = self._table.settings()
+        settings = SketchSettings(**stored) if stored else self.expected or SketchSettings()
+        if self.expected not in (None, settings):
+            raise SettingsError(f"The index {self.path} was built with other settings.")
+        return settings
 
     def read(self) -> DataFrame:
         """All memberships; none before the first load."""
-        return storage.read_or_empty(self.spark, self.path, _SCHEMA).select(*_COLUMNS)
+        self.settings()
+        return self._table.read().select(*_COLUMNS)
 
     def lookup(self, band: int, bucket_key: str) -> DataFrame:
-        """One bucket's members. Spark opens one band, and in it the pages that span the key."""
-        return self.read().where((F.col("band") == band) & (F.col("bucket_key") == bucket_key))
+        """One bucket's members. Spark lists one folder, and reads the pages that span the key."""
+        wanted = local_table(self.spark, [(band, bucket_key)], "band int, bucket_key string")
+        return self.lookup_all(wanted).where(F.col("bucket_key") == bucket_key)
 
-    def lookup_all(self, memberships: DataFrame, keys: Sequence[str] = BUCKET) -> DataFrame:
-        """The stored rows that share a bucket, or else the given keys, with ``memberships``."""
-        stored = self.read()
-        return matching_rows(stored, memberships, keys) if self._exists() else stored
+    def lookup_all(self, memberships: DataFrame) -> DataFrame:
+        """The stored rows that share a bucket with ``memberships``."""
+        self.settings()
+        return self._table.lookup(memberships).select(*_COLUMNS)
 
     def insert(self, memberships: DataFrame, held: DataFrame | None = None) -> None:
         """Store those of the distinct ``memberships`` that are not stored yet.
@@ -53,10 +72,12 @@ class StoredIndex:
         A caller that has their ``lookup_all`` already passes it as ``held``, to save a scan.
         """
         absent = memberships.select(*_COLUMNS)
-        if held is None:
-            held = self.lookup_all(absent.select("notice_id").distinct(), ["notice_id"])
-        absent = absent.join(never_broadcast(held), [*BUCKET_BY_KEY, "notice_id"], "left_anti")
-        storage.write_partitioned(absent, self.path, ["band"], "append", order=["bucket_key"])
+        if self._table.settings():
+            if held is None:
+                ids = absent.select("notice_id").distinct()
+                held = matching_rows(self.read(), ids, ["notice_id"])
+            absent = absent.join(never_broadcast(held), [*BUCKET_BY_KEY, "notice_id"], "left_anti")
+        self._table.append(absent, self.settings().as_json())
 
     def load(self, memberships: DataFrame) -> IndexLoad:
         """``insert``, counting the rows offered and those stored before and after."""
@@ -65,5 +86,10 @@ class StoredIndex:
         after = self.read().count()
         return IndexLoad(before, offered, after - before, after)
 
-    def _exists(self) -> bool:
-        return storage.exists(self.spark, self.path)
+    def replace(self, memberships: DataFrame, settings: SketchSettings) -> None:
+        """Put rows made with other settings in place of all stored ones."""
+        self._table.replace(memberships.select(*_COLUMNS), settings.as_json())
+
+    @property
+    def _table(self) -> ShardedTable:
+        return ShardedTable(self.spark, self.path, _SCHEMA, "bucket_key", self.shards, ["band"])

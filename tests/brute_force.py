@@ -5,18 +5,18 @@ import unicodedata
 from collections import defaultdict
 from collections.abc import Iterable
 
-from tendertill.functions.text import MASKS, PORTAL_PHRASES
+from tendertill.functions.text import PORTAL_PHRASES, REFERENCE_PREFIXES, masks
 
 
-def masked(title: str | None, body: str | None) -> str:
+def masked(title: str | None, body: str | None, prefixes=REFERENCE_PREFIXES) -> str:
     text = unicodedata.normalize("NFKC", f"{title or ''} {body or ''}").lower()
-    for pattern, placeholder in MASKS:
+    for pattern, placeholder in masks(prefixes):
         text = re.sub(pattern, f" {placeholder} ", text)
     return text
 
 
-def words(title: str | None, body: str | None) -> list[str]:
-    text = masked(title, body)
+def words(title: str | None, body: str | None, prefixes=REFERENCE_PREFIXES) -> list[str]:
+    text = masked(title, body, prefixes)
     for phrase in PORTAL_PHRASES:
         text = text.replace(phrase, " ")
     return re.findall("[a-z0-9]+", text)

@@ -6,7 +6,15 @@ from datetime import datetime
 
 import pytest
 
-from tendertill.operators.notices import clusters, corpus, corrigenda, duplicates, neighbours
+from tendertill.operators.notices import candidate_counts as counting
+from tendertill.operators.notices import (
+    clusters,
+    corpus,
+    corrigenda,
+    duplicates,
+    matching,
+    neighbours,
+)
 from tendertill.queries import duplicates as queries
 from tendertill.queries.streams import stream_duplicate_alerts
 from tendertill.runtime import materialize
@@ -61,6 +69,14 @@ def sample_similar(sample_sets):
 def small_shares(monkeypatch):
     """Make the test's buckets count as hot, so that they are split."""
     monkeypatch.setattr(neighbours, "SEEKERS_PER_SHARE", 64)
+    monkeypatch.setattr(counting, "BLOCK_NOTICES", 32)
+    monkeypatch.setattr(counting, "PROBES_PER_SHARE", 50)
+
+
+def stub_family(spark, size):
+    """Notices that are alike but for their one-word titles."""
+    body = " ".join(f"w{n}" for n in range(150))
+    return spark.range(size).selectExpr("string(id) notice_id", "'t' || id title", f"'{body}' body")
 
 
 @pytest.mark.parametrize("threshold", [0.3, 0.5, 0.7, 1.0])
@@ -82,10 +98,26 @@ def test_split_buckets_give_the_same_neighbours(skewed_sets, small_shares):
 
     packed = neighbours.pack(entries)
     assert_rows(neighbours.neighbour_pairs(packed), [(a, b) for a in expected for b in expected[a]])
-    counts = neighbours.neighbour_counts(packed, skewed_sets.select("notice_id"), {"all": None})
+    counts = counting.candidate_counts(packed, skewed_sets.select("notice_id"), {"all": None})
     assert_rows(counts, [(notice, len(others)) for notice, others in expected.items()])
 
 
+def test_counting_candidates_in_a_family_of_twice_the_size_takes_twice_the_rows(spark, monkeypatch):
+    rows, probe_visits = [], counting.probe_visits
+
+    def measured(*arguments):
+        rows.append(probe_visits(*arguments).count())
+        return probe_visits(*arguments)
+
+    monkeypatch.setattr(counting, "probe_visits", measured)
+    for size in (4000, 8000):
+        family = stub_family(spark, size)
+        gathered = materialize(neighbours.gather(neighbours.bucket_entries(corpus.sketch(family))))
+        counts = counting.candidate_counts(gathered, family.select("notice_id"), {"all": None})
+        assert rows_of(counts, "all") == {(size - 1,): size}
+    assert rows[1] <= 2.5 * rows[0]
+
+
 @pytest.mark.parametrize("crowd_size", [3, 50, clusters.CROWD_SIZE])
 def test_clusters_do_not_depend_on_the_crowd_shortcut(skewed_sets, plain_sets, crowd_size):
     least = brute_force.components(brute_force.similar_pairs(plain_sets))
@@ -141,6 +173,34 @@ def test_new_notices_get_their_best_known_match(spark, tables, sql, sample_simil
         assert match == best or -best_score < 0.8
 
 
+def matches_of(sets, is_new, crowd_size):
+    sketched = materialize(corpus.with_buckets(sets.select("notice_id", "shingles")))
+    new, known = sketched.where(is_new), sketched.where(f"NOT ({is_new})")
+    hits, known_sets = corpus.memberships(known), known.drop("buckets")
+    return sorted(matching.best_matches(new, hits, known_sets, crowd_size=crowd_size).collect())
+
+
+def test_skipping_hopeless_members_of_a_crowd_loses_no_best_match(skewed_sets, plain_sets):
+    in_full, in_crowds = (matches_of(skewed_sets, "notice_id LIKE '%1'", size) for size in (999, 2))
+    assert sum(row.match_id is not None for row in in_full) > 30
+    for plain, (notice, match, score) in zip(in_full, in_crowds, strict=True):
+        assert match is None or score == brute_force.jaccard(plain_sets[notice], plain_sets[match])
+        assert plain.match_id is None or (-score, match) <= (-plain.jaccard, plain.match_id)
+
+
+def test_a_new_stub_is_scored_against_a_few_leaders_of_its_family(spark, monkeypatch):
+    scored = []
+
+    def counted(*arguments):
+        pairs = materialize(duplicates.confirm(*arguments))
+        scored.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(matching, "confirm", counted)
+    matches = matches_of(corpus.shingle_sets(stub_family(spark, 3000)), "notice_id LIKE '2%'", 50)
+    assert {row.match_id for row in matches} == {"0"} and sum(scored) < 5 * len(matches)
+
+
 def test_a_corrigendum_links_to_the_earliest_notice_that_holds_its_rare_wording(spark):
     standard, quoted = "bids must reach this office in time", "lay nine pipes along the old canal"
     notices = make_table(

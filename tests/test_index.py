@@ -226,7 +226,5 @@ def test_a_load_that_stopped_between_bands_is_completed(spark, tmp_path):
 
     key = memberships.where("band = 7").first().bucket_key
     assert_rows(stored.lookup(7, key), [("N1", 7, key)])
-    assert re.search(
-        r"PartitionFilters: \[.*= 7\)\], PushedFilters: \[.*EqualTo",
-        final_plan(stored.lookup(7, key)),
-    )
+    assert len(stored.lookup(7, key).inputFiles()) == 1
+    assert re.search(r"PushedFilters: \[.*EqualTo", final_plan(stored.lookup(7, key)))

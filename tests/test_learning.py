@@ -1,14 +1,15 @@
 """The learned models on held-out data, and the studies' handling of bad pairs."""
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from tendertill.errors import RejectedInputError
-from tendertill.operators.notices import boilerplate
+from tendertill.operators.notices import boilerplate, labels
 from tendertill.plans import studies
-from tendertill.plans.tenders import train_pair_classifier
+from tendertill.plans.tenders import resolve_tenders, train_pair_classifier
 from tendertill.queries.duplicates import boilerplate_stripping_effect
 from tendertill.queries.inputs import all_notices, all_pairs
 from tendertill.queries.similarity import TEST_FROM, learn_pair_classifier
@@ -42,6 +43,32 @@ def test_the_classifier_beats_the_threshold_on_later_verdicts(spark, tables, sam
     )
 
 
+def test_resolved_tenders_beat_the_threshold_on_verdicts_they_never_saw(
+    spark, tables, sample_sets, tmp_path
+):
+    notices, pairs = all_notices(spark, tables), all_pairs(spark, tables)
+    is_test = labels.is_test(TEST_FROM)
+    stored = resolve_tenders(notices, pairs, TEST_FROM, str(tmp_path))
+    mapping = rows_of(stored["notice_tenders"])
+    tender = {notice: tender_id for notice, tender_id, _ in mapping}
+    sizes = Counter(tender.values())
+    assert mapping == Counter((n, tender[n], sizes[tender[n]]) for n in sample_sets)
+    assert all(tender[named] == named <= notice for notice, named in tender.items())
+
+    outcomes = Counter(
+        (label == "same", tender[a] == tender[b], jaccard(sample_sets[a], sample_sets[b]) >= 0.5)
+        for a, b, label, *_ in labels.decided(pairs.where(is_test)).collect()
+        if a in tender and b in tender
+    )
+    wrong = Counter(same for same, joined, _ in outcomes.elements() if same != joined)
+    assert_rows(stored["test_errors"], [(outcomes.total(), wrong[False], wrong[True])])
+    assert wrong.total() <= sum(same != alike for same, _, alike in outcomes.elements()) / 2
+    assert outcomes[False, False, True] >= 1.5 * outcomes[False, True, True]
+
+    again = resolve_tenders(notices, pairs.where(~is_test), TEST_FROM, str(tmp_path))
+    assert rows_of(again["notice_tenders"]) == mapping
+
+
 @pytest.mark.parametrize("training_labels", [[], ["same"], ["different"]])
 def test_the_classifier_copes_with_bare_notices_and_little_to_learn(
     spark, tmp_path, training_labels

@@ -6,6 +6,7 @@ from datetime import datetime, timezone
 import pytest
 
 from tendertill.errors import RepeatedIdError
+from tendertill.functions.settings import SketchSettings
 from tendertill.operators.notices import corpus
 from tendertill.queries.similarity import shingle_notices
 from tendertill.sources.corpus import read_notices, write_notices
@@ -35,6 +36,26 @@ def jumbles():
     return [(None, None), ("one two", "three four"), *((None, body) for body in bodies)]
 
 
+def test_each_mask_on_a_hand_written_match_and_a_near_miss(spark):
+    cases = {
+        "NPAS/24-7a xnpas/24": "REFNUM xnpas/24",
+        "spc-1/b spc 1": "REFNUM spc 1",
+        "PWD/Div-3/9 pwd_3": "REFNUM pwd_3",
+        "mc-77 emc-77": "REFNUM emc-77",
+        "TN/5 tn/": "REFNUM tn/",
+        "Ref-x. refx-1": "REFNUM . refx-1",
+        "Rs. 1,20,000.50/- INR5 rupees 9 rs. x": "MONEY MONEY MONEY rs. x",
+        "2.5 cr 3crores 1 lakh 4 crates": "MONEY MONEY MONEY 4 crates",
+        "3-2-24; 03.02.2024; 3/2/4": "DATE ; DATE ; 3/2/4",
+        "2024/2/03; 2024-02": "DATE ; 2024-02",
+        "3 February 2024; 3 of 2024": "DATE ; 3 of 2024",
+        "Feb 3, 2024; may 30 24; on 3, 2024": "DATE ; DATE ; on 3, 2024",
+    }
+    masked = corpus.mask(notices_of(spark, [(None, text) for text in cases])).collect()
+    found = [" ".join(text.split()) for _, text in sorted(masked, key=lambda row: int(row[0]))]
+    assert found == list(cases.values())
+
+
 def test_portal_spellings_normalize_alike(spark):
     texts = [
         ("Road ﬁx", "No. NPAS/24/7, worth Rs. 1,20,000/- by 03-02-2024."),
@@ -56,7 +77,8 @@ def test_masks_follow_pythons_unicode_rules(spark, jumbles):
 @pytest.mark.parametrize("length", [1, 3, 5])
 def test_hashed_sets_overlap_exactly_like_the_shingles(spark, jumbles, length):
     texts = [*jumbles[:300], (None, " ".join(f"w{n % 30_000}" for n in range(50_000)))]
-    hashed = dict(corpus.shingle_sets(notices_of(spark, texts), length=length).collect())
+    settings = SketchSettings(shingle_words=length)
+    hashed = dict(corpus.shingle_sets(notices_of(spark, texts), settings=settings).collect())
     shingles = [brute_force.shingles(title, body, length) for title, body in texts]
     assert [len(hashed[str(n)]) for n in range(len(texts))] == list(map(len, shingles))
     assert len(set().union(*hashed.values())) == len(set().union(*shingles))
