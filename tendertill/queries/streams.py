@@ -11,6 +11,9 @@ from tendertill.sources.tables import read_tables
 from tendertill.streaming import ingest, notices, revenue
 from tendertill.streaming.control import replay
 
+# Each batch of a replay brings a third of all notices, so finer shards would spare it no reading.
+_BACKFILL_SHARDS = 1
+
 
 def stream_till_ingest(spark: SparkSession, tables: str) -> DataFrame:
     """The lake after the exports have streamed in, in the order they were received."""
@@ -35,7 +38,7 @@ def stream_dashboard_revenue(
     folder, masters = scratch_folder(spark, "warehouse"), product_masters(spark, tables)
     job = partial(revenue.track_dashboard, masters=masters, year=year, folder=folder)
     replay(job, read_tables(spark, tables, "lake_lines"))
-    return revenue.dashboard_table(spark, folder).read()
+    return revenue.dashboard_table(spark, folder).read().drop("exact_revenue")
 
 
 def stream_bill_totals(spark: SparkSession, tables: str) -> DataFrame:
@@ -58,7 +61,7 @@ def stream_finance_reconciliation(
 def stream_lsh_index(spark: SparkSession, tables: str) -> DataFrame:
     """The index and its bucket sizes after the notices have streamed in, as published."""
     folder = scratch_folder(spark, "index")
-    job = partial(notices.track_index, folder=folder)
+    job = partial(notices.track_index, folder=folder, shards=_BACKFILL_SHARDS)
     replay(job, read_tables(spark, tables, "notices"), arrived_at="published_at")
     return notices.sized_memberships(spark, folder)
 
@@ -66,6 +69,6 @@ def stream_lsh_index(spark: SparkSession, tables: str) -> DataFrame:
 def stream_duplicate_alerts(spark: SparkSession, tables: str) -> DataFrame:
     """The near-duplicate pairs reported while the notices streamed in, as published."""
     folder = scratch_folder(spark, "alerts")
-    job = partial(notices.track_duplicates, folder=folder)
+    job = partial(notices.track_duplicates, folder=folder, shards=_BACKFILL_SHARDS)
     replay(job, read_tables(spark, tables, "notices"), arrived_at="published_at")
     return notices.alerts(spark, folder).drop("batch")

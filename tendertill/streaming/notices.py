@@ -9,23 +9,31 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tendertill.operators.joins import absent_rows, lookup_table, matching_rows
+from tendertill.errors import SettingsError
+from tendertill.functions.settings import SketchSettings
+from tendertill.operators.joins import lookup_table, never_broadcast
 from tendertill.operators.notices import buckets, corpus, duplicates
 from tendertill.operators.notices.neighbours import index_entries
 from tendertill.runtime import materialize, run_together, spread_by
 from tendertill.schemas import BUCKET, BUCKET_BY_KEY
 from tendertill.sources import storage
 from tendertill.sources.index import StoredIndex
-from tendertill.streaming.control import Queries, start
+from tendertill.sources.sharded import ShardedTable
+from tendertill.streaming.control import Queries, for_each_batch, start
 from tendertill.streaming.keyed_table import KeyedTable
 
+# A batch opens at most one shard per notice and band, so there should be more than it has notices.
+SHARDS = 16
+
 _SETS = "notice_id string, shingles array<bigint>, batch bigint"
 _ALERTS = "notice_id_a string, notice_id_b string, jaccard double, batch bigint"
 
 
-def stored_index(spark: SparkSession, folder: str) -> StoredIndex:
+def stored_index(
+    spark: SparkSession, folder: str, settings: SketchSettings | None = None, shards: int = SHARDS
+) -> StoredIndex:
     """The index that either job keeps in its folder."""
-    return StoredIndex(spark, f"{folder}/index")
+    return StoredIndex(spark, f"{folder}/index", settings, shards)
 
 
 def size_table(spark: SparkSession, folder: str) -> KeyedTable:
@@ -47,10 +55,17 @@ def alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def track_index(
-    notices: DataFrame, folder: str, cap: int = buckets.BUCKET_CAP, every: str | None = None
+    notices: DataFrame,
+    folder: str,
+    cap: int = buckets.BUCKET_CAP,
+    every: str | None = None,
+    settings: SketchSettings | None = None,
+    shards: int = SHARDS,
 ) -> Queries:
-    """Add arriving notices to the index and keep the sizes of their buckets current."""
-    writer = notices.writeStream.foreachBatch(partial(_index_batch, folder, cap))
+    """Add arriving notices to the ``stored_index`` and keep the sizes of their buckets current."""
+    index = stored_index(notices.sparkSession, folder, settings, shards)
+    index.settings()
+    writer = for_each_batch(notices, partial(_index_batch, folder, index, cap))
     return start(writer, size_table(notices.sparkSession, folder).checkpoint, every)
 
 
@@ -59,17 +74,25 @@ def track_duplicates(
     folder: str,
     threshold: float = duplicates.SIMILARITY_THRESHOLD,
     every: str | None = None,
+    settings: SketchSettings | None = None,
+    shards: int = SHARDS,
 ) -> Queries:
     """Report each near-duplicate pair once, in the batch that brings its second notice."""
-    writer = notices.writeStream.foreachBatch(partial(_alert_batch, folder, threshold))
+    index = stored_index(notices.sparkSession, folder, settings, shards)
+    sets = ShardedTable(notices.sparkSession, f"{folder}/shingles", _SETS, "notice_id", shards)
+    if sets.settings() not in (None, index.settings().as_json()):
+        raise SettingsError(f"The index in {folder} was rebuilt; track duplicates in a new folder.")
+    writer = for_each_batch(notices, partial(_alert_batch, folder, index, sets, threshold))
     return start(writer, f"{folder}/alerts/_checkpoint", every)
 
 
-def _index_batch(folder: str, cap: int, notices: DataFrame, batch_id: int) -> None:
+def _index_batch(
+    folder: str, index: StoredIndex, cap: int, notices: DataFrame, batch_id: int
+) -> None:
     """Sizes are recounted from the members and not incremented, so a replay cannot double them."""
     spark = notices.sparkSession
-    index = stored_index(spark, folder)
-    arrived = corpus.memberships(materialize(corpus.sketch(_one_per_id(notices)).drop("shingles")))
+    sketched = corpus.sketch(_one_per_id(notices), settings=index.settings())
+    arrived = corpus.memberships(materialize(sketched.drop("shingles")))
     hits = materialize(index.lookup_all(arrived))
     sizes = buckets.bucket_sizes(arrived.union(hits).distinct()).select(
         *BUCKET, F.col("size").alias("bucket_size"), (F.col("size") > cap).alias("over_cap")
@@ -81,32 +104,36 @@ def _index_batch(folder: str, cap: int, notices: DataFrame, batch_id: int) -> No
     )
 
 
-def _alert_batch(folder: str, threshold: float, notices: DataFrame, batch_id: int) -> None:
+def _alert_batch(
+    folder: str,
+    index: StoredIndex,
+    stored_sets: ShardedTable,
+    threshold: float,
+    notices: DataFrame,
+    batch_id: int,
+) -> None:
     """Match the batch with itself and with earlier ones. An id that was seen before is ignored."""
-    spark = notices.sparkSession
-    index = stored_index(spark, folder)
-    stored_sets = storage.read_or_empty(spark, f"{folder}/shingles", _SETS)
-    earlier_sets = stored_sets.where(F.col("batch") < batch_id).drop("batch")
-
-    unseen = _one_per_id(absent_rows(notices, earlier_sets, ["notice_id"]))
-    sketched = materialize(corpus.sketch(unseen))
+    settings, is_earlier = index.settings(), F.col("batch") < batch_id
+    seen = never_broadcast(materialize(stored_sets.lookup(notices).drop("shingles")))
+    unseen = _one_per_id(notices).join(seen.where(is_earlier), "notice_id", "left_anti")
+    sketched = materialize(corpus.sketch(unseen, settings=settings))
     arrived, arrived_sets = corpus.memberships(sketched), sketched.select("notice_id", "shingles")
     hits = materialize(index.lookup_all(arrived))
+    earlier_sets = stored_sets.lookup(hits).where(is_earlier).drop("batch")
 
     def report() -> None:
         # In a replayed batch, the hits can include that batch's own notices.
         earlier = hits.join(sketched.select("notice_id"), "notice_id", "left_anti")
         entries = index_entries(arrived).union(index_entries(earlier, seeks=False))
-        sets = arrived_sets.union(matching_rows(earlier_sets, hits, ["notice_id"]))
-        pairs = duplicates.in_id_order(duplicates.confirm(entries, sets, threshold))
-        storage.publish(pairs, f"{folder}/alerts/batch={batch_id}")
+        pairs = duplicates.confirm(entries, arrived_sets.union(earlier_sets), threshold)
+        storage.publish(duplicates.in_id_order(pairs), f"{folder}/alerts/batch={batch_id}")
 
-    run_together(
-        spark,
-        report,
-        lambda: index.insert(arrived, held=hits),
-        lambda: storage.publish(arrived_sets, f"{folder}/shingles/batch={batch_id}"),
-    )
+    def keep_sets() -> None:
+        absent = arrived_sets.join(seen, "notice_id", "left_anti")
+        dated = absent.withColumn("batch", F.lit(batch_id).cast("bigint"))
+        stored_sets.append(dated, settings.as_json())
+
+    run_together(notices.sparkSession, report, keep_sets, lambda: index.insert(arrived, held=hits))
 
 
 def _one_per_id(notices: DataFrame) -> DataFrame:

@@ -6,20 +6,19 @@ and rounding applies only to what is written out.
 """
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tendertill.functions.amounts import money
 from tendertill.functions.dates import Period, year_and_month
 from tendertill.operators.sales import bills, reconciliation, revenue, star
 from tendertill.operators.sales.masters import Masters
-from tendertill.runtime import cores, settings
-from tendertill.streaming.control import Queries, start
+from tendertill.runtime import settings
+from tendertill.streaming.control import Queries, for_each_batch, start
 from tendertill.streaming.keyed_table import KeyedTable
 
-# Totals by store, day or month stay few however many lines there are, and are summed in every task
-# before the shuffle. More state partitions would only add a checkpoint file each to every batch.
-_SMALL_STATE = {"spark.sql.shuffle.partitions": 2}
-
 # Every bill stays in the state for good, so that state belongs on disk and not on the heap.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -35,7 +34,7 @@ def daily_table(spark: SparkSession, folder: str) -> KeyedTable:
 
 
 def dashboard_table(spark: SparkSession, folder: str) -> KeyedTable:
-    """The table that ``track_dashboard`` keeps."""
+    """The table that ``track_dashboard`` keeps, with the ``exact_revenue`` behind each figure."""
     return KeyedTable(spark, f"{folder}/dashboard_revenue", star.DASHBOARD_DIMENSIONS)
 
 
@@ -62,6 +61,8 @@ def track_dashboard(
     """Append the year's lines to ``fact_sales`` and keep the dashboard's cells current.
 
     The facts are partitioned by month alone; by store too, every batch would shed tiny files.
+    Neither query holds state in Spark, which leaves adaptive execution free to size their joins
+    to the products and to split the hot codes.
     """
     lines = Period.year(year).of(lines)
     fact_writer = (
@@ -71,10 +72,11 @@ def track_dashboard(
         .format("parquet")
         .option("path", f"{folder}/fact_sales")
     )
-    cells = star.dashboard(star.categorize(lines, masters))
+    table = dashboard_table(lines.sparkSession, folder)
+    cell_writer = for_each_batch(lines, partial(_add_to_dashboard, masters, table))
     return [
         *start(fact_writer, f"{folder}/fact_sales/_checkpoint", every),
-        *_upsert_changes(cells, dashboard_table(lines.sparkSession, folder), every),
+        *start(cell_writer, table.checkpoint, every),
     ]
 
 
@@ -83,12 +85,14 @@ def track_bills(
 ) -> Queries:
     """Keep each bill's totals and settlement status current, however scattered its lines.
 
-    The first start fixes the number of ``state_partitions``, by default at one per core.
+    The first start fixes the number of ``state_partitions``, by default at the session's shuffle
+    partitions.
     """
     spark = lines.sparkSession
     totals = bills.bill_totals(lines).drop("business_date", "difference")
-    state = {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": state_partitions or cores(spark)}
-    return _upsert_changes(totals, bill_table(spark, folder), every, state)
+    layout = {"spark.sql.shuffle.partitions": state_partitions} if state_partitions else {}
+    with settings(spark, _STATE_ON_DISK | layout):
+        return _upsert_changes(totals, bill_table(spark, folder), every)
 
 
 def track_reconciliation(
@@ -105,9 +109,20 @@ def track_reconciliation(
     return _upsert_changes(months, reconciliation_table(lines.sparkSession, folder), every)
 
 
-def _upsert_changes(
-    aggregate: DataFrame, table: KeyedTable, every: str | None, state: Mapping = _SMALL_STATE
-) -> Queries:
+def _add_to_dashboard(masters: Masters, table: KeyedTable, lines: DataFrame, batch_id: int) -> None:
+    """Add a batch to the totals that the batch before it left, so a replay cannot double it."""
+    cells = star.dashboard_cells(star.categorize(lines, masters))
+    added = cells.withColumnRenamed("revenue", "exact_revenue")
+    totals = (
+        added.withColumn("is_new", F.lit(True))
+        .unionByName(table.read_before(batch_id, like=added), allowMissingColumns=True)
+        .groupBy(*table.keys)
+        .agg(F.sum("exact_revenue").alias("exact_revenue"), F.bool_or("is_new").alias("changed"))
+    )
+    rounded = money(F.col("exact_revenue")).alias("revenue")
+    table.upsert(totals.where("changed").select(*table.keys, rounded, "exact_revenue"), batch_id)
+
+
+def _upsert_changes(aggregate: DataFrame, table: KeyedTable, every: str | None) -> Queries:
     writer = aggregate.writeStream.outputMode("update").foreachBatch(table.upsert)
-    with settings(aggregate.sparkSession, state):
-        return start(writer, table.checkpoint, every)
+    return start(writer, table.checkpoint, every)

@@ -1,9 +1,15 @@
 """Streaming jobs under late data, and when they are killed in the middle of a batch."""
 
+import re
 from functools import partial
+from pathlib import Path
 
 import pytest
 
+from tendertill.errors import SettingsError
+from tendertill.functions.settings import SketchSettings
+from tendertill.operators import joins
+from tendertill.plans.ingest import rivals
 from tendertill.runtime import local_table
 from tendertill.schemas import TABLES
 from tendertill.sources import partitions, storage
@@ -16,10 +22,12 @@ from tests.support import (
     assert_rows,
     data_files,
     export_text,
+    final_plan,
     make_folder,
     make_masters,
     make_table,
     rows_of,
+    scanned_rows,
     stopping,
 )
 
@@ -109,6 +117,42 @@ def test_facts_and_dashboard_stay_in_step_across_a_stop(spark, arrive, folder):
     )
 
 
+def test_the_dashboard_joins_large_masters_with_all_of_the_sessions_tasks(
+    spark, arrive, folder, monkeypatch
+):
+    plans = []
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(KeyedTable, "upsert", lambda _, cells, __: plans.append(final_plan(cells)))
+    await_all(revenue.track_dashboard(arrive("lake_lines", {}), make_masters(spark), 2024, folder))
+    [plan] = plans
+    assert "AdaptiveSparkPlan" in plan and "SortMergeJoin" in plan
+    tasks = set(re.findall(r"hashpartitioning\(.*?, (\d+)\), ENSURE", plan))
+    assert tasks == {spark.conf.get("spark.sql.shuffle.partitions")}
+
+
+def test_a_batch_of_exports_reads_only_the_stored_bills_near_its_own(spark, folder):
+    history = [
+        {"store_id": store, "business_date": f"2024-{month:02d}-01", "bill_no": f"{month:02d}-{n}"}
+        for store in ("S01", "S02")
+        for month in range(1, 13)
+        for n in range(10)
+    ]
+    create_lake(make_table(spark, "lake_lines", *history), folder)
+    resend = make_table(spark, "lake_lines", {"business_date": "2024-12-01", "bill_no": "03-4"})
+    stored = rivals(resend, folder)
+    assert scanned_rows(stored) == 10
+    assert_rows(stored.select("store_id", "month"), [("S01", 3)])
+
+
+def test_a_watch_loads_each_file_once_unless_it_grows(spark, tmp_path, folder):
+    lines = [("A", 1, 1), ("A", 2, 1)]
+    for written in (1, 1, 2):
+        texts = {"SALES_S01_20240101.csv": export_text(*lines[:written])}
+        await_all(ingest.watch_folder(spark, make_folder(tmp_path / "in", texts), folder))
+        assert read_lake(spark, folder).count() == written
+    assert storage.child_names(spark, f"{folder}/_rejected_by_batch") == ["batch=0", "batch=2"]
+
+
 def test_a_month_appears_with_its_second_side_and_a_match_can_be_withdrawn(spark, arrive, folder):
     posting = {"month_name": "january", "finance_revenue": "10"}
     steps = [([], [posting], []), ([{}], [], [("MATCH",)]), ([{}], [], [("INVESTIGATE PIPELINE",)])]
@@ -146,3 +190,38 @@ def test_each_pair_is_reported_once_by_the_batch_that_completes_it(
         notices.alerts(spark, folder),
         [("B", "C", 1.0, 0), *((a, b, 1.0, 1) for a, b in ("AB", "AC", "AD", "BD", "CD"))],
     )
+
+
+def test_a_small_batch_reads_a_small_part_of_the_store_and_leaves_no_checkpoint(
+    spark, arrive, folder, monkeypatch
+):
+    others = ({"notice_id": f"N{n}", "body": f"notice {n} of many others"} for n in range(200))
+    await_all(notices.track_duplicates(arrive("notices", *copies("A"), *others), folder, shards=8))
+    stored = {path for name in ("index", "shingles") for path in data_files(Path(folder, name))}
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    checkpoints, listed, read_folders = set(shared.glob("*/rdd-*")), set(), storage.read_folders
+
+    def listing(*arguments):
+        scan = read_folders(*arguments)
+        listed.update(scan.inputFiles())
+        return scan
+
+    monkeypatch.setattr(storage, "read_folders", listing)
+    await_all(notices.track_duplicates(arrive("notices", *copies("B")), folder))
+    assert_rows(notices.alerts(spark, folder), [("A", "B", 1.0, 1)])
+    assert 0 < len(listed) < len(stored) / 7
+    assert set(shared.glob("*/rdd-*")) <= checkpoints
+
+
+def test_a_stream_keeps_to_the_settings_of_its_index(spark, arrive, folder):
+    def short(notice_id):
+        return arrive("notices", {"notice_id": notice_id, "body": "two words"})
+
+    word_pairs = SketchSettings(shingle_words=2)
+    await_all(notices.track_duplicates(short("A"), folder, settings=word_pairs))
+    arrivals = short("B")
+    for job in (notices.track_duplicates, notices.track_index):
+        with pytest.raises(SettingsError):
+            job(arrivals, folder, settings=SketchSettings())
+    await_all(notices.track_duplicates(arrivals, folder))
+    assert_rows(notices.alerts(spark, folder), [("A", "B", 1.0, 1)])
