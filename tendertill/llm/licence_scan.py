@@ -47,7 +47,7 @@ _TOLERANCE = 1e-9
 
 
 class Passage(NamedTuple):
-    """A text's bigrams ``first`` to ``last``, of which ``common`` distinct ones are a template's."""
+    """A text's bigrams ``first`` to ``last``, with ``common`` distinct ones in a template."""
 
     template: int
     first: int
@@ -90,7 +90,6 @@ class LicenceMatcher:
         sequences = [self._bigrams(_words(pa.array([text]))[0]) for _, text in templates]
         if not all(map(len, sequences)):
             raise ValueError("Every template needs at least two words.")
-        self._lengths = [len(sequence) for sequence in sequences]
         self._sets = [np.unique(sequence) for sequence in sequences]
         self._sizes = np.array([len(bigrams) for bigrams in self._sets])
         entries = np.concatenate(self._sets)
@@ -140,14 +139,11 @@ class LicenceMatcher:
 
     def _passages(self, bigrams: np.ndarray, template: int) -> Iterator[Passage]:
         """For each bigram at which a match can start, the most similar passage from there."""
-        size, reach = self._sizes[template], int(self._lengths[template] / self._ratio)
-        is_common = np.isin(bigrams, self._sets[template])
-        starts = np.flatnonzero(is_common)
-        in_reach = np.searchsorted(starts, starts + reach) - np.arange(len(starts))
-        previous = _previous_occurrences(bigrams)
-        for first in starts[in_reach >= self._ratio * size]:
-            is_new = previous[first : first + reach] < first
-            common = np.cumsum(is_new & is_common[first : first + reach])
+        size, is_common = self._sizes[template], np.isin(bigrams, self._sets[template])
+        previous, most = _previous_occurrences(bigrams), int(size / self._ratio)
+        for first in np.flatnonzero(is_common):
+            is_new = previous[first : _search_end(previous, first, most)] < first
+            common = np.cumsum(is_new & is_common[first : first + len(is_new)])
             dice = 2 * common / (np.cumsum(is_new) + size)
             best = dice.argmax()
             if dice[best] >= self._min_dice:
@@ -168,6 +164,20 @@ def _previous_occurrences(values: np.ndarray) -> np.ndarray:
     return previous
 
 
+def _search_end(previous: np.ndarray, first: int, most: int) -> int:
+    """Where passages from ``first`` have more than ``most`` distinct bigrams.
+
+    The search also ends once the first bigram recurs, as a later start then gives the same set.
+    """
+    end = first + most + 1
+    while end < len(previous):
+        earlier = previous[first:end]
+        if np.count_nonzero(earlier < first) > most or first in earlier:
+            break
+        end += end - first
+    return end
+
+
 def _without_overlaps(passages: list[Passage]) -> list[Passage]:
     chosen, taken = [], set()
     for passage in sorted(passages, key=lambda passage: -passage.common * passage.dice):
