@@ -1,8 +1,8 @@
 """Identify languages with hyperdimensional profiles (Joshi, Halseth and Kanerva, 2016).
 
-Every letter has a random vector of +1 and -1. A trigram binds its letters: their vectors are rotated
-by their places and multiplied. A text bundles its trigrams by adding their vectors, a language
-bundles its texts, and a text is given the language whose prototype is nearest by cosine.
+Every letter has a random vector of +1 and -1. A trigram binds its letters: their vectors are
+rotated by their places and multiplied. A text bundles its trigrams by adding their vectors, a
+language bundles its texts, and a text gets the language whose prototype is nearest by cosine.
 """
 
 from collections.abc import Iterator

@@ -38,7 +38,7 @@ class RandomnessModel:
 def train_randomness_model(samples: DataFrame) -> RandomnessModel:
     """Fit both chains on all rows of ``samples``: a ``string`` and whether it ``is_random``.
 
-    Rows with a null are passed over. A chain without samples takes all characters as equally likely.
+    Rows with a null are passed over. A chain without samples favours no character.
     """
     steps = samples.select("is_random", F.explode(_transitions(F.col("string"))).alias("step"))
     counts = steps.groupBy("is_random", "step").count().collect()

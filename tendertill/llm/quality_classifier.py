@@ -1,4 +1,4 @@
-"""Score the quality of documents with a byte-level convolutional network trained on their labels."""
+"""Score the quality of documents with a byte-level convolutional network trained on labels."""
 
 from collections.abc import Sequence
 
@@ -68,7 +68,8 @@ def fit_network(texts: Sequence[bytes], labels: np.ndarray, steps: int, seed: in
     means, squares = ([np.zeros(weights.shape) for weights in network] for _ in range(2))
 
     for step in range(1, steps + 1) if len(bad) and len(good) else ():
-        batch = np.concatenate([random.choice(of, _EXAMPLES_PER_LABEL_AND_STEP) for of in (bad, good)])
+        halves = [random.choice(group, _EXAMPLES_PER_LABEL_AND_STEP) for group in (bad, good)]
+        batch = np.concatenate(halves)
         slopes = network.gradient([texts[i] for i in batch], labels[batch])
         rate = _LEARNING_RATE * (1 - (step - 1) / steps)
         for weights, slope, mean, square in zip(network, slopes, means, squares):

@@ -1,9 +1,10 @@
 """Exact top-k search by inner product over an impact-ordered index of integer vectors.
 
-The index is cut into shards of bounded size. Within one, a segment lists the vectors whose component
-in some dimension rounds to the same impact. A query reads segments score-at-a-time (Anh and Moffat,
-2006), from the largest contribution down. It stops only when bounds on the unread segments and on
-the rounding prove that all but a few vectors are out of reach, and scores those few exactly.
+The index is cut into shards of bounded size. Within one, a segment lists the vectors whose
+component in some dimension rounds to the same impact. A query reads segments score-at-a-time (Anh
+and Moffat, 2006), from the largest contribution down. It stops only when bounds on the unread
+segments and on the rounding prove that all but a few vectors are out of reach, and then scores
+those few exactly.
 """
 
 import math
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tendertill.llm.characters import run_starts
-from tendertill.runtime import cores, materialize, ship_by_value
+from tendertill.runtime import materialize, ship_by_value, shuffle_tasks
 
 ship_by_value(__name__)
 
@@ -69,8 +70,7 @@ def top_inner_products(
     """
     dealt, blocks = _deal(queries, block_queries, "block")
     shards = (index.agg(F.max("shard")).first()[0] or 0) + 1
-    spark = index.sparkSession
-    tasks = max(cores(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    tasks = shuffle_tasks(index.sparkSession)
 
     def by_tile(side: DataFrame, name: str, count: int):
         copies = side.withColumn(name, F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
@@ -97,7 +97,7 @@ class ImpactShard:
         members = postings.flatten().to_numpy().astype(np.intp)
         self._postings = np.split(members, np.cumsum(self._sizes))
 
-    def top(self, query: np.ndarray, own_id: int, k: int) -> Iterator[tuple[int, int]]:
+    def best(self, query: np.ndarray, own_id: int, k: int) -> Iterator[tuple[int, int]]:
         """The ``k`` best ``(vec_id, score)`` of this shard."""
         width = self._vectors.shape[1]
         query = np.pad(query[:width], (0, max(width - len(query), 0)))
@@ -181,7 +181,7 @@ def _search_tile(shard: pa.Table, block: pa.Table, k: int) -> pa.Table:
     if len(shard) and len(block) and k > 0:
         opened, queries = ImpactShard(shard), _matrix(block["vector"].combine_chunks())
         for query_id, query in zip(block["vec_id"].to_pylist(), queries):
-            hits += [(query_id, *hit) for hit in opened.top(query, query_id, k)]
+            hits += [(query_id, *hit) for hit in opened.best(query, query_id, k)]
     columns = np.array(hits, np.int64).reshape(-1, 3).T
     return pa.table(list(columns), names=["query_id", "vec_id", "score"])
 
