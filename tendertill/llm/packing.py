@@ -79,11 +79,15 @@ def pack_documents(
     corpus_bytes = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
     pools = math.ceil(corpus_bytes / pool_bytes)
 
-    id_type = vocabulary.id_type()
-    pieces = texts.mapInArrow(
-        lambda batches: _cut_documents(batches, vocabulary, tiers[-1], id_type), _DEALT
-    )
-    dealt = pieces.withColumn("draw", F.xxhash64("*"))
+    # A Python worker keeps a broadcast value from task to task, and so the encoder put in it.
+    id_type, per_worker = vocabulary.id_type(), docs.sparkSession.sparkContext.broadcast({})
+
+    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not per_worker.value:
+            per_worker.value["encoder"] = Encoder(vocabulary)
+        return _cut_documents(batches, per_worker.value["encoder"], tiers[-1], id_type)
+
+    dealt = texts.mapInArrow(tokenize, _DEALT).withColumn("draw", F.xxhash64("*"))
     return (
         dealt.withColumn("pool", F.pmod("draw", F.lit(pools)))
         .groupBy("pool")
@@ -92,7 +96,7 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
-    """One row per sequence with its unpadded ``ids``, and its pieces' ``doc_ids`` and ``lengths``."""
+    """One row per sequence with its unpadded ``ids`` and its ``doc_ids`` and ``lengths``."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     grouped = pieces.groupBy("sequence_id", "tier", "step_id").agg(parts.alias("parts"))
     ids = F.aggregate("parts.ids", F.lit(b""), lambda joined, more: F.concat(joined, more))
@@ -174,14 +178,14 @@ def _tokens(sequence: list[Piece]) -> int:
 
 
 def _cut_documents(
-    batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, longest: int, id_type: np.dtype
+    batches: Iterator[pa.RecordBatch], encoder: Encoder, longest: int, id_type: np.dtype
 ) -> Iterator[pa.RecordBatch]:
     """Tokenize, cut what no tier holds, and number a task's repeated rows to deal them apart."""
-    encoder, seen = None, Counter()
+    seen = Counter()
     numbers = [(name, pa.int64()) for name in ("doc_id", "start", "doc_tokens", "repeat")]
     layout = pa.struct([*numbers, ("ids", pa.binary())])
     for batch in batches:
-        encoder, pieces = encoder or Encoder(vocabulary), []
+        pieces = []
         for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"])):
             identity = doc_id, crc32(ids)
             seen[identity] += 1

@@ -1,5 +1,6 @@
 """Turn batches of texts into token ids with a stored vocabulary of the ``tokenizers`` library."""
 
+import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 from pathlib import Path
@@ -9,13 +10,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import AddedToken, Tokenizer
 
-from tendertill.llm.characters import offsets, slices
+from tendertill.llm.characters import slices
 from tendertill.runtime import ship_by_value
 
 ship_by_value(__name__)
 
-# Each distinct word in this much text is encoded once.
-_BYTES_PER_DICTIONARY = 48 * 2**20
+# Words are looked up once for every so much text.
+_BYTES_PER_LOOKUP = 4 * 2**20
+# An encoder keeps this much of the first words it meets, and so all common ones, with their ids.
+_REMEMBERED_BYTES = 32 * 2**20
 # The library's cost per call exceeds its cost per word, so words are passed in strings of many.
 _WORDS_PER_CALL = 256
 
@@ -44,10 +47,13 @@ class Vocabulary:
 
 
 class Encoder:
-    """A vocabulary made ready for use in one task."""
+    """A vocabulary made ready for use in one process."""
 
     def __init__(self, vocabulary: Vocabulary):
+        # Spark gives a task one core, so the library's own threads would only compete for it.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._vocabulary = vocabulary
+        self._known = pa.schema({"word": pa.string(), "ids": pa.list_(pa.uint32())}).empty_table()
         self._tokenizer = Tokenizer.from_str(vocabulary.definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -58,27 +64,38 @@ class Encoder:
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each non-null text, followed by the end id."""
         if self._vocabulary.ignores_spacing:
-            portions = slices(texts, _BYTES_PER_DICTIONARY, len(texts))
+            portions = slices(texts, _BYTES_PER_LOOKUP, len(texts))
             encoded = (ids for portion in portions for ids in self._word_by_word(portion))
         else:
             encoded = (self._ids(text.as_py()) for text in texts)
         return (np.append(ids, np.uint32(self._vocabulary.end_id)) for ids in encoded)
 
-    def _word_by_word(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        words = pa.chunked_array([pc.ascii_split_whitespace(part) for part in slices(texts)])
-        bounds = offsets(pc.list_value_length(words).to_numpy())
-        words = pc.list_flatten(words).dictionary_encode()
-        word_ids = self._ids_of_words(words.chunks[-1].dictionary)
-        words = pa.concat_arrays([chunk.indices for chunk in words.chunks])
-        for start, stop in zip(bounds, bounds[1:]):
-            yield word_ids.take(words[start:stop]).values.to_numpy()
+    def _word_by_word(self, texts: pa.Array) -> list[np.ndarray]:
+        split = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        words = split.flatten().dictionary_encode()
+        ids = self._look_up(words.dictionary).take(words.indices)
+        bounds = ids.offsets.to_numpy()[split.offsets.to_numpy()]
+        return np.split(ids.values.to_numpy(), bounds[1:-1])
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words, encoding only those that are not remembered."""
+        found = self._known.filter(pc.is_in(self._known["word"], words))
+        new = words.filter(pc.invert(pc.is_in(words, found["word"].combine_chunks())))
+        if len(new):
+            encoded = pa.table([new, self._ids_of_words(new)], schema=self._known.schema)
+            found = pa.concat_tables([found, encoded])
+            if self._known.nbytes + encoded.nbytes <= _REMEMBERED_BYTES:
+                self._known = pa.concat_tables([self._known, encoded])
+        places = pc.index_in(words, found["word"].combine_chunks())
+        return found["ids"].combine_chunks().take(places)
 
     def _ids_of_words(self, words: pa.Array) -> pa.Array:
         groups = (words[i : i + _WORDS_PER_CALL] for i in range(0, len(words), _WORDS_PER_CALL))
         ids = np.concatenate([self._ids("\n".join([*group.to_pylist(), ""])) for group in groups])
         is_break = ids == self._tokenizer.token_to_id("\n")
         ends = np.flatnonzero(is_break) - np.arange(len(words))
-        return pa.LargeListArray.from_arrays(np.append(0, ends), ids[~is_break])
+        return pa.ListArray.from_arrays(np.append(0, ends), ids[~is_break])
 
     def _ids(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+        [encoding] = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, np.uint32)
