@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tendertill.llm.corpus import whole_text
 from tendertill.llm.tokens import Encoder, Vocabulary
-from tendertill.runtime import ship_by_value
+from tendertill.runtime import ship_by_value, shuffle_tasks
 
 ship_by_value(__name__)
 
@@ -89,7 +89,8 @@ def pack_documents(
 
     dealt = texts.mapInArrow(tokenize, _DEALT).withColumn("draw", F.xxhash64("*"))
     return (
-        dealt.withColumn("pool", F.pmod("draw", F.lit(pools)))
+        dealt.withColumn("pool", F.pmod("draw", F.lit(pools)).cast("int"))
+        .repartitionById(min(pools, shuffle_tasks(docs.sparkSession)), "pool")
         .groupBy("pool")
         .applyInArrow(lambda pool: _pack_pool(pool, tiers, replicas, id_type), _PACKED)
     )
