@@ -15,15 +15,15 @@ from pyspark.sql import functions as F
 from tendertill.llm.arrays import last_at_most
 from tendertill.llm.corpus import whole_row
 from tendertill.llm.ordering import Histogram, scaled
-from tendertill.runtime import run_together, ship_by_value
+from tendertill.runtime import run_together, ship_by_value, shuffle_tasks
 
 ship_by_value(__name__)
 
 # What a row costs besides its text: its 64-bit id.
 ROW_OVERHEAD_BYTES = 8
 
-# The curve is sorted in stretches of equal bytes, several to a task so that they hash evenly.
-_STRETCHES_PER_TASK = 4
+# Each task sorts one stretch of the curve. The stretches have equal bytes, and at least this many.
+_MIN_STRETCH_BYTES = 2**20
 _MAX_STRETCHES = 2**17
 
 
@@ -59,12 +59,14 @@ def assign_shards(
     keyed, key = docs.select(row, key.alias("key"), row_size().alias("size")), F.col("key")
 
     curve = Histogram(keyed, key, rows=F.lit(1), bytes=F.col("size"))
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    stretches = curve.cuts("bytes", min(_STRETCHES_PER_TASK * tasks, _MAX_STRETCHES))
-    dealt = keyed.withColumn("stretch_start", last_at_most(stretches, key)["rows_before"])
-    place = F.row_number().over(Window.partitionBy("stretch_start").orderBy("key")) - 1
-    ranked, rank = dealt.withColumn("rank", F.col("stretch_start") + place), F.col("rank")
-
+    worthwhile = curve.totals["bytes"] // _MIN_STRETCH_BYTES + 1
+    tasks = min(worthwhile, shuffle_tasks(spark), _MAX_STRETCHES)
+    stretch = last_at_most(curve.cuts("bytes", tasks), key)
+    dealt = keyed.withColumns({"stretch": stretch["part"], "first": stretch["rows_before"]})
+    place = F.row_number().over(Window.partitionBy("stretch").orderBy("key")) - 1
+    ranked = dealt.repartitionById(tasks, "stretch").withColumn("rank", F.col("first") + place)
+
+    rank = F.col("rank")
     if balance == "rows":
         shard = scaled(rank, shards, curve.totals["rows"])
         first_rank = scaled(shard, curve.totals["rows"], shards, round_up=True)
