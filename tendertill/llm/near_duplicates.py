@@ -6,8 +6,9 @@ Only the groups are wanted, not all their links, so no bucket is ever joined wit
 2. The others are seated with their lookalikes in blocks of bounded size, and each block is settled
    in one task. Members of a crowded bucket get a second seat, which ties its blocks together. This
    is linear, and connects even a huge family of near copies.
-3. A bucket is still undecided if it spans several blocks and several groups. Those outside its
-   largest group then meet all its members, one pair of blocks per task, so no candidate is lost.
+3. A bucket is still undecided if it spans several blocks and several groups. A small one is
+   then settled in one task. In a crowded one, those outside its largest group meet all its members,
+   one pair of blocks per task. No candidate is lost.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -93,7 +94,7 @@ class _Linker:
 
         homes = with_components(seats.where("turn = 0"), components, "node", "component")
         members = materialize(homes).withColumn("bucket", F.explode("buckets"))
-        undecided = _undecided(members.drop("buckets", "turn"))
+        undecided = _undecided(members)
         if undecided.isEmpty():
             return components
         links = materialize(self._links_within(self._meetings(self._within_reach(undecided))))
@@ -134,63 +135,79 @@ class _Linker:
         )
 
     def _within_reach(self, members: DataFrame) -> DataFrame:
-        """Rid buckets with many outsiders of the members that provably have no link in them.
+        """If some bucket has many outsiders, drop all members that provably have no link in theirs.
 
         Such buckets come from a passage or template that otherwise different texts share. Shingles
         that only one text holds count towards every union with it, but towards no intersection.
         """
         loads = members.where("is_outsider").groupBy("bucket").agg(_load().alias("load"))
-        is_thronged = F.col("load") > _TILES_WORTH_A_SHINGLE_COUNT * self._capacity
-        thronged = loads.where(is_thronged).select("bucket")
-        if thronged.isEmpty():
+        if loads.where(F.col("load") > _TILES_WORTH_A_SHINGLE_COUNT * self._capacity).isEmpty():
             return members
 
-        thronged = lookup_table(thronged)
-        pressed = members.join(thronged, "bucket", "left_semi")
-        texts = self._texts.join(never_broadcast(pressed), "node", "left_semi")
+        texts = self._texts.join(never_broadcast(members), "node", "left_semi")
         held = texts.select("node", F.explode(shingle_set("text", self._similarity)).alias("hash"))
         holders = held.groupBy("hash").agg(F.min("node").alias("node"), F.count("*").alias("n"))
         private = holders.where("n = 1").groupBy("node").agg(F.count("*").alias("private"))
-        counted = pressed.join(never_broadcast(private), "node", "left").fillna({"private": 0})
+        counted = members.join(never_broadcast(private), "node", "left").fillna({"private": 0})
         counted = materialize(counted)
 
-        fewest = counted.groupBy("bucket").agg(F.min("private").alias("fewest"))
+        least = counted.groupBy("bucket").agg(
+            F.min("private").alias("fewest"), F.min("n_shingles").alias("smallest")
+        )
         most_common = F.col("n_shingles") - F.col("private")
-        least_union = F.col("n_shingles") + F.col("fewest")
-        hopeful = counted.join(lookup_table(fewest), "bucket").where(
+        least_union = F.col("n_shingles") + F.greatest("fewest", F.col("smallest") - most_common)
+        hopeful = counted.join(lookup_table(least), "bucket").where(
             100 * most_common >= self._similarity.percent * least_union
         )
-        elsewhere = members.join(thronged, "bucket", "left_anti")
-        return _undecided(elsewhere.unionByName(hopeful.select(members.columns)))
+        return _undecided(hopeful)
 
     def _meetings(self, members: DataFrame) -> DataFrame:
-        """``(node, component, tile)`` such that each outsider meets all members of its bucket."""
-        outsiders = members.where("is_outsider").drop("block")
-        parties = self._in_blocks(outsiders.select("node", "n_shingles", "table").distinct())
-        seated = never_broadcast(parties.select("node", F.col("block").alias("party")))
-        outsiders = materialize(outsiders.join(seated, "node"))
-
-        def visits(visitors: DataFrame, hosts: DataFrame, address: str) -> DataFrame:
-            addresses = lookup_table(hosts.select("bucket", address).distinct())
-            tile = F.xxhash64("party", "block").alias("tile")
-            return visitors.join(addresses, "bucket").select("node", "component", tile)
+        """``(node, component, tile)`` such that each outsider meets all members of its bucket.
 
-        both = visits(outsiders, members, "block").union(visits(members, outsiders, "party"))
-        return both.distinct()
+        A bucket that fits a block is a tile, once for all buckets with the same members.
+        """
+        is_crowded = F.col("load") > self._capacity
+        tiles = members.where(~is_crowded).select("node", "component", F.col("roll").alias("tile"))
+        crowded = members.where(is_crowded)
+        return (tiles if crowded.isEmpty() else tiles.union(self._visits(crowded))).distinct()
+
+    def _visits(self, members: DataFrame) -> DataFrame:
+        """Outsiders form parties, and a party makes a tile with each block its buckets reach."""
+        outsiders = members.where("is_outsider")
+        table = F.max_by("largest", F.struct("load", "bucket")).alias("table")
+        guests = materialize(outsiders.groupBy("node", "component", "n_shingles").agg(table))
+        parties = self._in_blocks(guests).select("node", "component", F.col("block").alias("party"))
+        hosts = members.select("node", "component", "block").distinct()
+
+        sought = outsiders.join(never_broadcast(parties), "node").select("bucket", "party")
+        offered = never_broadcast(members.select("bucket", "block").distinct())
+        meetings = sought.distinct().join(offered, "bucket").select("party", "block").distinct()
+        tiles = lookup_table(meetings.withColumn("tile", F.xxhash64("party", "block")))
+        sides = parties.join(tiles, "party").unionByName(hosts.join(tiles, "block"))
+        return sides.select("node", "component", "tile")
 
 
 def _undecided(members: DataFrame) -> DataFrame:
-    """The members of buckets that span several blocks and components, with ``is_outsider``."""
+    """The members of buckets that span several blocks and components.
+
+    Each gets its bucket's ``load``, a hash of its ``roll`` of members, its ``largest`` component,
+    and whether it ``is_outsider`` to that.
+    """
+    members = members.select("bucket", "node", "n_shingles", "component", "block")
     parts = members.groupBy("bucket", "component").agg(
-        F.count("*").alias("n"), F.min("block").alias("low"), F.max("block").alias("high")
+        _load().alias("part"),
+        F.bit_xor(F.xxhash64("node")).alias("roll"),
+        F.min("block").alias("low"),
+        F.max("block").alias("high"),
     )
     buckets = parts.groupBy("bucket").agg(
-        F.max(F.struct("n", "component"))["component"].alias("largest"),
+        F.sum("part").alias("load"),
+        F.bit_xor("roll").alias("roll"),
+        F.max(F.struct("part", "component"))["component"].alias("largest"),
         ((F.count("*") > 1) & (F.min("low") < F.max("high"))).alias("is_open"),
     )
     marked = members.join(lookup_table(buckets.where("is_open").drop("is_open")), "bucket")
-    is_outsider = F.col("component") != F.col("largest")
-    return materialize(marked.withColumn("is_outsider", is_outsider).drop("largest"))
+    return materialize(marked.withColumn("is_outsider", F.col("component") != F.col("largest")))
 
 
 def _load() -> Column:

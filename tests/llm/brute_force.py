@@ -78,7 +78,7 @@ def source_targets(sizes, pattern=(3, 1, 2), share=Fraction(3, 2), repeats=2):
     targets = {}
     while unsettled:
         level = (share * sum(sizes.values()) - sum(targets.values())) / sum(unsettled.values())
-        full = [name for name, weight in unsettled.items() if level * weight > repeats * sizes[name]]
+        full = [name for name in unsettled if level * unsettled[name] > repeats * sizes[name]]
         for name in full or list(unsettled):
             targets[name] = min(level * unsettled.pop(name), repeats * sizes[name])
     return {name: float(target) for name, target in targets.items()}
