@@ -59,9 +59,13 @@ class CirculantMinHash:
     """Signatures of ``length`` coordinates from two seeded permutations."""
 
     def __init__(self, length: int, seed: int, universe: int = UNIVERSE):
-        random, elements = np.random.default_rng(seed), np.arange(universe, dtype=np.uint32)
-        self.scattering, self.shifted = random.permutation(elements), random.permutation(elements)
-        self._shifts = sliding_window_view(np.resize(self.shifted, universe + length - 1), length)
+        self.scattering = np.arange(universe, dtype=np.uint32)
+        wrapped = np.arange(universe + length - 1, dtype=np.uint32)
+        self.shifted, random = wrapped[:universe], np.random.default_rng(seed)
+        random.shuffle(self.scattering)
+        random.shuffle(self.shifted)
+        wrapped[universe:] = self.shifted.take(np.arange(length - 1), mode="wrap")
+        self._shifts = sliding_window_view(wrapped, length)
 
     def sign(self, shingles: np.ndarray) -> np.ndarray:
         """The signature of a non-empty set of shingle hashes."""

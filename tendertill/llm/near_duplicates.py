@@ -97,7 +97,7 @@ class _Linker:
         undecided = _undecided(members)
         if undecided.isEmpty():
             return components
-        links = materialize(self._links_within(self._meetings(self._within_reach(undecided))))
+        links = self._links_within(self._meetings(self._within_reach(undecided)))
         return components if links.isEmpty() else connected_components(links.union(components))
 
     def _sharing_a_bucket(self, nodes: DataFrame) -> DataFrame:
@@ -130,9 +130,11 @@ class _Linker:
         """Compare the texts of each ``tile`` and return the links between their components."""
         similarity = self._similarity
         filled = tiles.join(never_broadcast(self._texts), "node").drop("node")
-        return filled.groupBy("tile").applyInArrow(
+        links = filled.groupBy("tile").applyInArrow(
             lambda tile: merge_similar(tile, similarity), "node bigint, component bigint"
         )
+        # Fed straight into the next Python step, they would take a second worker on every core.
+        return materialize(links)
 
     def _within_reach(self, members: DataFrame) -> DataFrame:
         """If some bucket has many outsiders, drop all members that provably have no link in theirs.

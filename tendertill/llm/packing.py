@@ -194,6 +194,8 @@ def _cut_documents(
                 part = ids[start : start + longest].astype(id_type).tobytes()
                 pieces.append((doc_id, start, len(ids), seen[identity], part))
         yield pa.RecordBatch.from_struct_array(pa.array(pieces, layout))
+    # The worker outlives the task, and Arrow would hold on to its peak while the worker is idle.
+    pa.default_memory_pool().release_unused()
 
 
 def _pack_pool(pool: pa.Table, tiers: Sequence[int], replicas: int, id_type: np.dtype) -> pa.Table:
