@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tendertill.operators.joins import never_broadcast
 from tendertill.runtime import cores, materialize
@@ -10,7 +11,7 @@ from tendertill.sources.tables import table_path
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality int, toxic int",
-    "embeddings": "vec_id bigint, embedding array<float>, label int",
+    "embeddings": "vec_id bigint, embedding array<double>, label int",
 }
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -20,8 +21,8 @@ _SMALLEST_SPLIT_BYTES = 4 * 2**20
 
 
 def read_corpus_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
-    """One of the ``SCHEMAS`` tables from a folder."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables, name))
+    """One of the ``SCHEMAS`` tables from a folder, converted to the declared columns and types."""
+    return spark.read.parquet(table_path(tables, name)).to(StructType.fromDDL(SCHEMAS[name]))
 
 
 def read_documents(spark: SparkSession, tables: str) -> DataFrame:

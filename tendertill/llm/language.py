@@ -151,6 +151,13 @@ def _bundle_by_language(
             for language, vector in zip(labels.dictionary.to_pylist(), vectors):
                 sums[language] = sums.get(language, 0) + vector
             done += len(texts)
+        if len(sums) > MAX_LANGUAGES:
+            yield from _as_batches(sums)
+            sums = {}
+    yield from _as_batches(sums)
+
+
+def _as_batches(sums: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
     for language, vector in sums.items():
         if vector.any():
             yield pa.record_batch({"lang": [language], "sums": [vector]})

@@ -42,6 +42,9 @@ IDENTIFIER_WORDS = """
     write zone
 """.split()
 
+# One endless run of letters would outweigh all other samples.
+_LONGEST_SAMPLE = 256
+
 _PLAIN_WORD = r"(?<![A-Za-z0-9+/_=-])(?:[A-Z]?[a-z]{3,}|[A-Z]{4,})(?![A-Za-z0-9+/_=-])"
 
 
@@ -59,7 +62,8 @@ def labelled_strings(
     sample, text = materialize(hash_sample(texts, max_documents, "doc_id")), F.col("text")
 
     def found(strings: Column) -> DataFrame:
-        distinct = sample.select(F.explode(strings).alias("id")).distinct()
+        each = sample.select(F.explode(strings).alias("id"))
+        distinct = each.where(F.length("id") <= _LONGEST_SAMPLE).distinct()
         return distinct.orderBy(F.xxhash64("id"), "id").limit(per_origin)
 
     keys = found(F.concat(ACCESS_KEY.values(text), HEX_STRING.values(text)))
