@@ -16,7 +16,9 @@ MAX_EXAMPLES = 4000
 MAX_EXAMPLE_BYTES = 32 * 2**20
 TRAINING_STEPS = 500
 
-_EXAMPLES_PER_LABEL_AND_STEP = 8
+_HALF_BATCH = 8
+_LOOPS_PER_BATCH = 2
+_LOOP_BYTES = 16
 _LEARNING_RATE = 0.03
 _WEIGHT_DECAY = 0.02
 
@@ -68,9 +70,9 @@ def fit_network(texts: Sequence[bytes], labels: np.ndarray, steps: int, seed: in
     means, squares = ([np.zeros(weights.shape) for weights in network] for _ in range(2))
 
     for step in range(1, steps + 1) if len(bad) and len(good) else ():
-        halves = [random.choice(group, _EXAMPLES_PER_LABEL_AND_STEP) for group in (bad, good)]
-        batch = np.concatenate(halves)
-        slopes = network.gradient([texts[i] for i in batch], labels[batch])
+        bads, goods = ([texts[i] for i in random.choice(of, _HALF_BATCH)] for of in (bad, good))
+        bads[:_LOOPS_PER_BATCH] = (_looped(text, random) for text in goods[:_LOOPS_PER_BATCH])
+        slopes = network.gradient(bads + goods, np.repeat([0, 1], _HALF_BATCH))
         rate = _LEARNING_RATE * (1 - (step - 1) / steps)
         for weights, slope, mean, square in zip(network, slopes, means, squares):
             mean += 0.1 * (slope - mean)
@@ -78,3 +80,14 @@ def fit_network(texts: Sequence[bytes], labels: np.ndarray, steps: int, seed: in
             direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
             weights -= rate * (direction + _WEIGHT_DECAY * weights)
     return network._replace(bias=network.bias + np.log((len(good) + 1) / (len(bad) + 1)))
+
+
+def _looped(text: bytes, random: np.random.Generator) -> bytes:
+    """A bad example made of a good one: a few of its words, each stuck in a loop.
+
+    Loops of different words have no bytes in common, so from a few labelled ones the filters would
+    only learn those words by heart.
+    """
+    words = text.split() or [b""]
+    chosen = (words[i] for i in random.integers(len(words), size=random.integers(1, 6)))
+    return b"".join((word[:_LOOP_BYTES] + b" ") * random.integers(10, 80) for word in chosen)
