@@ -41,14 +41,16 @@ def shingle_sets(
     notices: DataFrame, keep: Sequence[str] = (), settings: SketchSettings = SketchSettings()
 ) -> DataFrame:
     """Each notice's ``shingles`` as a sorted set of hashes, which is empty for a very short one."""
-    cleaned = text.cleaned_notice(settings.reference_prefixes, settings.phrases)
-    shingles = sketches.shingle_hashes(cleaned, settings.shingle_words, settings.passages)
-    return notices.select("notice_id", *keep, shingles.alias("shingles"))
+    shingles = sketches.shingle_hashes("text", settings.shingle_words, settings.passages)
+    return clean(notices, keep, settings).select("notice_id", *keep, shingles.alias("shingles"))
 
 
-def clean(notices: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def clean(
+    notices: DataFrame, keep: Sequence[str] = (), settings: SketchSettings = SketchSettings()
+) -> DataFrame:
     """Each notice's cleaned ``text``, from which shingles of any length can be hashed."""
-    return notices.select("notice_id", *keep, text.cleaned_notice().alias("text"))
+    cleaned = text.cleaned_notice(settings.reference_prefixes, settings.phrases)
+    return notices.select("notice_id", *keep, cleaned.alias("text"))
 
 
 def signatures(notices: DataFrame) -> DataFrame:
