@@ -19,6 +19,8 @@ _SKETCH_BITS = 14
 
 # Quantile ranks are off by at most one part in this many.
 _QUANTILE_ACCURACY = 10_000
+_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+_EXACT_AS_DOUBLE = 10**13
 
 
 def bill_totals(lines: DataFrame) -> DataFrame:
@@ -76,24 +78,15 @@ def unmatched_voids(lines: DataFrame) -> DataFrame:
 def bill_value_quantiles(lines: DataFrame) -> DataFrame:
     """The approximate median, 90th and 99th percentile of bill value, per store and overall.
 
-    Spark's sketch holds doubles, so a second pass turns each estimate into a bill's exact value.
+    Each is the exact value of a bill. Spark's sketch holds doubles, which cannot tell the cents of
+    a huge bill; if an estimate is that large, the bills are ranked again by their distance from it.
     """
-    quantiles = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     scope = F.explode(F.array("store_id", F.lit(None))).alias("store_id")
     values = materialize(bill_totals(lines).select("store_id", "revenue")).select(scope, "revenue")
-    value = F.col("revenue")
-    rough = value.cast("double")
-    sketched = F.percentile_approx(rough, list(quantiles.values()), _QUANTILE_ACCURACY)
-    estimates = values.groupBy("store_id").agg(
-        *(sketched[index].alias(name) for index, name in enumerate(quantiles))
-    )
-    exact = (F.min(F.when(rough >= F.col(name), value)).alias(name) for name in quantiles)
-    return (
-        values.alias("bills")
-        .join(lookup_table(estimates).alias("sketch"), same_keys("bills", "sketch", ["store_id"]))
-        .groupBy("bills.store_id")
-        .agg(F.count("*").alias("bills"), *exact)
-    )
+    found = materialize(_quantile_bills(values.withColumns(dict.fromkeys(_QUANTILES, F.lit(0)))))
+    if found.where(F.greatest(*map(F.abs, _QUANTILES)) > _EXACT_AS_DOUBLE).isEmpty():
+        return found
+    return _quantile_bills(_with_scope(values, found.drop("bills")))
 
 
 def purchases(lines: DataFrame, products: DataFrame, *keep: str) -> DataFrame:
@@ -121,6 +114,27 @@ def distinct_bills(lines: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def _quantile_bills(values: DataFrame) -> DataFrame:
+    """The bill at each quantile, sketched by its offset from the column named for that quantile."""
+    value = F.col("revenue")
+    offsets = {name: (value - F.col(name)).cast("double") for name in _QUANTILES}
+    sketched = (
+        F.percentile_approx(offsets[name], share, _QUANTILE_ACCURACY).alias(f"{name}_offset")
+        for name, share in _QUANTILES.items()
+    )
+    exact = (
+        F.min(F.when(offset >= F.col(f"{name}_offset"), value)).alias(name)
+        for name, offset in offsets.items()
+    )
+    estimated = _with_scope(values, values.groupBy("store_id").agg(*sketched))
+    return estimated.groupBy("store_id").agg(F.count("*").alias("bills"), *exact)
+
+
+def _with_scope(values: DataFrame, per_scope: DataFrame) -> DataFrame:
+    lookup = lookup_table(per_scope.withColumnRenamed("store_id", "scope"))
+    return values.join(lookup, F.col("store_id").eqNullSafe(F.col("scope"))).drop("scope")
+
+
 def _billed(lines: DataFrame) -> DataFrame:
     return lines.where(F.isnotnull("bill_no"))
 
