@@ -73,8 +73,8 @@ def assign_shards(
     else:
         cut = last_at_most(curve.cuts("bytes", shards), key)
         shard, first_rank = cut["part"], cut["rows_before"]
-    slot = (rank - first_rank).alias("slot")
-    return ranked.select("row.*", "key.curve_index", shard.cast("int").alias("shard"), slot)
+    placed = ranked.withColumns({"shard": shard.cast("int"), "slot": rank - first_rank})
+    return placed.select("row.*", "key.curve_index", "shard", "slot")
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
