@@ -4,16 +4,16 @@ Counting and scoring are built-in functions. Only the table of transition counts
 alphabet fixes, leaves the cluster.
 """
 
-import json
 import math
 import string
 from collections import Counter
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tendertill.llm.arrays import constant, let, total
+from tendertill.llm.arrays import let, total
 
 ALPHABET = string.ascii_letters + string.digits + "+/_-"
 
@@ -31,7 +31,7 @@ class RandomnessModel:
 
     def log_likelihood_ratio(self, text: Column) -> Column:
         """How many nats likelier the string is as a random one than as an identifier."""
-        table = constant(json.dumps(self.log_ratios), "array<double>")
+        table = F.lit(np.array(self.log_ratios))
         return total(F.transform(_transitions(text), lambda step: F.get(table, step)), "double")
 
 
