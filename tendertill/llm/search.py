@@ -21,7 +21,7 @@ from tendertill.runtime import materialize, ship_by_value, shuffle_tasks
 ship_by_value(__name__)
 
 SHARD_VECTORS = 8192
-BLOCK_QUERIES = 256
+BLOCK_QUERIES = 4096
 IMPACT_LEVELS = 31
 
 _INDEX = (
