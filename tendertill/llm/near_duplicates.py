@@ -18,7 +18,7 @@ from tendertill.llm.corpus import one_row_per_key, text_hash, whole_text
 from tendertill.llm.minhash import Similarity, merge_similar, shingle_set, sketch
 from tendertill.operators.components import connected_components, with_components
 from tendertill.operators.joins import lookup_table, matching_rows, never_broadcast
-from tendertill.runtime import materialize, scratch_folder
+from tendertill.runtime import materialize, scratch_folder, settings
 from tendertill.sources.storage import publish
 
 BLOCK_SHINGLES = 2**19
@@ -27,6 +27,8 @@ BLOCK_SHINGLES = 2**19
 _SEAT_SHINGLES = 256
 # Counting who holds each shingle costs about as much as sending every text to this many tiles.
 _TILES_WORTH_A_SHINGLE_COUNT = 4
+# A batch of texts is held several times over, in the JVM and in Python, and all outside the heap.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": 4 * 2**20}
 
 
 def near_duplicate_groups(
@@ -41,7 +43,8 @@ def near_duplicate_groups(
     """
     texts = docs.select("doc_id", text_hash().alias("text_hash"), whole_text().alias("text"))
     sketched = texts.withColumn("sketch", sketch("text", similarity))
-    sketches = _store(sketched.select("doc_id", "text_hash", "sketch.*"))
+    with settings(docs.sparkSession, _SMALL_BATCHES):
+        sketches = _store(sketched.select("doc_id", "text_hash", "sketch.*"))
     nodes = _store(
         sketches.where("n_shingles > 0")
         .groupBy("text_hash")
