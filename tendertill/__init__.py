@@ -8,6 +8,7 @@ Each layer builds only on those listed before it:
 - ``plans``: batch jobs, from stored input to stored output.
 - ``streaming``: the same jobs kept current by Structured Streaming.
 - ``queries``: one-call questions about a folder of Parquet tables.
+- ``llm``: optional operators that prepare a corpus for training language models.
 """
 
 __version__ = "0.1.0"
