@@ -16,6 +16,9 @@ SCHEMAS = {
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+# Up to this many repeats of one row may go to the same task. More are split over several.
+REPEATS_PER_TASK = 500
+
 # Spark does not cut a scan into splits smaller than this.
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
 

@@ -6,7 +6,7 @@ is filled from the shorter ones. Sequences of like attention cost then form a st
 replicas that take one each finish together.
 
 Tokenized documents are dealt at random into pools of bounded size, and each pool is packed in one
-task. That takes one shuffle, which also mixes the corpus.
+task. The tokens are shuffled once, which also mixes the corpus.
 """
 
 import math
@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tendertill.llm.corpus import whole_text
+from tendertill.llm.corpus import REPEATS_PER_TASK, whole_text
 from tendertill.llm.tokens import Encoder, Vocabulary
 from tendertill.runtime import ship_by_value, shuffle_tasks
 
@@ -76,7 +76,7 @@ def pack_documents(
     if not tiers or min(*tiers, replicas, pool_bytes) < 1:
         raise ValueError("Tiers, replicas and the pool size must be positive.")
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
-    corpus_bytes = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
+    corpus_bytes, most_repeats = _measure(texts)
     pools = math.ceil(corpus_bytes / pool_bytes)
 
     # A Python worker keeps a broadcast value from task to task, and so the encoder put in it.
@@ -87,7 +87,9 @@ def pack_documents(
             per_worker.value["encoder"] = Encoder(vocabulary)
         return _cut_documents(batches, per_worker.value["encoder"], tiers[-1], id_type)
 
-    dealt = texts.mapInArrow(tokenize, _DEALT).withColumn("draw", F.xxhash64("*"))
+    # All tasks number their repeats alike, so each would send a copy of a hot row to the same pool.
+    salt = [F.spark_partition_id()] if most_repeats > REPEATS_PER_TASK else []
+    dealt = texts.mapInArrow(tokenize, _DEALT).withColumn("draw", F.xxhash64("*", *salt))
     return (
         dealt.withColumn("pool", F.pmod("draw", F.lit(pools)).cast("int"))
         .repartitionById(min(pools, shuffle_tasks(docs.sparkSession)), "pool")
@@ -178,6 +180,14 @@ def _tokens(sequence: list[Piece]) -> int:
     return sum(piece.length for piece in sequence)
 
 
+def _measure(texts: DataFrame) -> tuple[int, int]:
+    """The bytes of all texts with their ends, and the most rows under one id; both at least 1."""
+    size = F.sum(F.octet_length("text") + 1).alias("bytes")
+    by_id = texts.groupBy("doc_id").agg(size, F.count("*").alias("rows"))
+    corpus_bytes, most_rows = by_id.agg(F.sum("bytes"), F.max("rows")).first()
+    return corpus_bytes or 1, most_rows or 1
+
+
 def _cut_documents(
     batches: Iterator[pa.RecordBatch], encoder: Encoder, longest: int, id_type: np.dtype
 ) -> Iterator[pa.RecordBatch]:

@@ -116,6 +116,14 @@ def test_a_much_repeated_row_is_dealt_over_many_pools(spark):
     assert final_plan(pieces).count("Exchange") == 1
 
 
+def test_a_row_that_every_task_repeats_does_not_pile_up_in_a_few_pools(spark, monkeypatch):
+    monkeypatch.setattr("tendertill.llm.packing.REPEATS_PER_TASK", 10)
+    docs = spark.range(32, numPartitions=16).selectExpr("7 AS doc_id", f"'{prose(1)}' AS text")
+    pieces = pack_documents(docs, VOCABULARY, pool_bytes=1000).where("start = 0")
+    by_pool = rows_of(pieces.selectExpr("shiftright(sequence_id, 32)"))
+    assert by_pool.total() == 32 and max(by_pool.values()) < 8
+
+
 def test_sequences_are_their_pieces_end_to_end(spark):
     pieces = pack_documents(documents(spark, "cats and dogs", "birds"), VOCABULARY)
     [sequence] = assemble_sequences(pieces).collect()
