@@ -11,10 +11,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tendertill.llm.corpus import WORD, one_row_per_key, text_hash, whole_text
+from tendertill.llm.corpus import REPEATS_PER_TASK, WORD, one_row_per_key, text_hash, whole_text
 from tendertill.llm.ordering import running_totals
 from tendertill.operators.joins import lookup_table, never_broadcast
-from tendertill.runtime import materialize
+from tendertill.runtime import materialize, materialize_measuring, shuffle_tasks
 
 # Offsets are multiples of 2^-16, so adding one to a whole number of copies never rounds.
 _OFFSET_STEPS = 2**16
@@ -73,12 +73,26 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
     Rows that agree in id, source and text count as repeats; any one of them stands for the others.
     """
     taken = plan_mix(docs, recipe).where("copies > 0")
-    orders = taken.select(F.struct("doc_id", "source", "text_hash").alias("key"), "copies")
+    by_row = taken.groupBy(F.struct("doc_id", "source", "text_hash").alias("key"))
+    orders, measured = materialize_measuring(
+        by_row.agg(F.sum("copies").alias("copies")), most=F.max("copies")
+    )
     rows = one_row_per_key(docs, F.struct("doc_id", "source", text_hash().alias("text_hash")))
     filled = orders.join(never_broadcast(rows), "key")
+    if (measured["most"] or 0) > REPEATS_PER_TASK:
+        filled = _in_portions(filled)
     return filled.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
+def _in_portions(orders: DataFrame) -> DataFrame:
+    """Cut large numbers of ``copies`` up and deal them out, so that no task writes them alone."""
+    copies = F.col("copies")
+    done = F.explode(F.sequence(F.lit(0), copies - 1, F.lit(REPEATS_PER_TASK)))
+    tasks = shuffle_tasks(orders.sparkSession)
+    dealt = orders.withColumn("done", done).repartition(tasks, "key", "done")
+    return dealt.withColumn("copies", F.least(copies - F.col("done"), F.lit(REPEATS_PER_TASK)))
+
+
 def _source_targets(sized: DataFrame, recipe: Recipe) -> DataFrame:
     """``(source, source_size, first_rank, target)``. There may be any number of sources."""
     totals = sized.groupBy("source").agg(

@@ -83,3 +83,10 @@ def test_a_corpus_without_words_gives_an_empty_mix(spark, texts):
 def test_impossible_recipes_are_refused(weights):
     with pytest.raises(ValueError):
         Recipe(weights)
+
+
+def test_the_copies_of_a_much_repeated_row_are_made_by_many_tasks(spark):
+    docs = documents(spark, *[(7, "one two")] * 10_001, (8, "three four"))
+    mixed = mix_sources(docs, Recipe([1], total_share=2))
+    assert rows_of(mixed, "doc_id", "text") == {(7, "one two"): 20_002, (8, "three four"): 2}
+    assert max(rows_of(mixed.selectExpr("spark_partition_id()")).values()) < 7000
