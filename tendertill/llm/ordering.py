@@ -32,13 +32,17 @@ def running_totals(rows: DataFrame, order: Sequence[Column | str], **amounts: Co
 
 
 class Histogram:
-    """Exact sums of some amounts along the order of a key, from which equal parts can be cut."""
+    """Exact sums of some amounts along the order of a key, from which equal parts can be cut.
+
+    ``totals`` has each amount's sum over the table, and ``peaks`` its largest sum under one key.
+    """
 
     def __init__(self, table: DataFrame, key: Column, **amounts: Column):
         sums = (F.sum(amount).alias(name) for name, amount in amounts.items())
         by_key = materialize(table.groupBy(key.alias("key")).agg(*sums))
-        totals = by_key.agg(*(F.sum(name) for name in amounts)).first()
-        self.totals = {name: total or 0 for name, total in zip(amounts, totals)}
+        figures = by_key.agg(*(F.struct(F.sum(name), F.max(name)) for name in amounts)).first()
+        self.totals = {name: total or 0 for name, (total, _) in zip(amounts, figures)}
+        self.peaks = {name: peak or 0 for name, (_, peak) in zip(amounts, figures)}
         earlier = {f"{name}_before": F.col(name) for name in amounts}
         self._entry_fields = ["part", "key", *earlier]
         self._keys = running_totals(by_key, ["key"], **earlier)

@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tendertill.llm.arrays import last_at_most
-from tendertill.llm.corpus import whole_row
+from tendertill.llm.corpus import REPEATS_PER_TASK, whole_row
 from tendertill.llm.ordering import Histogram, scaled
-from tendertill.runtime import run_together, ship_by_value, shuffle_tasks
+from tendertill.runtime import materialize, run_together, ship_by_value, shuffle_tasks
 
 ship_by_value(__name__)
 
@@ -44,7 +44,8 @@ def assign_shards(
     Each dimension, of any type that sorts, is cut into ``2^bits`` cells of equal row count, with
     null in the first. By ``rows``, shards differ by at most one row; by ``bytes``, each is within
     one document and its repeats of the mean. Rows in one cell are ordered by hashes of text and
-    id, so equal texts lie side by side. With too few rows, some shards stay empty.
+    id, so equal texts lie side by side. With too few rows, some shards stay empty. If a row has
+    over ``REPEATS_PER_TASK`` repeats, cuts may fall between any repeats, in any order.
     """
     if shards < 1 or balance not in ("bytes", "rows") or not 0 < bits * len(dimensions) < 64:
         raise ValueError("Give a shard count, balance by bytes or rows, and 1 to 63 bits in all.")
@@ -59,6 +60,11 @@ def assign_shards(
     keyed, key = docs.select(row, key.alias("key"), row_size().alias("size")), F.col("key")
 
     curve = Histogram(keyed, key, rows=F.lit(1), bytes=F.col("size"))
+    if curve.peaks["rows"] > REPEATS_PER_TASK:
+        # Only their place tells repeats apart, and it must be stored to be the same in both passes.
+        numbered = key.withField("by_place", F.monotonically_increasing_id())
+        keyed = materialize(keyed.withColumn("key", numbered))
+        curve = Histogram(keyed, key, rows=F.lit(1), bytes=F.col("size"))
     worthwhile = curve.totals["bytes"] // _MIN_STRETCH_BYTES + 1
     tasks = min(worthwhile, shuffle_tasks(spark), _MAX_STRETCHES)
     stretch = last_at_most(curve.cuts("bytes", tasks), key)
