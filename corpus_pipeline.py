@@ -5,6 +5,9 @@ tables. All but the last return the columns they were given. Each works on all t
 predecessor kept, and takes empty tables, nulls and repeated rows as its docstring says.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,8 +20,9 @@ from tendertill.llm.quality_rules import drop_low_quality, learn_quality_rules
 from tendertill.llm.secret_samples import labelled_strings
 from tendertill.llm.secret_scan import redact_secrets
 from tendertill.llm.settings import MIX, quality_labels, training_vocabulary
+from tendertill.llm.stages import run_stages
 from tendertill.runtime import scratch_folder
-from tendertill.sources.storage import publish
+from tendertill.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,6 +63,21 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take ``documents`` through all stages, each stored as Parquet in the shared folder."""
     docs, folder = read_documents(spark, sf_dir), scratch_folder(spark, "corpus-pipeline")
-    for name, stage in STAGES:
-        docs = publish(stage(spark, docs, sf_dir), f"{folder}/{name}")
-    return docs
+    *_, last = run_stages(docs, STAGES, sf_dir, folder).values()
+    return last
+
+
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Store every stage in a chosen folder, going on from where an earlier run stopped."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--master", help="such as local[*]; leave out under spark-submit")
+    parser.add_argument("tables", help="the folder with documents and labels")
+    parser.add_argument("output", help="a new folder, or that of a stopped run on the same tables")
+    options = parser.parse_args(arguments)
+    docs = read_documents(spark or build_session(options.master), options.tables)
+    for name, result in run_stages(docs, STAGES, options.tables, options.output).items():
+        print(f"{name}: {result.count()} rows")
+
+
+if __name__ == "__main__":
+    main()

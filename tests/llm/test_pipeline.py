@@ -69,6 +69,14 @@ def test_the_sample_corpus_ends_as_whole_good_documents(spark, tables, corpus):
     assert not any(doc_id in packed for (doc_id,) in bad)
 
 
+def test_the_command_line_stores_and_counts_every_stage(spark, folder, capsys):
+    documents(spark, prose(1), prose(1), "too short").write.parquet(f"{folder}/documents.parquet")
+    corpus_pipeline.main([folder, f"{folder}/out"], spark)
+    report = capsys.readouterr().out.splitlines()
+    assert report[:3] == ["quality_rules: 2 rows", "near_dedup: 1 rows", "secret_scan: 1 rows"]
+    assert set(rows_of(spark.read.parquet(f"{folder}/out/1/packing"), "doc_id")) == {(0,)}
+
+
 def test_a_query_runs_from_the_command_line(spark, tables, sample_texts, tmp_path):
     main(["licence_matches", tables, f"{tmp_path}/result"], spark)
     assert spark.read.parquet(f"{tmp_path}/result").count() == len(sample_texts)
