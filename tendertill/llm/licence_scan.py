@@ -92,6 +92,7 @@ class LicenceMatcher:
             raise ValueError("Every template needs at least two words.")
         self._sets = [np.unique(sequence) for sequence in sequences]
         self._sizes = np.array([len(bigrams) for bigrams in self._sets])
+        self._lengths = [len(sequence) for sequence in sequences]
         entries = np.concatenate(self._sets)
         order = np.argsort(entries)
         self._holders = np.repeat(np.arange(len(templates)), self._sizes)[order]
@@ -138,16 +139,22 @@ class LicenceMatcher:
         return np.argwhere(common >= self._ratio * self._sizes)
 
     def _passages(self, bigrams: np.ndarray, template: int) -> Iterator[Passage]:
-        """For each bigram at which a match can start, the most similar passage from there."""
+        """For each bigram at which a match can start, the most similar passage from there.
+
+        It runs on over bigrams that it already holds, so a text that ends in a repeat stays whole.
+        """
         size, is_common = self._sizes[template], np.isin(bigrams, self._sets[template])
         previous, most = _previous_occurrences(bigrams), int(size / self._ratio)
+        reach = int(self._lengths[template] / self._ratio)
         for first in np.flatnonzero(is_common):
-            is_new = previous[first : _search_end(previous, first, most)] < first
+            is_new = previous[first : _search_end(previous, first, most, reach)] < first
             common = np.cumsum(is_new & is_common[first : first + len(is_new)])
-            dice = 2 * common / (np.cumsum(is_new) + size)
+            distinct = np.cumsum(is_new)
+            dice = 2 * common / (distinct + size)
             best = dice.argmax()
             if dice[best] >= self._min_dice:
-                yield Passage(template, first, first + best, common[best], dice[best])
+                last = first + np.searchsorted(distinct, distinct[best], "right") - 1
+                yield Passage(template, first, last, common[best], dice[best])
 
 
 def _words(texts: pa.Array) -> tuple[Words, np.ndarray]:
@@ -164,12 +171,13 @@ def _previous_occurrences(values: np.ndarray) -> np.ndarray:
     return previous
 
 
-def _search_end(previous: np.ndarray, first: int, most: int) -> int:
+def _search_end(previous: np.ndarray, first: int, most: int, reach: int) -> int:
     """Where passages from ``first`` have more than ``most`` distinct bigrams.
 
     The search also ends once the first bigram recurs, as a later start then gives the same set.
+    It always covers ``reach`` bigrams, which is room for the template with all its own repeats.
     """
-    end = first + most + 1
+    end = first + reach + 1
     while end < len(previous):
         earlier = previous[first:end]
         if np.count_nonzero(earlier < first) > most or first in earlier:

@@ -1,5 +1,6 @@
 """The wordings that the licence scan knows by default, under their SPDX identifiers."""
 
+from importlib.resources import files
 from typing import NamedTuple
 
 
@@ -29,6 +30,9 @@ _NAMES = {
     "MPL-2.0": ["the Mozilla Public License 2.0", "the Mozilla Public License, Version 2.0"],
 }
 
+# A longer name is similar enough to its notice even without the leading word; these are not.
+_SHORT_NAMED = ("CC0-1.0", "ISC", "MIT")
+
 # The Creative Commons licences, by their short and their long names.
 _CREATIVE_COMMONS = {
     "BY": "Attribution",
@@ -118,6 +122,22 @@ This Source Code Form is subject to the terms of the Mozilla Public License, v.
 the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.
 """
 
+# Whole texts that are kept as files. Nearly equal ones (GPL-3.0 and AGPL-3.0, or the Creative
+# Commons 4.0 family) must be added together, or the one present would claim the others' texts.
+_TEXT_FOLDER = files(__package__) / "licence_texts"
+_TEXTS_ON_FILE = (
+    "Apache-2.0",
+    "BSL-1.0",
+    "CC0-1.0",
+    "EPL-2.0",
+    "GPL-1.0-or-later",
+    "GPL-2.0",
+    "ISC",
+    "LGPL-2.1",
+    "LGPL-3.0",
+    "MPL-2.0",
+)
+
 COMMON_TEMPLATES = (
     Template("LicenseRef-All-Rights-Reserved", "All rights reserved"),
     *(
@@ -126,6 +146,7 @@ COMMON_TEMPLATES = (
         for name in names
         for lead in ("under", "terms of")
     ),
+    *(Template(licence, name) for licence in _SHORT_NAMED for name in _NAMES[licence]),
     *(
         Template(f"CC-{short}-4.0", wording)
         for short, long in _CREATIVE_COMMONS.items()
@@ -140,4 +161,8 @@ COMMON_TEMPLATES = (
         Template(licence, _GNU_HEADER.format(name=name, version=version))
         for licence, (name, version) in _GNU_LICENCES.items()
     ),
+    *(
+        Template(licence, (_TEXT_FOLDER / f"{licence}.txt").read_text(encoding="utf-8"))
+        for licence in _TEXTS_ON_FILE
+    ),
 )

@@ -22,6 +22,20 @@ NOTICES = {
     "All rights reserved.": "LicenseRef-All-Rights-Reserved",
 }
 
+ISC_TEXT = """
+Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.
+
+THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES
+WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF
+MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR
+ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES
+WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN
+ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF
+OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE.
+"""
+
 
 def scan(text, matcher=MATCHER):
     [matches] = matcher.scan(pa.array([text]))
@@ -41,6 +55,30 @@ def test_every_template_is_told_from_all_others():
         assert [(found, dice) for found, _, dice in matches] == [(licence, 1.0)]
 
 
+def test_a_licence_text_is_found_without_its_name():
+    [(licence, passage, dice)] = scan(f"{prose(1)}{ISC_TEXT}{prose(2)}")
+    assert (licence, f"{passage}.", dice) == ("ISC", ISC_TEXT.strip(), 1.0)
+
+
+@pytest.mark.parametrize("licence", ["BSL-1.0", "CC0-1.0", "EPL-2.0", "LGPL-3.0", "MPL-2.0"])
+def test_a_whole_text_is_one_match_whatever_licences_it_mentions(licence):
+    whole = max((text for name, text in COMMON_TEMPLATES if name == licence), key=len)
+    [(found, passage, _)] = scan(whole.upper())
+    assert found == licence and len(passage) > 1000
+
+
+def test_a_short_name_alone_is_a_notice():
+    names = {"The MIT License": "MIT", "The ISC License": "ISC", "CC0 1.0": "CC0-1.0"}
+    for name, licence in names.items():
+        assert scan(name) == [(licence, name, 1.0)]
+
+
+def test_a_span_keeps_repeated_words_at_both_ends():
+    wording = "a b c d a b c e a b c f a b c g a b c"
+    matcher = LicenceMatcher([Template("T", wording)], MIN_DICE)
+    assert scan(f"x {wording} y", matcher) == [("T", wording, 1.0)]
+
+
 def test_layout_case_and_spelling_do_not_matter_and_spans_count_code_points():
     text = "\N{GRINNING FACE} İ // UNDER the\n// “Apache”  Licence, v. 2.0 \N{EM DASH} so"
     assert scan(text) == [("Apache-2.0", "UNDER the\n// “Apache”  Licence, v. 2.0", 1.0)]
