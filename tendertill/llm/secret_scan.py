@@ -54,10 +54,10 @@ def find_secrets(
 ) -> DataFrame:
     """Add ``secrets``: an array of ``(kind, start, end)`` in code points from 0, the end exclusive.
 
-    Kinds are ``assign`` (the value given to a password, token or key), ``access``, ``hex``, and
-    ``random`` for a token of 16 or more characters that the model tells from an identifier. Each
-    kind is sought on its own, so spans may overlap. They are ordered by start, then by kind as
-    listed. A null or empty text has none.
+    Kinds are ``assign`` (a password, token or key, from its name to the end of its value),
+    ``access``, ``hex``, and ``random`` for a token of 16 or more characters that the model tells
+    from an identifier. Each kind is sought on its own, so spans may overlap. They are ordered by
+    start, then by kind as listed. A null or empty text has none.
     """
     spans = let(whole_text(), lambda text: _secret_spans(text, model, min_log_ratio))
     return docs.withColumn("secrets", spans)
@@ -69,46 +69,54 @@ def redact_secrets(
     min_log_ratio: float = MIN_LOG_RATIO,
     placeholder: str = PLACEHOLDER,
 ) -> DataFrame:
-    """Put one placeholder in ``text`` for each stretch of secrets. A null text stays null."""
+    """Put one placeholder in ``text`` for each stretch of secrets. A null text stays null.
+
+    An assignment keeps its name and loses only its value.
+    """
 
     def redacted(text: Column) -> Column:
         return let(
-            _secret_spans(text, model, min_log_ratio),
+            _secret_spans(text, model, min_log_ratio, values_only=True),
             lambda spans: F.when(F.size(spans) > 0, _blank_out(text, spans, placeholder)),
         )
 
     return docs.withColumn("text", F.coalesce(let(whole_text(), redacted), "text"))
 
 
-def _secret_spans(text: Column, model: RandomnessModel, min_log_ratio: float) -> Column:
+def _secret_spans(
+    text: Column, model: RandomnessModel, min_log_ratio: float, values_only: bool = False
+) -> Column:
     def looks_random(token: Column) -> Column:
         return model.log_likelihood_ratio(token) >= min_log_ratio
 
     detectors = (*BASE_DETECTORS, Detector("random", _LONG_TOKEN, passes=looks_random))
-    found = F.concat(*(_spans(text, detector, turn) for turn, detector in enumerate(detectors)))
+    found = F.concat(*(_spans(text, one, turn, values_only) for turn, one in enumerate(detectors)))
     return F.transform(
         F.sort_array(found),
         lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end"))),
     )
 
 
-def _spans(text: Column, detector: Detector, turn: int) -> Column:
+def _spans(text: Column, detector: Detector, turn: int, values_only: bool) -> Column:
     """One detector's spans. Spark gives no match positions, so lengths are added up instead."""
 
-    def span(value: Column, end: Column) -> Column:
-        fields = F.struct(
-            (end - F.length(value)).alias("start"),
-            F.lit(turn).alias("turn"),
-            end.alias("end"),
-            F.lit(detector.kind).alias("kind"),
-        )
-        return F.when(detector.passes(value), fields)
+    def placed(values: Column, matches: Column) -> Column:
+        def span(end: Column, i: Column) -> Column:
+            fields = F.struct(
+                (end - F.length(F.get(values if values_only else matches, i))).alias("start"),
+                F.lit(turn).alias("turn"),
+                end.alias("end"),
+                F.lit(detector.kind).alias("kind"),
+            )
+            return F.when(detector.passes(F.get(values, i)), fields)
 
-    def located(values: Column) -> Column:
-        matches = F.regexp_extract_all(text, F.lit(detector.pattern), 0)
         gaps = F.slice(F.split(text, detector.pattern), 1, F.size(values))
         strides = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
-        spans = F.array_compact(F.zip_with(values, running(strides, add), span))
+        return F.array_compact(F.transform(running(strides, add), span))
+
+    def located(values: Column) -> Column:
+        whole = F.regexp_extract_all(text, F.lit(detector.pattern), 0)
+        spans = let(whole, lambda matches: placed(values, matches))
         return F.when(F.size(values) > 0, spans).otherwise(F.array())
 
     return let(detector.values(text), located)

@@ -34,7 +34,7 @@ def base_secrets(text):
         ("hex", re.compile("[0-9a-f]+"), 0, 24),
     ]
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, shortest in rules
         for match in pattern.finditer(text or "")
         if len(match[group]) >= shortest
