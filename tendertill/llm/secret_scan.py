@@ -25,13 +25,15 @@ _LONG_TOKEN = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}(?:={1,2}(?![A-Za-z0-9+/
 class Detector:
     """A pattern whose ``group``, which ends where the match ends, is a secret if it ``passes``.
 
-    Matches are taken leftmost and without overlap, whether or not they pass.
+    Matches are taken leftmost and without overlap, whether or not they pass. A ``cue`` is a
+    pattern that is quicker to search for and that occurs in every match that passes.
     """
 
     kind: str
     pattern: str
     group: int = 0
     passes: Callable[[Column], Column] = Column.isNotNull
+    cue: str | None = None
 
     def values(self, text: Column) -> Column:
         """The group of every match."""
@@ -43,6 +45,7 @@ ASSIGNMENT = Detector(
     r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
     group=2,
     passes=lambda value: F.length(value) >= 6,
+    cue=r"""[:=]\x20*["']?[A-Za-z0-9+/_.=-]{6}""",
 )
 ACCESS_KEY = Detector("access", r"AKIA[A-Z0-9]{16,}")
 HEX_STRING = Detector("hex", r"[0-9a-f]{24,}")
@@ -117,9 +120,11 @@ def _spans(text: Column, detector: Detector, turn: int, values_only: bool) -> Co
     def located(values: Column) -> Column:
         whole = F.regexp_extract_all(text, F.lit(detector.pattern), 0)
         spans = let(whole, lambda matches: placed(values, matches))
-        return F.when(F.size(values) > 0, spans).otherwise(F.array())
+        has_secret = F.exists(values, lambda value: detector.passes(value))
+        return F.when(has_secret, spans).otherwise(F.array())
 
-    return let(detector.values(text), located)
+    is_worth_searching = text.rlike(detector.cue) if detector.cue else F.lit(True)
+    return let(F.when(is_worth_searching, detector.values(text)), located)
 
 
 def _blank_out(text: Column, spans: Column, placeholder: str) -> Column:

@@ -18,7 +18,7 @@ END_OF_DOCUMENT = 2
 def training_vocabulary(folder: str | None = None) -> Vocabulary:
     """The tokenizer in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
     path = os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    return Vocabulary.load(path, END_OF_DOCUMENT, ignores_spacing=True)
+    return Vocabulary.load(path, END_OF_DOCUMENT, ignores_spacing=True, clip_style=True)
 
 
 def quality_labels(spark: SparkSession, tables: str) -> DataFrame:

@@ -1,14 +1,14 @@
 """Turn batches of texts into token ids with a stored vocabulary of the ``tokenizers`` library."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import AddedToken, Tokenizer
+from tokenizers import AddedToken, Tokenizer, pre_tokenizers
 
 from tendertill.llm.characters import slices
 from tendertill.runtime import ship_by_value
@@ -22,6 +22,13 @@ _REMEMBERED_BYTES = 32 * 2**20
 # The library's cost per call exceeds its cost per word, so words are passed in strings of many.
 _WORDS_PER_CALL = 256
 
+# Latin-1 text is in NFC already, and all Unicode versions agree on its letters and their case.
+# An apostrophe may begin a contraction and "<" a special token, so neither is simple.
+_SMALL_LETTERS = "a-zß-öø-ÿ"
+_SIMPLE_WORD = "^[!-&(-;=-~À-ÖØ-öø-ÿ]+$"
+_BARE_WORD = f"^[{_SMALL_LETTERS}]+$"
+_DIGIT_OR_MARKS = f"[0-9]|[^0-9{_SMALL_LETTERS}]+"
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -29,16 +36,22 @@ class Vocabulary:
 
     Set ``ignores_spacing`` if the tokenizer splits at white space and drops it. A text's ids are
     then those of its words in turn, and each distinct word need only be encoded once.
+
+    Set ``clip_style`` as well for a byte-level BPE that, like CLIP's, lower-cases, marks the ends
+    of words, and encodes runs of letters, single digits and runs of punctuation each on their own.
     """
 
     definition: str
     end_id: int
     ignores_spacing: bool = False
+    clip_style: bool = False
 
     @classmethod
-    def load(cls, path: str, end_id: int, ignores_spacing: bool = False) -> "Vocabulary":
+    def load(
+        cls, path: str, end_id: int, ignores_spacing: bool = False, clip_style: bool = False
+    ) -> "Vocabulary":
         """Read a tokenizer file. It travels with the job, so executors need no copy."""
-        return cls(Path(path).read_text(encoding="utf-8"), end_id, ignores_spacing)
+        return cls(Path(path).read_text(encoding="utf-8"), end_id, ignores_spacing, clip_style)
 
     def id_type(self) -> np.dtype:
         """The narrowest type that holds every id."""
@@ -60,6 +73,7 @@ class Encoder:
         if vocabulary.ignores_spacing:
             # No word holds a line break, so one marks where the next word's ids begin.
             self._tokenizer.add_tokens([AddedToken("\n", normalized=False)])
+        self._bare = _BareWords(self._tokenizer) if vocabulary.clip_style else None
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each non-null text, followed by the end id."""
@@ -67,15 +81,20 @@ class Encoder:
             portions = slices(texts, _BYTES_PER_LOOKUP, len(texts))
             encoded = (ids for portion in portions for ids in self._word_by_word(portion))
         else:
-            encoded = (self._ids(text.as_py()) for text in texts)
+            encoded = (_ids(self._tokenizer, text.as_py()) for text in texts)
         return (np.append(ids, np.uint32(self._vocabulary.end_id)) for ids in encoded)
 
     def _word_by_word(self, texts: pa.Array) -> list[np.ndarray]:
-        split = pc.ascii_split_whitespace(texts.cast(pa.string()))
-        words = split.flatten().dictionary_encode()
-        ids = self._look_up(words.dictionary).take(words.indices)
-        bounds = ids.offsets.to_numpy()[split.offsets.to_numpy()]
-        return np.split(ids.values.to_numpy(), bounds[1:-1])
+        ids = _by_distinct_words(texts, self._part_by_part if self._bare else self._look_up)
+        return np.split(ids.values.to_numpy(), ids.offsets.to_numpy()[1:-1])
+
+    def _part_by_part(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words, where "Word", "word," and "word" cost only one encoding."""
+        is_simple = pc.match_substring_regex(words, _SIMPLE_WORD)
+        changes = pc.and_not(is_simple, pc.match_substring_regex(words, _BARE_WORD))
+        lowered = pc.utf8_lower(words.filter(changes))
+        parted = pc.replace_substring_regex(lowered, _DIGIT_OR_MARKS, r" \0 ")
+        return _by_distinct_words(pc.replace_with_mask(words, changes, parted), self._look_up)
 
     def _look_up(self, words: pa.Array) -> pa.Array:
         """The ids of distinct words, encoding only those that are not remembered."""
@@ -90,12 +109,52 @@ class Encoder:
         return found["ids"].combine_chunks().take(places)
 
     def _ids_of_words(self, words: pa.Array) -> pa.Array:
-        groups = (words[i : i + _WORDS_PER_CALL] for i in range(0, len(words), _WORDS_PER_CALL))
-        ids = np.concatenate([self._ids("\n".join([*group.to_pylist(), ""])) for group in groups])
+        if not self._bare:
+            return self._ids_of_any_words(words)
+        is_bare = np.asarray(pc.match_substring_regex(words, _BARE_WORD))
+        others, bare = words.filter(~is_bare), words.filter(is_bare)
+        ids = pa.concat_arrays([self._ids_of_any_words(others), self._bare.ids(bare)])
+        return ids.take(np.argsort(np.argsort(is_bare, stable=True)))
+
+    def _ids_of_any_words(self, words: pa.Array) -> pa.Array:
+        ids = _ids_of_lines(self._tokenizer, words)
         is_break = ids == self._tokenizer.token_to_id("\n")
         ends = np.flatnonzero(is_break) - np.arange(len(words))
         return pa.ListArray.from_arrays(np.append(0, ends), ids[~is_break])
 
-    def _ids(self, text: str) -> np.ndarray:
-        [encoding] = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        return np.array(encoding.ids, np.uint32)
+
+class _BareWords:
+    """Encodes words of small letters by the model alone: normalizing would not change them."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = Tokenizer(tokenizer.model)
+        as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        by_line = pre_tokenizers.CharDelimiterSplit("\n")
+        self._tokenizer.pre_tokenizer = pre_tokenizers.Sequence([by_line, as_bytes])
+        suffix, vocabulary = tokenizer.model.end_of_word_suffix, self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[n for token, n in vocabulary.items() if token.endswith(suffix)]] = True
+
+    def ids(self, words: pa.Array) -> pa.Array:
+        ids = _ids_of_lines(self._tokenizer, words)
+        return pa.ListArray.from_arrays(np.append(0, np.flatnonzero(self._ends_word[ids]) + 1), ids)
+
+
+def _by_distinct_words(texts: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    """The ids of each text, put together from those that ``encode`` gives its words."""
+    split = pc.ascii_split_whitespace(texts.cast(pa.string()))
+    words = split.flatten().dictionary_encode()
+    ids = encode(words.dictionary).take(words.indices)
+    return pa.ListArray.from_arrays(ids.offsets.take(split.offsets), ids.values)
+
+
+def _ids_of_lines(tokenizer: Tokenizer, words: pa.Array) -> np.ndarray:
+    """The ids of all the words, each on a line of its own."""
+    lines = words.to_numpy(zero_copy_only=False)
+    groups = (lines[i : i + _WORDS_PER_CALL] for i in range(0, len(lines) or 1, _WORDS_PER_CALL))
+    return np.concatenate([_ids(tokenizer, "\n".join([*group, ""])) for group in groups])
+
+
+def _ids(tokenizer: Tokenizer, text: str) -> np.ndarray:
+    [encoding] = tokenizer.encode_batch_fast([text], add_special_tokens=False)
+    return np.array(encoding.ids, np.uint32)

@@ -41,6 +41,17 @@ def test_encoding_word_by_word_changes_no_id(texts):
     assert [ids.tolist() for ids in ENCODER.encode(pa.array(texts))] == list(map(ids_of, texts))
 
 
+def test_every_latin_character_is_encoded_alike_in_any_surroundings():
+    texts = [f"{c} {c}{c} a{c}B {c}É, 1{c}2 .{c}! x{c}'s {c}</w>" for c in map(chr, range(0x370))]
+    assert [ids.tolist() for ids in ENCODER.encode(pa.array(texts))] == list(map(ids_of, texts))
+
+
+def test_a_word_is_encoded_once_whatever_its_case_and_punctuation():
+    encoder, text = Encoder(VOCABULARY), "élan Élan élan, ÉLAN. (élan) 1élan"
+    assert [ids.tolist() for ids in encoder.encode(pa.array([text]))] == [ids_of(text)]
+    assert [word for word in encoder._known["word"].to_pylist() if len(word) > 1] == ["élan"]
+
+
 @pytest.mark.parametrize("texts", [[""], [" ", "\n"]])
 def test_a_batch_without_words_is_only_end_ids(texts):
     assert [ids.tolist() for ids in ENCODER.encode(pa.array(texts))] == [[2]] * len(texts)
