@@ -7,8 +7,8 @@ higher-order array functions, which are interpreted element by element and sever
 import hashlib
 import re
 from collections import defaultdict
-from collections.abc import Callable, Sequence
-from itertools import cycle
+from collections.abc import Callable, Iterator, Sequence
+from itertools import cycle, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +29,8 @@ _BLANK_NON_WORD_BYTES = re.sub(f"[^{WORD_CHARACTERS}]".encode(), b" ", bytes(ran
 
 # Sets are signed this many at a time, so that all hash functions work on data that is in cache.
 _SETS_PER_STEP = 256
+# Texts are shingled about this many bytes at a time, as that takes over ten times their memory.
+_TEXT_BYTES_PER_STEP = 2**20
 
 
 def shingle_hashes(
@@ -40,8 +42,7 @@ def shingle_hashes(
     """
     weights, unwanted = _odd_numbers("word position", length), _passage_hashes(passages)
 
-    @F.arrow_udf("array<bigint>")
-    def hash_shingles(texts: pa.Array) -> pa.Array:
+    def hash_portion(texts: pa.Array) -> pa.Array:
         hashes, bounds = _word_hashes(texts)
         if unwanted:
             hashes, bounds = _without_passages(hashes, bounds, unwanted)
@@ -52,6 +53,13 @@ def shingle_hashes(
         sets = [_sorted_set(runs[start:end]) for start, end in zip(bounds, ends)]
         return pa.array(sets, pa.list_(pa.int64()))
 
+    @F.arrow_udf("array<bigint>")
+    def hash_shingles(texts: pa.Array) -> pa.Array:
+        sets = pa.concat_arrays([hash_portion(portion) for portion in _portions(texts)])
+        # Arrow would otherwise keep what it has freed, and the worker would grow batch by batch.
+        pa.default_memory_pool().release_unused()
+        return sets
+
     return hash_shingles(text)
 
 
@@ -90,7 +98,7 @@ def band_hashes(
     @F.arrow_udf("array<bigint>")
     def hash_bands(signatures: pa.Array) -> pa.Array:
         bands = signatures.flatten().to_numpy().reshape(-1, *weights.shape)
-        return _lists((bands * weights).sum(axis=2), np.asarray(signatures.is_valid()))
+        return _lists(np.einsum("nbr,br->nb", bands, weights), np.asarray(signatures.is_valid()))
 
     return hash_bands(signature)
 
@@ -127,6 +135,13 @@ def _odd_numbers(label: str, count: int) -> np.ndarray:
     return _digests(f"{label} {index}".encode() for index in range(count)) | 1
 
 
+def _portions(texts: pa.Array) -> Iterator[pa.Array]:
+    """The texts in order, in slices that exceed ``_TEXT_BYTES_PER_STEP`` by less than one text."""
+    steps = np.cumsum(pc.binary_length(texts).to_numpy()) // _TEXT_BYTES_PER_STEP
+    cuts = [0, *(np.flatnonzero(np.diff(steps)) + 1).tolist(), len(texts)]
+    return (texts[start:end] for start, end in pairwise(cuts))
+
+
 def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all words in a batch, and the offsets at which each text's words begin."""
     blanked = [
