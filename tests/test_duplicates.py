@@ -17,7 +17,7 @@ from tendertill.operators.notices import (
 )
 from tendertill.queries import duplicates as queries
 from tendertill.queries.streams import stream_duplicate_alerts
-from tendertill.runtime import materialize
+from tendertill.runtime import local_table, materialize
 from tests import brute_force
 from tests.support import assert_rows, make_table, rows_of
 
@@ -87,6 +87,15 @@ def test_the_exact_join_misses_nothing(skewed_sets, plain_sets, small_shares, th
     assert_rows(found, [(*pair, score) for pair, score in expected.items()])
 
 
+def test_a_set_goes_once_to_a_tile_and_never_to_meet_only_itself(spark):
+    rows = [("A", 1, True), ("B", 1, True), ("C", 2, True), ("D", 2, False)]
+    entries = local_table(spark, rows, "notice_id string, bucket bigint, seeks boolean")
+    packed = neighbours.pack(entries.selectExpr("*", "seeks AS listed"))
+    sets = entries.selectExpr("notice_id", "array(bucket) AS shingles")
+    tiles = neighbours._with_sets(neighbours._tiled_seekers(packed, packed, "slot"), packed, sets)
+    assert_rows(tiles.select("notice.notice_id"), [("A",), ("B",)])
+
+
 def test_split_buckets_give_the_same_neighbours(skewed_sets, small_shares):
     entries = neighbours.bucket_entries(materialize(corpus.with_buckets(skewed_sets)))
     members, expected = defaultdict(set), defaultdict(set)
