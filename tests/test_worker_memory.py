@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tendertill.functions import sketches
 from tendertill.runtime import materialize
-from tendertill.sources.storage import write_partitioned
+from tendertill.sources.storage import publish, write_partitioned
 from tests.support import rows_of
 
 
@@ -22,6 +22,16 @@ def test_stored_results_are_computed_in_small_batches(spark, tmp_path):
         assert stored.agg(F.max("bytes")).first()[0] < 5 * 2**20
 
 
+def test_published_tables_are_computed_in_small_batches(spark, tmp_path):
+    @F.arrow_udf("bigint")
+    def batch_bytes(texts: pa.Array) -> pa.Array:
+        return pa.repeat(texts.nbytes, len(texts))
+
+    text = F.rpad(F.col("id").cast("string"), 10_000, "x")
+    rows = spark.range(3000, numPartitions=1).select(batch_bytes(text).alias("bytes"))
+    assert publish(rows, str(tmp_path / "rows")).agg(F.max("bytes")).first()[0] < 5 * 2**20
+
+
 def test_shingling_in_portions_changes_no_set(spark, monkeypatch):
     texts = spark.range(60, numPartitions=1).selectExpr("id", "repeat(id || ' a b c ', id % 7) t")
 
