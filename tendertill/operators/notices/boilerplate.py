@@ -1,5 +1,10 @@
 """Standard wording that makes different tenders look alike and feeds the hot buckets."""
 
+from collections.abc import Iterator
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,9 +17,12 @@ from tendertill.operators.joins import (
     matching_rows,
     never_broadcast,
 )
+from tendertill.operators.key_ranges import run_bounds
 from tendertill.operators.notices import buckets, corpus, labels
 from tendertill.operators.notices.retrieval import retrieves
-from tendertill.runtime import materialize, materialize_measuring
+from tendertill.runtime import materialize, materialize_measuring, ship_by_value
+
+ship_by_value(__name__)
 
 # Passages are found through runs of this many words, which hardly ever recur by chance.
 _RUN_WORDS = 8
@@ -28,14 +36,20 @@ def portal_boilerplate(
 ) -> DataFrame:
     """The shingles that a large share of one portal's notices hold.
 
-    Shingles are counted by their hash. Only those that qualify are then spelled out, each from one
-    notice that holds it.
+    However a portal's notices are divided, such a shingle reaches that share in one of the parts.
+    So only the shingles that do are counted in full, by their hash. Those that qualify are then
+    spelled out, each from one notice that holds it.
     """
     notices = notices.where(F.isnotnull("portal_id")).withColumn("source", F.xxhash64("notice_id"))
     totals = notices.groupBy("portal_id").agg(F.count("*").alias("portal_notices"))
+    by_portal = notices.sortWithinPartitions("portal_id")
+    sets = materialize(corpus.shingle_sets(by_portal, keep=["portal_id", "source"]))
+    candidates = sets.select("portal_id", "shingles").mapInArrow(
+        lambda batches: _locally_common(batches, min_share), "hash bigint"
+    )
     standard = materialize(
-        corpus.shingle_sets(notices, keep=["portal_id", "source"])
-        .withColumn("hash", F.explode_outer("shingles"))
+        sets.select("portal_id", "source", F.explode("shingles").alias("hash"))
+        .join(lookup_table(candidates.distinct()), "hash", "left_semi")
         .groupBy("hash", "portal_id")
         .agg(F.count("hash").alias("notices"), F.min("source").alias("source"))
         .where(F.col("notices") >= min_notices)
@@ -154,6 +168,16 @@ def stripping_effect(sets: DataFrame, phrases: DataFrame, pairs: DataFrame) -> D
     return measure(sets, False).union(measure(strip_phrases(sets, phrases), True))
 
 
+def _locally_common(batches: Iterator[pa.RecordBatch], share: float) -> Iterator[pa.RecordBatch]:
+    """The shingles that reach the ``share`` in some stretch of one portal's notices."""
+    for batch in batches:
+        portals = batch["portal_id"].dictionary_encode().indices.to_numpy()
+        for start, end in pairwise(run_bounds(portals).tolist()):
+            held = batch["shingles"][start:end].flatten().to_numpy()
+            hashes, counts = np.unique(held, return_counts=True)
+            yield pa.record_batch({"hash": hashes[counts / (end - start) >= share]})
+
+
 def _runs(texts: DataFrame) -> DataFrame:
     """Every run of words in every text: its ``start`` and its hash."""
     starts = texts.withColumn("start", F.explode(text.word_run_starts("words", _RUN_WORDS)))

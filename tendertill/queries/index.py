@@ -31,7 +31,7 @@ def reindex_with_settings(spark: SparkSession, tables: str) -> DataFrame:
     notices, index = all_notices(spark, tables), new_index(spark)
     _, passages = run_together(
         spark,
-        lambda: index.insert(_memberships(spark, tables)),
+        lambda: index.insert(corpus.memberships_by_band(corpus.sketch(notices)), by_band=True),
         lambda: boilerplate.as_passages(boilerplate.portal_boilerplate(notices)),
     )
     settings = SketchSettings((*REFERENCE_PREFIXES, "bid"), passages=passages, bands=96)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tendertill.errors import SettingsError
 from tendertill.functions.settings import SketchSettings
-from tendertill.operators.joins import matching_rows, never_broadcast
+from tendertill.operators.joins import is_small, matching_rows, never_broadcast
 from tendertill.runtime import local_table, run_together
 from tendertill.schemas import BUCKET, BUCKET_BY_KEY
 from tendertill.sources.sharded import ShardedTable
@@ -64,20 +64,30 @@ class StoredIndex:
         self.settings()
         return self._table.lookup(memberships).select(*_COLUMNS)
 
-    def insert(self, memberships: DataFrame, held: DataFrame | None = None) -> None:
+    def covering(self, memberships: DataFrame) -> DataFrame:
+        """At least the rows of ``lookup_all``, and more if that spares the index a shuffle."""
+        self.settings()
+        return self._table.covering(memberships).select(*_COLUMNS)
+
+    def insert(
+        self, memberships: DataFrame, held: DataFrame | None = None, by_band: bool = False
+    ) -> None:
         """Store those of the distinct ``memberships`` that are not stored yet.
 
         Rows and not notices are compared, so a rerun completes a load that stopped between bands.
         Unless the index is new, ``memberships`` are read twice and should stem from a checkpoint.
         A caller that has their ``lookup_all`` already passes it as ``held``, to save a scan.
+        Rows that come together ``by_band`` are written as they lie, unless many are held.
         """
         absent = memberships.select(*_COLUMNS)
         if self._table.settings():
             if held is None:
                 ids = absent.select("notice_id").distinct()
                 held = matching_rows(self.read(), ids, ["notice_id"])
-            absent = absent.join(never_broadcast(held), [*BUCKET_BY_KEY, "notice_id"], "left_anti")
-        self._table.append(absent, self.settings().as_json())
+            by_band = by_band and is_small(held)
+            lookup = F.broadcast(held) if by_band else never_broadcast(held)
+            absent = absent.join(lookup, [*BUCKET_BY_KEY, "notice_id"], "left_anti")
+        self._table.append(absent, self.settings().as_json(), by_band)
 
     def load(self, memberships: DataFrame) -> IndexLoad:
         """``insert``, counting the rows offered and those stored before and after."""
@@ -86,9 +96,11 @@ class StoredIndex:
         after = self.read().count()
         return IndexLoad(before, offered, after - before, after)
 
-    def replace(self, memberships: DataFrame, settings: SketchSettings) -> None:
+    def replace(
+        self, memberships: DataFrame, settings: SketchSettings, by_band: bool = False
+    ) -> None:
         """Put rows made with other settings in place of all stored ones."""
-        self._table.replace(memberships.select(*_COLUMNS), settings.as_json())
+        self._table.replace(memberships.select(*_COLUMNS), settings.as_json(), by_band)
 
     @property
     def _table(self) -> ShardedTable:

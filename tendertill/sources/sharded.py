@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tendertill.errors import SettingsError
-from tendertill.operators.joins import matching_rows
+from tendertill.operators.joins import is_small, matching_rows
 from tendertill.sources import storage
 
 
@@ -21,6 +21,7 @@ class ShardedTable:
     """A table laid out by its ``partitions`` columns and then by ``shard``. It takes one writer.
 
     ``shards`` applies when the table is created or replaced; otherwise the stored number holds.
+    Rows that a writer has ``grouped`` by partition are shuffled again only to form several shards.
     """
 
     spark: SparkSession
@@ -42,27 +43,29 @@ class ShardedTable:
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The rows with a key and partition of ``wanted``, which is read several times."""
-        keys, manifest = [*self.partitions, self.key], self._manifest()
-        if not manifest:
+        if not (manifest := self._manifest()):
             return self._scan([])
-        places = self._with_shards(wanted, manifest).select(*self.partitions, "shard").distinct()
-        folders = [
-            storage.partition_folder(self.spark, self._rows_folder, place.asDict())
-            for place in places.collect()
-        ]
-        return matching_rows(self._scan(folders), wanted, keys)
+        return matching_rows(self._scan_for(wanted, manifest), wanted, [*self.partitions, self.key])
+
+    def covering(self, wanted: DataFrame) -> DataFrame:
+        """``lookup``, or all rows of the folders it would open if it had to shuffle them."""
+        if not (manifest := self._manifest()):
+            return self._scan([])
+        if is_small(wanted.select(*self.partitions, self.key)):
+            return self.lookup(wanted)
+        return self._scan_for(wanted, manifest)
 
-    def append(self, rows: DataFrame, settings: Mapping) -> None:
+    def append(self, rows: DataFrame, settings: Mapping, grouped: bool = False) -> None:
         """Add rows that were made with ``settings``, which must be those of the stored ones."""
         manifest = self._manifest() or self._save_manifest(settings)
         if manifest["settings"] != settings:
             raise SettingsError(f"{self.path} holds rows that were made with other settings.")
-        self._write(rows, manifest, "append")
+        self._write(rows, manifest, "append", grouped)
 
-    def replace(self, rows: DataFrame, settings: Mapping) -> None:
+    def replace(self, rows: DataFrame, settings: Mapping, grouped: bool = False) -> None:
         """Replace all rows and the settings. After a stop, the table is refused until a rerun."""
         storage.write_text(self.spark, self._manifest_file, "")
-        self._write(rows, {"shards": self.shards}, "replace_table")
+        self._write(rows, {"shards": self.shards}, "replace_table", grouped)
         self._save_manifest(settings)
 
     @property
@@ -88,10 +91,21 @@ class ShardedTable:
         shard = F.pmod(F.xxhash64(self.key), F.lit(manifest["shards"]))
         return rows.withColumn("shard", shard.cast("int"))
 
+    def _scan_for(self, wanted: DataFrame, manifest: Mapping) -> DataFrame:
+        places = self._with_shards(wanted, manifest).select(*self.partitions, "shard").distinct()
+        folders = [
+            storage.partition_folder(self.spark, self._rows_folder, place.asDict())
+            for place in places.collect()
+        ]
+        return self._scan(folders)
+
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         schema = f"{self.schema}, shard int"
         return storage.read_folders(self.spark, self._rows_folder, folders, schema).drop("shard")
 
-    def _write(self, rows: DataFrame, manifest: Mapping, mode: storage.WriteMode) -> None:
+    def _write(
+        self, rows: DataFrame, manifest: Mapping, mode: storage.WriteMode, grouped: bool
+    ) -> None:
         placed, layout = self._with_shards(rows, manifest), [*self.partitions, "shard"]
-        storage.write_partitioned(placed, self._rows_folder, layout, mode, order=[self.key])
+        rebalance = not grouped or manifest["shards"] > 1
+        storage.write_partitioned(placed, self._rows_folder, layout, mode, [self.key], rebalance)
