@@ -10,10 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tendertill.errors import SettingsError
+from tendertill.functions import sketches
 from tendertill.functions.settings import SketchSettings
-from tendertill.operators.joins import lookup_table, never_broadcast
+from tendertill.operators.joins import (
+    broadcast_if_small,
+    likely_rows,
+    lookup_table,
+    matching_rows,
+    never_broadcast,
+)
 from tendertill.operators.notices import buckets, corpus, duplicates
 from tendertill.operators.notices.neighbours import index_entries
+from tendertill.operators.notices.shared_buckets import shared_entries
 from tendertill.runtime import materialize, run_together, spread_by
 from tendertill.schemas import BUCKET, BUCKET_BY_KEY
 from tendertill.sources import storage
@@ -25,7 +33,8 @@ from tendertill.streaming.keyed_table import KeyedTable
 # A batch opens at most one shard per notice and band, so there should be more than it has notices.
 SHARDS = 16
 
-_SETS = "notice_id string, shingles array<bigint>, batch bigint"
+# A shingle set is stored as the cleaned text that gives it. Older folders hold the hashes instead.
+_SETS = "notice_id string, shingles array<bigint>, text string, batch bigint"
 _ALERTS = "notice_id_a string, notice_id_b string, jaccard double, batch bigint"
 
 
@@ -92,14 +101,16 @@ def _index_batch(
     """Sizes are recounted from the members and not incremented, so a replay cannot double them."""
     spark = notices.sparkSession
     sketched = corpus.sketch(_one_per_id(notices), settings=index.settings())
-    arrived = corpus.memberships(materialize(sketched.drop("shingles")))
+    sketched = materialize(sketched.drop("shingles"))
+    arrived = corpus.memberships(sketched)
     hits = materialize(index.lookup_all(arrived))
+    held = materialize(matching_rows(hits, sketched, ["notice_id"]))
     sizes = buckets.bucket_sizes(arrived.union(hits).distinct()).select(
         *BUCKET, F.col("size").alias("bucket_size"), (F.col("size") > cap).alias("over_cap")
     )
     run_together(
         spark,
-        lambda: index.insert(arrived, held=hits),
+        lambda: index.insert(corpus.memberships_by_band(sketched), held, by_band=True),
         lambda: size_table(spark, folder).upsert(sizes, batch_id),
     )
 
@@ -114,26 +125,36 @@ def _alert_batch(
 ) -> None:
     """Match the batch with itself and with earlier ones. An id that was seen before is ignored."""
     settings, is_earlier = index.settings(), F.col("batch") < batch_id
-    seen = never_broadcast(materialize(stored_sets.lookup(notices).drop("shingles")))
-    unseen = _one_per_id(notices).join(seen.where(is_earlier), "notice_id", "left_anti")
-    sketched = materialize(corpus.sketch(unseen, settings=settings))
-    arrived, arrived_sets = corpus.memberships(sketched), sketched.select("notice_id", "shingles")
-    hits = materialize(index.lookup_all(arrived))
-    earlier_sets = stored_sets.lookup(hits).where(is_earlier).drop("batch")
+    seen = materialize(stored_sets.lookup(notices).select("notice_id", "batch"))
+    seen_earlier = never_broadcast(seen.where(is_earlier))
+    unseen = _one_per_id(notices).join(seen_earlier, "notice_id", "left_anti")
+    shingles = sketches.shingle_hashes("text", settings.shingle_words, settings.passages)
+    shingled = corpus.clean(unseen, settings=settings).withColumn("shingles", shingles)
+    sketched = materialize(corpus.with_buckets(shingled, settings).drop("shingles"))
+    arrived, arrived_sets = corpus.memberships(sketched), sketched.select("notice_id", "text")
+
+    # In a replayed batch, the index can hold that batch's own notices.
+    indexed = index.covering(arrived)
+    maybe_held = likely_rows(indexed, sketched, "notice_id")
+    held = materialize(matching_rows(maybe_held, sketched, ["notice_id"]))
+    earlier = indexed.join(broadcast_if_small(held.select("notice_id")), "notice_id", "left_anti")
+    entries = shared_entries(index_entries(arrived).union(index_entries(earlier, seeks=False)))
+    earlier_sets = stored_sets.covering(entries.where("NOT seeks")).where(is_earlier).drop("batch")
 
     def report() -> None:
-        # In a replayed batch, the hits can include that batch's own notices.
-        earlier = hits.join(sketched.select("notice_id"), "notice_id", "left_anti")
-        entries = index_entries(arrived).union(index_entries(earlier, seeks=False))
-        pairs = duplicates.confirm(entries, arrived_sets.union(earlier_sets), threshold)
+        texts = earlier_sets.unionByName(arrived_sets, allowMissingColumns=True)
+        pairs = duplicates.confirm_texts(entries, texts, settings, threshold)
         storage.publish(duplicates.in_id_order(pairs), f"{folder}/alerts/batch={batch_id}")
 
     def keep_sets() -> None:
-        absent = arrived_sets.join(seen, "notice_id", "left_anti")
+        absent = arrived_sets.join(broadcast_if_small(seen), "notice_id", "left_anti")
         dated = absent.withColumn("batch", F.lit(batch_id).cast("bigint"))
-        stored_sets.append(dated, settings.as_json())
+        stored_sets.append(dated, settings.as_json(), grouped=True)
+
+    def keep_memberships() -> None:
+        index.insert(corpus.memberships_by_band(sketched), held, by_band=True)
 
-    run_together(notices.sparkSession, report, keep_sets, lambda: index.insert(arrived, held=hits))
+    run_together(notices.sparkSession, report, keep_sets, keep_memberships)
 
 
 def _one_per_id(notices: DataFrame) -> DataFrame:
