@@ -53,9 +53,8 @@ def size_table(spark: SparkSession, folder: str) -> KeyedTable:
 def sized_memberships(spark: SparkSession, folder: str) -> DataFrame:
     """The index that ``track_index`` keeps, with each membership's current bucket size."""
     index, sizes = stored_index(spark, folder).read(), size_table(spark, folder).read()
-    return index.join(lookup_table(sizes), list(BUCKET)).select(
-        *index.columns, "bucket_size", "over_cap"
-    )
+    sized = _binary_keys(index).join(lookup_table(_binary_keys(sizes)), list(BUCKET))
+    return _hex_keys(sized).select(*index.columns, "bucket_size", "over_cap")
 
 
 def alerts(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,11 +102,9 @@ def _index_batch(
     sketched = corpus.sketch(_one_per_id(notices), settings=index.settings())
     sketched = materialize(sketched.drop("shingles"))
     arrived = corpus.memberships(sketched)
-    hits = materialize(index.lookup_all(arrived))
-    held = materialize(matching_rows(hits, sketched, ["notice_id"]))
-    sizes = buckets.bucket_sizes(arrived.union(hits).distinct()).select(
-        *BUCKET, F.col("size").alias("bucket_size"), (F.col("size") > cap).alias("over_cap")
-    )
+    indexed = index.covering(arrived)
+    held = _held_rows(indexed, sketched)
+    sizes = _recount(arrived, indexed, held).withColumn("over_cap", F.col("bucket_size") > cap)
     run_together(
         spark,
         lambda: index.insert(corpus.memberships_by_band(sketched), held, by_band=True),
@@ -115,6 +112,26 @@ def _index_batch(
     )
 
 
+def _recount(arrived: DataFrame, indexed: DataFrame, held: DataFrame) -> DataFrame:
+    """The ``bucket_size`` of each bucket that a row has ``arrived`` in, from one count of keys.
+
+    An arrived row that is ``held`` already is among the ``indexed`` too, and is taken off again.
+    """
+
+    def counted(rows: DataFrame, change: int, is_touched: bool) -> DataFrame:
+        marks = F.lit(change).alias("change"), F.lit(is_touched).alias("is_touched")
+        return _binary_keys(rows).select(*BUCKET, *marks)
+
+    sizes = (
+        counted(arrived, 1, True)
+        .union(counted(indexed, 1, False))
+        .union(counted(matching_rows(arrived, held, arrived.columns), -1, True))
+        .groupBy(*BUCKET)
+        .agg(F.sum("change").alias("bucket_size"), F.bool_or("is_touched").alias("is_touched"))
+    )
+    return _hex_keys(sizes.where("is_touched").drop("is_touched"))
+
+
 def _alert_batch(
     folder: str,
     index: StoredIndex,
@@ -135,8 +152,7 @@ def _alert_batch(
 
     # In a replayed batch, the index can hold that batch's own notices.
     indexed = index.covering(arrived)
-    maybe_held = likely_rows(indexed, sketched, "notice_id")
-    held = materialize(matching_rows(maybe_held, sketched, ["notice_id"]))
+    held = _held_rows(indexed, sketched)
     earlier = indexed.join(broadcast_if_small(held.select("notice_id")), "notice_id", "left_anti")
     entries = shared_entries(index_entries(arrived).union(index_entries(earlier, seeks=False)))
     earlier_sets = stored_sets.covering(entries.where("NOT seeks")).where(is_earlier).drop("batch")
@@ -157,6 +173,21 @@ def _alert_batch(
     run_together(notices.sparkSession, report, keep_sets, keep_memberships)
 
 
+def _held_rows(indexed: DataFrame, notices: DataFrame) -> DataFrame:
+    """The ``indexed`` rows of these notices, materialized; few other rows are shuffled."""
+    maybe_held = likely_rows(indexed, notices, "notice_id")
+    return materialize(matching_rows(maybe_held, notices, ["notice_id"]))
+
+
+def _binary_keys(rows: DataFrame) -> DataFrame:
+    """Bucket keys as bytes, which take half the room of their hex digits in a shuffle."""
+    return rows.withColumn("bucket_key", F.unhex("bucket_key"))
+
+
+def _hex_keys(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("bucket_key", F.lower(F.hex("bucket_key")))
+
+
 def _one_per_id(notices: DataFrame) -> DataFrame:
     """A crawler may deliver a notice twice; keep the same one of them in every replay."""
     first = F.min(F.struct("title", "body")).alias("first")
