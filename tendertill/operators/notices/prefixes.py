@@ -3,6 +3,9 @@
 Notices are taken in *chunks*. A chunk's inverted lists go to the ranges of their shingles, where
 each shingle learns how common it is. The lists of the shared ones then return to their chunk. A
 shingle travels once per chunk, and each of its holders as a two-byte place in that chunk.
+
+Within its range a shingle is known by 32 bits. The few that share them are ranked as one, which can
+add a meeting but not lose one: the filter holds under any order that all notices agree on.
 """
 
 from collections.abc import Iterator
@@ -14,7 +17,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tendertill.functions.sketches import Shingler
 from tendertill.operators.key_ranges import range_count, range_of, run_bounds
+from tendertill.operators.notices.corpus import shingler_for
 from tendertill.runtime import materialize, ship_by_value
 
 ship_by_value(__name__)
@@ -29,7 +34,9 @@ _SLACK = 1e-9
 # of it. That rules out the many notices that have a single rare phrase in common by chance.
 _WITNESSED_SHARE = 0.1
 
-_LISTS = "chunk bigint, keys array<bigint>, counts array<smallint>, holders array<smallint>"
+_HOLDERS = "counts array<smallint>, holders array<smallint>"
+_SHINGLE_LISTS = f"range bigint, chunk bigint, keys array<int>, {_HOLDERS}"
+_PASSAGE_LISTS = f"chunk bigint, keys array<bigint>, {_HOLDERS}"
 _ENTRY = "set_size int, bucket bigint, seeks boolean, listed boolean, weight double"
 
 
@@ -41,18 +48,20 @@ def prefix_entries(sets: DataFrame, threshold: float) -> DataFrame:
     notice needs entries only for its rarest passages, and standard wording makes a bucket only
     among notices that consist mostly of it.
     """
-    ranges, number = range_count(sets, "shingles"), F.col("number")
+    if not (shingler := shingler_for(sets)):
+        sets = sets.withColumn("set_size", F.size("shingles"))
+    ranges, number = range_count(sets, F.col("set_size")), F.col("number")
     # The low 33 bits count a partition's rows. A chunk is named by its first number.
     numbered = sets.withColumn("number", F.monotonically_increasing_id()).withColumn(
         "chunk", number - number % 2**33 % CHUNK_NOTICES
     )
     passages = (
-        numbered.select("chunk", "number", "shingles")
-        .mapInArrow(lambda batches: _inverted_lists(batches, ranges), f"range bigint, {_LISTS}")
+        numbered.select("chunk", "number", "text" if shingler else "shingles")
+        .mapInArrow(lambda batches: _inverted_lists(batches, ranges, shingler), _SHINGLE_LISTS)
         .groupBy("range")
-        .applyInArrow(_shared_passages, _LISTS)
+        .applyInArrow(_shared_passages, _PASSAGE_LISTS)
     )
-    sizes = numbered.select("chunk", "number", "notice_id", F.size("shingles").alias("set_size"))
+    sizes = numbered.select("chunk", "number", "notice_id", "set_size")
     schema = f"notice_id {dict(sets.dtypes)['notice_id']}, {_ENTRY}"
     chunks = sizes.groupBy("chunk").cogroup(passages.groupBy("chunk"))
     return materialize(
@@ -60,19 +69,23 @@ def prefix_entries(sets: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def _inverted_lists(batches: Iterator[pa.RecordBatch], ranges: int) -> Iterator[pa.RecordBatch]:
+def _inverted_lists(
+    batches: Iterator[pa.RecordBatch], ranges: int, shingler: Shingler | None
+) -> Iterator[pa.RecordBatch]:
     """Per chunk and range: distinct shingles, how many notices hold each, and their places."""
     for chunk, notices in _chunks(batches):
         places = (notices["number"].to_numpy() - chunk).astype(np.int16)
-        shingles = notices["shingles"].flatten().to_numpy()
+        sets = shingler(notices["text"]) if shingler else notices["shingles"]
+        shingles = sets.flatten().to_numpy()
         order = np.argsort(shingles)
-        holders = places[pc.list_parent_indices(notices["shingles"]).to_numpy()][order]
+        holders = places[pc.list_parent_indices(sets).to_numpy()][order]
         runs = run_bounds(shingles[order])
         distinct = shingles[order[runs[:-1]]]
         homes = range_of(distinct, ranges)
         bounds = run_bounds(homes)
         names = {"range": homes[bounds[:-1]], "chunk": np.full(len(bounds) - 1, chunk)}
-        yield pa.record_batch(names | _cut(bounds, distinct, np.diff(runs), holders))
+        lists = _cut(bounds, distinct.astype(np.int32), np.diff(runs), holders)
+        yield pa.record_batch(names | lists)
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:

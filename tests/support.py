@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tendertill.operators.notices import neighbours
 from tendertill.operators.sales.masters import MASTER_RULES
 from tendertill.schemas import TABLES
 
@@ -76,6 +77,31 @@ def make_table(spark: SparkSession, name: str, *rows: dict) -> DataFrame:
     return spark.createDataFrame([[value(row, field) for field in schema] for row in rows], schema)
 
 
+def reposted_notices(spark: SparkSession) -> DataFrame:
+    """Made-up notices: one with its repost on another portal, an unrelated one and an empty one."""
+    return make_table(
+        spark,
+        "notices",
+        {"notice_id": "A", "portal_id": "P1", "body": "lay new pipes along the old canal"},
+        {"notice_id": "B", "portal_id": "P2", "body": "lay new pipes along the old canal soon"},
+        {"notice_id": "C", "portal_id": "P1", "body": "paint the fence of the town hall"},
+        {"notice_id": "D"},
+    )
+
+
+def compared_columns(monkeypatch: pytest.MonkeyPatch) -> set[str]:
+    """A set that gathers, from now on, the columns that are shuffled to exact comparisons."""
+    columns, with_sets = set(), neighbours._with_sets
+
+    def recorded(*arguments):
+        tiles = with_sets(*arguments)
+        columns.update(tiles.columns)
+        return tiles
+
+    monkeypatch.setattr(neighbours, "_with_sets", recorded)
+    return columns
+
+
 def export_text(*lines: tuple[str, int, int]) -> str:
     """A CSV export that sells one P1 for each ``(bill_no, line_no, unit_price)``."""
     return "\n".join([HEADER, *(f"{bill},{no},P1,1,{price},SALE,0" for bill, no, price in lines)])
