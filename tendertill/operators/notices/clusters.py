@@ -3,6 +3,8 @@
 A *crowd* is a bucket of very many notices, such as the copies of one withdrawal text. Comparing
 all its members with each other is quadratic and almost entirely redundant. So they are first
 compared with a leader, and only what that leaves undecided is compared in full.
+
+The ``sets`` are materialized, from either ``corpus.shingle_sets`` or ``corpus.compact_sets``.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -110,7 +112,8 @@ def _portals_reached(sets: DataFrame, threshold: float, crowd_size: int) -> Data
 
     calm = entries.join(never_broadcast(crowds), "bucket", "left_anti")
     crowded = entries.join(never_broadcast(crowds), "bucket", "left_semi")
-    crowded = materialize(crowded.join(never_broadcast(sets.drop("shingles")), "notice_id"))
+    own_portals = never_broadcast(sets.select("notice_id", "portal_id"))
+    crowded = materialize(crowded.join(own_portals, "notice_id"))
 
     # First a notice meets only one leader from each portal in its crowd.
     leaders = materialize(crowded.groupBy("bucket", "portal_id").agg(_leader()))
