@@ -13,6 +13,7 @@ from tendertill.functions import sketches, text
 from tendertill.functions.settings import MAX_PASSAGE_CHARACTERS
 from tendertill.operators.joins import (
     broadcast_if_small,
+    likely_rows,
     lookup_table,
     matching_rows,
     never_broadcast,
@@ -80,7 +81,7 @@ def learn_phrases(
     would lose true duplicates. So a passage is stripped only if it spans different tenders: by
     the labelled pairs that share it or, where there are none, by the variety of its titles.
     """
-    texts = materialize(corpus.tokenize(notices, keep=["portal_id", "title"]))
+    texts = materialize(corpus.clean(notices, keep=["portal_id", "title"]))
     passages = materialize(_common_passages(texts, min_notices, min_words))
     holders = materialize(
         _runs(texts)
@@ -135,13 +136,20 @@ def strip_phrases(sets: DataFrame, phrases: DataFrame) -> DataFrame:
     A notice that has nothing else keeps its set, since its copies could not be found otherwise.
     """
     standard = phrases.select(F.explode(sketches.shingle_hashes("phrase")).alias("shingle"))
+    standard = broadcast_if_small(materialize(standard.distinct()))
     own = (
         sets.select("notice_id", F.explode("shingles").alias("shingle"))
-        .join(broadcast_if_small(materialize(standard.distinct())), "shingle", "left_anti")
+        .join(standard, "shingle", "left_anti")
         .groupBy("notice_id")
         .agg(F.sort_array(F.collect_list("shingle")).alias("own"))
     )
-    return sets.join(never_broadcast(own), "notice_id", "left").select(
+    # A set whose first shingle is its own will not be needed whole, and stays out of the shuffle.
+    first = F.get("shingles", 0)
+    has_own = F.isnotnull("notice_id") & first.isNotNull() & F.isnull("shingle")
+    whole = sets.join(standard, first == F.col("shingle"), "left").select(
+        "notice_id", F.when(~has_own, F.col("shingles")).alias("shingles")
+    )
+    return whole.join(never_broadcast(own), "notice_id", "left").select(
         "notice_id", F.coalesce("own", "shingles").alias("shingles")
     )
 
@@ -154,7 +162,8 @@ def stripping_effect(sets: DataFrame, phrases: DataFrame, pairs: DataFrame) -> D
         found = labels.with_sides(labels.decided(pairs), sketched).select(
             "label", retrieves(F.col("a.buckets"), F.col("b.buckets")).alias("retrieved")
         )
-        sizes = buckets.bucket_sizes(corpus.memberships(sketched))
+        numbered = sketched.select(F.posexplode("buckets").alias("band", "bucket_key"))
+        sizes = buckets.bucket_sizes(numbered)
         return sizes.unionByName(found, allowMissingColumns=True).agg(
             F.lit(stripped).alias("stripped"),
             F.max("size").alias("max_size"),
@@ -179,7 +188,8 @@ def _locally_common(batches: Iterator[pa.RecordBatch], share: float) -> Iterator
 
 
 def _runs(texts: DataFrame) -> DataFrame:
-    """Every run of words in every text: its ``start`` and its hash."""
+    """Every run of words in every cleaned text: its ``start`` and its hash."""
+    texts = texts.withColumn("words", text.words(F.col("text")))
     starts = texts.withColumn("start", F.explode(text.word_run_starts("words", _RUN_WORDS)))
     return starts.withColumn("run", F.xxhash64(*text.word_run("words", F.col("start"), _RUN_WORDS)))
 
@@ -196,10 +206,9 @@ def _common_passages(texts: DataFrame, min_notices: int, min_words: int) -> Data
         .agg(F.count("*").alias("uses"), F.min("source").alias("run_source"))
         .where(F.col("uses") >= min_notices)
     )
-    sources = texts.join(
-        never_broadcast(common.select(F.col("run_source").alias("source")).distinct()),
-        "source",
-        "left_semi",
+    wanted = common.select(F.col("run_source").alias("source"))
+    sources = likely_rows(texts, wanted, "source").join(
+        never_broadcast(wanted.distinct()), "source", "left_semi"
     )
     in_text = Window.partitionBy("source").orderBy("start")
     step = F.col("uses") / F.lag("uses").over(in_text)
@@ -220,7 +229,8 @@ def _common_passages(texts: DataFrame, min_notices: int, min_words: int) -> Data
         )
         .where((F.col("length") >= min_words) & (F.col("rarest.run_source") == F.col("source")))
     )
-    phrase = F.concat_ws(" ", F.slice("words", F.col("start") + 1, F.col("length")))
+    words = text.words(F.col("text"))
+    phrase = F.concat_ws(" ", F.slice(words, F.col("start") + 1, F.col("length")))
     return (
         stretches.join(never_broadcast(sources), "source")
         .groupBy("rarest.run")
